@@ -80,14 +80,15 @@ _TAG_GROUPS = [
     ["#ice", "#snow", "#ski", "#AmericaFirst"],
     ["#ski", "#lift"],
     ["#x", "#y"],
-    ["#", "##", "#América", "＃wide", "glued#tag", "#a#b", "#sun,", "#tag　more"],
+    ["#", "##", "#América", "＃wide", "glued#tag", "#a#b", "#sun,", "#tag\u3000more"],
 ]
 _WORDS = [
-    *["soccer", "Soccer", "soccer!", "fútbol", "fútbol", "#Fútbol,", "futbolista", "SÓCCER", "2soccer"],
-    *["Norland", "NORLAND's", "New-Norland", "new", "Isle of", "Vé", "isle  of\nvé", "Twin", "Норланд", "norlandic"],
-    *["@ann", "@Ann:", "@BOB", "@cy_1", "@", "@@dee", "mail@ann.example", "@Kay", "@eve", "RT", "hi", "hi", ""],
+    *["soccer", "Soccer", "soccer!", "SÓCCER", "2soccer", "fútbol", "fu\u0301tbol", "#Fútbol,", "futbolista"],
+    *["Norland", "NORLAND's", "New-Norland", "norlandic", "Норланд", "Twin"],
+    *["new", "Isle of", "Vé", "Ve\u0301", "isle  of\nvé", "RT", "hi", "hi", ""],
+    *["@ann", "@Ann:", "@BOB", "@cy_1", "@", "@@dee", "mail@ann.example", "@\u212aay", "@eve"],
 ]
-_GAPS = [" "] * 12 + ["  ", "\n", "\r\n", "\t", "\v", "\f", " ", " ", "　", "\u0085"]
+_GAPS = [" "] * 12 + ["  ", "\n", "\r\n", "\t", "\v", "\f", "\u00a0", "\u2028", "\u3000", "\u0085"]
 _OPENINGS = [""] * 5 + ["RT @ann: ", "RT @Bob: ", "RT @cy_1:", "RT @dee ", "RT @: ", "@eve ", " "]
 _PLACE_NAMES = ["Alba, Norland", "Bri, NL", "Bri,NL", "A, B, C", "A, Île", "A, B, Île", "Cor,\nNL", "Dun", "", None]
 _COUNTRIES = ["Norland", "Norland", "New Norland", "Isle of Vé", "", None]
@@ -95,7 +96,7 @@ _COUNTRIES = ["Norland", "Norland", "New Norland", "Isle of Vé", "", None]
 BAD_LINES = [
     "",
     " \t",
-    " ",
+    "\u00a0",
     "null",
     "17",
     "{}",
