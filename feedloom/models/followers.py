@@ -113,7 +113,7 @@ def segments(lookups: DataFrame, count: int = 5) -> DataFrame:
 
     @inheritable_thread_target(lookups.sparkSession)
     def cluster(seed: int) -> KMeansModel:
-        return KMeans(k=count, seed=seed, tol=0.01, predictionCol="segment").fit(points)
+        return KMeans(k=count, seed=seed, tol=0.01, solver="row", predictionCol="segment").fit(points)
 
     with ThreadPoolExecutor(STARTS) as pool:
         best = min(pool.map(cluster, range(STARTS)), key=lambda model: model.summary.trainingCost)

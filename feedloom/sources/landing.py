@@ -5,6 +5,8 @@ A chunk lies either where a capturing client leaves it, as ``<folder>/<chunk nam
 The readers take ``spark.read`` or ``spark.readStream`` and search the whole tree below a path.
 """
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -40,6 +42,8 @@ def land_chunks(lines: DataFrame, root: str, lines_per_file: int = LINES_PER_FIL
         chunks.sortWithinPartitions("folder", "chunk_name", "offset", "line_no")
         .select("folder", "chunk_name", "offset", "line_text")
         .write.mode("append")
+        # Under the default attempt id, the commit would also publish what a stopped run had staged.
+        .option("mapreduce.job.application.attempt.id", 1 + secrets.randbits(30))
         .partitionBy("folder", "chunk_name", "offset")
         .text(root, lineSep="\n")
     )

@@ -1,5 +1,6 @@
 """Strict parsing of raw feed lines and lookup responses with the declared schemas."""
 
+import secrets
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -15,21 +16,23 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "broken",
 }
+# The key of the envelope around a parsed text. It is random, so that no text can imitate the envelope.
+_MARK = f"m{secrets.token_hex(6)}"
 
 
 def parse_objects(rows: DataFrame, column: str, schema: StructType) -> DataFrame:
     """Add the fields of ``schema`` and ``complete``, which tells whether the text is one whole JSON object.
 
     ``from_json`` stops after the first value, so it would accept a record with half of the next one glued
-    on. Each text is therefore parsed inside an envelope whose end the parser has to reach. The result
+    on. Each text is therefore parsed inside an envelope, whose end mark has to come right after it. The result
     passes through ``explode`` so that filters on it are not pushed down as further parses of the same text.
     """
-    envelope = StructType().add("values", ArrayType(schema)).add("end", "boolean").add("broken", "string")
-    wrapped = F.concat(F.lit('{"values":['), F.col(column), F.lit('],"end":true}'))
+    record_or_end = StructType(list(schema)).add(_MARK, "boolean")
+    envelope = StructType().add(_MARK, ArrayType(record_or_end)).add("broken", "string")
+    wrapped = F.concat(F.lit(f'{{"{_MARK}":['), F.col(column), F.lit(f',{{"{_MARK}":true}}]}}'))
     rows = rows.withColumn("_parsed", F.explode(F.array(F.from_json(wrapped, envelope, _STRICT_JSON))))
-    record = F.get("_parsed.values", 0)
-    whole = F.col("_parsed.broken").isNull() & F.col("_parsed.end").isNotNull()
-    complete = whole & record.isNotNull() & (F.size("_parsed.values") == 1)
+    record, end = (F.get(f"_parsed.{_MARK}", index) for index in (0, 1))
+    complete = F.col("_parsed.broken").isNull() & record.isNotNull() & end[_MARK].isNotNull()
     fields = {name: F.when(complete, record[name]) for name in schema.names}
     return rows.withColumns({**fields, "complete": complete}).drop("_parsed")
 

@@ -22,7 +22,7 @@ def check(spark, function, expected: dict, kind="string") -> None:
 
 
 def test_only_ascii_white_space_splits_tokens(spark):
-    expected = {" a\t\tb\r\nc\vd\fe ": list("abcde"), "a\u3000b c": ["a\u3000b c"], "": [], None: None}
+    expected = {" a\t\tb\r\nc\vd\fe ": list("abcde"), "a\u3000b\xa0c": ["a\u3000b\xa0c"], "": [], None: None}
     check(spark, text.whitespace_tokens, expected)
 
 
@@ -44,7 +44,7 @@ def test_tags_are_distinct_and_lower_case(spark):
 
 
 def test_mentions_are_ascii_and_may_stand_anywhere(spark):
-    expected = {"RT @Ann: a@b.example\n@@c @ann": ["ann", "b", "c", "ann"], "@Kay @": [], "@aé": ["a"]}
+    expected = {"RT @Ann: a@b.example\n@@c @ann": ["ann", "b", "c", "ann"], "@\u212aay @": [], "@aé": ["a"]}
     check(spark, text.mentions, expected)
 
 
@@ -56,14 +56,14 @@ def test_the_last_handle_needs_white_space_after_it_and_one_line_before(spark):
         "@a @b": ["@a"],
         "@a\n": ["@a"],
         "p @q r\n": [],
-        "@a b c": [],
+        "@a b\u2028c": [],
         "RT @x: hi": [],
     }
     check(spark, text.last_handle, expected)
 
 
 def test_words_keep_their_marks(spark):
-    check(spark, text.words, {"Véra's 2nd-best_x": ["véra", "s", "2nd", "best", "x"]})
+    check(spark, text.words, {"Ve\u0301ra's 2nd-best_x": ["ve\u0301ra", "s", "2nd", "best", "x"]})
 
 
 def test_prose_words_leave_out_hashtags_handles_and_links(spark):
@@ -78,7 +78,7 @@ def test_any_spelling_agrees_with_unicode_normalisation(spark, word):
         return "".join(part if part.isalpha() or part.isdecimal() else " " for part in bare).split()
 
     edges = ["", " ", "#", "_", "a", "7", "é", "\u0301", "é", "!\u0301", "\U0001d400", "\U0001f600", "あ"]
-    spellings = ["futbol", "FÚTBOL", "fútbol", "fǘṭbøl", "fǘṭböl", "fut bol", "ŞOÇCER", "ſoccer", "ｓoccer"]
+    spellings = ["futbol", "FÚTBOL", "fu\u0301tbol", "fǘṭbøl", "fǘṭböl", "fut bol", "ŞOÇCER", "ſoccer", "ｓoccer"]
     values = ["".join(parts) for parts in itertools.product(edges, spellings, edges)]
     expected = {value: folded_words(word)[0] in folded_words(value) for value in values}
     check(spark, lambda value: text.has_word_in_any_spelling(value, word), expected)

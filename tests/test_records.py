@@ -26,12 +26,13 @@ def test_only_one_whole_strict_json_object_is_a_record(spark):
         "{}": "notice",
         "": "blank",
         " \t\v\f": "blank",
-        " ": "malformed",
+        "\xa0": "malformed",
         POST[:-1]: "malformed",
         POST + "}": "malformed",
         POST + "]}": "malformed",
         POST + '],"end":true}': "malformed",
         POST + '],"more":[{}': "malformed",
+        POST + ',{"end":true}]}': "malformed",
         POST + POST: "malformed",
         POST + " x": "malformed",
         f"[{POST}]": "malformed",
@@ -50,7 +51,7 @@ def test_no_prefix_of_a_record_is_a_record(spark):
 
 
 def test_escapes_are_decoded_and_absent_fields_are_null(spark):
-    parsed = records.parse_lines(lines(spark, [r'{"data":{"id":"1","text":"fútbol\n😀"}}']))
+    parsed = records.parse_lines(lines(spark, [r'{"data":{"id":"1","text":"f\u00fatbol\n\ud83d\ude00"}}']))
     assert rows_of(parsed.select("data.text", "data.lang", "includes")) == [("fútbol\n\U0001f600", None, None)]
 
 
