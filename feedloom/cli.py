@@ -7,7 +7,7 @@ import sys
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from feedloom import schemas
 from feedloom.plans import runner
@@ -55,10 +55,10 @@ def _follow(options: argparse.Namespace) -> None:
     _start(job, options, {**_parameters(job, options), "output": options.output, "pace": pace})
 
 
-def _start(job: Job, options: argparse.Namespace, parameters: dict[str, Any]):
+def _start(job: Job, options: argparse.Namespace, parameters: dict[str, Any]) -> DataFrame:
     spark = build_session(options.master)
     source = _source(spark, options, [job])
-    if options.schema:
+    if options.schema or job.shows_schema:
         for table in job.reads:
             print(f"{table}:")
             tables.read_table(spark, source, table).printSchema()

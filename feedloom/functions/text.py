@@ -22,11 +22,12 @@ MARKUP = r"\ART |(?<!\S)\S*?(?:[#＃@]|://)\S*"
 WORD_CHARACTERS = r"\p{L}\p{M}\p{Nd}"
 
 _CASED_OR_ACCENTED_BELOW = 0x20000
+_NEARBY_LETTERS = 0x100
 
 
 def whitespace_tokens(text: Column) -> Column:
     """The non-empty tokens between runs of ASCII white space, as written."""
-    return F.regexp_extract_all(text, F.lit(r"\S+"), 0)
+    return F.array_remove(F.split(text, r"\s"), "")
 
 
 def space_tokens(text: Column) -> Column:
@@ -36,7 +37,8 @@ def space_tokens(text: Column) -> Column:
 
 def has_token(text: Column, term: str) -> Column:
     """Whether a token equals ``term`` in any case, which is how a filtered feed applies a rule."""
-    return F.array_contains(whitespace_tokens(F.lower(text)), F.lower(F.lit(term)))
+    text, token = F.lower(text), F.lower(F.lit(term))
+    return text.contains(token) & F.array_contains(whitespace_tokens(text), token)
 
 
 def hashtag_tokens(text: Column) -> Column:
@@ -85,14 +87,25 @@ def has_word_in_any_spelling(text: Column, word: str) -> Column:
     """Whether the text holds ``word`` as a whole word, whatever its case, accents and Unicode form.
 
     Spark cannot normalise text, so the word is widened instead: each letter becomes the class of all
-    characters that fold to it, followed by any marks.
+    characters that fold to it, followed by any marks. Such long classes are slow to test, so a looser
+    pattern with a few ranges per letter sorts out most texts first.
     """
-    letters = ""
-    for letter in _fold(word):
-        variants = "".join(f"\\x{{{ord(variant):x}}}" for variant in letter + _variants().get(letter, ""))
-        letters += f"[{variants}]\\p{{M}}*+"
-    whole_word = f"(?:\\A|[^{WORD_CHARACTERS}])\\p{{M}}*+{letters}(?![{WORD_CHARACTERS}])"
-    return text.rlike(letters) & text.rlike(whole_word)
+    spellings = [sorted(map(ord, letter + _variants().get(letter, ""))) for letter in _fold(word)]
+    loose, exact = ("".join(_letter_pattern(points, gap) for points in spellings) for gap in (_NEARBY_LETTERS, 1))
+    whole_word = f"(?:\\A|[^{WORD_CHARACTERS}])\\p{{M}}*+{exact}(?![{WORD_CHARACTERS}])"
+    return text.rlike(loose) & text.rlike(whole_word)
+
+
+def _letter_pattern(code_points: list[int], gap: int) -> str:
+    """A class of the code points, and any marks. Beyond ASCII, it also spans gaps of up to ``gap``."""
+    ranges = []
+    for point in code_points:
+        if ranges and ranges[-1][0] > 0x7F and point - ranges[-1][1] <= gap:
+            ranges[-1][1] = point
+        else:
+            ranges.append([point, point])
+    members = "".join(f"\\x{{{low:x}}}" + (f"-\\x{{{high:x}}}" if high > low else "") for low, high in ranges)
+    return f"[{members}]\\p{{M}}*+"
 
 
 def _fold(text: str) -> str:

@@ -21,18 +21,19 @@ SMOOTHING = 0.5
 _COMPLETE = ".complete"
 
 
-def fit(examples: DataFrame, labels: Sequence[str]) -> PipelineModel:
+def fit(examples: DataFrame, labels: Sequence[str], with_scores: bool = False) -> PipelineModel:
     """Fit on rows of ``terms`` and ``label``; ``labels`` lists exactly the labels that occur.
 
-    The model adds ``predicted`` and ``scores`` to any rows with ``terms``, without a shuffle.
+    The model adds ``predicted``, and if asked all labels' ``scores``, to any rows with ``terms``, without a shuffle.
     """
-    counts = ranking.count_values(examples.select(F.explode("terms").alias("term")))
+    counts = ranking.count_values(examples.select(F.explode(F.array_distinct("terms")).alias("term")))
     common = counts.where(F.col("count") >= MIN_TERM_ROWS).limit(VOCABULARY_SIZE)
     # A blank term matches nothing, and stands in where no term is common: the labels' shares then decide.
     vocabulary = [row.term for row in common.collect()] or [""]
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features", binary=True)
     indexed = examples.withColumn("index", F.array_position(F.lit(list(labels)), F.col("label")) - 1)
-    bayes = NaiveBayes(labelCol="index", rawPredictionCol="scores", probabilityCol="", smoothing=SMOOTHING)
+    scores = "scores" if with_scores else ""
+    bayes = NaiveBayes(labelCol="index", rawPredictionCol=scores, probabilityCol="", smoothing=SMOOTHING)
     names = IndexToString(inputCol="prediction", outputCol="predicted", labels=list(labels))
     return PipelineModel([counter, bayes.fit(counter.transform(indexed)), names])
 

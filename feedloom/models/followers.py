@@ -58,6 +58,7 @@ def trends(readings: DataFrame) -> DataFrame:
     days = clock.days_between(F.col("previous.taken_at"), F.col("taken_at"))
     rate, usual = F.col("rate"), F.col("usual")
     margin = RATE_CAP * F.greatest(F.median(F.abs(rate - usual)).over(account), F.lit(1.0))
+    mean_rate = F.sum(F.col("capped") * F.col("days")) / F.greatest(F.sum("days"), F.lit(1.0))
     return (
         growth.closes(readings)
         .withColumns({"days": days, "rate": (F.col("followers") - F.col("previous.followers")) / days})
@@ -67,7 +68,7 @@ def trends(readings: DataFrame) -> DataFrame:
         .agg(
             F.max_by("followers", "taken_at").alias("baseline"),
             F.max("taken_at").alias("baseline_at"),
-            F.coalesce(F.sum(F.col("capped") * F.col("days")) / F.greatest(F.sum("days"), F.lit(1.0)), F.lit(0.0)).alias("rate"),
+            F.coalesce(mean_rate, F.lit(0.0)).alias("rate"),
         )
     )
 
@@ -86,7 +87,7 @@ def backtest(lookups: DataFrame, horizon: timedelta = clock.WEEK, min_history: i
     history = growth.readings(lookups.where(known))
     observed = history.groupBy("account_id").agg(F.count_distinct("taken_at").alias("observations"))
     fitted = trends(history).join(observed.where(F.col("observations") >= min_history), "account_id", "left_semi")
-    later = growth.observations(lookups.where(~known))
+    later = growth.observations(growth.readings(lookups.where(~known)))
     return forecast(later.select("account_id", "taken_at", F.col("followers").alias("actual")), fitted)
 
 

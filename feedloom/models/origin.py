@@ -45,4 +45,4 @@ def split(posts: DataFrame, holdout: timedelta = clock.WEEK) -> tuple[DataFrame,
 
 def _terms() -> Column:
     language = F.concat_ws("", F.lit("lang:"), "data.lang")
-    return F.array_union(text.words(post_text()), F.array(language))
+    return F.concat(text.words(post_text()), F.array(language))

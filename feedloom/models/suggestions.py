@@ -43,6 +43,6 @@ def suggest_for_recent_posts(
     recent = lines.where(~F.col("for_training")).withColumn("actual", actual).where(F.size("actual") > 0)
     if not labels:
         return recent.select(*_LINE, "actual", F.col("actual").alias("suggested"))
-    model = classifier.fit(examples.where(F.col("label").isin(labels)), labels)
+    model = classifier.fit(examples.where(F.col("label").isin(labels)), labels, with_scores=True)
     suggested = classifier.best_labels(labels, suggestions)
     return model.transform(recent).select(*_LINE, "actual", suggested.alias("suggested"))

@@ -1,4 +1,4 @@
-"""Checks on captures: broken and repeated lines, drifting fields, lost chunks and late posts."""
+"""Checks on captures: broken and repeated lines, failed lookups, drifting fields, lost chunks and late posts."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +35,21 @@ def health(lines: DataFrame) -> DataFrame:
     )
 
 
+def lookup_health(responses: DataFrame) -> DataFrame:
+    """Per day: the lookup responses by outcome, and the accounts that the valid ones returned."""
+    reason = F.col("reason")
+    day = clock.day_of(clock.from_millis(F.col("taken_ms"))).alias("day")
+    checked = records.check_responses(responses)
+    return checked.groupBy(day).agg(
+        F.count("*").alias("responses"),
+        F.count_if(reason.isNull()).alias("valid"),
+        F.count_if(reason == records.NO_ACCOUNTS).alias("refused"),
+        F.count_if(reason == records.EMPTY_BODY).alias("empty"),
+        F.count_if(reason == records.NOT_AN_OBJECT).alias("broken"),
+        F.coalesce(F.sum("accounts"), F.lit(0)).alias("accounts"),
+    )
+
+
 def field_report(lines: DataFrame) -> DataFrame:
     """Per folder, JSON path and type: the whole objects that hold such a value, and their share.
 
@@ -71,7 +86,8 @@ def _leaf_fields(document: Column) -> Column:
     def described(leaf: Column) -> Column:
         start = F.left(F.to_json(leaf["value"]), F.lit(1))
         json_type = F.when(start == '"', "string").when(start.isin("t", "f"), "boolean").otherwise("number")
-        return F.when(start != "n", F.struct(F.substr(leaf["path"], F.lit(2)).alias("path"), json_type.alias("json_type")))
+        path = F.substr(leaf["path"], F.lit(2))
+        return F.when(start != "n", F.struct(path.alias("path"), json_type.alias("json_type")))
 
     root = F.array(node(F.lit(""), F.try_parse_json(document)))
     # A document cannot be nested deeper than it has opening brackets.

@@ -52,6 +52,12 @@ def mentions_by_origin(posts: DataFrame, country_names: DataFrame) -> DataFrame:
     return ranking.rank_by_count(counts.withColumn("share", share), "origin")
 
 
+def attention_bias(posts: DataFrame, country_names: DataFrame) -> DataFrame:
+    """How far each origin names each country more or less often than posts from everywhere do."""
+    counts = _origin_and_mentioned(posts, country_names).groupBy("origin", "mentioned").count()
+    return ranking.with_surprise(counts, "origin", "mentioned")
+
+
 def residents_and_foreigners(posts: DataFrame, country_names: DataFrame) -> DataFrame:
     """For each named country, the rows that name it from inside and from abroad."""
     at_home = F.col("origin") == F.col("mentioned")

@@ -7,8 +7,9 @@ shuffle, and what flows out of it goes through :func:`skew.lookup_join`.
 
 import functools
 from collections.abc import Sequence
+from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.operators import skew
@@ -21,7 +22,9 @@ HOPS_PER_CONTRACTION = 3
 # Communities stop merging once a level adds less than this share of all the gain so far.
 MIN_LEVEL_GAIN = 0.03
 
-_POOL = ""
+# The numbers of two helper nodes in a score propagation; see :func:`_propagate` and :func:`pagerank`.
+_SPRING = -1
+_POOL = -2
 
 
 def both_ways(links: DataFrame) -> DataFrame:
@@ -153,57 +156,76 @@ def personalized_pagerank(links: DataFrame, start: str, iterations: int, damping
 
     There are no rows if ``start`` has no link.
     """
-    edges, measured = materialize_measured(both_ways(links), "edges", at_start=F.count_if(F.col("src") == start))
-    nodes = _strengths(edges)
-    unreached = nodes.select("node", F.lit(0.0).alias("score"))
-    if not measured["at_start"]:
-        return unreached.where(F.lit(False))
-    shares = skew.lookup_join(edges, nodes.toDF("src", "strength"), ["src"])
-    flows = shares.select("src", "dst", (damping * F.col("weight") / F.col("strength")).alias("share"))
-    at_start = links.sparkSession.range(1, numPartitions=1).select(F.lit(start).alias("node"))
-    first, inflow = (at_start.withColumn("score", F.lit(score)) for score in (1.0, 1 - damping))
-    return _add_up(_propagate(flows, first, inflow, iterations), unreached)
+    edges = materialize(both_ways(links), "edges")
+    nodes, found = _numbered(_strengths(edges), start=F.max(F.when(F.col("node") == start, F.col("id"))))
+    if found["start"] is None:
+        return nodes.select("node", F.lit(0.0).alias("score")).where(F.lit(False))
+    flows = _with_ends(edges, nodes).select("src.id", "dst.id", damping * F.col("weight") / F.col("src.strength"))
+    first = _literal_row(links.sparkSession, found["start"], 1.0)
+    scores = _propagate(flows, first, found["start"], 1 - damping, iterations)
+    return nodes.join(scores, "id", "left").select("node", F.coalesce("score", F.lit(0.0)).alias("score"))
 
 
 def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """Every ``node`` of distinct edges between non-empty names, with its ``in_degree`` and PageRank ``score``.
+    """Every ``node`` of distinct edges with its ``in_degree`` and its PageRank ``score``.
 
     What is spread evenly in a step, the jumps and the scores of nodes without edges, is held by one extra
     *pool* node with an edge to every node. Its next value is a linear function of the current scores, so
     a step is one join and one sum, with no separate job to total anything.
     """
+    spark = edges.sparkSession
     edges = materialize(edges, "edges")
     ends = edges.select(F.posexplode(F.array("src", "dst")).alias("end", "node"))
     degrees = F.count_if(F.col("end") == 0).alias("out_degree"), F.count_if(F.col("end") == 1).alias("in_degree")
-    is_sink = F.col("out_degree") == 0
-    nodes, counted = materialize_measured(ends.groupBy("node").agg(*degrees), "nodes", sinks=F.count_if(is_sink))
+    nodes, counted = _numbered(ends.groupBy("node").agg(*degrees), sinks=F.count_if(F.col("out_degree") == 0))
     if not counted["rows"]:
         return nodes.select("node", "in_degree", F.lit(0.0).alias("score"))
     even = 1 / counted["rows"]
+    stuck = damping * counted["sinks"] * even
+
+    share = damping / F.col("src.out_degree")
+    linked = _with_ends(edges, nodes)
+    into_sinks = linked.where(F.col("dst.out_degree") == 0).groupBy("src.id").agg(F.lit(_POOL), damping * F.sum(share))
+    flows = (
+        linked.select("src.id", "dst.id", share)
+        .union(into_sinks)
+        .union(nodes.select(F.lit(_POOL), "id", F.lit(even)))
+        .union(_literal_row(spark, _POOL, _POOL, stuck))
+    )
+    first = nodes.select("id", F.lit(even)).union(_literal_row(spark, _POOL, 1 - damping + stuck))
+    scores = _propagate(flows, first, _POOL, 1 - damping, iterations)
+    return nodes.join(scores, "id").select("node", "in_degree", "score")
 
-    along_edges = skew.lookup_join(edges, nodes.select(F.col("node").alias("src"), "out_degree"), ["src"])
-    flows = along_edges.select("src", "dst", (damping / F.col("out_degree")).alias("share"))
-    flows = flows.union(nodes.select(F.lit(_POOL), "node", F.lit(even)))
-    into_sinks = skew.lookup_join(flows, nodes.where(is_sink).select(F.col("node").alias("dst")), ["dst"])
-    flows = flows.union(into_sinks.groupBy("src").agg(F.lit(_POOL), damping * F.sum("share")))
 
-    pool = edges.sparkSession.range(1, numPartitions=1).select(F.lit(_POOL).alias("node"))
-    jumps = pool.withColumn("score", F.lit(1 - damping))
-    first = pool.withColumn("score", F.lit(1 - damping + damping * counted["sinks"] * even))
-    scores = _propagate(flows, first.union(nodes.select("node", F.lit(even))), jumps, iterations)
-    return nodes.join(scores, "node").select("node", "in_degree", "score")
+def _numbered(nodes: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Give each node a number as ``id``, so that the steps shuffle and compare numbers instead of names."""
+    return materialize_measured(nodes.withColumn("id", F.monotonically_increasing_id()), "nodes", **measures)
 
 
-def _propagate(flows: DataFrame, scores: DataFrame, inflow: DataFrame, steps: int) -> DataFrame:
-    """In each step, every node hands a ``share`` of its score along each flow, and ``inflow`` is added."""
-    flows = materialize(flows, "flows")
+def _with_ends(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Replace ``src`` and ``dst`` by structs of all that ``nodes`` holds about them."""
+    for end in ("src", "dst"):
+        described = nodes.select(F.col("node").alias(end), F.struct(*nodes.columns).alias("_node"))
+        edges = skew.lookup_join(edges, described, [end]).withColumn(end, F.col("_node")).drop("_node")
+    return edges
+
+
+def _propagate(flows: DataFrame, scores: DataFrame, target: int, inflow: float, steps: int) -> DataFrame:
+    """In each step, every (id, score) hands on a share along each (from, to, share), and ``target`` gets ``inflow``.
+
+    The inflow comes from a *spring* node that keeps the score 1, which makes it a flow like any other.
+    """
+    spark = flows.sparkSession
+    spring = _literal_row(spark, _SPRING, _SPRING, 1.0).union(_literal_row(spark, _SPRING, target, inflow))
+    flows = materialize(flows.union(spring).toDF("id", "to", "share").hint("rebalance"), "flows")
+    scores = scores.union(_literal_row(spark, _SPRING, 1.0)).toDF("id", "score")
     for step in range(steps):
         if step and step % STEPS_PER_CUT == 0:
             scores = materialize(scores, "scores")
-        sent = skew.lookup_join(flows, scores.toDF("src", "score"), ["src"])
-        scores = _add_up(sent.select(F.col("dst").alias("node"), (F.col("score") * F.col("share")).alias("score")), inflow)
+        received = skew.lookup_join(flows, scores, ["id"]).groupBy(F.col("to").alias("id"))
+        scores = received.agg(F.sum(F.col("score") * F.col("share")).alias("score"))
     return scores
 
 
-def _add_up(scores: DataFrame, more: DataFrame) -> DataFrame:
-    return scores.union(more).groupBy("node").agg(F.sum("score").alias("score"))
+def _literal_row(spark: SparkSession, *values: float) -> DataFrame:
+    return spark.range(1, numPartitions=1).select(*map(F.lit, values))

@@ -4,11 +4,11 @@ An *observation* is an account's followers and post count at one time; where lis
 pair counts. An *interval* joins two consecutive observations, and a *close* is the last one of a UTC day.
 ``gain`` is a change in followers and ``activity`` a change in the post count.
 
-One account can be on a large share of all lists. Windows over observations are therefore cut into hours;
+One account can be on a large share of all lists. Observations therefore go through :class:`skew.Timelines`;
 plain windows per account run only over closes, of which an account has one per day.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from feedloom.functions import clock
@@ -30,24 +30,16 @@ def readings(lookups: DataFrame, *more_fields: str) -> DataFrame:
     )
 
 
-def observations(lookups: DataFrame) -> DataFrame:
-    """One reading per account and time."""
+def observations(readings: DataFrame) -> DataFrame:
+    """One of the :func:`readings` per account and time."""
     greatest = F.max(F.struct("followers", "tweet_count")).alias("counts")
-    grouped = readings(lookups).groupBy("account_id", "taken_at").agg(greatest)
-    return grouped.select("account_id", "taken_at", "counts.*")
+    return readings.groupBy("account_id", "taken_at").agg(greatest).select("account_id", "taken_at", "counts.*")
 
 
 def changes(lookups: DataFrame) -> DataFrame:
     """Every observation with the time of the one before and the gain and activity since; null for the first."""
-    linked = skew.running(
-        observations(lookups),
-        "previous",
-        F.max,
-        _timed_counts(),
-        keys=["account_id"],
-        order=["taken_at"],
-        stretch=clock.period_number(F.col("taken_at"), clock.HOUR),
-    )
+    timelines = skew.Timelines.of(readings(lookups), "account_id", ["taken_at"], condense=observations)
+    linked = timelines.running("previous", F.max, _timed_counts()).rows()
     return linked.withColumns({"previous_at": F.col("previous.taken_at"), **_since("previous")}).drop("previous")
 
 
@@ -59,7 +51,8 @@ def intervals(lookups: DataFrame) -> DataFrame:
 
 def totals(lookups: DataFrame) -> DataFrame:
     """Per account of a batch or stream: its current followers and its growth since its first observation."""
-    earliest = F.max_by(_timed_counts(), F.struct(clock.instant(clock.EPOCH) - F.col("taken_at"), "followers", "tweet_count"))
+    age = clock.instant(clock.EPOCH) - F.col("taken_at")
+    earliest = F.max_by(_timed_counts(), F.struct(age, "followers", "tweet_count"))
     ends = readings(lookups).groupBy("account_id").agg(earliest.alias("first"), F.max(_timed_counts()).alias("last"))
     return (
         ends.select("account_id", "first", "last.*")
@@ -70,13 +63,11 @@ def totals(lookups: DataFrame) -> DataFrame:
 
 def correlation(intervals: DataFrame) -> DataFrame:
     """Per account: the Pearson correlation of activity and gain; null unless both vary."""
-    spreads = F.stddev_pop("activity") * F.stddev_pop("gain")
-    pearson = F.when(varies("activity") & varies("gain"), F.try_divide(F.covar_pop("activity", "gain"), spreads))
     return intervals.groupBy("account_id").agg(
         F.count("*").alias("intervals"),
         F.sum("gain").alias("total_gain"),
         F.sum("activity").alias("total_activity"),
-        pearson.alias("correlation"),
+        _pearson().alias("correlation"),
     )
 
 
@@ -166,6 +157,34 @@ def spikes(daily_changes: DataFrame, deviations: float = 6, min_days: int = 7) -
     )
 
 
+def lagged_effects(daily_changes: DataFrame, max_lag: int, min_days: int = 7) -> DataFrame:
+    """Per lag: how a day's posts go with the same account's gain that many days later, over all accounts.
+
+    ``per_post`` is the slope within accounts, so their sizes play no part. At a negative lag the gain comes
+    first: an effect there means that followers bring posts, or that something else brings both.
+    """
+    calendar = Window.partitionBy("account_id").orderBy(F.unix_date("day"))
+    gains = F.array(*(F.max("gain").over(calendar.rangeBetween(lag, lag)) for lag in range(-max_lag, max_lag + 1)))
+    accounts = (
+        daily_changes.withColumn("gains", gains)
+        .select("account_id", "activity", F.posexplode("gains").alias("index", "gain"))
+        .where(F.col("gain").isNotNull())
+        .groupBy("account_id", (F.col("index") - max_lag).alias("lag_days"))
+        .agg(
+            F.count("*").alias("days"),
+            _pearson().alias("correlation"),
+            F.regr_sxy("gain", "activity").alias("products"),
+            F.regr_sxx("gain", "activity").alias("squares"),
+        )
+        .where((F.col("days") >= min_days) & F.col("correlation").isNotNull())
+    )
+    return accounts.groupBy("lag_days").agg(
+        F.count("*").alias("accounts"),
+        F.avg("correlation").alias("mean_correlation"),
+        (F.sum("products") / F.sum("squares")).alias("per_post"),
+    )
+
+
 def gain_quantiles(daily_changes: DataFrame) -> DataFrame:
     """Approximate quantiles of the daily gain on silent, light and heavy posting days."""
     activity = F.col("activity")
@@ -177,6 +196,11 @@ def gain_quantiles(daily_changes: DataFrame) -> DataFrame:
     )
 
 
+def _pearson() -> Column:
+    spreads = F.stddev_pop("activity") * F.stddev_pop("gain")
+    return F.when(varies("activity") & varies("gain"), F.try_divide(F.covar_pop("activity", "gain"), spreads))
+
+
 def _timed_counts() -> Column:
     return F.struct("taken_at", "followers", "tweet_count")
 
@@ -188,5 +212,5 @@ def _since(earlier: str) -> dict[str, Column]:
     }
 
 
-def _by_day():
+def _by_day() -> WindowSpec:
     return Window.partitionBy("account_id").orderBy("day")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from feedloom.functions import clock, text
 from feedloom.functions.posts import post_text
 from feedloom.operators import graph, growth, ranking, skew, snapshots
+from feedloom.workspace import materialize
 
 
 def each_mention() -> Column:
@@ -42,7 +43,7 @@ def mention_counts(posts: DataFrame) -> DataFrame:
 
 def most_reposted(posts: DataFrame, limit: int) -> DataFrame:
     """The messages that the most distinct posts pass on, with their author and the span of those posts."""
-    reposts = posts.where(F.col("data.id").isNotNull() & post_text().rlike(text.REPOST_AUTHOR + " "))
+    reposts = _reposts(posts, " ").where(F.col("data.id").isNotNull())
     message = F.substr(post_text(), F.instr(post_text(), ":") + 2)
     messages = reposts.groupBy(text.repost_author(post_text()).alias("author"), message.alias("message")).agg(
         F.count_distinct("data.id").alias("reposts"),
@@ -55,7 +56,7 @@ def most_reposted(posts: DataFrame, limit: int) -> DataFrame:
 def influence(posts: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """PageRank over the edges from the author of each reposted message to the other handles in it."""
     edges = (
-        posts.where(post_text().rlike(text.REPOST_AUTHOR + "[^@]*+@"))
+        _reposts(posts, "[^@]*+@")
         .select(text.repost_author(post_text()).alias("src"), each_mention())
         .withColumnRenamed("handle", "dst")
         .where(F.col("src") != F.col("dst"))
@@ -73,7 +74,7 @@ def mentions_beside_gain(posts: DataFrame, lookups: DataFrame) -> DataFrame:
         .agg(F.count_distinct("post_id").alias("mentions"))
     )
     days = skew.lookup_join(growth.daily_changes(readings, "handle"), mentioned, ["handle", "day"], "left")
-    return days.withColumn("mentions", F.coalesce("mentions", F.lit(0)))
+    return days.fillna(0, "mentions")
 
 
 def audience(posts: DataFrame, lookups: DataFrame) -> DataFrame:
@@ -82,29 +83,29 @@ def audience(posts: DataFrame, lookups: DataFrame) -> DataFrame:
     Mentions and readings are merged into one timeline per handle, along which the latest reading is
     carried forward. No mention is ever paired with all the readings of its handle.
     """
-    reading = F.struct("taken_at", F.col("followers_count").alias("followers"), "account_id")
+    reading = ["taken_at", "followers", "account_id"]
     readings = (
         snapshots.accounts(lookups.select("taken_at", "data"), "account_id", "username", "followers_count")
         .dropna()
-        .select(F.lower("username").alias("handle"), F.col("taken_at").alias("at"), reading.alias("reading"))
-        .distinct()
-    )
-    mentions = (
-        skew.lookup_join(_timed_mentions(posts), readings.select("handle").distinct(), ["handle"], "left_semi")
-        .groupBy("post_id", "handle")
-        .agg(F.min("created_at").alias("at"))
+        .withColumnRenamed("followers_count", "followers")
+        .select(F.lower("username").alias("handle"), F.col("taken_at").alias("at"), *reading)
     )
-    is_mention = F.col("post_id").isNotNull()
-    timeline = skew.running(
-        mentions.unionByName(readings, allowMissingColumns=True),
-        "known",
-        F.max,
-        F.col("reading"),
-        keys=["handle"],
-        order=["at", is_mention],
-        stretch=clock.period_number(F.col("at"), clock.HOUR),
-    )
-    return timeline.where(is_mention).select("post_id", "handle", F.col("at").alias("created_at"), "known.*")
+    mentions = skew.lookup_join(_timed_mentions(posts), readings.select("handle").distinct(), ["handle"], "left_semi")
+    events = mentions.withColumnRenamed("created_at", "at").unionByName(readings, allowMissingColumns=True)
+
+    def once_each(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("handle", "post_id", *reading).agg(F.min("at").alias("at"))
+
+    # A reading has no post id, and so comes before a mention of the same moment.
+    timelines = skew.Timelines.of(materialize(events, "handle-events"), "handle", ["at", "post_id"], once_each)
+    is_reading = F.col("post_id").isNull()
+    informed = timelines.running("known", F.max, F.when(is_reading, F.struct(*reading))).rows()
+    return informed.where(~is_reading).select("post_id", "handle", F.col("at").alias("created_at"), "known.*")
+
+
+def _reposts(posts: DataFrame, rest: str) -> DataFrame:
+    """The posts that start with ``RT @name:`` and the pattern ``rest``; the scan itself can test the start."""
+    return posts.where(post_text().startswith("RT @") & post_text().rlike(text.REPOST_AUTHOR + rest))
 
 
 def _timed_mentions(posts: DataFrame) -> DataFrame:

@@ -3,10 +3,10 @@
 Each load is atomic, and running it again doubles nothing; see :class:`StoredTable`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom import schemas
@@ -18,7 +18,11 @@ from feedloom.sources.store import Load, Partition, StoredTable
 from feedloom.workspace import cached
 
 # Post ids rise with time, and this many of them are issued in about three days.
-IDS_PER_ARCHIVE_PARTITION = 10**15
+IDS_PER_RANGE = 10**15
+# The ranges of ids take turns in this many partitions of the archive.
+ARCHIVE_PARTITIONS = 64
+# The name of the loads that are cut by landing time. Their number is their end in epoch microseconds.
+BY_LANDING = "landed before"
 # The name of a snapshot, from the epoch milliseconds of its lookup.
 SNAPSHOT_NAME = "follower-%d-0"
 
@@ -29,6 +33,20 @@ def cut_before_latest(rows: DataFrame, time: str, span: timedelta) -> datetime |
     return None if latest is None else clock.EPOCH + latest - span
 
 
+def pending_loads(posts: DataFrame, table: StoredTable) -> Iterator[tuple[DataFrame, Load]]:
+    """The rows that have landed since the table's last load: first a backlog, if any, then the last week."""
+    latest = cut_before_latest(posts, "landed_at", timedelta(0)) or clock.EPOCH
+    for end in (latest - clock.WEEK, latest + clock.MICROSECOND):
+        load = Load(BY_LANDING, (end - clock.EPOCH) // clock.MICROSECOND)
+        if table.has_load(load):
+            continue
+        rows = posts.where(F.col("landed_at") < clock.instant(end))
+        if table.exists():
+            loaded_until = clock.EPOCH + table.last_number(BY_LANDING) * clock.MICROSECOND
+            rows = rows.where(F.col("landed_at") >= clock.instant(loaded_until))
+        yield rows, load
+
+
 def touched_partitions(rows: DataFrame, table: StoredTable) -> list[Partition]:
     """The partitions of ``table`` that the rows fall in. There is one value per folder, not per row."""
     return [row[0] for row in rows.select(table.partition_by).distinct().collect()]
@@ -38,20 +56,9 @@ def ingest_lines(lines: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
     """Parse raw lines and store them under ``root``. Returns the stored posts and the quarantine.
 
     Both are partitions of one table, so every line is parsed once and the two are committed together.
-    Blank lines go to neither. A quarantined line keeps its text and position and gets a ``reason``.
     """
-    kind = F.col("kind")
-    reason = (
-        F.when(kind == "malformed", "not a complete JSON object")
-        .when(F.col("data").isNull(), "no data")
-        .when(F.col("data.id").isNull(), "no data.id")
-        .when(F.col("data.text").isNull(), "no data.text")
-    )
-    bad = kind != "post"
-    checked = records.parse_lines(lines).where(kind != "blank")
-    checked = checked.withColumns({"quarantined": bad, "reason": reason, "line_text": F.when(bad, F.col("line_text"))})
     table = StoredTable(lines.sparkSession, root, partition_by="quarantined", rebalance=False)
-    table.replace(checked.drop("kind"))
+    table.replace(records.check_lines(lines))
     posts = table.read([False]).drop("quarantined", "reason", "line_text")
     return posts, table.read([True]).select(*lines.columns, "reason")
 
@@ -60,25 +67,18 @@ def land_snapshots(responses: DataFrame, root: str) -> tuple[DataFrame, DataFram
     """Land the bodies that are not yet under ``root``. Returns the valid snapshots and the quarantine.
 
     A file per body would mean millions of tiny files. The bodies go unchanged into one Parquet table
-    instead, whose files are sorted so that a filter on list and name finds a snapshot quickly.
+    instead, whose files are sorted so that a filter on list and name finds a snapshot quickly. The
+    quarantine is a partition of that table, in which each body has its ``reason``.
     """
     key = ["list_id", "snapshot_name"]
-    table = StoredTable(responses.sparkSession, f"{root}/snapshots")
+    table = StoredTable(responses.sparkSession, root, partition_by="quarantined", rebalance=False)
     new = responses.select("list_id", F.format_string(SNAPSHOT_NAME, "taken_ms").alias("snapshot_name"), "body")
     if table.exists():
         new = new.join(table.read(), key, "left_anti")
-    table.append(new.sortWithinPartitions(*key))
-
-    reason = (
-        F.when(F.size("data") > 0, None)
-        .when(F.col("complete"), "no accounts")
-        .when(records.is_blank(F.col("body")), "empty body")
-        .otherwise("not a complete JSON object")
-    )
-    checked = records.parse_objects(table.read(), "body", schemas.SNAPSHOT).withColumn("reason", reason)
-    quarantine = StoredTable(responses.sparkSession, f"{root}/quarantine")
-    quarantine.replace(checked.where(F.col("reason").isNotNull()).select(*key, "body", "reason"))
-    return checked.where(F.col("reason").isNull()).select(*key, "data"), quarantine.read()
+    checked = records.check_responses(new).withColumn("quarantined", F.col("reason").isNotNull())
+    table.append(checked.select(*key, "body", "reason", "quarantined").sortWithinPartitions("quarantined", *key))
+    valid = records.parse_objects(table.read([False]), "body", schemas.SNAPSHOT)
+    return valid.select(*key, "data"), table.read([True]).drop("quarantined")
 
 
 def snapshot_accounts(valid_snapshots: DataFrame) -> DataFrame:
@@ -104,18 +104,21 @@ def compaction_summary(compacted: DataFrame) -> DataFrame:
     )
 
 
-def merge_posts(posts: DataFrame, root: str, load: Load) -> StoredTable:
-    """Merge a load of deliveries into the archive at ``root``, where each post has its latest one.
+def open_archive(spark: SparkSession, root: str) -> StoredTable:
+    """The archive of posts at ``root``, partitioned by ranges of ids."""
+    return StoredTable(spark, root, partition_by="id_range", rebalance=False)
+
 
-    Loads may come in any order but must not share lines. The archive is partitioned by ranges of ids, so a
-    load of recent posts reads and rewrites only the last few partitions.
+def merge_posts(posts: DataFrame, archive: StoredTable, load: Load) -> None:
+    """Merge a load of deliveries into the archive, where each post has its latest one.
+
+    Loads may come in any order but must not share lines. A load of recent posts reads and rewrites only
+    the few partitions that hold recent ids.
     """
-    archive = StoredTable(posts.sparkSession, root, partition_by="id_range")
     if archive.has_load(load):
-        return archive
-    posts = posts.where(F.col("data.id").isNotNull()).withColumn(
-        "id_range", F.floor(F.col("data.id").try_cast("bigint") / IDS_PER_ARCHIVE_PARTITION)
-    )
+        return
+    id_range = F.floor(F.col("data.id").try_cast("bigint") / IDS_PER_RANGE)
+    posts = posts.where(F.col("data.id").isNotNull()).withColumn("id_range", F.pmod(id_range, ARCHIVE_PARTITIONS))
     deliveries = posts.select(
         "id_range",
         F.col("data.id").alias("post_id"),
@@ -133,10 +136,11 @@ def merge_posts(posts: DataFrame, root: str, load: Load) -> StoredTable:
     if archive.exists():
         rows = rows.unionByName(archive.read(touched_partitions(posts, archive)))
     merged = rows.groupBy("id_range", "post_id").agg(
-        F.min("first_landed_at").alias("first_landed_at"), F.sum("deliveries").alias("deliveries"), latest.alias("latest")
+        F.min("first_landed_at").alias("first_landed_at"),
+        F.sum("deliveries").alias("deliveries"),
+        latest.alias("latest"),
     )
     archive.replace_partitions(merged.select("*", "latest.*").drop("latest"), load)
-    return archive
 
 
 def daily_country_counts(posts: DataFrame) -> DataFrame:
@@ -145,17 +149,24 @@ def daily_country_counts(posts: DataFrame) -> DataFrame:
     return dated.groupBy(clock.day_of("created_at").alias("day"), place_field("country").alias("country")).count()
 
 
-def add_counts(table: StoredTable, counts: DataFrame, keys: Sequence[str], load: Load) -> None:
-    """Add a load's counts, all columns but ``keys``, to a table. Only its partitions with a key are rewritten."""
-    if table.has_load(load):
-        return
+def add_counts(table: StoredTable, counts: DataFrame, load: Load) -> None:
+    """Add a load's ``count`` per value of the other columns to a table, rewriting only the partitions it touches.
+
+    Each stored row also has the number of the last ``load`` that touched it, and what that load ``added``.
+    """
+
+    def store(rows: DataFrame) -> None:
+        sums = (F.sum(name).alias(name) for name in ("count", "added"))
+        totals = rows.groupBy(*counts.drop("count").columns).agg(*sums)
+        table.replace_partitions(totals.withColumn("load", F.lit(load.number).cast("bigint")), load)
+
+    new = counts.withColumn("added", F.col("count"))
     if not table.exists():
-        table.replace(counts, load)
-        return
-    sums = [F.sum(column).alias(column) for column in counts.columns if column not in keys]
-    with cached(counts):
-        stored = table.read(touched_partitions(counts, table))
-        table.replace_partitions(stored.unionByName(counts).groupBy(*keys).agg(*sums), load)
+        store(new)
+    elif not table.has_load(load):
+        with cached(new):
+            stored = table.read(touched_partitions(new, table))
+            store(new.unionByName(stored.drop("load").withColumn("added", F.lit(0))))
 
 
 def merge_accounts(lookups: DataFrame, table: StoredTable) -> None:

@@ -6,6 +6,7 @@ The projections and plain counts work on streams as well as on batches.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedloom.functions import clock
 from feedloom.functions.posts import (
     capture_day,
     has_determined_language,
@@ -66,6 +67,15 @@ def top_place_per_weekday(posts: DataFrame) -> DataFrame:
     return ranking.leader(counts, "weekday", "Place").orderBy("weekday")
 
 
+def surges(posts: DataFrame, limit: int, min_rows: int = 3) -> DataFrame:
+    """The places of each day that are tagged most beyond their usual share, which a large city rarely is."""
+    named = posts.where(is_geo_tagged()).select(
+        clock.day_of("created_at").alias("day"), place_field("full_name").alias("Place")
+    )
+    scored = ranking.with_surprise(named.dropna().groupBy("day", "Place").count(), "day", "Place")
+    return ranking.top_per_group(scored.where(F.col("count") >= min_rows), "day", [F.desc("surprise"), "Place"], limit)
+
+
 def suffix_counts(posts: DataFrame) -> DataFrame:
     """Posts and distinct place names per suffix. Names are counted first, so each is cut only once."""
     names = place_names(posts).dropna().groupBy("Place").count()

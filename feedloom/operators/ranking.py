@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedloom.operators import skew
 from feedloom.workspace import materialize
 
 Order = Sequence[str | Column]
@@ -61,6 +62,23 @@ def rank_by_count(counts: DataFrame, *group: str) -> DataFrame:
     return counts.withColumn("rank", F.rank().over(Window.partitionBy(*group).orderBy(F.desc("count"))))
 
 
+def with_surprise(counts: DataFrame, group: str, label: str) -> DataFrame:
+    """Compare each ``count`` with what it would be if every label had the same share of every group.
+
+    Adds that ``expected`` count and the Pearson residual as ``surprise``; beyond about 3 it is hardly chance.
+    There may be any number of labels, but the groups are few, such as days or countries.
+    """
+    counts = materialize(counts, "counts")
+    share = F.sum("count") / F.sum(F.sum("count")).over(Window.partitionBy())
+    shares = counts.groupBy(group).agg(share.alias("_share"))
+    expected = F.sum("count").over(Window.partitionBy(label)) * F.col("_share")
+    return (
+        skew.lookup_join(counts, shares, [group])
+        .select(*counts.columns, expected.alias("expected"))
+        .withColumn("surprise", (F.col("count") - F.col("expected")) / F.sqrt("expected"))
+    )
+
+
 def rank_all(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Rank a whole table by the given columns ascending, ties sharing a ``rank``, without a single-task sort.
 

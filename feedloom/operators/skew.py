@@ -1,27 +1,84 @@
 """Joins and running aggregates that stay parallel when one key holds a large share of the rows."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from feedloom.workspace import materialize
+
+# A key with more rows than this is spread over many tasks.
+HOT_KEY_ROWS = 20_000
+# Only this many keys are singled out; any further one holds less than one part in this many of the rows.
+MAX_HOT_KEYS = 2000
+
+Combine = Callable[[Column], Column]
+
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``lookup`` of any size. Null keys match each other.
 
     Spark broadcasts a side that proves small. Otherwise adaptive execution splits the partition of a hot
     key over many tasks, but only if both sides come straight from a shuffle, which a lookup that was just
-    grouped by the same key does not. Joining on the keys packed into a struct gives it that shuffle.
+    grouped by the same key does not. Joining on a hash of the keys as well gives it that shuffle, and lets
+    the sort compare numbers instead of texts. The keys must have the same types on both sides.
+    """
+    twins = {key: f"_{key}" for key in keys}
+    same_hash = F.xxhash64(*keys) == F.xxhash64(*twins.values())
+    same_keys = [F.equal_null(key, twin) for key, twin in twins.items()]
+    return rows.join(lookup.withColumnsRenamed(twins), [same_hash, *same_keys], how).drop(*twins.values())
+
+
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """The values of ``key`` that too many rows share to be sorted in one task."""
+    sizes = rows.groupBy(key).count().where(F.col("count") > HOT_KEY_ROWS)
+    return [row[key] for row in sizes.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+
+
+@dataclass(frozen=True)
+class Timelines:
+    """The rows of each ``key`` in ``order``, ready for running aggregates.
+
+    Ordinary keys are shuffled once, and all their windows share one sort. The rows of hot keys are cut into
+    consecutive ranges of equal size, however they are spread in time, and go through :func:`running`.
     """
-    packed = F.struct(*keys)
-    right = lookup.withColumn("_key", packed).drop(*keys)
-    return rows.withColumn("_key", packed).join(right, "_key", how).drop("_key")
+
+    key: str
+    order: Sequence[str]
+    ordinary: DataFrame
+    hot: DataFrame | None
+
+    @classmethod
+    def of(
+        cls, rows: DataFrame, key: str, order: Sequence[str], condense: Callable[[DataFrame], DataFrame]
+    ) -> "Timelines":
+        """Arrange rows with a non-null ``key``. ``condense`` merges repeats, grouping by the key and more."""
+        crowded = hot_keys(rows, key)
+        if not crowded:
+            return cls(key, order, condense(rows.repartition(key)), None)
+        is_hot = F.col(key).isin(crowded)
+        ranges = condense(rows.where(is_hot)).repartitionByRange(key, *order)
+        hot = materialize(ranges.withColumn("_range", F.spark_partition_id()), "hot-keys")
+        return cls(key, order, condense(rows.where(~is_hot).repartition(key)), hot)
+
+    def running(self, name: str, combine: Combine, value: Column, inclusive: bool = False) -> "Timelines":
+        """Add ``name``: ``value`` combined over the earlier rows of each key, and its own if ``inclusive``."""
+        ordinary = self.ordinary.withColumn(name, combine(value).over(_so_far([self.key], self.order, inclusive)))
+        if self.hot is None:
+            return replace(self, ordinary=ordinary)
+        in_ranges = {"keys": [self.key], "order": self.order, "stretch": F.col("_range"), "inclusive": inclusive}
+        return replace(self, ordinary=ordinary, hot=running(self.hot, name, combine, value, **in_ranges))
+
+    def rows(self) -> DataFrame:
+        """The rows of all keys."""
+        return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot.drop("_range"))
 
 
 def running(
     rows: DataFrame,
     name: str,
-    combine: Callable[[str], Column],
+    combine: Combine,
     value: Column,
     *,
     keys: Sequence[str],
@@ -32,27 +89,26 @@ def running(
     """Add ``name``: ``value`` combined (by ``max``, ``min`` or ``sum``) over the earlier rows of each key.
 
     A plain window would sort all rows of a key in one task. Here ``stretch``, which must not fall as
-    ``order`` rises, cuts them into pieces, such as hours. One window runs over the totals of a key's
-    pieces, and another within each piece, starting from what the earlier pieces carry in.
+    ``order`` rises, cuts them into pieces. One window runs over the totals of a key's pieces, and another
+    within each piece, starting from what the earlier pieces carry in.
 
     With ``max`` and a struct that starts with the order, this is a ``lag`` or an as-of join.
     """
     rows = rows.withColumns({"_stretch": stretch, "_value": value, "_own": F.lit(True)})
-    earlier_pieces = Window.partitionBy(*keys).orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    combined = combine(F.col("_value"))
     carried_in = (
         rows.groupBy(*keys, "_stretch")
-        .agg(combine("_value").alias("_value"))
-        .withColumns({"_value": combine("_value").over(earlier_pieces), "_own": F.lit(False)})
+        .agg(combined.alias("_value"))
+        .withColumns({"_value": combined.over(_so_far(keys, ["_stretch"], False)), "_own": F.lit(False)})
         .where(F.col("_value").isNotNull())
     )
-    earlier_rows = (
-        Window.partitionBy(*keys, "_stretch")
-        .orderBy("_own", *order)
-        .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-    )
     return (
         rows.unionByName(carried_in, allowMissingColumns=True)
-        .withColumn(name, combine("_value").over(earlier_rows))
+        .withColumn(name, combined.over(_so_far([*keys, "_stretch"], ["_own", *order], inclusive)))
         .where("_own")
         .drop("_stretch", "_value", "_own")
     )
+
+
+def _so_far(keys: Sequence[str], order: Sequence[str | Column], inclusive: bool) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)

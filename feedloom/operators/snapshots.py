@@ -5,7 +5,6 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.functions import clock
 from feedloom.functions.accounts import account_value_at, account_values
 from feedloom.operators import ranking, skew
 
@@ -23,12 +22,6 @@ def accounts(snapshots: DataFrame, *fields: str) -> DataFrame:
     return spread.select(*others, (F.col("index") + 1).alias("position"), "account.*")
 
 
-def named_accounts(snapshots: DataFrame, usernames: Iterable[str]) -> DataFrame:
-    """The readings of the accounts with the given usernames, in any case."""
-    readings = accounts(snapshots, "account_id", "username", *METRICS)
-    return readings.where(F.lower("username").isin([username.lower() for username in usernames]))
-
-
 def as_arrays(snapshots: DataFrame) -> DataFrame:
     """Each snapshot's usernames, followers and post counts as parallel arrays."""
     return snapshots.select(
@@ -53,9 +46,15 @@ def side_by_side(snapshots: DataFrame, count: int) -> DataFrame:
     return snapshots.select(*columns)
 
 
-def leaderboard(snapshots: DataFrame, limit: int) -> DataFrame:
-    """The readings with the most followers over all snapshots; one account may fill many places."""
-    readings = accounts(snapshots, "username", "followers_count", "tweet_count").select(
+def leaderboard(snapshots: DataFrame, limit: int, usernames: Iterable[str] | None = None) -> DataFrame:
+    """The readings with the most followers over all snapshots; one account may fill many places.
+
+    With ``usernames``, only the accounts of those names, in any case, take part.
+    """
+    readings = accounts(snapshots, "username", "followers_count", "tweet_count")
+    if usernames is not None:
+        readings = readings.where(F.lower("username").isin([username.lower() for username in usernames]))
+    readings = readings.select(
         F.col("username").alias("Username"),
         F.col("followers_count").alias("Followers"),
         F.col("tweet_count").alias("Tweet_count"),
@@ -96,23 +95,21 @@ def coverage(snapshots: DataFrame, tracked: DataFrame) -> DataFrame:
 
 def name_history(snapshots: DataFrame) -> DataFrame:
     """The numbered periods in which each account kept one username and display name."""
+
+    def greatest_names(entries: DataFrame) -> DataFrame:
+        return entries.groupBy("account_id", "taken_at").agg(F.max(F.struct("username", "name")).alias("names"))
+
+    entries = accounts(snapshots.select("taken_at", "data"), "account_id", "username", "name").dropna()
+    renamed = ~F.col("names").eqNullSafe(F.col("previous.names"))
     readings = (
-        accounts(snapshots.select("taken_at", "data"), "account_id", "username", "name")
-        .dropna()
-        .groupBy("account_id", "taken_at")
-        .agg(F.max(F.struct("username", "name")).alias("names"))
+        skew.Timelines.of(entries, "account_id", ["taken_at"], condense=greatest_names)
+        .running("previous", F.max, F.struct("taken_at", "names"))
+        .running("own", F.sum, renamed.cast("bigint"), inclusive=True)
+        .rows()
     )
-    in_time = {
-        "keys": ["account_id"],
-        "order": ["taken_at"],
-        "stretch": clock.period_number(F.col("taken_at"), clock.HOUR),
-    }
-    readings = skew.running(readings, "previous", F.max, F.struct("taken_at", "names"), **in_time)
-    readings = readings.withColumn("renamed", ~F.col("names").eqNullSafe(F.col("previous.names"))).drop("previous")
-    readings = skew.running(readings, "own", F.sum, F.col("renamed").cast("bigint"), inclusive=True, **in_time)
     # The reading that opens a period is also sent to the period before, which it closes.
     own = F.col("own")
-    versions = F.when(F.col("renamed") & (own > 1), F.array(own - 1, own)).otherwise(F.array(own))
+    versions = F.when(renamed & (own > 1), F.array(own - 1, own)).otherwise(F.array(own))
     inside = F.col("version") == own
     return (
         readings.withColumn("version", F.explode(versions.cast("array<int>")))
@@ -125,3 +122,27 @@ def name_history(snapshots: DataFrame) -> DataFrame:
         )
         .select("account_id", "version", "names.*", "valid_from", "valid_to", "readings")
     )
+
+
+def handovers(snapshots: DataFrame) -> DataFrame:
+    """Each time that a username, in any case, turned up on a new account, with the account that had it before."""
+
+    def holders(entries: DataFrame) -> DataFrame:
+        seen = F.min("taken_at").alias("first_at"), F.max("taken_at").alias("last_at")
+        return entries.groupBy("username", "account_id").agg(*seen)
+
+    entries = accounts(snapshots.select("taken_at", "data"), "account_id", "username").dropna()
+    entries = entries.withColumn("username", F.lower("username"))
+    return (
+        skew.Timelines.of(entries, "username", ["first_at", "account_id"], condense=holders)
+        .running("previous", F.max, F.struct("first_at", "account_id", "last_at"))
+        .rows()
+        .where(F.col("previous").isNotNull())
+        .select(
+            "username",
+            F.col("previous.account_id").alias("from_account_id"),
+            F.col("previous.last_at").alias("last_seen_at"),
+            F.col("account_id").alias("to_account_id"),
+            F.col("first_at").alias("first_seen_at"),
+        )
+    )

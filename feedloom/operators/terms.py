@@ -4,7 +4,7 @@ import functools
 import operator
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedloom.functions import text
@@ -62,6 +62,20 @@ def word_rates_by_country(posts: DataFrame, word: str = "soccer", rival: str = "
     )
 
 
+def companion_words(posts: DataFrame, terms: Sequence[str] = KEYWORDS, limit: int = 20) -> DataFrame:
+    """For each term, the words that set the posts with it apart from the posts with the other terms."""
+    keywords = F.array(*(F.lower(F.lit(term)) for term in terms))
+    counts = (
+        posts.select(text.words(post_text()).alias("words"))
+        .withColumn("keyword", F.explode(F.array_intersect("words", keywords)))
+        .select("keyword", F.explode(F.array_except("words", keywords)).alias("word"))
+        .groupBy("keyword", "word")
+        .count()
+    )
+    scored = ranking.with_surprise(counts, "keyword", "word")
+    return ranking.top_per_group(scored, "keyword", [F.desc("surprise"), "word"], limit)
+
+
 def match_rules(posts: DataFrame, rules: DataFrame) -> DataFrame:
     """Every post row once for each rule whose term it holds as a token, in any case.
 
@@ -79,6 +93,19 @@ def deliveries_per_rule(matches: DataFrame) -> DataFrame:
     return matches.groupBy(*keys).agg(F.count("*").alias("deliveries"))
 
 
+def rule_yield(posts: DataFrame, rules: DataFrame) -> DataFrame:
+    """Every rule with the distinct posts that it matches, and those of them that no other rule matches."""
+    counts = (
+        match_rules(posts, rules)
+        .select("rule_id", "data.id")
+        .distinct()
+        .withColumn("alone", F.count("*").over(Window.partitionBy("id")) == 1)
+        .groupBy("rule_id")
+        .agg(F.count("*").alias("posts"), F.count_if("alone").alias("exclusive_posts"))
+    )
+    return rules.join(counts, "rule_id", "left").fillna(0, ["posts", "exclusive_posts"])
+
+
 def _contains_any(terms: Sequence[str]) -> Column:
     """A byte search that spares most texts from being split."""
     if isinstance(terms, str) or not terms:

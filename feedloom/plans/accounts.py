@@ -1,5 +1,7 @@
 """Jobs on the snapshots of account metrics."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.operators import growth, snapshots
@@ -30,9 +32,11 @@ def account_wide(spark: SparkSession, source: Source, accounts: int = 2) -> Data
 
 
 @job("account_lookups", shown_rows=100)
-def account_leaderboard(spark: SparkSession, source: Source, limit: int = 100) -> DataFrame:
-    """The account readings with the most followers over all snapshots."""
-    return snapshots.leaderboard(_lookups(spark, source), limit)
+def account_leaderboard(
+    spark: SparkSession, source: Source, limit: int = 100, usernames: Sequence[str] | None = None
+) -> DataFrame:
+    """The account readings with the most followers over all snapshots, of all accounts or of chosen ones."""
+    return snapshots.leaderboard(_lookups(spark, source), limit, usernames)
 
 
 @job("account_lookups", "tracked_accounts")
@@ -53,6 +57,12 @@ def account_name_history(spark: SparkSession, source: Source) -> DataFrame:
     return snapshots.name_history(_lookups(spark, source))
 
 
+@job("account_lookups")
+def username_handovers(spark: SparkSession, source: Source) -> DataFrame:
+    """The usernames that passed to another account, so that a list now tracks someone else."""
+    return snapshots.handovers(_lookups(spark, source))
+
+
 @job("account_lookups")
 def follower_growth(spark: SparkSession, source: Source) -> DataFrame:
     """Each account's change in followers and posts from one snapshot to the next."""
@@ -71,6 +81,12 @@ def active_vs_idle_growth(spark: SparkSession, source: Source) -> DataFrame:
     return growth.active_and_idle_rates(growth.intervals(_lookups(spark, source)))
 
 
+@job("account_lookups")
+def posting_lag_effect(spark: SparkSession, source: Source, max_lag: int = 3) -> DataFrame:
+    """Whether followers come on the day of posting, on the days after it, or already before."""
+    return growth.lagged_effects(growth.daily_changes(growth.readings(_lookups(spark, source))), max_lag)
+
+
 @job("account_lookups")
 def account_daily_series(spark: SparkSession, source: Source) -> DataFrame:
     """One reading per account and day from irregular snapshots, with the gaps filled."""

@@ -79,6 +79,19 @@ SELECT account_id, row_number() OVER in_time::INTEGER AS version, username, name
 FROM periods WINDOW in_time AS (PARTITION BY account_id ORDER BY valid_from)
 """
 
+USERNAME_HANDOVERS_SQL = f"""
+WITH {ENTRIES},
+holders AS (
+    SELECT lower(username) AS username, account_id, min(taken_at) AS first_at, max(taken_at) AS last_at
+    FROM entries WHERE username IS NOT NULL AND account_id IS NOT NULL GROUP BY ALL
+)
+SELECT username, lag(account_id) OVER in_turn AS from_account_id, lag(last_at) OVER in_turn AS last_seen_at,
+       account_id AS to_account_id, first_at AS first_seen_at
+FROM holders
+WINDOW in_turn AS (PARTITION BY username ORDER BY first_at, account_id)
+QUALIFY from_account_id IS NOT NULL
+"""
+
 FOLLOWER_GROWTH_SQL = f"WITH {CHANGES} SELECT * FROM changes"
 
 ACTIVITY_FOLLOWER_CORRELATION_SQL = f"""
@@ -99,6 +112,20 @@ SELECT account_id, count(*) FILTER (activity > 0) AS active_intervals,
 FROM intervals GROUP BY account_id
 """
 
+POSTING_LAG_EFFECT_SQL = f"""
+WITH {DAILY_CHANGES},
+fits AS (
+    SELECT account_id, (gained.day - posted.day)::INTEGER AS lag_days, corr(gained.gain, posted.activity) AS r,
+           count(*) * covar_pop(gained.gain, posted.activity) AS products,
+           count(*) * var_pop(posted.activity) AS squares
+    FROM daily_changes posted JOIN daily_changes gained USING (account_id)
+    WHERE abs(gained.day - posted.day) <= 3 GROUP BY ALL
+    HAVING count(*) >= 7 AND count(DISTINCT gained.gain) > 1 AND count(DISTINCT posted.activity) > 1
+)
+SELECT lag_days, count(*) AS accounts, avg(r) AS mean_correlation, sum(products) / sum(squares) AS per_post
+FROM fits GROUP BY lag_days
+"""
+
 ACCOUNT_DAILY_SERIES_SQL = f"""
 WITH {OBSERVATIONS},
 calendar AS (

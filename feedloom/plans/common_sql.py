@@ -87,3 +87,11 @@ daily_changes AS (
            today.tweet_count - eve.tweet_count AS activity
     FROM closes today JOIN closes eve ON eve.account_id = today.account_id AND eve.day = today.day - 1
 )"""
+
+SURPRISES = """
+expectations AS (
+    SELECT *, sum(count) OVER (PARTITION BY label) * (sum(count) OVER (PARTITION BY part) / sum(count) OVER ())
+              AS expected
+    FROM counts
+),
+surprises AS (SELECT *, (count - expected) / sqrt(expected) AS surprise FROM expectations)"""

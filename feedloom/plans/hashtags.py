@@ -11,7 +11,7 @@ from feedloom.plans.job import job
 from feedloom.sources.tables import Source, read_table
 
 
-@job("hashtag_posts")
+@job("hashtag_posts", shows_schema=True)
 def hashtags_with(spark: SparkSession, source: Source, theme: str = THEME) -> DataFrame:
     """The other hashtags in the feed that is filtered for #America, counted exactly as written."""
     return hashtags.companion_counts(read_table(spark, source, "hashtag_posts"), theme)

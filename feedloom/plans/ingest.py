@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom import schemas
-from feedloom.functions import clock
 from feedloom.functions.posts import place_field
 from feedloom.operators import captures, feeds, loads, places, terms
 from feedloom.plans.job import job
@@ -81,6 +80,12 @@ def match_feed_rules(spark: SparkSession, source: Source, output: str | None = N
     return terms.deliveries_per_rule(table.read())
 
 
+@job("posts", "feed_rules", shown_rows=100)
+def rule_yield(spark: SparkSession, source: Source) -> DataFrame:
+    """How many posts each rule catches and how many only it does, to find rules that can be dropped."""
+    return terms.rule_yield(read_table(spark, source, "posts"), read_table(spark, source, "feed_rules"))
+
+
 @job(*schemas.FEEDS)
 def union_feeds(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Store the three feeds as one table, and show which of them delivered each post."""
@@ -98,11 +103,13 @@ def compact_posts_by_day(spark: SparkSession, source: Source, output: str | None
 
 @job("posts")
 def post_archive_upsert(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Build an archive of each post's latest delivery from the older files, then merge in the last week."""
-    output = output or new_folder(spark, "archive")
-    history, last_week = _history_and_last_week(read_table(spark, source, "posts", numbered=True))
-    loads.merge_posts(history, output, Load("history"))
-    archive = loads.merge_posts(last_week, output, Load("last week"))
+    """Merge newly landed posts into an archive that holds the latest delivery of each post.
+
+    A later run on the same ``output`` merges only the rows that have landed since.
+    """
+    archive = loads.open_archive(spark, output or new_folder(spark, "archive"))
+    for posts, load in loads.pending_loads(read_table(spark, source, "posts", numbered=True), archive):
+        loads.merge_posts(posts, archive, load)
     return archive.read().select(
         "post_id", "first_landed_at", "last_landed_at", "deliveries", "lang", "text", "country", "withheld"
     )
@@ -110,13 +117,16 @@ def post_archive_upsert(spark: SparkSession, source: Source, output: str | None
 
 @job("posts")
 def daily_counts_refresh(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Store daily country counts from the older files, then add the last week's files, however late."""
-    history, last_week = _history_and_last_week(read_table(spark, source, "posts"))
+    """Keep stored daily country counts up to date as new files land, however late their posts are.
+
+    ``added`` is the part of a count that the latest load brought: the last week's files on a first run, and
+    on a later run on the same ``output`` the files that have landed since.
+    """
     table = StoredTable(spark, output or new_folder(spark, "daily-counts"), partition_by="day")
-    for name, posts, added in (("history", history, F.lit(0)), ("last week", last_week, F.col("count"))):
-        counts = loads.daily_country_counts(posts).withColumn("added", added.cast("bigint"))
-        loads.add_counts(table, counts, ["day", "country"], Load(name))
-    return table.read()
+    for posts, load in loads.pending_loads(read_table(spark, source, "posts"), table):
+        loads.add_counts(table, loads.daily_country_counts(posts), load)
+    added = F.when(F.col("load") == table.last_number(loads.BY_LANDING), F.col("added")).otherwise(0)
+    return table.read().select("day", "country", "count", added.alias("added"))
 
 
 @job("account_lookups", "lookup_responses")
@@ -152,6 +162,12 @@ def capture_health(spark: SparkSession, source: Source) -> DataFrame:
     return captures.health(read_table(spark, source, "feed_lines"))
 
 
+@job("lookup_responses")
+def lookup_health(spark: SparkSession, source: Source) -> DataFrame:
+    """Each day's valid, refused, empty and broken lookup responses, to explain gaps in the account series."""
+    return captures.lookup_health(read_table(spark, source, "lookup_responses"))
+
+
 @job("feed_lines")
 def feed_schema_report(spark: SparkSession, source: Source) -> DataFrame:
     """The JSON fields that each capture folder really holds, to show drift from the declared schema."""
@@ -172,8 +188,3 @@ def landing_delay_quantiles(spark: SparkSession, source: Source) -> DataFrame:
 
 def _post_id() -> Column:
     return F.col("data.id").alias("post_id")
-
-
-def _history_and_last_week(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    earlier = F.col("landed_at") < clock.instant(loads.cut_before_latest(posts, "landed_at", clock.WEEK))
-    return posts.where(earlier), posts.where(~earlier)

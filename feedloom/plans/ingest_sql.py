@@ -62,6 +62,14 @@ JOIN feed_rules ON token = lower(term)
 WHERE post_id IS NOT NULL GROUP BY ALL
 """
 
+RULE_YIELD_SQL = f"""
+WITH matches AS (SELECT rule_id, post_id FROM ({MATCH_FEED_RULES_SQL}))
+SELECT rule_id, rule_tag, term, count(post_id) AS posts,
+       count(post_id) FILTER (post_id IN (SELECT post_id FROM matches GROUP BY ALL HAVING count(*) = 1))
+           AS exclusive_posts
+FROM feed_rules LEFT JOIN matches USING (rule_id) GROUP BY rule_id, rule_tag, term
+"""
+
 UNION_FEEDS_SQL = f"""
 WITH combined AS (
     SELECT 'sampled' AS feed, data.id, landed_at, data.lang, {COUNTRY} AS country FROM posts
@@ -137,6 +145,22 @@ SELECT folder, capture_ms, count(*) AS lines, count(*) FILTER (is_post) AS posts
 FROM parsed GROUP BY folder, capture_ms
 """
 
+LOOKUP_HEALTH_SQL = r"""
+WITH outcomes AS (
+    SELECT epoch_ms(taken_ms)::DATE AS day, CASE WHEN json_valid(body) THEN body::JSON END AS document,
+           coalesce(json_array_length(document, '$.data'), 0) AS returned,
+           CASE WHEN returned > 0 THEN 'valid'
+                WHEN json_type(document) = 'OBJECT' THEN 'refused'
+                WHEN regexp_full_match(body, '[ \t\n\x0b\f\r]*') THEN 'empty'
+                ELSE 'broken' END AS outcome
+    FROM lookup_responses
+)
+SELECT day, count(*) AS responses, count(*) FILTER (outcome = 'valid') AS valid,
+       count(*) FILTER (outcome = 'refused') AS refused, count(*) FILTER (outcome = 'empty') AS empty,
+       count(*) FILTER (outcome = 'broken') AS broken, sum(returned)::BIGINT AS accounts
+FROM outcomes GROUP BY day
+"""
+
 FEED_SCHEMA_REPORT_SQL = rf"""
 WITH {PARSED_LINES},
 objects AS (SELECT *, count(*) OVER (PARTITION BY folder) AS total FROM parsed WHERE is_object),

@@ -11,11 +11,12 @@ Plan = Callable[..., DataFrame]
 
 @dataclass(frozen=True)
 class Job:
-    """A plan, the tables that it reads and the number of rows that its report shows."""
+    """A plan, the tables that it reads, the rows that its report shows and whether it starts with their schema."""
 
     plan: Plan
     reads: tuple[str, ...]
     shown_rows: int
+    shows_schema: bool
 
     @property
     def purpose(self) -> str:
@@ -25,11 +26,11 @@ class Job:
         return parameter in inspect.signature(self.plan).parameters
 
 
-def job(*reads: str, shown_rows: int = 20) -> Callable[[Plan], Plan]:
+def job(*reads: str, shown_rows: int = 20, shows_schema: bool = False) -> Callable[[Plan], Plan]:
     """Mark a plan as a job that can be run by its name."""
 
     def mark(plan: Plan) -> Plan:
-        plan.job = Job(plan, reads, shown_rows)
+        plan.job = Job(plan, reads, shown_rows, shows_schema)
         return plan
 
     return mark

@@ -25,6 +25,12 @@ def top_place_per_day(spark: SparkSession, source: Source) -> DataFrame:
     return places.top_place_per_weekday(read_table(spark, source, "posts"))
 
 
+@job("posts")
+def place_surges(spark: SparkSession, source: Source, limit: int = 5) -> DataFrame:
+    """The places that stand out on each day, because they are tagged far more often than usual."""
+    return places.surges(read_table(spark, source, "posts"), limit)
+
+
 @job("posts")
 def second_place_counts(spark: SparkSession, source: Source, position: int = 2) -> DataFrame:
     """Geo-tagged posts by the name of their second place; most have none and form the null group."""
@@ -98,6 +104,13 @@ def country_mentions_by_origin(spark: SparkSession, source: Source) -> DataFrame
     return countries.mentions_by_origin(posts, names)
 
 
+@job("posts", "country_names")
+def country_attention_bias(spark: SparkSession, source: Source) -> DataFrame:
+    """Which differences between origins in the countries that they name are too large to be chance."""
+    posts, names = read_table(spark, source, "posts"), read_table(spark, source, "country_names")
+    return countries.attention_bias(posts, names)
+
+
 @job("posts", "country_names")
 def residents_vs_foreigners(spark: SparkSession, source: Source) -> DataFrame:
     """The talk about each country, split into posts from inside it and posts from abroad."""

@@ -1,6 +1,6 @@
 """The results of the jobs in ``places``, stated in DuckDB's SQL."""
 
-from feedloom.plans.common_sql import CAPTURE_MS, COUNTRY, NAMED_COUNTRIES, ORIGIN, PARSED_LINES, PLACE
+from feedloom.plans.common_sql import CAPTURE_MS, COUNTRY, NAMED_COUNTRIES, ORIGIN, PARSED_LINES, PLACE, SURPRISES
 
 _SUFFIX = rf"coalesce(nullif(regexp_extract({PLACE}, '(?s)^.*,[ \t\n\x0b\f\r](\w.*)$', 1), ''), {PLACE})"
 
@@ -24,6 +24,16 @@ FROM counts WHERE weekday IS NOT NULL AND Place IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY weekday ORDER BY count DESC, Place) = 1
 """
 
+PLACE_SURGES_SQL = f"""
+WITH counts AS (
+    SELECT created_at::DATE AS part, {PLACE} AS label, count(*) AS count
+    FROM posts WHERE part IS NOT NULL AND label IS NOT NULL GROUP BY ALL
+),{SURPRISES}
+SELECT part AS day, row_number() OVER (PARTITION BY part ORDER BY surprise DESC, label)::INT AS position,
+       label AS Place, count, expected, surprise
+FROM surprises WHERE count >= 3 QUALIFY position <= 5
+"""
+
 SECOND_PLACE_COUNTS_SQL = """
 SELECT includes.places[2].full_name AS Place, count(*) AS count
 FROM posts WHERE includes.places IS NOT NULL GROUP BY ALL
@@ -118,6 +128,14 @@ SELECT origin, mentioned, count(*) AS count, count(*) / sum(count(*)) OVER (PART
 FROM named WHERE origin IS NOT NULL GROUP BY origin, mentioned
 """
 
+COUNTRY_ATTENTION_BIAS_SQL = f"""
+WITH {NAMED_COUNTRIES},
+counts AS (
+    SELECT origin AS part, mentioned AS label, count(*) AS count FROM named WHERE origin IS NOT NULL GROUP BY ALL
+),{SURPRISES}
+SELECT part AS origin, label AS mentioned, count, expected, surprise FROM surprises
+"""
+
 RESIDENTS_VS_FOREIGNERS_SQL = f"""
 WITH {NAMED_COUNTRIES}
 SELECT mentioned, count(*) FILTER (origin = mentioned) AS residents,

@@ -17,9 +17,20 @@ from feedloom.streaming.sinks import CATCH_UP, Pace, Sink
 from feedloom.workspace import new_folder
 
 
-def _open(spark: SparkSession, source: Source, table: str, output: str | None, pace: Pace) -> tuple[DataFrame, Sink]:
+def _open(
+    spark: SparkSession, source: Source, table: str, output: str | None, pace: Pace, numbered: bool = False
+) -> tuple[DataFrame, Sink]:
     sink = Sink(spark, output or new_folder(spark, "stream"), pace)
-    return stream_table(spark, source, table, pace.files_per_batch), sink
+    return stream_table(spark, source, table, pace.files_per_batch, numbered), sink
+
+
+@job("feed_lines")
+def ingest_lines_stream(
+    spark: SparkSession, source: Source, output: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Parse each landed chunk once into a table of posts and quarantined lines, and count both per folder."""
+    lines, sink = _open(spark, source, "feed_lines", output, pace, numbered=True)
+    return sink.append(records.check_lines(lines)).groupBy("folder", "quarantined").count()
 
 
 @job("feed_lines")
@@ -51,7 +62,7 @@ def place_text_feed_stream(
     return sink.append(places.place_texts(posts))
 
 
-@job("hashtag_posts")
+@job("hashtag_posts", shows_schema=True)
 def text_feed_stream(
     spark: SparkSession, source: Source, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:

@@ -3,6 +3,12 @@
 from feedloom.plans.common_sql import NAMED_COUNTRIES, OBSERVATIONS, ON_TIME, PARSED_LINES, PLACE, TAGS
 from feedloom.plans.text_sql import HANDLE_COUNTS_SQL
 
+INGEST_LINES_STREAM_SQL = rf"""
+WITH {PARSED_LINES}
+SELECT folder, NOT is_post AS quarantined, count(*) AS count
+FROM parsed WHERE NOT regexp_full_match(line_text, '[ \t\n\x0b\f\r]*') GROUP BY ALL
+"""
+
 COUNTRY_LANGUAGE_STREAM_SQL = f"""
 WITH {PARSED_LINES}
 SELECT country AS Country, lang AS Language, count(*) AS count

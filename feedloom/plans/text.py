@@ -27,6 +27,14 @@ def term_by_country(spark: SparkSession, source: Source, keywords: Sequence[str]
     return terms.keywords_by_country(read_table(spark, source, "keyword_posts"), keywords)
 
 
+@job("keyword_posts", shown_rows=40)
+def keyword_companion_words(
+    spark: SparkSession, source: Source, keywords: Sequence[str] = terms.KEYWORDS, limit: int = 20
+) -> DataFrame:
+    """The words that are typical of each keyword's posts, which make good further rules for the feed."""
+    return terms.companion_words(read_table(spark, source, "keyword_posts"), keywords, limit)
+
+
 @job("posts")
 def term_rate_by_country(spark: SparkSession, source: Source) -> DataFrame:
     """The share of each country's posts that say soccer or fútbol in any spelling, and which they prefer."""

@@ -1,6 +1,6 @@
 """The results of the jobs in ``text``, stated in DuckDB's SQL."""
 
-from feedloom.plans.common_sql import DAILY_CHANGES, ENTRIES, HANDLES, ORIGIN, TOKENS
+from feedloom.plans.common_sql import DAILY_CHANGES, ENTRIES, HANDLES, ORIGIN, SURPRISES, TOKENS
 
 _ANY = r"[^\n\r\x{85}\x{2028}\x{2029}]*"
 
@@ -31,6 +31,19 @@ SELECT country, count(*) AS posts, count(*) FILTER ('soccer' IN words) AS soccer
 FROM worded GROUP BY country
 """
 
+KEYWORD_COMPANION_WORDS_SQL = rf"""
+WITH worded AS (
+    SELECT list_distinct(regexp_extract_all(lower(data.text), '[\pL\pM\p{{Nd}}]+')) AS words FROM keyword_posts
+),
+counts AS (
+    SELECT part, label, count(*) AS count FROM worded, unnest(words) AS one(part), unnest(words) AS other(label)
+    WHERE part IN ('fútbol', 'soccer') AND label NOT IN ('fútbol', 'soccer') GROUP BY ALL
+),{SURPRISES}
+SELECT part AS keyword, row_number() OVER (PARTITION BY part ORDER BY surprise DESC, label)::INT AS position,
+       label AS word, count, expected, surprise
+FROM surprises QUALIFY position <= 20
+"""
+
 TOKEN_COUNTS_SQL = f"""
 WITH numbered AS MATERIALIZED (SELECT row_number() OVER () AS row_id, data.lang, {TOKENS} AS tokens FROM posts)
 SELECT lang, token, count(*) AS count, count(DISTINCT row_id) AS posts

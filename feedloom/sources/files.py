@@ -1,6 +1,7 @@
 """The few file operations that DataFrames don't offer, on any file system that Hadoop can reach."""
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -40,6 +41,21 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"another writer has created {path}")
 
 
+def create_folder(spark: SparkSession, parent: str, label: str) -> tuple[str, Callable[[], None]]:
+    """Create a folder with a new, random name in ``parent``. Returns its name and a function that removes it.
+
+    This is the only way to remove anything, so nothing can be lost that the same run did not make.
+    """
+    name = f"{label}-{uuid.uuid4().hex}"
+    system, location = _locate(spark, f"{parent}/{name}")
+    system.mkdirs(location)
+
+    def remove() -> None:
+        system.delete(location, True)
+
+    return name, remove
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -11,6 +11,11 @@ from feedloom import schemas
 from feedloom.functions import clock
 from feedloom.functions.posts import is_geo_tagged
 
+# The reasons for which a raw line or response is quarantined.
+NOT_AN_OBJECT = "not a complete JSON object"
+EMPTY_BODY = "empty body"
+NO_ACCOUNTS = "no accounts"
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -58,6 +63,20 @@ def parse_lines(lines: DataFrame, fields: Iterable[str] | None = None) -> DataFr
     return parse_objects(lines, "line_text", schema).withColumn("kind", kind).drop("complete")
 
 
+def check_lines(lines: DataFrame) -> DataFrame:
+    """Parse the lines that are not blank. One that is no post is ``quarantined`` with its text and a ``reason``."""
+    kind = F.col("kind")
+    reason = (
+        F.when(kind == "malformed", NOT_AN_OBJECT)
+        .when(F.col("data").isNull(), "no data")
+        .when(F.col("data.id").isNull(), "no data.id")
+        .when(F.col("data.text").isNull(), "no data.text")
+    )
+    bad = kind != "post"
+    verdict = {"quarantined": bad, "reason": reason, "line_text": F.when(bad, F.col("line_text"))}
+    return parse_lines(lines).where(kind != "blank").withColumns(verdict).drop("kind")
+
+
 def geo_tagged_posts(lines: DataFrame, fields: Iterable[str]) -> DataFrame:
     """The geo-tagged posts among raw lines, with the given fields, one of which must be a place's.
 
@@ -79,3 +98,16 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     """Turn raw lookup responses into snapshots; one that is not a whole object has null ``data``."""
     parsed = parse_objects(responses, "body", schemas.SNAPSHOT)
     return parsed.select("list_id", clock.from_millis(F.col("taken_ms")).alias("taken_at"), "data")
+
+
+def check_responses(responses: DataFrame) -> DataFrame:
+    """Add the number of ``accounts`` in each ``body``, and the ``reason`` why it is no valid snapshot, if any."""
+    outline = StructType().add("data", ArrayType(StructType().add("id", "string")))
+    reason = (
+        F.when(F.array_size("data") > 0, None)
+        .when(F.col("complete"), NO_ACCOUNTS)
+        .when(is_blank(F.col("body")), EMPTY_BODY)
+        .otherwise(NOT_AN_OBJECT)
+    )
+    checked = parse_objects(responses, "body", outline)
+    return checked.withColumns({"accounts": F.array_size("data"), "reason": reason}).drop("data", "complete")

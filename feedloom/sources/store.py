@@ -2,12 +2,14 @@
 
 Spark's own overwrite deletes the old files before the new ones are in place, and cannot replace a table
 that the same query reads. Here every load is an ordinary Spark write into a new ``version=...`` folder,
-followed by a small commit file that lists the folders which now make up the table. Nothing is ever
-deleted; folders that no recent commit lists can be expired from outside. One writer at a time.
+followed by a small commit file that lists the folders which now make up the table. There is one writer at
+a time. A long-running one removes the versions that it wrote itself once they have been out of use for a
+while; those of earlier runs are left alone.
 """
 
 import json
-import uuid
+import time
+from collections import Counter
 from collections.abc import Callable, Iterable
 from datetime import date
 from typing import NamedTuple
@@ -20,6 +22,11 @@ from feedloom.sources import files
 
 Partition = date | int | bool | None
 
+# Seconds that readers have to finish with a version after a later load has replaced it.
+READER_GRACE = 900
+# Appended folders from which a partition is worth rewriting as one.
+MAX_APPENDS = 32
+
 # JSON would otherwise cut times to milliseconds.
 _OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -52,6 +59,8 @@ class StoredTable:
         self.partition_by = partition_by
         self.file_format = file_format
         self.rebalance = rebalance
+        self._removers: dict[str, Callable[[], None]] = {}
+        self._unused_since: dict[str, float] = {}
         self._version = self._latest_version()
         self._commit = {"folders": [], "loads": {}}
         if self._version:
@@ -61,9 +70,13 @@ class StoredTable:
         """Whether any load has been committed."""
         return self._version > 0
 
+    def last_number(self, name: str) -> int:
+        """The number of the latest load of that name, or -1 before the first."""
+        return self._commit["loads"].get(name, -1)
+
     def has_load(self, load: Load | None) -> bool:
         """Whether this load is already part of the table."""
-        return load is not None and self._commit["loads"].get(load.name, -1) >= load.number
+        return load is not None and self.last_number(load.name) >= load.number
 
     def partitions(self) -> set[str]:
         """The values of the partitions that hold rows, as text."""
@@ -93,6 +106,13 @@ class StoredTable:
         gone = set(map(_as_text, emptied))
         self._write(rows, load, keep=lambda folder, written: _partition_of(folder) not in written | gone)
 
+    def compact(self) -> None:
+        """Rewrite the partitions that many appends have left in small pieces."""
+        pieces = Counter(map(_partition_of, self._commit["folders"]))
+        scattered = [partition for partition, count in pieces.items() if count >= MAX_APPENDS]
+        if scattered:
+            self.replace_partitions(self.read(scattered))
+
     def _read(self, wanted: Callable[[str], bool]) -> DataFrame:
         if not self.exists():
             raise FileNotFoundError(f"no load has been committed to {self.root}")
@@ -108,14 +128,14 @@ class StoredTable:
     def _write(self, rows: DataFrame, load: Load | None, keep: Callable[[str, set[str]], bool]) -> None:
         if self.has_load(load):
             return
-        version = f"version={self._version + 1}-{uuid.uuid4().hex}"
+        version, remove = files.create_folder(self.spark, self.root, f"version={self._version + 1}")
         target = f"{self.root}/{version}"
         if self.partition_by:
             balanced = rows.hint("rebalance", self.partition_by) if self.rebalance else rows
-            balanced.write.save(target, self.file_format, partitionBy=self.partition_by, **_OPTIONS)
+            balanced.write.save(target, self.file_format, "append", self.partition_by, **_OPTIONS)
             new = [f"{version}/{name}" for name in files.child_names(self.spark, target) if "=" in name]
         else:
-            rows.write.save(target, self.file_format, **_OPTIONS)
+            rows.write.save(target, self.file_format, "append", **_OPTIONS)
             new = [version]
         written = set(map(_partition_of, new))
         commit = {
@@ -125,6 +145,16 @@ class StoredTable:
         }
         files.create_text(self.spark, self._commit_path(self._version + 1), json.dumps(commit))
         self._version, self._commit = self._version + 1, commit
+        self._removers[version] = remove
+        self._expire()
+
+    def _expire(self) -> None:
+        in_use = {folder.partition("/")[0] for folder in self._commit["folders"]}
+        now = time.monotonic()
+        for version in self._removers.keys() - in_use:
+            if now - self._unused_since.setdefault(version, now) >= READER_GRACE:
+                self._removers.pop(version)()
+                del self._unused_since[version]
 
     def _latest_version(self) -> int:
         """Commits are numbered without gaps, so a few probes find the last of thousands."""

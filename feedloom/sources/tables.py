@@ -47,7 +47,9 @@ def read_feeds(spark: SparkSession, source: Source, numbered: bool = False) -> d
     return {name: read_table(spark, source, name, numbered) for name in schemas.FEEDS}
 
 
-def stream_table(spark: SparkSession, source: Source, name: str, files_per_batch: int) -> DataFrame:
+def stream_table(
+    spark: SparkSession, source: Source, name: str, files_per_batch: int, numbered: bool = False
+) -> DataFrame:
     """A table as a stream that takes up its files, present and future, in order of arrival."""
     path = locate(spark, source, name)
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
@@ -57,7 +59,7 @@ def stream_table(spark: SparkSession, source: Source, name: str, files_per_batch
         # A stream refuses the path of a single file, but accepts a pattern that matches it.
         pattern = re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path).removesuffix("parquet") + "{parquet}"
         return reader.schema(schemas.TABLES[name]).parquet(pattern)
-    return _landed(reader, path, name, numbered=False)
+    return _landed(reader, path, name, numbered)
 
 
 def _landed(reader: landing.Reader, path: str, name: str, numbered: bool) -> DataFrame:

@@ -37,9 +37,10 @@ def tag_bursts(
         bursts.replace_partitions(merged, load, emptied=reopened)
 
     def apply(batch: DataFrame, load: Load) -> None:
+        written = F.col("created_at")
         spans = (
-            batch.groupBy("tag", clock.period_number(F.col("created_at"), pause).alias("slot"))
-            .agg(F.min("created_at").alias("first_at"), F.max("created_at").alias("last_at"), F.count("*").alias("count"))
+            batch.groupBy("tag", clock.period_number(written, pause).alias("slot"))
+            .agg(F.min(written).alias("first_at"), F.max(written).alias("last_at"), F.count("*").alias("count"))
             .drop("slot")
         )
         if not bursts.exists():

@@ -36,7 +36,7 @@ def heavy_handles(posts: DataFrame, sink: Sink, min_share: float = 0.005, counte
 
     def report() -> DataFrame:
         total = summary.read().agg(F.max("count")).scalar()
-        estimates = summary.read().where(~is_total).select("handle", F.col("count").alias("estimate"), total.alias("total"))
+        estimates = summary.read().where(~is_total).toDF("handle", "estimate").withColumn("total", total)
         possible = F.col("estimate") >= (min_share - 1 / counters) * F.col("total")
         return estimates.where(possible).orderBy(F.desc("estimate"), "handle")
 

@@ -22,13 +22,15 @@ def daily_overlap(feed: DataFrame, sample: DataFrame, sink: Sink) -> DataFrame:
     the neighbouring days, and a post is matched once any batch has found it so.
     """
     sightings = sink.table("sightings", partition_by="day")
-    verdicts = sink.table("matches")
+    verdicts = sink.table("matches", partition_by="week")
 
     def landings(posts: DataFrame, in_feed: bool) -> DataFrame:
         identified = posts.where(F.col("data.id").isNotNull())
         return identified.select(F.col("data.id").alias("post_id"), "landed_at", F.lit(in_feed).alias("in_feed"))
 
     def apply(batch: DataFrame, load: Load) -> None:
+        if verdicts.has_load(load):
+            return
         new = batch.groupBy("post_id", clock.day_of("landed_at").alias("day"), "in_feed").agg(
             F.min("landed_at").alias("first_at"), F.max("landed_at").alias("last_at")
         )
@@ -38,7 +40,9 @@ def daily_overlap(feed: DataFrame, sample: DataFrame, sink: Sink) -> DataFrame:
             days = loads.touched_partitions(relevant, sightings)
             nearby = sightings.read({day + shift * clock.DAY for day in days for shift in (-1, 0, 1)})
             relevant = nearby.join(relevant, "post_id", "left_semi")
-        verdicts.append(_judge(relevant), load)
+        verdicts.append(_judge(relevant).withColumn("week", clock.monday_of(F.col("day"))), load)
+        for table in (sightings, verdicts):
+            table.compact()
 
     both = landings(feed, True).union(landings(sample, False))
     return sink.each_batch(both, apply, lambda: _shares(verdicts.read()))

@@ -43,7 +43,7 @@ def _keep_leaders(rows: DataFrame, sink: Sink, period: str, label: str) -> DataF
 
     def apply(batch: DataFrame, load: Load) -> None:
         added = batch.groupBy(period, label).count().withColumn("week", clock.monday_of(clock.day_of(period)))
-        loads.add_counts(counts, added, ["week", period, label], load)
+        loads.add_counts(counts, added, load)
         leaders = ranking.leader(counts.read_last_load(), period, label)
         if result.exists():
             leaders = result.read().join(leaders, period, "left_anti").unionByName(leaders)
@@ -81,7 +81,7 @@ def sliding_tag_counts(
             .agg(F.sum("count").alias("count"))
             .withColumn("day", clock.day_of("window_start"))
         )
-        loads.add_counts(result, added, ["day", "window_start", "tag"], load)
+        loads.add_counts(result, added, load)
 
     wanted = tags.where(hashtags.off_theme(F.col("tag"), theme))
     return sink.each_batch(wanted, apply, lambda: result.read().select("window_start", "tag", "count"))

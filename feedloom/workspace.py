@@ -1,17 +1,23 @@
 """Working tables in the folder that all executors share, named by ``spark.checkpoint.dir``."""
 
+import atexit
 import contextlib
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import Any
 
+from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from feedloom.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_working_folders: dict[str, str] = {}
+
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder of the session. Only a local session may fall back on a temporary one."""
@@ -30,21 +36,36 @@ def _local_fallback() -> tempfile.TemporaryDirectory:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder, grouped by application so that it is easy to expire."""
+    """An unused path in the shared folder, for the output of a job that was given none. It is kept."""
     return f"{shared_root(spark)}/feedloom/{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Write the rows to the shared folder and read them back.
+    """Write the rows to a working table, which lasts until the program ends, and read them back.
 
     This cuts the lineage, survives the loss of any executor, and lets Spark plan later joins from the
     real size of the rows instead of an estimate.
     """
-    folder = new_folder(rows.sparkSession, label)
+    folder = f"{_working_folder(rows.sparkSession)}/{label}-{uuid.uuid4().hex}"
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def _working_folder(spark: SparkSession) -> str:
+    root = shared_root(spark)
+    if root not in _working_folders:
+        name, remove = files.create_folder(spark, root, "feedloom-work")
+        atexit.register(_clean_up, remove)
+        _working_folders[root] = f"{root}/{name}"
+    return _working_folders[root]
+
+
+def _clean_up(remove: Callable[[], None]) -> None:
+    """After an interrupt the JVM may have gone first; the working tables then stay behind."""
+    with contextlib.suppress(OSError, Py4JError):
+        remove()
+
+
 def materialize_measured(rows: DataFrame, label: str, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, and take the count (``rows``) and further aggregates during the write."""
     observation = Observation()

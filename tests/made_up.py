@@ -92,6 +92,7 @@ _GAPS = [" "] * 12 + ["  ", "\n", "\r\n", "\t", "\v", "\f", "\u00a0", "\u2028",
 _OPENINGS = [""] * 5 + ["RT @ann: ", "RT @Bob: ", "RT @cy_1:", "RT @dee ", "RT @: ", "@eve ", " "]
 _PLACE_NAMES = ["Alba, Norland", "Bri, NL", "Bri,NL", "A, B, C", "A, Île", "A, B, Île", "Cor,\nNL", "Dun", "", None]
 _COUNTRIES = ["Norland", "Norland", "New Norland", "Isle of Vé", "", None]
+_ODD_IDS = [None, "", "0", "x00", "9" * 25 + "00"]
 # Lines that are deliberately not posts, most of them corrupted on purpose.
 BAD_LINES = [
     "",
@@ -176,7 +177,7 @@ def _odd_posts(pick: random.Random, feed: str, count: int) -> list[dict]:
         }
         row = post(
             _odd_text(pick),
-            post_id=pick.choice([str(pick.randrange(400) * 10**13 + 50)] * 20 + [None, "", "0", "x00", "9" * 25 + "00"]),
+            post_id=pick.choice([str(pick.randrange(400) * 10**13 + 50)] * 20 + _ODD_IDS),
             lang=pick.choice(["en", "en", "es", "und", "x-und", "UND", "", None]),
             places=pick.choice([None, places, places]),
             point=pick.choice([None, pick.choice(points)]),

@@ -88,6 +88,16 @@ def test_show_takes_parameters_and_can_cut_rows_and_values(run, capture_folder):
     assert "Alba" not in printed
 
 
+def test_the_hashtag_report_starts_with_the_schema_of_its_input(run, odd_tables):
+    _, printed = run("show", "hashtags_with", "--input", odd_tables)
+    assert printed.index("text: string") < printed.index("|Hashtags")
+
+
+def test_the_leaderboard_can_be_kept_to_chosen_accounts(run, odd_tables):
+    _, printed = run("show", "account_leaderboard", "--input", odd_tables, "--set", 'usernames=["BOB"]')
+    assert {line.split("|")[2].strip() for line in printed.splitlines() if "|" in line} == {"Username", "Bob", "BOB"}
+
+
 def test_an_unknown_parameter_is_refused(run, odd_tables):
     status, printed = run("show", "sample_posts", "--input", odd_tables, "--set", "share=3")
     assert status == 2

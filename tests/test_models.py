@@ -21,7 +21,8 @@ EARLY = "landed_at < max(landed_at) OVER () - INTERVAL 7 DAY"
 
 def test_the_gain_model_is_least_squares(spark, tables):
     bands = defaultdict(list)
-    for start, *values in query(tables, f"WITH {CHANGES} SELECT followers - gain, 1, activity, days, gain FROM intervals"):
+    statement = f"WITH {CHANGES} SELECT followers - gain, 1, activity, days, gain FROM intervals"
+    for start, *values in query(tables, statement):
         bands[len(str(abs(start)))].append(values)
     expected = []
     for band, values in bands.items():

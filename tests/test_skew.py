@@ -5,7 +5,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from feedloom.operators import ranking, skew
-from tests.compare import assert_same_rows, rows_of
+from feedloom.plans import runner
+from tests.compare import SQL, assert_matches_sql, assert_same_rows, rows_of
 
 
 def skewed(spark, rows: int):
@@ -25,6 +26,26 @@ def test_running_equals_a_plain_window(spark, combine, inclusive):
     assert_same_rows(rows_of(result), rows_of(rows.withColumn("so_far", combine("value").over(frame))))
 
 
+def test_a_hot_timeline_is_cut_into_even_ranges_even_if_it_falls_into_one_moment(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = skewed(spark, 90_000).dropna().withColumn("moment", F.when(F.col("key") == 0, 7).otherwise(F.col("id")))
+    timelines = skew.Timelines.of(rows.union(rows), "key", ["moment", "id"], condense=lambda part: part.distinct())
+    sizes = [row["count"] for row in timelines.hot.groupBy("_range").count().collect()]
+    assert sum(sizes) == 30_000
+    assert max(sizes) < 6000
+    expected = rows.withColumn("so_far", F.sum("id").over(Window.partitionBy("key").orderBy("moment", "id")))
+    result = timelines.running("so_far", F.sum, F.col("id"), inclusive=True).rows()
+    assert_same_rows(rows_of(result), rows_of(expected))
+
+
+@pytest.mark.parametrize("name", ["follower_growth", "account_name_history", "username_handovers", "mention_audience"])
+def test_jobs_give_the_same_rows_when_some_keys_count_as_hot(spark, odd_tables, configure, monkeypatch, name):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 10)
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 3)
+    assert_matches_sql(runner.JOBS[name].plan(spark, odd_tables), odd_tables, SQL[name])
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_a_hot_key_is_split_even_against_a_freshly_grouped_lookup(spark, configure, how):
     configure(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from feedloom import schemas, workspace
 from feedloom.operators import loads
 from feedloom.plans import ingest, runner
+from feedloom.sources import store
 from feedloom.sources.store import Load, StoredTable
 from feedloom.sources.tables import read_table
 from tests import made_up
@@ -51,6 +52,34 @@ def test_a_load_that_fails_leaves_the_table_as_it_was(spark, tmp_path):
     assert ids(StoredTable(spark, str(tmp_path)).read()) == [0, 1, 2]
 
 
+def test_a_writer_expires_only_its_own_replaced_versions(spark, tmp_path, monkeypatch):
+    def versions() -> list[str]:
+        return sorted(path.name.partition("-")[0] for path in tmp_path.glob("version=*"))
+
+    StoredTable(spark, str(tmp_path), partition_by="part").replace(numbers(spark, 1, 30))
+    table = StoredTable(spark, str(tmp_path), partition_by="part")
+    table.replace(numbers(spark, 8, 12))
+    table.replace_partitions(numbers(spark, 12, 13))
+    table.replace_partitions(numbers(spark, 13, 14))
+    assert len(versions()) == 4
+    monkeypatch.setattr(store, "READER_GRACE", 0)
+    table.replace_partitions(numbers(spark, 14, 15))
+    assert versions() == ["version=1", "version=2", "version=5"]
+    assert ids(table.read()) == [8, 9, 14]
+
+
+def test_compaction_rewrites_only_scattered_partitions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "MAX_APPENDS", 3)
+    table = StoredTable(spark, str(tmp_path), partition_by="part")
+    for number, start in enumerate((9, 11, 13)):
+        table.append(numbers(spark, start, start + 2), Load("stream", number))
+    untouched = table.read([0]).inputFiles()
+    table.compact()
+    assert ids(table.read()) == list(range(9, 15))
+    assert (table.read([0]).inputFiles(), len(table.read([1]).inputFiles())) == (untouched, 1)
+    assert table.has_load(Load("stream", 2))
+
+
 def test_a_second_writer_is_refused(spark, tmp_path):
     one, other = StoredTable(spark, str(tmp_path)), StoredTable(spark, str(tmp_path))
     one.replace(numbers(spark, 0, 1))
@@ -132,22 +161,37 @@ def test_compaction_keeps_values_and_replaces_single_days(spark, odd_tables, tmp
 
 def test_the_archive_does_not_depend_on_the_split_or_order_of_its_loads(spark, odd_tables, tmp_path):
     posts = read_table(spark, odd_tables, "posts")
+    archive = loads.open_archive(spark, str(tmp_path))
     for part in (2, 0, 1, 0):
-        archive = loads.merge_posts(posts.where(F.hour("landed_at") % 3 == part), str(tmp_path), Load(f"part {part}"))
+        loads.merge_posts(posts.where(F.hour("landed_at") % 3 == part), archive, Load(f"part {part}"))
     columns = ["post_id", "first_landed_at", "last_landed_at", "deliveries", "lang", "text", "country", "withheld"]
     assert_matches_sql(archive.read().select(*columns), odd_tables, SQL["post_archive_upsert"])
 
 
-def test_a_refresh_rewrites_only_the_days_that_it_touches(spark, tmp_path):
-    def written(line_no, created, landed):
-        times = {"created_at": made_up.at(24 * created), "landed_at": made_up.at(24 * landed)}
-        return made_up.post(places=[made_up.place()], line_no=line_no, **times)
+def test_a_later_run_merges_the_posts_that_have_landed_since(spark, odd_tables, tmp_path):
+    so_far = [row for row in made_up.odd_rows()["posts"] if row["landed_at"] <= made_up.at(100)]
+    ingest.post_archive_upsert(spark, made_up.write_tables(tmp_path / "in", posts=so_far), str(tmp_path / "out"))
+    archive = ingest.post_archive_upsert(spark, odd_tables, str(tmp_path / "out"))
+    assert_matches_sql(archive, odd_tables, SQL["post_archive_upsert"])
 
-    posts = [written(1, 0, 0), written(2, 1, 1), written(3, 1, 13), written(4, 20, 20)]
-    source = made_up.write_tables(tmp_path / "in", posts=posts)
-    result = ingest.daily_counts_refresh(spark, source, str(tmp_path / "out"))
-    assert [(row.day.day, row["count"], row.added) for row in sorted(result.collect())] == [(8, 1, 0), (9, 2, 1), (28, 1, 1)]
-    assert {path.name for path in tmp_path.glob("out/version=2-*/day=*")} == {"day=2021-03-09", "day=2021-03-28"}
+
+def test_each_refresh_rewrites_only_the_days_that_it_touches(spark, tmp_path):
+    def refresh(*days_written_and_landed: tuple[int, int]) -> list[tuple]:
+        posts = [
+            made_up.post(places=[made_up.place()], created_at=made_up.at(24 * day), landed_at=made_up.at(24 * landed))
+            for day, landed in days_written_and_landed
+        ]
+        source = made_up.write_tables(tmp_path / f"in-{len(posts)}", posts=posts)
+        result = ingest.daily_counts_refresh(spark, source, str(tmp_path / "out"))
+        return [(row.day.day, row["count"], row.added) for row in sorted(result.collect())]
+
+    def written_by(load: int) -> set[str]:
+        return {path.name for path in tmp_path.glob(f"out/version={load}-*/day=*")}
+
+    first = [(0, 0), (1, 1), (1, 13), (20, 20)]
+    assert refresh(*first) == [(8, 1, 0), (9, 2, 1), (28, 1, 1)]
+    assert refresh(*first, (1, 21), (1, 22)) == [(8, 1, 0), (9, 4, 2), (28, 1, 0)]
+    assert (written_by(2), written_by(3)) == ({"day=2021-03-09", "day=2021-03-28"}, {"day=2021-03-09"})
 
 
 def test_merging_the_same_responses_again_changes_no_reading(spark, odd_tables, tmp_path):
@@ -164,6 +208,20 @@ def test_working_tables_lie_in_the_shared_folder(spark):
     assert all(path.startswith(shared) for path in table.inputFiles())
 
 
+def test_working_tables_and_nothing_else_are_removed_at_exit(spark, tmp_path, monkeypatch):
+    at_exit = []
+    monkeypatch.setattr(workspace, "shared_root", lambda session: str(tmp_path))
+    monkeypatch.setattr(workspace.atexit, "register", lambda *call: at_exit.append(call))
+    spark.range(1).write.parquet(workspace.new_folder(spark, "output"))
+    kept = set(tmp_path.rglob("*"))
+    for _ in range(2):
+        workspace.materialize(spark.range(5), "numbers")
+    assert kept < set(tmp_path.rglob("*"))
+    [(clean_up, *arguments)] = at_exit
+    clean_up(*arguments)
+    assert kept == set(tmp_path.rglob("*"))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -22,7 +22,7 @@ from tests import made_up
 from tests.compare import SQL, assert_matches_sql, query, rows_of
 
 STREAMS = sorted(name for name, job in runner.JOBS.items() if job.takes("pace"))
-APPENDING = {"place_feed_stream", "place_text_feed_stream", "text_feed_stream", "unique_posts_stream"}
+APPENDING = {"ingest_lines_stream", "place_feed_stream", "place_text_feed_stream", "text_feed_stream"}
 FILE_BY_FILE = Pace(files_per_batch=1)
 PARTS = 4
 
