@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run several, show one, or follow a stream."""
+"""The command line: list and describe the jobs, run several, show one, or follow a stream."""
 
 import argparse
 import inspect
@@ -22,7 +22,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     try:
         options.command(options)
-    except (tables.MissingInput, ValueError) as error:
+    except (FileNotFoundError, ValueError) as error:
         print(f"feedloom: {error}", file=sys.stderr)
         return 2
     return 0
@@ -33,6 +33,13 @@ def _list(options: argparse.Namespace) -> None:
         print(f"{name} ({', '.join(job.reads)})\n    {job.purpose}")
 
 
+def _describe(options: argparse.Namespace) -> None:
+    job = runner.find_job(options.job)
+    print(f"{inspect.getdoc(job.plan)}\n\nReads: {', '.join(job.reads)}")
+    for name, parameter in job.parameters.items():
+        print(f"Parameter {name}, by default {parameter.default!r}")
+
+
 def _run(options: argparse.Namespace) -> None:
     names = options.jobs or runner.DEFAULT_JOBS
     jobs = [runner.find_job(name) for name in names]
@@ -77,7 +84,7 @@ def _source(spark: SparkSession, options: argparse.Namespace, jobs: Sequence[Job
 
 def _parameters(job: Job, options: argparse.Namespace) -> dict[str, Any]:
     """The values of --set. They are JSON, except where the job takes a text."""
-    declared = dict(list(inspect.signature(job.plan).parameters.items())[2:])
+    declared = job.parameters
     parameters = {}
     for name, value in options.set:
         if name not in declared:
@@ -108,6 +115,10 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
 
+    describe = commands.add_parser("describe", help="tell what a job returns and which parameters it has")
+    describe.add_argument("job")
+    describe.set_defaults(command=_describe)
+
     run = commands.add_parser("run", parents=[inputs], help="store the results of jobs; resumes after a stop")
     run.add_argument("jobs", nargs="*", help=f"by default: {', '.join(runner.DEFAULT_JOBS)}")
     run.add_argument("--output", required=True, help="directory that gets one folder per result")

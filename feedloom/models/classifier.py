@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, IndexToString
+from pyspark.ml.feature import CountVectorizer, IndexToString
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,8 +29,9 @@ def fit(examples: DataFrame, labels: Sequence[str], with_scores: bool = False) -
     counts = ranking.count_values(examples.select(F.explode(F.array_distinct("terms")).alias("term")))
     common = counts.where(F.col("count") >= MIN_TERM_ROWS).limit(VOCABULARY_SIZE)
     # A blank term matches nothing, and stands in where no term is common: the labels' shares then decide.
-    vocabulary = [row.term for row in common.collect()] or [""]
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features", binary=True)
+    blank = examples.sparkSession.range(1, numPartitions=1).select(F.lit(""))
+    vocabulary = common.select("term").union(blank).select(F.array("term").alias("terms"))
+    counter = CountVectorizer(inputCol="terms", outputCol="features", binary=True).fit(vocabulary)
     indexed = examples.withColumn("index", F.array_position(F.lit(list(labels)), F.col("label")) - 1)
     scores = "scores" if with_scores else ""
     bayes = NaiveBayes(labelCol="index", rawPredictionCol=scores, probabilityCol="", smoothing=SMOOTHING)
@@ -53,7 +54,8 @@ def save(spark: SparkSession, model: PipelineModel, folder: str) -> None:
 
 def load(spark: SparkSession, folder: str) -> PipelineModel:
     """The latest model that :func:`save` stored completely in ``folder``."""
-    complete = [name for name in files.child_names(spark, folder) if name.endswith(_COMPLETE)]
+    names = files.child_names(spark, folder) if files.exists(spark, folder) else []
+    complete = [name for name in names if name.endswith(_COMPLETE)]
     if not complete:
         raise FileNotFoundError(f"no model has been stored in {folder}")
     return PipelineModel.load(f"{folder}/{complete[-1].removesuffix(_COMPLETE)}")

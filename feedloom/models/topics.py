@@ -77,8 +77,10 @@ def _topic_words(posts: DataFrame, tags: DataFrame) -> DataFrame:
 
 def _vote(terms: DataFrame, lexicon: DataFrame, how: str) -> DataFrame:
     """For each value of the columns beside ``term``, the topic that most of its terms belong to."""
-    votes = skew.lookup_join(terms, lexicon.select("term", "topic"), ["term"], how)
-    return votes.groupBy(*terms.drop("term").columns).agg(F.mode("topic", deterministic=True).alias("topic"))
+    voter = terms.drop("term").columns
+    votes = skew.lookup_join(terms, lexicon.select("term", "topic"), ["term"], how).groupBy(*voter, "topic").count()
+    # The fraction gives a tie to the heavier topic, which has the lower number.
+    return votes.groupBy(*voter).agg(F.max_by("topic", F.col("count") + 1 / (F.col("topic") + 1)).alias("topic"))
 
 
 def _describe(lexicon: DataFrame, terms: int) -> DataFrame:

@@ -82,7 +82,8 @@ def withheld(posts: DataFrame) -> DataFrame:
     codes = F.col("data.withheld.country_codes")
     return (
         posts.where(codes.isNotNull() & F.col("data.id").isNotNull())
-        .select(F.explode(codes).alias("country_code"), "data.id", "data.withheld.copyright")
+        .select(codes, "data.id", "data.withheld.copyright")
+        .withColumn("country_code", F.explode("country_codes"))
         .where(F.col("country_code").isNotNull())
         .groupBy("country_code", "id")
         .agg(F.max("copyright").alias("copyright"))

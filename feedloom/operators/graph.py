@@ -217,7 +217,7 @@ def _propagate(flows: DataFrame, scores: DataFrame, target: int, inflow: float,
     """
     spark = flows.sparkSession
     spring = _literal_row(spark, _SPRING, _SPRING, 1.0).union(_literal_row(spark, _SPRING, target, inflow))
-    flows = materialize(flows.union(spring).toDF("id", "to", "share").hint("rebalance"), "flows")
+    flows = materialize(flows.union(spring).toDF("id", "to", "share").hint("rebalance", "id", "to"), "flows")
     scores = scores.union(_literal_row(spark, _SPRING, 1.0)).toDF("id", "score")
     for step in range(steps):
         if step and step % STEPS_PER_CUT == 0:

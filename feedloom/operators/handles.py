@@ -14,9 +14,9 @@ def each_mention() -> Column:
     return F.explode(text.mentions(post_text())).alias("handle")
 
 
-def last_handle_counts(posts: DataFrame) -> DataFrame:
-    """The rows of a batch or stream per handle, taking at most one handle from each, most common first."""
-    return ranking.count_values(posts.select(F.explode(text.last_handle(post_text())).alias("value")))
+def last_handles(posts: DataFrame) -> DataFrame:
+    """At most one handle from each row of a batch or stream, as ``value``; see :func:`text.last_handle`."""
+    return posts.select(F.explode(text.last_handle(post_text())).alias("value"))
 
 
 def mention_counts(posts: DataFrame) -> DataFrame:
@@ -57,9 +57,8 @@ def influence(posts: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     """PageRank over the edges from the author of each reposted message to the other handles in it."""
     edges = (
         _reposts(posts, "[^@]*+@")
-        .select(text.repost_author(post_text()).alias("src"), each_mention())
-        .withColumnRenamed("handle", "dst")
-        .where(F.col("src") != F.col("dst"))
+        .select(F.array_distinct(text.mentions(post_text())).alias("handles"))
+        .select(F.get("handles", 0).alias("src"), F.explode(F.slice("handles", 2, F.size("handles"))).alias("dst"))
         .distinct()
     )
     return graph.pagerank(edges, iterations, damping).toDF("handle", "mentioned_by", "score")

@@ -1,6 +1,6 @@
 """Where posts come from: counts by place, country and language, and areas of precisely located posts.
 
-The projections and plain counts work on streams as well as on batches.
+The projections work on streams as well as on batches.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,11 +12,13 @@ from feedloom.functions.posts import (
     has_determined_language,
     has_origin,
     is_geo_tagged,
+    origin,
     place_field,
     place_suffix,
     post_text,
 )
 from feedloom.operators import graph, ranking
+from feedloom.workspace import materialize_measured
 
 CELLS_PER_DEGREE = 10
 
@@ -41,15 +43,16 @@ def country_counts(posts: DataFrame) -> DataFrame:
     return ranking.count_values(posts.where(is_geo_tagged()).select(place_field("country").alias("Country")))
 
 
-def country_language_counts(posts: DataFrame) -> DataFrame:
-    """Geo-tagged posts per country and language, most common first."""
+def country_languages(posts: DataFrame) -> DataFrame:
+    """The country and the language of every geo-tagged post."""
     pair = place_field("country").alias("Country"), F.col("data.lang").alias("Language")
-    return ranking.count_values(posts.where(is_geo_tagged()).select(*pair))
+    return posts.where(is_geo_tagged()).select(*pair)
 
 
 def determined_language_counts(posts: DataFrame) -> DataFrame:
-    """The same counts without undetermined or missing languages, by country descending."""
-    return country_language_counts(posts.where(has_determined_language())).orderBy(F.desc("Country"), "Language")
+    """Geo-tagged posts per country and language, without undetermined or missing ones, by country descending."""
+    counts = country_languages(posts.where(has_determined_language())).groupBy("Country", "Language").count()
+    return counts.orderBy(F.desc("Country"), "Language")
 
 
 def top_places_per_folder(posts: DataFrame, limit: int) -> DataFrame:
@@ -62,9 +65,10 @@ def top_places_per_folder(posts: DataFrame, limit: int) -> DataFrame:
 def top_place_per_weekday(posts: DataFrame) -> DataFrame:
     """The most tagged place of each weekday (1 is Monday), by the day on which its capture started."""
     weekday = F.weekday(capture_day(F.col("file_name"))) + 1
-    named = posts.where(is_geo_tagged()).select(place_field("full_name").alias("Place"), weekday.alias("weekday"))
-    counts = named.dropna().groupBy("weekday", "Place").count()
-    return ranking.leader(counts, "weekday", "Place").orderBy("weekday")
+    place = place_field("full_name")
+    named = posts.where(is_geo_tagged() & place.isNotNull())
+    counts = named.groupBy(weekday.alias("weekday"), place.alias("Place")).count()
+    return ranking.leader(counts, "weekday", "Place").dropna().orderBy("weekday")
 
 
 def surges(posts: DataFrame, limit: int, min_rows: int = 3) -> DataFrame:
@@ -86,10 +90,10 @@ def suffix_counts(posts: DataFrame) -> DataFrame:
 
 def backfilled_country_counts(posts: DataFrame, suffixes: DataFrame) -> DataFrame:
     """Geo-tagged posts per country, where a missing country is looked up by the suffix of the place name."""
-    untagged_name = F.when(F.col("own").isNull(), place_field("full_name"))
+    untagged_name = F.when(F.col("own").isNull(), F.col("name"))
     counts = (
         posts.where(is_geo_tagged())
-        .withColumn("own", F.when(has_origin(), place_field("country")))
+        .select(origin().alias("own"), place_field("full_name").alias("name"))
         .groupBy("own", place_suffix(untagged_name).alias("suffix"))
         .count()
         .join(suffixes.select("suffix", F.col("country").alias("looked_up")), "suffix", "left")
@@ -110,7 +114,8 @@ def rollup(posts: DataFrame) -> DataFrame:
     groups = located.rollup("country", "place").agg(
         level.alias("level"), F.count("*").alias("count"), F.count_distinct("id").alias("post_ids")
     )
-    share = F.col("count") / located.agg(F.count("*")).scalar()
+    groups, measured = materialize_measured(groups, "geo-groups", total=F.max("count"))
+    share = F.col("count") / F.lit(measured["total"])
     return groups.select("level", "country", "place", "count", "post_ids", share.alias("share"))
 
 

@@ -17,7 +17,7 @@ def most_common_first(*keys: str) -> list[Column]:
 
 
 def count_values(rows: DataFrame) -> DataFrame:
-    """Count the equal rows of a batch or stream, most common first."""
+    """Count the equal rows, most common first."""
     return rows.groupBy(*rows.columns).count().orderBy(*most_common_first(*rows.columns))
 
 
@@ -26,7 +26,9 @@ def occurrences(rows: DataFrame, items: Column, name: str) -> DataFrame:
 
     A single aggregation can then count both occurrences and rows, with no row id and no distinct count.
     """
-    spread = rows.withColumn("_items", F.sort_array(items)).select("*", F.posexplode("_items").alias("_at", name))
+    # For a plain posexplode, Spark would add a filter on the array, and compute the array anew for that.
+    each_item = F.posexplode_outer("_items").alias("_at", name)
+    spread = rows.withColumn("_items", F.sort_array(items)).select("*", each_item).where(F.col("_at").isNotNull())
     repeats_previous = F.col(name).eqNullSafe(F.get("_items", F.col("_at") - 1))
     return spread.withColumn("first", ~repeats_previous).drop("_items", "_at")
 

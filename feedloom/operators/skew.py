@@ -21,13 +21,12 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
     Spark broadcasts a side that proves small. Otherwise adaptive execution splits the partition of a hot
     key over many tasks, but only if both sides come straight from a shuffle, which a lookup that was just
-    grouped by the same key does not. Joining on a hash of the keys as well gives it that shuffle, and lets
-    the sort compare numbers instead of texts. The keys must have the same types on both sides.
+    grouped by the same key does not. A null-safe join partitions by other expressions than the bare keys,
+    and so gives it that shuffle.
     """
     twins = {key: f"_{key}" for key in keys}
-    same_hash = F.xxhash64(*keys) == F.xxhash64(*twins.values())
-    same_keys = [F.equal_null(key, twin) for key, twin in twins.items()]
-    return rows.join(lookup.withColumnsRenamed(twins), [same_hash, *same_keys], how).drop(*twins.values())
+    same_keys = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
+    return rows.join(lookup.withColumnsRenamed(twins), same_keys, how).drop(*twins.values())
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:

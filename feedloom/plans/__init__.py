@@ -1,5 +1,6 @@
 """Named jobs. Each is a function of a session and a source of tables that returns a DataFrame.
 
+Unless a job says that it counts distinct posts, a row that was delivered or loaded twice counts twice.
 Jobs that store something take an ``output`` folder, and use a new one in the shared folder without it.
 Beside each module, a ``_sql`` module states the results of its jobs in DuckDB's SQL, for the tests.
 """

@@ -15,19 +15,28 @@ def _lookups(spark: SparkSession, source: Source) -> DataFrame:
 
 @job("account_lookups")
 def snapshot_arrays(spark: SparkSession, source: Source) -> DataFrame:
-    """Every snapshot's usernames, followers and post counts as parallel arrays."""
+    """Every snapshot's usernames, followers and post counts as parallel arrays.
+
+    A missing value is a null element, and a failed lookup gives null arrays.
+    """
     return snapshots.as_arrays(_lookups(spark, source))
 
 
 @job("account_lookups")
 def snapshot_arrays_sorted(spark: SparkSession, source: Source) -> DataFrame:
-    """Every snapshot's arrays, ordered and ranked by post counts and then followers."""
+    """Every snapshot's arrays, ordered and ranked by post counts and then followers.
+
+    Arrays are compared element by element, nulls first, and equal rows share a ``rank``.
+    """
     return snapshots.as_ranked_arrays(_lookups(spark, source))
 
 
 @job("account_lookups")
 def account_wide(spark: SparkSession, source: Source, accounts: int = 2) -> DataFrame:
-    """The first accounts of each snapshot side by side."""
+    """The first accounts of each snapshot side by side.
+
+    Each position has a ``Followers_<n>`` and a ``Tweet_count_<n>`` column, null where the snapshot is shorter.
+    """
     return snapshots.side_by_side(_lookups(spark, source), accounts)
 
 
@@ -35,77 +44,127 @@ def account_wide(spark: SparkSession, source: Source, accounts: int = 2) -> Data
 def account_leaderboard(
     spark: SparkSession, source: Source, limit: int = 100, usernames: Sequence[str] | None = None
 ) -> DataFrame:
-    """The account readings with the most followers over all snapshots, of all accounts or of chosen ones."""
+    """The account readings with the most followers over all snapshots, of all accounts or of chosen ones.
+
+    Nothing is merged, so an account that is looked up often fills many positions. Ties go to more posts, then to
+    the first username.
+    """
     return snapshots.leaderboard(_lookups(spark, source), limit, usernames)
 
 
 @job("account_lookups", "tracked_accounts")
 def tracked_account_snapshots(spark: SparkSession, source: Source) -> DataFrame:
-    """One row per snapshot and account, for the usernames that each list tracks today."""
+    """One row per snapshot and account, for the usernames that each list tracks today.
+
+    Usernames are compared in lower case, and a snapshot that was loaded twice counts once. ``position`` is the
+    account's place in the whole snapshot.
+    """
     return snapshots.tracked_readings(_lookups(spark, source), read_table(spark, source, "tracked_accounts"))
 
 
 @job("account_lookups", "tracked_accounts")
 def lookup_coverage(spark: SparkSession, source: Source) -> DataFrame:
-    """The tracked usernames, and whether lookups still return them, no longer do, or never did."""
+    """The tracked usernames, and whether lookups still return them, no longer do, or never did.
+
+    ``lookups`` counts the list's successful lookups and ``found`` those that returned the name. ``status`` is
+    present, gone or never.
+    """
     return snapshots.coverage(_lookups(spark, source), read_table(spark, source, "tracked_accounts"))
 
 
 @job("account_lookups")
 def account_name_history(spark: SparkSession, source: Source) -> DataFrame:
-    """The periods in which each account had a username and display name."""
+    """The periods in which each account had a username and display name.
+
+    Any change starts a new ``version``, even one of case or back to an earlier name. ``valid_to`` is the start of
+    the next period, and null for the current one.
+    """
     return snapshots.name_history(_lookups(spark, source))
 
 
 @job("account_lookups")
 def username_handovers(spark: SparkSession, source: Source) -> DataFrame:
-    """The usernames that passed to another account, so that a list now tracks someone else."""
+    """The usernames that passed to another account, so that a list now tracks someone else.
+
+    The holders of a name are ordered by when they were first seen with it. ``last_seen_at`` belongs to the
+    earlier holder and ``first_seen_at`` to the new one.
+    """
     return snapshots.handovers(_lookups(spark, source))
 
 
 @job("account_lookups")
 def follower_growth(spark: SparkSession, source: Source) -> DataFrame:
-    """Each account's change in followers and posts from one snapshot to the next."""
+    """Each account's change in followers and posts from one snapshot to the next.
+
+    Lists are pooled by account id. Entries without both counts are skipped, and of several at one moment the
+    highest counts. ``gain`` and ``activity`` are the changes since ``previous_at``, null on the first row.
+    """
     return growth.changes(_lookups(spark, source))
 
 
 @job("account_lookups")
 def activity_follower_correlation(spark: SparkSession, source: Source) -> DataFrame:
-    """Per account, whether posting more goes with gaining more followers."""
+    """Per account, whether posting more goes with gaining more followers.
+
+    ``correlation`` is Pearson's over the changes in ``follower_growth``, and null unless both of them vary.
+    """
     return growth.correlation(growth.intervals(_lookups(spark, source)))
 
 
 @job("account_lookups")
 def active_vs_idle_growth(spark: SparkSession, source: Source) -> DataFrame:
-    """Each account's growth while it posts beside its growth while it is silent."""
+    """Each account's growth while it posts beside its growth while it is silent.
+
+    The time between two readings is active if the post count rose in it. The rates are followers per day, and
+    null for an account without such time.
+    """
     return growth.active_and_idle_rates(growth.intervals(_lookups(spark, source)))
 
 
 @job("account_lookups")
 def posting_lag_effect(spark: SparkSession, source: Source, max_lag: int = 3) -> DataFrame:
-    """Whether followers come on the day of posting, on the days after it, or already before."""
+    """Whether followers come on the day of posting, on the days after it, or already before.
+
+    For each of the ``lag_days`` from posting to gain: the ``accounts`` with at least seven such pairs of days,
+    their ``mean_correlation``, and the followers ``per_post`` within an account.
+    """
     return growth.lagged_effects(growth.daily_changes(growth.readings(_lookups(spark, source))), max_lag)
 
 
 @job("account_lookups")
 def account_daily_series(spark: SparkSession, source: Source) -> DataFrame:
-    """One reading per account and day from irregular snapshots, with the gaps filled."""
+    """One reading per account and day from irregular snapshots, with the gaps filled.
+
+    A day has its last reading, or is ``carried`` from an earlier day. The series runs from the account's first
+    reading to its last, and ``gain`` is the change from the day before.
+    """
     return growth.daily_series(growth.readings(_lookups(spark, source)))
 
 
 @job("account_lookups")
 def account_rank_changes(spark: SparkSession, source: Source, limit: int = 100) -> DataFrame:
-    """Each day's top accounts by followers, with their rank on the day before."""
+    """Each day's top accounts by followers, with their rank on the day before.
+
+    Followers are those of ``account_daily_series``, and equal ones share a ``rank``. ``previous_rank`` is exact
+    however low it was, and null on an account's first day.
+    """
     return growth.rank_changes(account_daily_series(spark, source), limit)
 
 
 @job("account_lookups")
 def follower_spikes(spark: SparkSession, source: Source) -> DataFrame:
-    """The days on which an account gained or lost unusually many followers."""
+    """The days on which an account gained or lost unusually many followers.
+
+    A day is unusual if its gain is over six median absolute deviations (``mad``, taken as at least 1) from the
+    account's ``median_gain``. An account needs seven daily gains to be judged.
+    """
     return growth.spikes(growth.daily_changes(growth.readings(_lookups(spark, source))))
 
 
 @job("account_lookups")
 def follower_gain_quantiles(spark: SparkSession, source: Source) -> DataFrame:
-    """The spread of daily follower gains on silent, light and heavy posting days."""
+    """The spread of daily follower gains on silent, light and heavy posting days.
+
+    A light day has 1 to 9 new posts and a heavy one more. ``p10``, ``p50`` and ``p90`` are approximate.
+    """
     return growth.gain_quantiles(growth.daily_changes(growth.readings(_lookups(spark, source))))

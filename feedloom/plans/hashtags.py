@@ -13,68 +13,110 @@ from feedloom.sources.tables import Source, read_table
 
 @job("hashtag_posts", shows_schema=True)
 def hashtags_with(spark: SparkSession, source: Source, theme: str = THEME) -> DataFrame:
-    """The other hashtags in the feed that is filtered for #America, counted exactly as written."""
+    """The other hashtags in the feed that is filtered for #America, counted exactly as written.
+
+    Every token that starts with ``#`` counts each time, unless it contains the ``theme`` in any case. The most
+    common one comes first.
+    """
     return hashtags.companion_counts(read_table(spark, source, "hashtag_posts"), theme)
 
 
 @job("posts")
 def hashtags_with_rule(spark: SparkSession, source: Source, theme: str = THEME) -> DataFrame:
-    """The hashtags that go with any chosen hashtag, from the sampled feed and so without a filtered one."""
+    """The hashtags that go with any chosen hashtag, from the sampled feed and so without a filtered one.
+
+    The posts that carry ``#<theme>`` in any case are picked out, and then counted as in ``hashtags_with``.
+    """
     carriers = read_table(spark, source, "posts").where(text.has_token(post_text(), f"#{theme}"))
     return hashtags.companion_counts(carriers, theme)
 
 
 @job("hashtag_posts", "posts")
 def hashtag_lift(spark: SparkSession, source: Source, theme: str = THEME) -> DataFrame:
-    """How much more typical each hashtag is of the #America feed than of the feed at large."""
+    """How much more typical each hashtag is of the #America feed than of the feed at large.
+
+    ``lift`` is the tag's share of the filtered feed's rows over its share of the sampled feed's. Tags are
+    lower-cased; those with the theme or with fewer than three rows in the filtered feed are left out.
+    """
     return hashtags.lift(read_table(spark, source, "hashtag_posts"), read_table(spark, source, "posts"), theme)
 
 
 @job("posts")
 def top_hashtags_by_country(spark: SparkSession, source: Source, limit: int = 10) -> DataFrame:
-    """The most used hashtags of each country."""
+    """The most used hashtags of each country.
+
+    Tags are lower-cased, and a row counts once for each of its tags. Ties are ordered by tag.
+    """
     return hashtags.top_by_country(read_table(spark, source, "posts"), limit)
 
 
 @job("posts")
 def trending_hashtags(spark: SparkSession, source: Source, limit: int = 10) -> DataFrame:
-    """The hashtags of each day that rose most against the week before."""
+    """The hashtags of each day that rose most against the week before.
+
+    ``score`` is the rows of the day over one plus the daily mean of the seven days before, whose sum is
+    ``prior_count``. A tag needs three rows on the day to be listed.
+    """
     return hashtags.trending(read_table(spark, source, "posts"), limit)
 
 
 @job("posts")
 def related_hashtags(spark: SparkSession, source: Source, limit: int = 5) -> DataFrame:
-    """For every hashtag, the hashtags that go with it most closely."""
+    """For every hashtag, the hashtags that go with it most closely.
+
+    Partners occur ``together`` in at least two rows. They are ordered by ``jaccard``: those rows over the rows
+    with either tag.
+    """
     return cooccurrence.related(read_table(spark, source, "posts"), limit)
 
 
 @job("posts")
 def hashtag_rules(spark: SparkSession, source: Source, min_support: int = 5, min_confidence: float = 0.5) -> DataFrame:
-    """The pairs of hashtags that usually bring a third one with them."""
+    """The pairs of hashtags that usually bring a third one with them.
+
+    ``support`` is the rows with all three tags, ``confidence`` their share of the rows with the pair, and
+    ``lift`` how many times the pair raises the chance of the ``implied`` tag among tagged rows.
+    """
     return cooccurrence.rules(read_table(spark, source, "posts"), min_support, min_confidence)
 
 
 @job("posts")
 def hashtag_components(spark: SparkSession, source: Source) -> DataFrame:
-    """The families of hashtags that are connected by being used together."""
+    """The families of hashtags that are connected by being used together.
+
+    Two tags are linked if at least two rows carry both. Each linked tag has its ``family``, named after the
+    lowest tag in it, the family's size and its own number of ``links``.
+    """
     return cooccurrence.families(read_table(spark, source, "posts"))
 
 
 @job("posts")
 def hashtag_communities(spark: SparkSession, source: Source) -> DataFrame:
-    """The network of hashtags split into closely knit communities."""
+    """The network of hashtags split into closely knit communities.
+
+    Links are those of ``hashtag_components``, weighted by their rows, and ``strength`` is a tag's total weight. A
+    ``community`` is connected, chosen for high modularity and named after its lowest tag.
+    """
     return cooccurrence.communities(read_table(spark, source, "posts"))
 
 
 @job("posts", "hashtag_posts")
 def hashtag_hops(spark: SparkSession, source: Source, start: str = f"#{THEME}") -> DataFrame:
-    """How many steps of joint use separate each hashtag from #America."""
+    """How many steps of joint use separate each hashtag from #America.
+
+    Links are those of ``hashtag_components``, over the sampled and the hashtag feed together. ``via`` is the
+    lowest linked tag one step closer to ``start``. Tags that cannot be reached have no row.
+    """
     return cooccurrence.hops(_pooled_texts(spark, source), start)
 
 
 @job("posts", "hashtag_posts")
 def hashtag_affinity(spark: SparkSession, source: Source, start: str = f"#{THEME}") -> DataFrame:
-    """Each hashtag's direct and indirect association with #America, by personalised PageRank."""
+    """Each hashtag's direct and indirect association with #America, by personalised PageRank.
+
+    A walk follows the weighted links of both feeds for 20 steps, and in each returns to ``start`` with chance
+    0.15. ``score`` is the chance that it ends on the tag. There are no rows if ``start`` has no link.
+    """
     return cooccurrence.affinity(_pooled_texts(spark, source), start)
 
 

@@ -21,7 +21,11 @@ _LINE = ["folder", "capture_ms", "line_no"]
 def land_feed_chunks(
     spark: SparkSession, source: Source, output: str | None = None, lines_per_file: int = landing.LINES_PER_FILE
 ) -> DataFrame:
-    """Land the raw lines of each connection as rotated chunk files, and list the chunks."""
+    """Land the raw lines of each connection as rotated chunk files, and list the chunks.
+
+    Every line is kept as it came, even a blank or broken one, and so is the unfinished last chunk. The result has
+    the ``lines`` and ``chars`` of each chunk as found on disk. A rerun adds only what is missing.
+    """
     output = output or new_folder(spark, "chunks")
     landing.land_chunks(read_table(spark, source, "feed_lines", numbered=True), output, lines_per_file)
     return landing.chunk_inventory(spark, output)
@@ -29,7 +33,11 @@ def land_feed_chunks(
 
 @job("feed_lines")
 def ingest_post_files(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Store the posts among the raw lines, quarantine the bad lines, and list the stored posts."""
+    """Store the posts among the raw lines, quarantine the bad lines, and list the stored posts.
+
+    A post is a whole JSON object with an id and a text. The table keeps its full nested record; the result shows
+    its position, main fields and first place. Blank lines are dropped, and any other line is kept with a reason.
+    """
     lines = read_table(spark, source, "feed_lines", numbered=True)
     posts, _ = loads.ingest_lines(lines, output or new_folder(spark, "ingested"))
     first_place = [place_field(name).alias(name) for name in ("country", "full_name")]
@@ -38,7 +46,11 @@ def ingest_post_files(spark: SparkSession, source: Source, output: str | None =
 
 @job("lookup_responses")
 def land_account_lookups(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Land each lookup response as a snapshot, quarantine the invalid ones, and list the accounts."""
+    """Land each lookup response as a snapshot, quarantine the invalid ones, and list the accounts.
+
+    A snapshot is valid if it is a whole JSON object with at least one account. The result has a row for each
+    ``position`` in each valid snapshot, with the account's names and its four counts.
+    """
     responses = read_table(spark, source, "lookup_responses")
     valid, _ = loads.land_snapshots(responses, output or new_folder(spark, "snapshots"))
     return loads.snapshot_accounts(valid)
@@ -66,14 +78,22 @@ def select_post_fields(
 
 @job("posts")
 def sample_posts(spark: SparkSession, source: Source, percent: int = 1) -> DataFrame:
-    """A repeatable percentage sample of the feed, drawn by post id."""
+    """A repeatable percentage sample of the feed, drawn by post id.
+
+    The last two digits of a numeric id decide, so all deliveries of a post stay together and a larger sample
+    contains a smaller one. Ids that are not numbers are never drawn.
+    """
     sample = feeds.sample(read_table(spark, source, "posts", numbered=True), percent)
     return sample.select("folder", "file_name", "line_no", _post_id(), "data.lang", "data.text")
 
 
 @job("posts", "feed_rules")
 def match_feed_rules(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Apply the rules of filtered feeds to a full feed, and store each rule's posts as JSON lines."""
+    """Apply the rules of filtered feeds to a full feed, and store each rule's posts as JSON lines.
+
+    A rule matches if its term is one of the text's tokens, in any case but with the same punctuation. The result
+    has the number of ``deliveries`` for each rule and post id.
+    """
     matches = terms.match_rules(read_table(spark, source, "posts"), read_table(spark, source, "feed_rules"))
     table = StoredTable(spark, output or new_folder(spark, "rules"), partition_by="rule_id", file_format="json")
     table.replace(matches)
@@ -82,13 +102,20 @@ def match_feed_rules(spark: SparkSession, source: Source, output: str | None = N
 
 @job("posts", "feed_rules", shown_rows=100)
 def rule_yield(spark: SparkSession, source: Source) -> DataFrame:
-    """How many posts each rule catches and how many only it does, to find rules that can be dropped."""
+    """How many posts each rule catches and how many only it does, to find rules that can be dropped.
+
+    Every rule has a row, also one that matches nothing. ``posts`` and ``exclusive_posts`` count distinct ids.
+    """
     return terms.rule_yield(read_table(spark, source, "posts"), read_table(spark, source, "feed_rules"))
 
 
 @job(*schemas.FEEDS)
 def union_feeds(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Store the three feeds as one table, and show which of them delivered each post."""
+    """Store the three feeds as one table, and show which of them delivered each post.
+
+    Fields that a feed lacks are stored as null. The result has a row per post id, with its rows from each feed,
+    its first landing, and the lowest language and country that any delivery gave.
+    """
     table = StoredTable(spark, output or new_folder(spark, "feeds"))
     table.replace(feeds.combine(read_feeds(spark, source, numbered=True)))
     return feeds.deliveries_by_feed(table.read())
@@ -96,7 +123,11 @@ def union_feeds(spark: SparkSession, source: Source, output: str | None = None)
 
 @job("posts")
 def compact_posts_by_day(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Compact the many small chunks into a Parquet table by capture day, and sum up each day."""
+    """Compact the many small chunks into a Parquet table by capture day, and sum up each day.
+
+    Notices are dropped, and a line that was loaded twice is kept once. The day comes from the file name, and is
+    null for a name of another form. A rerun replaces the days that its input covers.
+    """
     posts = read_table(spark, source, "posts", numbered=True)
     return loads.compaction_summary(loads.compact_by_day(posts, output or new_folder(spark, "compacted")).read())
 
@@ -105,6 +136,7 @@ def compact_posts_by_day(spark: SparkSession, source: Source, output: str | None
 def post_archive_upsert(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Merge newly landed posts into an archive that holds the latest delivery of each post.
 
+    A later delivery replaces all values, also by nulls; the first landing and the number of deliveries are kept.
     A later run on the same ``output`` merges only the rows that have landed since.
     """
     archive = loads.open_archive(spark, output or new_folder(spark, "archive"))
@@ -131,7 +163,11 @@ def daily_counts_refresh(spark: SparkSession, source: Source, output: str | None
 
 @job("account_lookups", "lookup_responses")
 def account_latest_upsert(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Merge raw lookup responses into a table of each account's latest metrics, begun from the snapshots."""
+    """Merge raw lookup responses into a table of each account's latest metrics, begun from the snapshots.
+
+    The latest reading with both counts wins, and at equal times the one with the higher counts. Broken bodies are
+    skipped. ``action`` tells whether this run inserted, updated or kept the account's row.
+    """
     table = StoredTable(spark, output or new_folder(spark, "accounts"))
     if not table.exists():
         loads.merge_accounts(read_table(spark, source, "account_lookups"), table)
@@ -141,7 +177,11 @@ def account_latest_upsert(spark: SparkSession, source: Source, output: str | Non
 
 @job("posts", "keyword_posts")
 def place_catalog(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Store a table of all places seen in the feeds, with their current name and country."""
+    """Store a table of all places seen in the feeds, with their current name and country.
+
+    Places get renamed, so each id takes the name and the country that landed last. ``names`` counts the names it
+    has had, and ``uses`` how often it was tagged, at any position.
+    """
     tagged = [read_table(spark, source, name).select("landed_at", "includes") for name in ("posts", "keyword_posts")]
     table = StoredTable(spark, output or new_folder(spark, "places"))
     table.replace(places.catalog(feeds.union_all(*tagged)))
@@ -150,7 +190,11 @@ def place_catalog(spark: SparkSession, source: Source, output: str | None = None
 
 @job("posts")
 def distinct_reach_approx(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Store small daily sketches, and estimate from them the distinct posts, handles and hashtags."""
+    """Store small daily sketches, and estimate from them the distinct posts, handles and hashtags.
+
+    There is a row for each day of writing and for each week from Monday; a week merges the sketches of its days.
+    ``total_rows`` is exact, and the estimates have a standard error below 1%.
+    """
     table = StoredTable(spark, output or new_folder(spark, "sketches"))
     table.replace(feeds.daily_sketches(read_table(spark, source, "posts")))
     return feeds.reach(table.read())
@@ -158,31 +202,49 @@ def distinct_reach_approx(spark: SparkSession, source: Source, output: str | Non
 
 @job("feed_lines")
 def capture_health(spark: SparkSession, source: Source) -> DataFrame:
-    """Each capture's blank, broken and repeated lines, and how complete its posts are."""
+    """Each capture's blank, broken and repeated lines, and how complete its posts are.
+
+    ``posts``, ``blank``, ``notices`` and ``malformed`` add up to ``lines``. Of the posts, ``repeated`` had an id
+    that the capture holds already, ``geo_tagged`` a list of places, and ``with_lang`` a language.
+    """
     return captures.health(read_table(spark, source, "feed_lines"))
 
 
 @job("lookup_responses")
 def lookup_health(spark: SparkSession, source: Source) -> DataFrame:
-    """Each day's valid, refused, empty and broken lookup responses, to explain gaps in the account series."""
+    """Each day's valid, refused, empty and broken lookup responses, to explain gaps in the account series.
+
+    A refused response is whole JSON without any account, such as a notice that the quota is used up.
+    """
     return captures.lookup_health(read_table(spark, source, "lookup_responses"))
 
 
 @job("feed_lines")
 def feed_schema_report(spark: SparkSession, source: Source) -> DataFrame:
-    """The JSON fields that each capture folder really holds, to show drift from the declared schema."""
+    """The JSON fields that each capture folder really holds, to show drift from the declared schema.
+
+    A ``path`` joins keys with dots and marks arrays with ``[]``; undeclared fields appear too. ``lines`` counts
+    the whole objects with a string, number or boolean there, and ``share`` relates that to all of the folder's.
+    """
     return captures.field_report(read_table(spark, source, "feed_lines"))
 
 
 @job(*schemas.FEEDS)
 def missing_chunks(spark: SparkSession, source: Source) -> DataFrame:
-    """The chunk files that never landed, from the gaps in each capture's numbers."""
+    """The chunk files that never landed, from the gaps in each capture's numbers.
+
+    Each row is one run of consecutive missing numbers. Chunks after the highest one that landed cannot be seen.
+    """
     return captures.missing_chunks(feeds.combine(read_feeds(spark, source)))
 
 
 @job(*schemas.FEEDS)
 def landing_delay_quantiles(spark: SparkSession, source: Source) -> DataFrame:
-    """How long posts take to land in each feed, to choose how long streams should wait for them."""
+    """How long posts take to land in each feed, to choose how long streams should wait for them.
+
+    ``p50``, ``p90`` and ``p99`` are approximate quantiles of the seconds from writing to landing. ``late_rows``
+    is the exact number that took over a day, which the windowed streams leave out.
+    """
     return captures.landing_delays(feeds.combine(read_feeds(spark, source)))
 
 

@@ -22,8 +22,13 @@ class Job:
     def purpose(self) -> str:
         return inspect.getdoc(self.plan).splitlines()[0]
 
+    @property
+    def parameters(self) -> dict[str, inspect.Parameter]:
+        """The plan's parameters after the session and the source."""
+        return dict(list(inspect.signature(self.plan).parameters.items())[2:])
+
     def takes(self, parameter: str) -> bool:
-        return parameter in inspect.signature(self.plan).parameters
+        return parameter in self.parameters
 
 
 def job(*reads: str, shown_rows: int = 20, shows_schema: bool = False) -> Callable[[Plan], Plan]:

@@ -11,29 +11,48 @@ from feedloom.workspace import new_folder
 
 @job("account_lookups")
 def follower_gain_model(spark: SparkSession, source: Source) -> DataFrame:
-    """How many followers a post brings, apart from the passing of time, for accounts of each size."""
+    """How many followers a post brings, apart from the passing of time, for accounts of each size.
+
+    The changes in ``follower_growth`` are fitted by least squares as gain = intercept + per_post * activity +
+    per_day * days. ``size_band`` is the number of digits of the follower count. A band that cannot be fitted has
+    nulls.
+    """
     return followers.gain_regression(growth.intervals(read_table(spark, source, "account_lookups")))
 
 
 @job("account_lookups")
 def follower_forecast(spark: SparkSession, source: Source) -> DataFrame:
-    """Each account's followers over the last week as forecast from the time before, beside the truth."""
+    """Each account's followers over the last week as forecast from the time before, beside the truth.
+
+    ``predicted`` carries the last known count, ``baseline``, forward at the account's usual rate. An account
+    needs five readings before that week.
+    """
     return followers.backtest(read_table(spark, source, "account_lookups"))
 
 
 @job("account_lookups")
 def account_segments(spark: SparkSession, source: Source, segments: int = 5) -> DataFrame:
-    """The accounts clustered into types by size, posting and growth."""
+    """The accounts clustered into types by size, posting and growth.
+
+    ``size``, ``posting`` and ``growth`` are the signed logarithms of followers, posts per day and gain per day,
+    and ``segment`` is their k-means cluster. An account must have been observed for a day.
+    """
     return followers.segments(read_table(spark, source, "account_lookups"), segments)
 
 
 @job("posts")
-def predict_post_country(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def predict_post_country(
+    spark: SparkSession, source: Source, output: str | None = None, stored_model: str | None = None
+) -> DataFrame:
     """A country for every post without a geo-tag, and for the last week's posts with one, as a check.
 
-    The model is stored in ``output``; ``classifier.load`` and ``origin.predict`` apply it to later captures.
+    A classifier learns the words and languages of the older geo-tagged posts and is stored in ``output``. Give
+    that folder as ``stored_model`` to apply it to all posts of a later capture without training.
     """
-    training, others = origin.split(read_table(spark, source, "posts", numbered=True))
+    posts = read_table(spark, source, "posts", numbered=True)
+    if stored_model:
+        return origin.predict(posts, classifier.load(spark, stored_model))
+    training, others = origin.split(posts)
     model = origin.train(training)
     if model:
         classifier.save(spark, model, output or new_folder(spark, "origin-model"))
@@ -42,11 +61,19 @@ def predict_post_country(spark: SparkSession, source: Source, output: str | None
 
 @job("hashtag_posts")
 def suggest_hashtags(spark: SparkSession, source: Source) -> DataFrame:
-    """Five hashtags for each post of the last week, learnt from the words of the weeks before."""
+    """Five hashtags for each post of the last week, learnt from the words of the weeks before.
+
+    The 50 most common tags are the candidates, and the model never sees a post's own hashtags. Posts that carry a
+    candidate are returned, with those as ``actual`` beside the ``suggested`` ones.
+    """
     return suggestions.suggest_for_recent_posts(read_table(spark, source, "hashtag_posts", numbered=True))
 
 
 @job("hashtag_posts")
 def hashtag_feed_topics(spark: SparkSession, source: Source) -> DataFrame:
-    """The topics of the #America feed, with their typical words and hashtags and their share of each day."""
+    """The topics of the #America feed, with their typical words and hashtags and their share of each day.
+
+    Topics are communities of hashtags, numbered from 1 by weight. Each distinct post goes to the topic that most
+    of its words and hashtags belong to, or to topic 0 if it has none of any.
+    """
     return topics.topics_by_day(read_table(spark, source, "hashtag_posts"))

@@ -12,7 +12,11 @@ from feedloom.workspace import materialize
 
 @job("feed_lines", shown_rows=140)
 def top_places(spark: SparkSession, source: Source, folder: str | None = None, limit: int = 20) -> DataFrame:
-    """The most tagged places of each day's capture folder, or of one named folder."""
+    """The most tagged places of each day's capture folder, or of one named folder.
+
+    A post counts for its first place, and again each time that it is repeated. Geo-tagged posts without a place
+    name form a null group. Ties are ordered by name.
+    """
     lines = read_table(spark, source, "feed_lines")
     if folder is not None:
         lines = lines.where(F.col("folder") == folder)
@@ -21,62 +25,99 @@ def top_places(spark: SparkSession, source: Source, folder: str | None = None, l
 
 @job("posts")
 def top_place_per_day(spark: SparkSession, source: Source) -> DataFrame:
-    """The most tagged place of each weekday, Monday to Sunday, over all weeks."""
+    """The most tagged place of each weekday, Monday to Sunday, over all weeks.
+
+    A row belongs to the UTC day on which its capture started, as its file name tells; 1 is Monday. ``total`` is
+    all rows of that weekday with a named place. A tie goes to the first name.
+    """
     return places.top_place_per_weekday(read_table(spark, source, "posts"))
 
 
 @job("posts")
 def place_surges(spark: SparkSession, source: Source, limit: int = 5) -> DataFrame:
-    """The places that stand out on each day, because they are tagged far more often than usual."""
+    """The places that stand out on each day, because they are tagged far more often than usual.
+
+    ``expected`` spreads a place's rows over the days like those of all places, and ``surprise`` is the excess in
+    standard deviations. A place needs three rows on the day to be listed.
+    """
     return places.surges(read_table(spark, source, "posts"), limit)
 
 
 @job("posts")
 def second_place_counts(spark: SparkSession, source: Source, position: int = 2) -> DataFrame:
-    """Geo-tagged posts by the name of their second place; most have none and form the null group."""
+    """Geo-tagged posts by the name of their second place; most have none and form the null group.
+
+    ``position`` chooses another place of the list, counted from 1. The most common name comes first.
+    """
     return places.place_counts(read_table(spark, source, "posts"), position)
 
 
 @job("keyword_posts")
 def country_counts(spark: SparkSession, source: Source) -> DataFrame:
-    """The geo-tagged posts of the keyword feed per country."""
+    """The geo-tagged posts of the keyword feed per country.
+
+    A row counts for the country of its first place; null and empty countries are groups too. The most common
+    country comes first.
+    """
     return places.country_counts(read_table(spark, source, "keyword_posts"))
 
 
 @job("posts")
 def country_language(spark: SparkSession, source: Source) -> DataFrame:
-    """Geo-tagged posts per country and determined language."""
+    """Geo-tagged posts per country and determined language.
+
+    Rows whose language is missing or undetermined are left out. The order is by country, descending.
+    """
     return places.determined_language_counts(read_table(spark, source, "posts"))
 
 
 @job("posts")
 def country_language_mix(spark: SparkSession, source: Source) -> DataFrame:
-    """Each country's main language and how mixed its languages are, to judge language as a sign of origin."""
+    """Each country's main language and how mixed its languages are, to judge language as a sign of origin.
+
+    Only rows with a country and a determined language count. ``entropy`` is in bits, and 0 for a single language.
+    """
     return places.language_mix(read_table(spark, source, "posts"))
 
 
 @job("posts")
 def place_suffix_counts(spark: SparkSession, source: Source) -> DataFrame:
-    """Geo-tagged posts by the region or country that ends their place name."""
+    """Geo-tagged posts by the region or country that ends their place name.
+
+    The ``suffix`` follows the last comma and space before an ASCII letter or digit; a name without one stays
+    whole. ``places`` is the number of different names behind the ``count``.
+    """
     return places.suffix_counts(read_table(spark, source, "posts"))
 
 
 @job("posts", "place_suffixes")
 def country_backfill(spark: SparkSession, source: Source) -> DataFrame:
-    """Posts per country, with the country taken from the place name where a capture did not ask for it."""
+    """Posts per country, with the country taken from the place name where a capture did not ask for it.
+
+    ``tagged`` rows named their country, and ``inferred`` ones got it from ``place_suffixes``. The rows that
+    neither way resolves form a null group.
+    """
     posts, suffixes = read_table(spark, source, "posts"), read_table(spark, source, "place_suffixes")
     return places.backfilled_country_counts(posts, suffixes)
 
 
 @job("posts")
 def geo_rollup(spark: SparkSession, source: Source) -> DataFrame:
-    """Geo-tagged posts per place, per country and overall, in one table to drill down in."""
+    """Geo-tagged posts per place, per country and overall, in one table to drill down in.
+
+    ``level`` is place, country or all, which tells a subtotal from a group whose name is null. Each has its rows,
+    its distinct ``post_ids`` and its ``share`` of all geo-tagged rows.
+    """
     return places.rollup(read_table(spark, source, "posts"))
 
 
 @job("posts", "keyword_posts")
 def geo_hotspots(spark: SparkSession, source: Source, min_posts: int = 3) -> DataFrame:
-    """Contiguous areas in which every tenth of a degree holds several precisely located posts."""
+    """Contiguous areas in which every tenth of a degree holds several precisely located posts.
+
+    Points that are out of range or at (0, 0) are ignored. Cells with ``min_posts`` distinct posts are merged
+    where they touch. An area is named by its lowest cell, and has its ``cells``, ``posts`` and ``peak`` cell.
+    """
     located = [
         read_table(spark, source, name).select(F.struct("data.id", "data.geo").alias("data"))
         for name in ("posts", "keyword_posts")
@@ -86,33 +127,52 @@ def geo_hotspots(spark: SparkSession, source: Source, min_posts: int = 3) -> Dat
 
 @job("posts")
 def withheld_by_country(spark: SparkSession, source: Source) -> DataFrame:
-    """The posts that are withheld in each country, and how many of them for copyright."""
+    """The posts that are withheld in each country, and how many of them for copyright.
+
+    Both counts are of distinct post ids, so repeated deliveries and repeated codes change nothing.
+    """
     return countries.withheld(read_table(spark, source, "posts"))
 
 
 @job("posts", "country_names")
 def country_mentions(spark: SparkSession, source: Source) -> DataFrame:
-    """The countries that posts name most often in their text."""
+    """The countries that posts name most often in their text.
+
+    A text names a country if the words of one of its ``country_names`` follow each other in it, in any case and
+    with any punctuation between them. A row counts once per country, and equal counts share a ``rank``.
+    """
     posts, names = read_table(spark, source, "posts"), read_table(spark, source, "country_names")
     return countries.mention_ranking(posts, names)
 
 
 @job("posts", "country_names")
 def country_mentions_by_origin(spark: SparkSession, source: Source) -> DataFrame:
-    """The countries that the posts from each country name, to see whether the favourite changes."""
+    """The countries that the posts from each country name, to see whether the favourite changes.
+
+    The ``origin`` is the country of a post's first place, and names are found as in ``country_mentions``.
+    ``share`` and ``rank`` are within the origin.
+    """
     posts, names = read_table(spark, source, "posts"), read_table(spark, source, "country_names")
     return countries.mentions_by_origin(posts, names)
 
 
 @job("posts", "country_names")
 def country_attention_bias(spark: SparkSession, source: Source) -> DataFrame:
-    """Which differences between origins in the countries that they name are too large to be chance."""
+    """Which differences between origins in the countries that they name are too large to be chance.
+
+    ``expected`` is the count of a pair if all origins named countries alike, and ``surprise`` the difference in
+    standard deviations. Only pairs that occur are listed.
+    """
     posts, names = read_table(spark, source, "posts"), read_table(spark, source, "country_names")
     return countries.attention_bias(posts, names)
 
 
 @job("posts", "country_names")
 def residents_vs_foreigners(spark: SparkSession, source: Source) -> DataFrame:
-    """The talk about each country, split into posts from inside it and posts from abroad."""
+    """The talk about each country, split into posts from inside it and posts from abroad.
+
+    A post is a resident's if its first place lies in the country that it names. Posts without a country of origin
+    are left out.
+    """
     posts, names = read_table(spark, source, "posts"), read_table(spark, source, "country_names")
     return countries.residents_and_foreigners(posts, names)

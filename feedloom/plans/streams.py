@@ -8,7 +8,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedloom.operators import growth, handles, places, ranking, terms
+from feedloom.operators import growth, handles, places, terms
 from feedloom.plans.job import job
 from feedloom.sources import records
 from feedloom.sources.tables import Source, read_table, stream_table
@@ -28,7 +28,10 @@ def _open(
 def ingest_lines_stream(
     spark: SparkSession, source: Source, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Parse each landed chunk once into a table of posts and quarantined lines, and count both per folder."""
+    """Parse each landed chunk once into a table of posts and quarantined lines, and count both per folder.
+
+    Lines are judged as in ``ingest_post_files``, which rebuilds its table where this one appends to it.
+    """
     lines, sink = _open(spark, source, "feed_lines", output, pace, numbered=True)
     return sink.append(records.check_lines(lines)).groupBy("folder", "quarantined").count()
 
@@ -37,18 +40,23 @@ def ingest_lines_stream(
 def country_language_stream(
     spark: SparkSession, source: Source, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """A running count of geo-tagged posts per country and language."""
+    """A running count of geo-tagged posts per country and language.
+
+    Missing and undetermined values are groups too. The whole table is published after every batch.
+    """
     lines, sink = _open(spark, source, "feed_lines", output, pace)
     posts = records.geo_tagged_posts(lines, ["data.lang", "includes.places.country"])
-    counts = sink.complete(places.country_language_counts(posts))
-    return counts.orderBy(*ranking.most_common_first("Country", "Language"))
+    return sink.running_counts(places.country_languages(posts))
 
 
 @job("feed_lines")
 def place_feed_stream(
     spark: SparkSession, source: Source, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """The place name of every geo-tagged post as it arrives."""
+    """The place name of every geo-tagged post as it arrives.
+
+    The name is that of the first place, or null without one. A repeated post gives a repeated row.
+    """
     lines, sink = _open(spark, source, "feed_lines", output, pace)
     return sink.append(places.place_names(records.geo_tagged_posts(lines, ["includes.places.full_name"])))
 
@@ -57,7 +65,10 @@ def place_feed_stream(
 def place_text_feed_stream(
     spark: SparkSession, source: Source, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """The place name and text of every geo-tagged post as it arrives."""
+    """The place name and text of every geo-tagged post as it arrives.
+
+    The text is whole and unchanged. A repeated post gives a repeated row.
+    """
     posts, sink = _open(spark, source, "posts", output, pace)
     return sink.append(places.place_texts(posts))
 
@@ -66,7 +77,10 @@ def place_text_feed_stream(
 def text_feed_stream(
     spark: SparkSession, source: Source, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """The text of every record of the hashtag feed as it arrives."""
+    """The text of every record of the hashtag feed as it arrives.
+
+    Nothing is left out, so a notice gives a null.
+    """
     posts, sink = _open(spark, source, "hashtag_posts", output, pace)
     return sink.append(terms.texts(posts))
 
@@ -75,16 +89,24 @@ def text_feed_stream(
 def handle_counts_stream(
     spark: SparkSession, source: Source, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """A running count of the most used handles, at most one per post. Its state grows with the handles."""
+    """A running count of the most used handles, at most one per post. Its state grows with the handles.
+
+    A post gives the last ``@handle`` of its first line that white space follows, as written, and none if a line
+    break comes later than that white space. The whole table is published after every batch.
+    """
     posts, sink = _open(spark, source, "posts", output, pace)
-    return sink.complete(handles.last_handle_counts(posts)).orderBy(*ranking.most_common_first("value"))
+    return sink.running_counts(handles.last_handles(posts))
 
 
 @job("posts")
 def heavy_handles_stream(
     spark: SparkSession, source: Source, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """The most mentioned handles, from a summary that does not grow with the number of handles."""
+    """The most mentioned handles, from a summary that does not grow with the number of handles.
+
+    Every handle with 0.5% of the ``total`` mentions is reported. An ``estimate`` is never too high, and at most
+    0.05% of that total too low.
+    """
     return heavy_hitters.heavy_handles(*_open(spark, source, "posts", output, pace))
 
 
@@ -92,7 +114,10 @@ def heavy_handles_stream(
 def unique_posts_stream(
     spark: SparkSession, source: Source, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Each post stored exactly once, although the source delivers some again."""
+    """Each post stored exactly once, although the source delivers some again.
+
+    The stored row is one of the deliveries in the first batch that held the id.
+    """
     posts, sink = _open(spark, source, "posts", output, pace)
     return sink.append(unique.first_deliveries(posts))
 
@@ -101,7 +126,11 @@ def unique_posts_stream(
 def daily_top_place_stream(
     spark: SparkSession, source: Source, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """The most tagged place of each calendar day, allowing a day for late posts."""
+    """The most tagged place of each calendar day, allowing a day for late posts.
+
+    The day is that of writing, and the current one is shown as it fills. ``total`` is all its rows with a named
+    place.
+    """
     return windows.daily_top_place(*_open(spark, source, "posts", output, pace))
 
 
@@ -109,7 +138,11 @@ def daily_top_place_stream(
 def country_mentions_stream(
     spark: SparkSession, source: Source, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """The currently most named country, hour by hour."""
+    """The currently most named country, hour by hour.
+
+    Names are found as in ``country_mentions``, and ``total`` sums all countries of the hour. Posts that land more
+    than a day after they were written are left out.
+    """
     posts, sink = _open(spark, source, "posts", output, pace)
     return windows.hourly_top_country(posts, read_table(spark, source, "country_names"), sink)
 
@@ -118,7 +151,11 @@ def country_mentions_stream(
 def hashtag_window_stream(
     spark: SparkSession, source: Source, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """The hashtags that go with #America, in windows of a day that start every six hours."""
+    """The hashtags that go with #America, in windows of a day that start every six hours.
+
+    ``count`` is the window's rows that carry the lower-cased tag. Posts that land more than a day after they were
+    written are left out.
+    """
     return windows.sliding_tag_counts(*_open(spark, source, "hashtag_posts", output, pace))
 
 
@@ -126,7 +163,11 @@ def hashtag_window_stream(
 def hashtag_bursts_stream(
     spark: SparkSession, source: Source, output: str | None = None, pace: Pace = CATCH_UP, pause_hours: float = 2
 ) -> DataFrame:
-    """The bursts in which a hashtag is used again and again without a long pause."""
+    """The bursts in which a hashtag is used again and again without a long pause.
+
+    A gap of more than ``pause_hours`` between two uses ends a burst. Bursts of three rows or more are returned,
+    also those still going on. Posts that land more than a day late are left out.
+    """
     return bursts.tag_bursts(*_open(spark, source, "posts", output, pace), timedelta(hours=pause_hours))
 
 
@@ -134,7 +175,11 @@ def hashtag_bursts_stream(
 def feed_overlap_stream(
     spark: SparkSession, source: Source, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Per day, the share of the hashtag feed's posts that the sampled feed catches too."""
+    """Per day, the share of the hashtag feed's posts that the sampled feed catches too.
+
+    A post is matched if its id lands in both feeds at most a day apart. The day is that of its landing in the
+    hashtag feed.
+    """
     feed, sink = _open(spark, source, "hashtag_posts", output, pace)
     return overlap.daily_overlap(feed, stream_table(spark, source, "posts", pace.files_per_batch), sink)
 
@@ -143,6 +188,10 @@ def feed_overlap_stream(
 def account_growth_stream(
     spark: SparkSession, source: Source, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Each account's current followers and its growth since tracking began, as snapshots land."""
+    """Each account's current followers and its growth since tracking began, as snapshots land.
+
+    ``gain`` and ``activity`` are the changes in followers and posts from the earliest reading to the latest, in
+    whatever order those arrive.
+    """
     lookups, sink = _open(spark, source, "account_lookups", output, pace)
     return sink.upsert(growth.totals(lookups), "account_id")

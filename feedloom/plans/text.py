@@ -4,26 +4,37 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedloom.operators import handles, terms
+from feedloom.operators import handles, ranking, terms
 from feedloom.plans.job import job
 from feedloom.sources.tables import Source, read_table
 
 
 @job("keyword_posts")
 def keyword_counts(spark: SparkSession, source: Source, keywords: Sequence[str] = terms.KEYWORDS) -> DataFrame:
-    """How often each keyword occurs, exactly as spelt, in the keyword feed."""
+    """How often each keyword occurs, exactly as spelt, in the keyword feed.
+
+    Texts are cut at single spaces only, so a capital, a full stop or a line break next to a keyword hides it.
+    Every occurrence counts, and a keyword that never occurs has no row.
+    """
     return terms.keyword_counts(read_table(spark, source, "keyword_posts"), keywords)
 
 
 @job("keyword_posts")
 def keyword_count_single(spark: SparkSession, source: Source, keyword: str = "soccer") -> DataFrame:
-    """How often one chosen word occurs in the keyword feed."""
+    """How often one chosen word occurs in the keyword feed.
+
+    It is matched as in ``keyword_counts``; there is no row if it never occurs.
+    """
     return keyword_counts(spark, source, [keyword]).withColumnRenamed("Word", "value")
 
 
 @job("keyword_posts")
 def term_by_country(spark: SparkSession, source: Source, keywords: Sequence[str] = terms.KEYWORDS) -> DataFrame:
-    """For each keyword, the countries ranked by how many of their posts use it."""
+    """For each keyword, the countries ranked by how many of their posts use it.
+
+    Keywords are matched as in ``keyword_counts``, but a row counts once per keyword. Equal counts share a
+    ``rank``.
+    """
     return terms.keywords_by_country(read_table(spark, source, "keyword_posts"), keywords)
 
 
@@ -31,54 +42,89 @@ def term_by_country(spark: SparkSession, source: Source, keywords: Sequence[str]
 def keyword_companion_words(
     spark: SparkSession, source: Source, keywords: Sequence[str] = terms.KEYWORDS, limit: int = 20
 ) -> DataFrame:
-    """The words that are typical of each keyword's posts, which make good further rules for the feed."""
+    """The words that are typical of each keyword's posts, which make good further rules for the feed.
+
+    Words are compared in lower case. ``count`` is the rows that hold both words, ``expected`` that number if the
+    keywords kept the same company, and ``surprise`` the excess in standard deviations.
+    """
     return terms.companion_words(read_table(spark, source, "keyword_posts"), keywords, limit)
 
 
 @job("posts")
 def term_rate_by_country(spark: SparkSession, source: Source) -> DataFrame:
-    """The share of each country's posts that say soccer or fútbol in any spelling, and which they prefer."""
+    """The share of each country's posts that say soccer or fútbol in any spelling, and which they prefer.
+
+    Case, accents and punctuation are ignored. Every country of origin has a row; ``rate`` is the share of its
+    posts with either word, and ``main_term`` is null on a draw.
+    """
     return terms.word_rates_by_country(read_table(spark, source, "posts"))
 
 
 @job("posts")
 def token_counts(spark: SparkSession, source: Source) -> DataFrame:
-    """Every token of the sampled feed per language, to find terms that are worth tracking."""
+    """Every token of the sampled feed per language, to find terms that are worth tracking.
+
+    Tokens lie between ASCII white space and stay as written. ``count`` is all occurrences, and ``posts`` the rows
+    that hold the token.
+    """
     return terms.token_counts(read_table(spark, source, "posts"))
 
 
 @job("posts")
 def handle_counts(spark: SparkSession, source: Source) -> DataFrame:
-    """The most used handles of a finished capture, at most one per post."""
-    return handles.last_handle_counts(read_table(spark, source, "posts"))
+    """The most used handles of a finished capture, at most one per post.
+
+    This is ``handle_counts_stream`` as a batch, and picks a post's handle by the same rule.
+    """
+    return ranking.count_values(handles.last_handles(read_table(spark, source, "posts")))
 
 
 @job("posts")
 def mention_counts(spark: SparkSession, source: Source) -> DataFrame:
-    """All mentions of every handle, split into reposts, replies and mentions within the text."""
+    """All mentions of every handle, split into reposts, replies and mentions within the text.
+
+    Any ``@name`` counts, in lower case. It is a repost after a leading ``RT``, and a reply at the very start.
+    ``posts`` is the rows that mention the handle at all.
+    """
     return handles.mention_counts(read_table(spark, source, "posts"))
 
 
 @job("posts", shown_rows=100)
 def most_reposted(spark: SparkSession, source: Source, limit: int = 100) -> DataFrame:
-    """The most reposted messages, with their authors and how long they circulated."""
+    """The most reposted messages, with their authors and how long they circulated.
+
+    A repost starts with ``RT @author:`` and a space, and the rest is its ``message``. ``reposts`` counts distinct
+    post ids; ``first_at`` and ``last_at`` are their times of writing.
+    """
     return handles.most_reposted(read_table(spark, source, "posts"), limit)
 
 
 @job("posts")
 def handle_influence(spark: SparkSession, source: Source) -> DataFrame:
-    """Each handle's PageRank in the network of who mentions whom in reposted messages."""
+    """Each handle's PageRank in the network of who mentions whom in reposted messages.
+
+    The author of a reposted message points once to every other handle in it. ``mentioned_by`` counts such
+    authors, and ``score`` is the rank after 20 steps with damping 0.85. The scores add up to 1.
+    """
     return handles.influence(read_table(spark, source, "posts"))
 
 
 @job("posts", "account_lookups")
 def mentions_vs_follower_gain(spark: SparkSession, source: Source) -> DataFrame:
-    """Each account's daily follower gain beside its own posting and the posts that mention it."""
+    """Each account's daily follower gain beside its own posting and the posts that mention it.
+
+    A day has a row if the account was read on it and on the day before. ``mentions`` counts the distinct posts
+    written that day that name the account's last username of the day.
+    """
     posts, lookups = read_table(spark, source, "posts"), read_table(spark, source, "account_lookups")
     return handles.mentions_beside_gain(posts, lookups)
 
 
 @job("posts", "account_lookups")
 def mention_audience(spark: SparkSession, source: Source) -> DataFrame:
-    """Each mention of a looked-up account with the follower count known when the post was written."""
+    """Each mention of a looked-up account with the follower count known when the post was written.
+
+    There is one row per post and handle. It has the handle's latest reading up to that moment, or nulls if the
+    handle was only looked up later.
+    """
     return handles.audience(read_table(spark, source, "posts"), read_table(spark, source, "account_lookups"))

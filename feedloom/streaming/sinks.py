@@ -11,15 +11,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from feedloom.operators import ranking
 from feedloom.sources.store import Load, StoredTable
 from feedloom.workspace import cached
 
-# Unless the session says otherwise, state is kept on disk and only its changes are checkpointed.
+# Unless the session says otherwise, state is kept on disk, only its changes are checkpointed, and no key is
+# looked up merely to count the rows of the state.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -61,10 +64,17 @@ class Sink:
         self._run(writers)
         return self.spark.read.schema(rows.schema).parquet(path)
 
-    def complete(self, aggregate: DataFrame) -> DataFrame:
-        """Publish the whole of a running aggregate after each batch, and return the last one."""
-        result = self.table("result")
-        return self.each_batch(aggregate, result.replace, result.read, mode="complete")
+    def running_counts(self, rows: DataFrame) -> DataFrame:
+        """Count the equal rows of a stream, and publish all counts after each batch, most common first."""
+        result, order = self.table("result"), ranking.most_common_first(*rows.columns)
+
+        def publish(counts: DataFrame, load: Load) -> None:
+            # A sort first samples its input, which would otherwise update the state a second time.
+            with cached(counts):
+                result.replace(counts.orderBy(*order), load)
+
+        counts = rows.groupBy(*rows.columns).count()
+        return self.each_batch(counts, publish, lambda: result.read().orderBy(*order), mode="complete")
 
     def upsert(self, aggregate: DataFrame, key: str) -> DataFrame:
         """Store the rows of a running aggregate that each batch changed, and return the current ones."""

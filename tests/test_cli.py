@@ -43,6 +43,13 @@ def test_list_names_every_job_with_its_purpose(run):
     assert all(name in printed and job.purpose in printed for name, job in runner.JOBS.items())
 
 
+def test_describe_tells_the_rules_and_parameters_of_a_job(run):
+    status, printed = run("describe", "sample_posts")
+    assert status == 0
+    assert "last two digits" in printed
+    assert "percent, by default 1" in printed
+
+
 def test_an_unknown_job_ends_the_process_with_a_message(tmp_path):
     command = [sys.executable, "-m", "feedloom", "run", "nonsense", "--input", tmp_path, "--output", tmp_path]
     finished = subprocess.run(command, cwd=Path(feedloom.__file__).parents[1], capture_output=True, text=True)

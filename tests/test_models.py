@@ -77,6 +77,13 @@ def test_the_forecast_beats_the_last_known_count(spark, tables):
     assert error["predicted"] <= error["baseline"]
 
 
+def test_the_forecast_halves_the_error_on_ordinary_accounts(spark, sample_tables):
+    actual = F.col("actual")
+    errors = [F.avg(F.abs(F.col(guess) - actual) / (actual + 100)) for guess in ("predicted", "baseline")]
+    predicted, baseline = models.follower_forecast(spark, sample_tables).agg(*errors).first()
+    assert predicted <= baseline / 2
+
+
 def test_the_forecast_follows_the_trend_and_sees_no_later_counts(spark):
     def count(day: int) -> int:
         return 1000 + 10 * day + (5000 if day >= 4 else 0) if day < 13 else 0
@@ -137,6 +144,15 @@ def test_the_stored_country_model_beats_the_commonest_country(spark, sample_tabl
     assert_same_rows(rows_of(origin.predict(later, classifier.load(spark, str(tmp_path)))), list(map(tuple, rows)))
 
 
+def test_a_later_capture_is_scored_without_training(spark, odd_tables, tmp_path):
+    models.predict_post_country(spark, odd_tables, str(tmp_path / "model"))
+    later = made_up.write_tables(tmp_path / "later", posts=[made_up.post("no place")])
+    [row] = models.predict_post_country(spark, later, stored_model=str(tmp_path / "model")).collect()
+    assert row.predicted in lines_with_origin(odd_tables)[0]
+    with pytest.raises(FileNotFoundError, match="no model"):
+        models.predict_post_country(spark, later, stored_model=str(tmp_path / "nowhere"))
+
+
 @pytest.mark.parametrize(("places", "predicted"), [(None, None), ([made_up.place()], "Norland")])
 def test_country_prediction_with_one_example_or_none(spark, tmp_path, places, predicted):
     posts = [made_up.post(places=places), made_up.post("", line_no=2, lang=None, landed_at=made_up.at(500))]
