@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 import sys
 from collections.abc import Sequence
 from typing import Any
@@ -20,6 +21,8 @@ from feedloom.streaming.sinks import Pace
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s feedloom: %(message)s")
+    logging.getLogger("feedloom").setLevel(logging.INFO)
     try:
         options.command(options)
     except (FileNotFoundError, ValueError) as error:

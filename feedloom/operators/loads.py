@@ -72,13 +72,13 @@ def land_snapshots(responses: DataFrame, root: str) -> tuple[DataFrame, DataFram
     """
     key = ["list_id", "snapshot_name"]
     table = StoredTable(responses.sparkSession, root, partition_by="quarantined", rebalance=False)
-    new = responses.select("list_id", F.format_string(SNAPSHOT_NAME, "taken_ms").alias("snapshot_name"), "body")
+    new = responses.withColumn("snapshot_name", F.format_string(SNAPSHOT_NAME, "taken_ms"))
     if table.exists():
         new = new.join(table.read(), key, "left_anti")
     checked = records.check_responses(new).withColumn("quarantined", F.col("reason").isNotNull())
-    table.append(checked.select(*key, "body", "reason", "quarantined").sortWithinPartitions("quarantined", *key))
+    table.append(checked.drop("accounts").sortWithinPartitions("quarantined", *key))
     valid = records.parse_objects(table.read([False]), "body", schemas.SNAPSHOT)
-    return valid.select(*key, "data"), table.read([True]).drop("quarantined")
+    return valid.select(*key, "data"), table.read([True]).select(*key, "body", "reason")
 
 
 def snapshot_accounts(valid_snapshots: DataFrame) -> DataFrame:

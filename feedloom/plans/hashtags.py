@@ -8,7 +8,7 @@ from feedloom.functions.posts import post_text
 from feedloom.operators import cooccurrence, feeds, hashtags
 from feedloom.operators.hashtags import THEME
 from feedloom.plans.job import job
-from feedloom.sources.tables import Source, read_table
+from feedloom.sources.tables import Source, read_geo_tagged, read_table
 
 
 @job("hashtag_posts", shows_schema=True)
@@ -47,7 +47,7 @@ def top_hashtags_by_country(spark: SparkSession, source: Source, limit: int = 10
 
     Tags are lower-cased, and a row counts once for each of its tags. Ties are ordered by tag.
     """
-    return hashtags.top_by_country(read_table(spark, source, "posts"), limit)
+    return hashtags.top_by_country(read_geo_tagged(spark, source, "posts"), limit)
 
 
 @job("posts")

@@ -11,7 +11,7 @@ from feedloom.operators import captures, feeds, loads, places, terms
 from feedloom.plans.job import job
 from feedloom.sources import landing, records
 from feedloom.sources.store import Load, StoredTable
-from feedloom.sources.tables import Source, read_feeds, read_table
+from feedloom.sources.tables import Source, read_chunk_names, read_feeds, read_geo_tagged, read_table
 from feedloom.workspace import new_folder
 
 _LINE = ["folder", "capture_ms", "line_no"]
@@ -182,7 +182,8 @@ def place_catalog(spark: SparkSession, source: Source, output: str | None = None
     Places get renamed, so each id takes the name and the country that landed last. ``names`` counts the names it
     has had, and ``uses`` how often it was tagged, at any position.
     """
-    tagged = [read_table(spark, source, name).select("landed_at", "includes") for name in ("posts", "keyword_posts")]
+    located = (read_geo_tagged(spark, source, feed) for feed in ("posts", "keyword_posts"))
+    tagged = [posts.select("landed_at", "includes") for posts in located]
     table = StoredTable(spark, output or new_folder(spark, "places"))
     table.replace(places.catalog(feeds.union_all(*tagged)))
     return table.read()
@@ -235,7 +236,8 @@ def missing_chunks(spark: SparkSession, source: Source) -> DataFrame:
 
     Each row is one run of consecutive missing numbers. Chunks after the highest one that landed cannot be seen.
     """
-    return captures.missing_chunks(feeds.combine(read_feeds(spark, source)))
+    chunks = {feed: read_chunk_names(spark, source, feed) for feed in schemas.FEEDS}
+    return captures.missing_chunks(feeds.combine(chunks))
 
 
 @job(*schemas.FEEDS)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from feedloom.operators import countries, feeds, places
 from feedloom.plans.job import job
 from feedloom.sources import records
-from feedloom.sources.tables import Source, read_table
+from feedloom.sources.tables import Source, read_geo_tagged, read_table
 from feedloom.workspace import materialize
 
 
@@ -30,7 +30,7 @@ def top_place_per_day(spark: SparkSession, source: Source) -> DataFrame:
     A row belongs to the UTC day on which its capture started, as its file name tells; 1 is Monday. ``total`` is
     all rows of that weekday with a named place. A tie goes to the first name.
     """
-    return places.top_place_per_weekday(read_table(spark, source, "posts"))
+    return places.top_place_per_weekday(read_geo_tagged(spark, source, "posts"))
 
 
 @job("posts")
@@ -40,7 +40,7 @@ def place_surges(spark: SparkSession, source: Source, limit: int = 5) -> DataFra
     ``expected`` spreads a place's rows over the days like those of all places, and ``surprise`` is the excess in
     standard deviations. A place needs three rows on the day to be listed.
     """
-    return places.surges(read_table(spark, source, "posts"), limit)
+    return places.surges(read_geo_tagged(spark, source, "posts"), limit)
 
 
 @job("posts")
@@ -49,7 +49,7 @@ def second_place_counts(spark: SparkSession, source: Source, position: int = 2)
 
     ``position`` chooses another place of the list, counted from 1. The most common name comes first.
     """
-    return places.place_counts(read_table(spark, source, "posts"), position)
+    return places.place_counts(read_geo_tagged(spark, source, "posts"), position)
 
 
 @job("keyword_posts")
@@ -59,7 +59,7 @@ def country_counts(spark: SparkSession, source: Source) -> DataFrame:
     A row counts for the country of its first place; null and empty countries are groups too. The most common
     country comes first.
     """
-    return places.country_counts(read_table(spark, source, "keyword_posts"))
+    return places.country_counts(read_geo_tagged(spark, source, "keyword_posts"))
 
 
 @job("posts")
@@ -68,7 +68,7 @@ def country_language(spark: SparkSession, source: Source) -> DataFrame:
 
     Rows whose language is missing or undetermined are left out. The order is by country, descending.
     """
-    return places.determined_language_counts(read_table(spark, source, "posts"))
+    return places.determined_language_counts(read_geo_tagged(spark, source, "posts"))
 
 
 @job("posts")
@@ -77,7 +77,7 @@ def country_language_mix(spark: SparkSession, source: Source) -> DataFrame:
 
     Only rows with a country and a determined language count. ``entropy`` is in bits, and 0 for a single language.
     """
-    return places.language_mix(read_table(spark, source, "posts"))
+    return places.language_mix(read_geo_tagged(spark, source, "posts"))
 
 
 @job("posts")
@@ -87,7 +87,7 @@ def place_suffix_counts(spark: SparkSession, source: Source) -> DataFrame:
     The ``suffix`` follows the last comma and space before an ASCII letter or digit; a name without one stays
     whole. ``places`` is the number of different names behind the ``count``.
     """
-    return places.suffix_counts(read_table(spark, source, "posts"))
+    return places.suffix_counts(read_geo_tagged(spark, source, "posts"))
 
 
 @job("posts", "place_suffixes")
@@ -97,7 +97,7 @@ def country_backfill(spark: SparkSession, source: Source) -> DataFrame:
     ``tagged`` rows named their country, and ``inferred`` ones got it from ``place_suffixes``. The rows that
     neither way resolves form a null group.
     """
-    posts, suffixes = read_table(spark, source, "posts"), read_table(spark, source, "place_suffixes")
+    posts, suffixes = read_geo_tagged(spark, source, "posts"), read_table(spark, source, "place_suffixes")
     return places.backfilled_country_counts(posts, suffixes)
 
 
@@ -108,7 +108,7 @@ def geo_rollup(spark: SparkSession, source: Source) -> DataFrame:
     ``level`` is place, country or all, which tells a subtotal from a group whose name is null. Each has its rows,
     its distinct ``post_ids`` and its ``share`` of all geo-tagged rows.
     """
-    return places.rollup(read_table(spark, source, "posts"))
+    return places.rollup(read_geo_tagged(spark, source, "posts"))
 
 
 @job("posts", "keyword_posts")
@@ -152,7 +152,7 @@ def country_mentions_by_origin(spark: SparkSession, source: Source) -> DataFrame
     The ``origin`` is the country of a post's first place, and names are found as in ``country_mentions``.
     ``share`` and ``rank`` are within the origin.
     """
-    posts, names = read_table(spark, source, "posts"), read_table(spark, source, "country_names")
+    posts, names = read_geo_tagged(spark, source, "posts"), read_table(spark, source, "country_names")
     return countries.mentions_by_origin(posts, names)
 
 
@@ -163,7 +163,7 @@ def country_attention_bias(spark: SparkSession, source: Source) -> DataFrame:
     ``expected`` is the count of a pair if all origins named countries alike, and ``surprise`` the difference in
     standard deviations. Only pairs that occur are listed.
     """
-    posts, names = read_table(spark, source, "posts"), read_table(spark, source, "country_names")
+    posts, names = read_geo_tagged(spark, source, "posts"), read_table(spark, source, "country_names")
     return countries.attention_bias(posts, names)
 
 
@@ -174,5 +174,5 @@ def residents_vs_foreigners(spark: SparkSession, source: Source) -> DataFrame:
     A post is a resident's if its first place lies in the country that it names. Posts without a country of origin
     are left out.
     """
-    posts, names = read_table(spark, source, "posts"), read_table(spark, source, "country_names")
+    posts, names = read_geo_tagged(spark, source, "posts"), read_table(spark, source, "country_names")
     return countries.residents_and_foreigners(posts, names)

@@ -1,5 +1,6 @@
 """All jobs by name, and a run of several of them that can be stopped and started again."""
 
+import logging
 import os
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -33,6 +34,8 @@ DEFAULT_JOBS = (
 # Jobs that run side by side, so that one fills the cores that another leaves idle.
 PARALLEL_JOBS = 4
 
+_log = logging.getLogger(__name__)
+
 
 class UnknownJob(ValueError):
     """No job has the requested name."""
@@ -61,7 +64,10 @@ def run_named_jobs(
     @inheritable_thread_target(spark)
     def finish(name: str) -> DataFrame:
         result = StoredTable(spark, f"{output}/{name}")
-        if not result.exists():
+        if result.exists():
+            _log.info("keeping the finished result of %s", name)
+        else:
+            _log.info("running %s", name)
             own_folder = {"output": f"{output}/{name}.data"} if jobs[name].takes("output") else {}
             result.replace(jobs[name].plan(spark, source, **own_folder))
         return result.read().agg(F.lit(name).alias("job"), F.count("*").alias("result_rows"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.operators import handles, ranking, terms
 from feedloom.plans.job import job
-from feedloom.sources.tables import Source, read_table
+from feedloom.sources.tables import Source, read_geo_tagged, read_table
 
 
 @job("keyword_posts")
@@ -35,7 +35,7 @@ def term_by_country(spark: SparkSession, source: Source, keywords: Sequence[str]
     Keywords are matched as in ``keyword_counts``, but a row counts once per keyword. Equal counts share a
     ``rank``.
     """
-    return terms.keywords_by_country(read_table(spark, source, "keyword_posts"), keywords)
+    return terms.keywords_by_country(read_geo_tagged(spark, source, "keyword_posts"), keywords)
 
 
 @job("keyword_posts", shown_rows=40)
@@ -57,7 +57,7 @@ def term_rate_by_country(spark: SparkSession, source: Source) -> DataFrame:
     Case, accents and punctuation are ignored. Every country of origin has a row; ``rate`` is the share of its
     posts with either word, and ``main_term`` is null on a draw.
     """
-    return terms.word_rates_by_country(read_table(spark, source, "posts"))
+    return terms.word_rates_by_country(read_geo_tagged(spark, source, "posts"))
 
 
 @job("posts")

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from feedloom import schemas
 from feedloom.functions import clock
-from feedloom.functions.posts import capture_millis, chunk_number
+from feedloom.functions.posts import capture_millis, chunk_number, is_geo_tagged
 from feedloom.sources import files, records
 
 Reader = DataFrameReader | DataStreamReader
@@ -54,9 +55,8 @@ def _not_yet_landed(chunks: DataFrame, root: str) -> DataFrame:
 
     A partial chunk whose connection has gone on gets a further file; ``offset`` counts the lines before it.
     """
-    listing = chunks.sparkSession.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
     landed = (
-        listing.withColumns(_chunk_columns(F.col("_metadata.file_path")))
+        list_chunks(chunks.sparkSession, root)
         .groupBy("folder", F.col("file_name").alias("chunk_name"))
         .agg(F.sum("length").alias("landed_bytes"))
     )
@@ -70,6 +70,12 @@ def _not_yet_landed(chunks: DataFrame, root: str) -> DataFrame:
     )
 
 
+def list_chunks(spark: SparkSession, path: str) -> DataFrame:
+    """The folder, file_name and ``length`` in bytes of every chunk file below ``path``. No file is opened."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return listing.withColumns(_chunk_columns(F.col("_metadata.file_path"))).select("folder", "file_name", "length")
+
+
 def chunk_inventory(spark: SparkSession, root: str) -> DataFrame:
     """One row for each chunk that :func:`land_chunks` wrote, with the lines and characters in it."""
     line_ends = F.octet_length("content") - F.octet_length(F.replace("content", F.lit("\n")))
@@ -113,10 +119,16 @@ def read_feed_lines(
     return read_lines(reader, path, numbered).select(*columns, "line_text")
 
 
-def read_posts(reader: Reader, path: str, numbered: bool = False) -> DataFrame:
-    """One post row for each line that is not blank; notices and broken lines have null ``data``."""
-    lines = records.parse_lines(read_lines(reader, path, numbered)).where(F.col("kind") != "blank")
-    return lines.drop("line_text", "kind").withColumn("created_at", clock.instant(None))
+def read_posts(reader: Reader, path: str, numbered: bool = False, geo_tagged: bool = False) -> DataFrame:
+    """One post row for each line that is not blank; notices and broken lines have null ``data``.
+
+    With ``geo_tagged``, only the rows with a list of places are returned, and few others are even parsed.
+    """
+    line = F.col("line_text")
+    wanted = records.may_hold_places(line) if geo_tagged else ~records.is_blank(line)
+    posts = records.parse_objects(read_lines(reader, path, numbered).where(wanted), "line_text", schemas.POST)
+    posts = posts.drop("line_text", "complete").withColumn("created_at", clock.instant(None))
+    return posts.where(is_geo_tagged()) if geo_tagged else posts
 
 
 def read_responses(reader: Reader, path: str) -> DataFrame:

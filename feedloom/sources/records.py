@@ -77,14 +77,17 @@ def check_lines(lines: DataFrame) -> DataFrame:
     return parse_lines(lines).where(kind != "blank").withColumns(verdict).drop("kind")
 
 
-def geo_tagged_posts(lines: DataFrame, fields: Iterable[str]) -> DataFrame:
-    """The geo-tagged posts among raw lines, with the given fields, one of which must be a place's.
+def may_hold_places(line: Column) -> Column:
+    """A byte search that spares most lines from being parsed, since few posts have a place.
 
-    Few posts have a place. A line can hold the key ``places`` only literally or with an escaped letter,
-    so all other lines are dropped before they are parsed.
+    A line can hold the key ``places`` only literally or with an escaped letter.
     """
-    text = F.col("line_text")
-    likely = lines.where(text.contains('"places"') | text.contains("\\u006") | text.contains("\\u007"))
+    return line.contains('"places"') | line.contains("\\u006") | line.contains("\\u007")
+
+
+def geo_tagged_posts(lines: DataFrame, fields: Iterable[str]) -> DataFrame:
+    """The geo-tagged posts among raw lines, with the given fields, one of which must be a place's."""
+    likely = lines.where(may_hold_places(F.col("line_text")))
     return parse_lines(likely, fields).where((F.col("kind") == "post") & is_geo_tagged())
 
 

@@ -1,8 +1,8 @@
-"""The input tables by name, as batches or streams, from Parquet or from landing folders.
+"""The input tables by name, as batches or streams, from Parquet, stored tables or landing folders.
 
 A source is a directory, or a mapping from table names to paths. A directory holds each table either as
-``<name>.parquet`` or as a landing folder ``<name>``. A path that ends in ``.parquet`` is a Parquet file or
-a folder of them; any other path is a landing folder of JSON.
+``<name>.parquet`` or as a folder ``<name>``. A path that ends in ``.parquet`` is a Parquet file or a folder
+of them. Any other path is a table that a job has stored, or else a landing folder of JSON.
 """
 
 import os
@@ -12,7 +12,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from feedloom import schemas
+from feedloom.functions.posts import is_geo_tagged
 from feedloom.sources import files, landing, records
+from feedloom.sources.store import StoredTable
 
 Source = str | os.PathLike | Mapping[str, str]
 
@@ -39,7 +41,25 @@ def read_table(spark: SparkSession, source: Source, name: str, numbered: bool =
     path = locate(spark, source, name)
     if path.endswith(".parquet"):
         return spark.read.schema(schemas.TABLES[name]).parquet(path)
-    return _landed(spark.read, path, name, numbered)
+    if _is_landing_folder(spark, path):
+        return _landed(spark.read, path, name, numbered)
+    stored = StoredTable(spark, path).read()
+    return records.parse_responses(stored) if name == "account_lookups" else stored
+
+
+def read_geo_tagged(spark: SparkSession, source: Source, feed: str) -> DataFrame:
+    """The rows of a feed that have a list of places. In a landing folder, most other lines stay unparsed."""
+    path = locate(spark, source, feed)
+    if _is_landing_folder(spark, path):
+        return landing.read_posts(spark.read, path, geo_tagged=True)
+    return read_table(spark, source, feed).where(is_geo_tagged())
+
+
+def read_chunk_names(spark: SparkSession, source: Source, feed: str) -> DataFrame:
+    """The folder and file_name of each chunk of a feed, once or more. A landing folder is only listed."""
+    path = locate(spark, source, feed)
+    chunks = landing.list_chunks(spark, path) if _is_landing_folder(spark, path) else read_table(spark, source, feed)
+    return chunks.select("folder", "file_name")
 
 
 def read_feeds(spark: SparkSession, source: Source, numbered: bool = False) -> dict[str, DataFrame]:
@@ -59,9 +79,15 @@ def stream_table(
         # A stream refuses the path of a single file, but accepts a pattern that matches it.
         pattern = re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path).removesuffix("parquet") + "{parquet}"
         return reader.schema(schemas.TABLES[name]).parquet(pattern)
+    if not _is_landing_folder(spark, path):
+        raise ValueError(f"{path} is a stored table, whose loads may replace rows, and cannot be read as a stream")
     return _landed(reader, path, name, numbered)
 
 
+def _is_landing_folder(spark: SparkSession, path: str) -> bool:
+    return not path.endswith(".parquet") and not StoredTable(spark, path).exists()
+
+
 def _landed(reader: landing.Reader, path: str, name: str, numbered: bool) -> DataFrame:
     if name in schemas.FEEDS:
         return landing.read_posts(reader, path, numbered)

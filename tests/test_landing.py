@@ -6,8 +6,8 @@ from pathlib import Path
 import pytest
 
 from feedloom.plans import ingest, places, runner
-from feedloom.sources import landing
-from feedloom.sources.tables import MissingInput, read_table
+from feedloom.sources import landing, records
+from feedloom.sources.tables import MissingInput, read_table, stream_table
 from tests import made_up
 from tests.compare import SQL, assert_matches_sql, assert_same_rows, rows_of
 
@@ -128,6 +128,17 @@ def test_jobs_on_raw_lines_read_the_chunks_that_were_landed(spark, sample_tables
         assert_matches_sql(runner.JOBS[name].plan(spark, tmp_path), sample_tables, SQL[name])
 
 
+def test_what_one_job_stores_is_input_for_the_next(spark, odd_tables, tmp_path):
+    source = {"posts": str(tmp_path / "compacted"), "account_lookups": str(tmp_path / "snapshots")}
+    ingest.compact_posts_by_day(spark, odd_tables, source["posts"])
+    assert_matches_sql(places.withheld_by_country(spark, source), odd_tables, SQL["withheld_by_country"])
+    ingest.land_account_lookups(spark, odd_tables, source["account_lookups"])
+    parsed = records.parse_responses(read_table(spark, odd_tables, "lookup_responses"))
+    assert_same_rows(rows_of(read_table(spark, source, "account_lookups")), rows_of(parsed))
+    with pytest.raises(ValueError, match="stored table"):
+        stream_table(spark, source, "posts", files_per_batch=1)
+
+
 def test_top_places_can_run_on_one_folder(spark, odd_tables):
     assert rows_of(places.top_places(spark, odd_tables, folder="007")) == [("007", 1, "Esc", 1)]
 
