@@ -122,7 +122,7 @@ def landing_delays(combined: DataFrame) -> DataFrame:
     delay = clock.seconds_between(F.col("created_at"), F.col("landed_at"))
     quantiles = F.percentile_approx(delay, [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return (
-        combined.where(F.col("created_at").isNotNull())
+        skew.bound_fan_in(combined.where(F.col("created_at").isNotNull()))
         .groupBy("feed")
         .agg(
             F.count("*").alias("timed_rows"),

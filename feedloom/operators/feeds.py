@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from feedloom.functions import clock, text
 from feedloom.functions.posts import in_sample, place_field, post_text
+from feedloom.operators import skew
 
 # A sketch has 2**14 registers: at most 16 KB, with a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -58,7 +59,8 @@ def daily_sketches(posts: DataFrame) -> DataFrame:
         F.coalesce(text.mentions(post_text()), F.array()).alias("handles"),
         F.coalesce(text.tags(post_text()), F.array()).alias("tags"),
     )
-    items = rows.select("day", F.posexplode(F.concat("ids", "handles", "tags")).alias("index", "item"))
+    each_item = F.posexplode(F.concat("ids", "handles", "tags")).alias("index", "item")
+    items = skew.bound_fan_in(rows.select("day", each_item))
     is_id, is_tag = F.col("index") == 0, F.col("item").startswith("#")
 
     def sketch(chosen: Column) -> Column:

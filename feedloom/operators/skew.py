@@ -12,6 +12,8 @@ from feedloom.workspace import materialize
 HOT_KEY_ROWS = 20_000
 # Only this many keys are singled out; any further one holds less than one part in this many of the rows.
 MAX_HOT_KEYS = 2000
+# The most tasks whose sketches or top lists one task has to merge.
+MAX_PARTIAL_RESULTS = 10_000
 
 Combine = Callable[[Column], Column]
 
@@ -29,6 +31,11 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.join(lookup.withColumnsRenamed(twins), same_keys, how).drop(*twins.values())
 
 
+def bound_fan_in(rows: DataFrame) -> DataFrame:
+    """Let each task of a huge scan read many splits, for aggregates in which one task merges all partial results."""
+    return rows.coalesce(MAX_PARTIAL_RESULTS)
+
+
 def hot_keys(rows: DataFrame, key: str) -> list:
     """The values of ``key`` that too many rows share to be sorted in one task."""
     sizes = rows.groupBy(key).count().where(F.col("count") > HOT_KEY_ROWS)

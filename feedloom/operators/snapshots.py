@@ -60,7 +60,7 @@ def leaderboard(snapshots: DataFrame, limit: int, usernames: Iterable[str] | Non
         F.col("tweet_count").alias("Tweet_count"),
     )
     order = [F.desc_nulls_last("Followers"), F.desc_nulls_last("Tweet_count"), F.asc_nulls_last("Username")]
-    return ranking.top_overall(readings, order, limit)
+    return ranking.top_overall(skew.bound_fan_in(readings), order, limit)
 
 
 def tracked_readings(snapshots: DataFrame, tracked: DataFrame) -> DataFrame:

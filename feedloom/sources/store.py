@@ -106,12 +106,12 @@ class StoredTable:
         gone = set(map(_as_text, emptied))
         self._write(rows, load, keep=lambda folder, written: _partition_of(folder) not in written | gone)
 
-    def compact(self) -> None:
-        """Rewrite the partitions that many appends have left in small pieces."""
+    def compact(self, condense: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Rewrite the partitions that many appends have left in small pieces, passing them through ``condense``."""
         pieces = Counter(map(_partition_of, self._commit["folders"]))
         scattered = [partition for partition, count in pieces.items() if count >= MAX_APPENDS]
         if scattered:
-            self.replace_partitions(self.read(scattered))
+            self.replace_partitions(condense(self.read(scattered)))
 
     def _read(self, wanted: Callable[[str], bool]) -> DataFrame:
         if not self.exists():
@@ -171,7 +171,8 @@ class StoredTable:
 
 
 def _partition_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
+    """The value in ``<version>/<column>=<value>``; a table without partitions has the one value ``""``."""
+    return folder.partition("/")[2].partition("=")[2]
 
 
 def _as_text(partition: Partition | str) -> str:

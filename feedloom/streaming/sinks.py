@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from feedloom.operators import ranking
@@ -77,17 +78,21 @@ class Sink:
         return self.each_batch(counts, publish, lambda: result.read().orderBy(*order), mode="complete")
 
     def upsert(self, aggregate: DataFrame, key: str) -> DataFrame:
-        """Store the rows of a running aggregate that each batch changed, and return the current ones."""
+        """Store the rows of a running aggregate that each batch changed, and return the current ones.
+
+        A batch writes only its own rows, marked with its number as ``batch``, so its cost does not grow with
+        the table. The highest number of each key is current; the others go when the table is compacted.
+        """
         result = self.table("result")
 
-        def merge(changed: DataFrame, load: Load) -> None:
-            if not result.exists():
-                result.replace(changed, load)
-                return
-            with cached(changed):
-                result.replace(result.read().join(changed, key, "left_anti").unionByName(changed), load)
+        def current(rows: DataFrame) -> DataFrame:
+            return ranking.top_per_group(rows, key, [F.desc("batch")], 1).drop("position")
+
+        def store(changed: DataFrame, load: Load) -> None:
+            result.append(changed.withColumn("batch", F.lit(load.number).cast("bigint")), load)
+            result.compact(current)
 
-        return self.each_batch(aggregate, merge, result.read, mode="update")
+        return self.each_batch(aggregate, store, lambda: current(result.read()).drop("batch"), mode="update")
 
     def each_batch(
         self,

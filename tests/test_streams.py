@@ -13,7 +13,7 @@ from pyspark.errors import StreamingQueryException
 
 from feedloom import schemas
 from feedloom.plans import common_sql, runner, streams
-from feedloom.sources import files
+from feedloom.sources import files, store
 from feedloom.sources.store import StoredTable
 from feedloom.sources.tables import stream_table
 from feedloom.streaming import heavy_hitters
@@ -64,6 +64,13 @@ def test_order_batching_and_restarts_do_not_change_the_result(spark, odd_tables,
     assert_matches_sql(run_with_restarts(spark, name, tmp_path, shuffled=True), odd_tables, SQL[name])
 
 
+@pytest.mark.parametrize("name", ["account_growth_stream", "feed_overlap_stream", "hashtag_bursts_stream"])
+def test_compacting_and_expiring_after_every_batch_loses_nothing(spark, odd_tables, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(store, "MAX_APPENDS", 2)
+    monkeypatch.setattr(store, "READER_GRACE", 0)
+    assert_matches_sql(run_with_restarts(spark, name, tmp_path, shuffled=False), odd_tables, SQL[name])
+
+
 @pytest.mark.parametrize("name", [name for name in STREAMS if name in SQL and name not in APPENDING])
 def test_a_stop_right_after_any_commit_repeats_nothing(spark, odd_tables, tmp_path, monkeypatch, name):
     arrivals, plan = Arrivals(tmp_path / "in", shuffled=False), runner.JOBS[name].plan
