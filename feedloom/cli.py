@@ -47,13 +47,13 @@ def _run(options: argparse.Namespace) -> None:
     names = options.jobs or runner.DEFAULT_JOBS
     jobs = [runner.find_job(name) for name in names]
     spark = build_session(options.master)
-    summary = runner.run_named_jobs(spark, _source(spark, options, jobs), options.output, names)
+    summary = runner.run_named_jobs(spark, _source(spark, options, jobs), options.output, names, options.refresh)
     summary.show(len(names), truncate=False)
 
 
 def _show(options: argparse.Namespace) -> None:
     job = runner.find_job(options.job)
-    result = _start(job, options, _parameters(job, options))
+    result = job.in_report_order(_start(job, options, _parameters(job, options)))
     result.show(options.rows or job.shown_rows, truncate=options.truncate or False)
 
 
@@ -125,6 +125,7 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[inputs], help="store the results of jobs; resumes after a stop")
     run.add_argument("jobs", nargs="*", help=f"by default: {', '.join(runner.DEFAULT_JOBS)}")
     run.add_argument("--output", required=True, help="directory that gets one folder per result")
+    run.add_argument("--refresh", action="store_true", help="also bring finished results up to date")
     run.set_defaults(command=_run)
 
     show = commands.add_parser("show", parents=[one_job], help="print the first rows of a job's result")

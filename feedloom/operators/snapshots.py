@@ -66,8 +66,8 @@ def leaderboard(snapshots: DataFrame, limit: int, usernames: Iterable[str] | Non
 def tracked_readings(snapshots: DataFrame, tracked: DataFrame) -> DataFrame:
     """The accounts of each distinct snapshot that its list still tracks, compared in lower case."""
     readings = accounts(snapshots, "account_id", "username", *METRICS)
-    wanted = tracked.select("list_id", F.lower("username").alias("handle"))
-    kept = readings.withColumn("handle", F.lower("username")).join(wanted, ["list_id", "handle"], "left_semi")
+    wanted = tracked.select("list_id", F.lower("username").alias("handle")).distinct()
+    kept = skew.lookup_join(readings.withColumn("handle", F.lower("username")), wanted, wanted.columns, "left_semi")
     return kept.select(*readings.columns).distinct()
 
 

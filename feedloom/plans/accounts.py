@@ -52,7 +52,7 @@ def account_leaderboard(
     return snapshots.leaderboard(_lookups(spark, source), limit, usernames)
 
 
-@job("account_lookups", "tracked_accounts")
+@job("account_lookups", "tracked_accounts", shown_by=["-taken_at", "list_id", "position"])
 def tracked_account_snapshots(spark: SparkSession, source: Source) -> DataFrame:
     """One row per snapshot and account, for the usernames that each list tracks today.
 
@@ -62,7 +62,7 @@ def tracked_account_snapshots(spark: SparkSession, source: Source) -> DataFrame:
     return snapshots.tracked_readings(_lookups(spark, source), read_table(spark, source, "tracked_accounts"))
 
 
-@job("account_lookups", "tracked_accounts")
+@job("account_lookups", "tracked_accounts", shown_by=["status", "list_id", "username"])
 def lookup_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """The tracked usernames, and whether lookups still return them, no longer do, or never did.
 
@@ -72,7 +72,7 @@ def lookup_coverage(spark: SparkSession, source: Source) -> DataFrame:
     return snapshots.coverage(_lookups(spark, source), read_table(spark, source, "tracked_accounts"))
 
 
-@job("account_lookups")
+@job("account_lookups", shown_by=["account_id", "version"])
 def account_name_history(spark: SparkSession, source: Source) -> DataFrame:
     """The periods in which each account had a username and display name.
 
@@ -82,7 +82,7 @@ def account_name_history(spark: SparkSession, source: Source) -> DataFrame:
     return snapshots.name_history(_lookups(spark, source))
 
 
-@job("account_lookups")
+@job("account_lookups", shown_by=["-first_seen_at", "username"])
 def username_handovers(spark: SparkSession, source: Source) -> DataFrame:
     """The usernames that passed to another account, so that a list now tracks someone else.
 
@@ -92,7 +92,7 @@ def username_handovers(spark: SparkSession, source: Source) -> DataFrame:
     return snapshots.handovers(_lookups(spark, source))
 
 
-@job("account_lookups")
+@job("account_lookups", shown_by=["account_id", "taken_at"])
 def follower_growth(spark: SparkSession, source: Source) -> DataFrame:
     """Each account's change in followers and posts from one snapshot to the next.
 
@@ -102,7 +102,7 @@ def follower_growth(spark: SparkSession, source: Source) -> DataFrame:
     return growth.changes(_lookups(spark, source))
 
 
-@job("account_lookups")
+@job("account_lookups", shown_by=["-intervals", "account_id"])
 def activity_follower_correlation(spark: SparkSession, source: Source) -> DataFrame:
     """Per account, whether posting more goes with gaining more followers.
 
@@ -111,7 +111,7 @@ def activity_follower_correlation(spark: SparkSession, source: Source) -> DataFr
     return growth.correlation(growth.intervals(_lookups(spark, source)))
 
 
-@job("account_lookups")
+@job("account_lookups", shown_by=["-active_rate", "account_id"])
 def active_vs_idle_growth(spark: SparkSession, source: Source) -> DataFrame:
     """Each account's growth while it posts beside its growth while it is silent.
 
@@ -121,7 +121,7 @@ def active_vs_idle_growth(spark: SparkSession, source: Source) -> DataFrame:
     return growth.active_and_idle_rates(growth.intervals(_lookups(spark, source)))
 
 
-@job("account_lookups")
+@job("account_lookups", shown_by=["lag_days"])
 def posting_lag_effect(spark: SparkSession, source: Source, max_lag: int = 3) -> DataFrame:
     """Whether followers come on the day of posting, on the days after it, or already before.
 
@@ -131,7 +131,7 @@ def posting_lag_effect(spark: SparkSession, source: Source, max_lag: int = 3) ->
     return growth.lagged_effects(growth.daily_changes(growth.readings(_lookups(spark, source))), max_lag)
 
 
-@job("account_lookups")
+@job("account_lookups", shown_by=["account_id", "day"])
 def account_daily_series(spark: SparkSession, source: Source) -> DataFrame:
     """One reading per account and day from irregular snapshots, with the gaps filled.
 
@@ -141,7 +141,7 @@ def account_daily_series(spark: SparkSession, source: Source) -> DataFrame:
     return growth.daily_series(growth.readings(_lookups(spark, source)))
 
 
-@job("account_lookups")
+@job("account_lookups", shown_by=["-day", "rank", "account_id"])
 def account_rank_changes(spark: SparkSession, source: Source, limit: int = 100) -> DataFrame:
     """Each day's top accounts by followers, with their rank on the day before.
 
@@ -151,7 +151,7 @@ def account_rank_changes(spark: SparkSession, source: Source, limit: int = 100)
     return growth.rank_changes(account_daily_series(spark, source), limit)
 
 
-@job("account_lookups")
+@job("account_lookups", shown_by=["-day", "account_id"])
 def follower_spikes(spark: SparkSession, source: Source) -> DataFrame:
     """The days on which an account gained or lost unusually many followers.
 
@@ -161,7 +161,7 @@ def follower_spikes(spark: SparkSession, source: Source) -> DataFrame:
     return growth.spikes(growth.daily_changes(growth.readings(_lookups(spark, source))))
 
 
-@job("account_lookups")
+@job("account_lookups", shown_by=["band"])
 def follower_gain_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """The spread of daily follower gains on silent, light and heavy posting days.
 

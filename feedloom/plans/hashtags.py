@@ -31,7 +31,7 @@ def hashtags_with_rule(spark: SparkSession, source: Source, theme: str = THEME)
     return hashtags.companion_counts(carriers, theme)
 
 
-@job("hashtag_posts", "posts")
+@job("hashtag_posts", "posts", shown_by=["-lift", "tag"])
 def hashtag_lift(spark: SparkSession, source: Source, theme: str = THEME) -> DataFrame:
     """How much more typical each hashtag is of the #America feed than of the feed at large.
 
@@ -41,7 +41,7 @@ def hashtag_lift(spark: SparkSession, source: Source, theme: str = THEME) -> Dat
     return hashtags.lift(read_table(spark, source, "hashtag_posts"), read_table(spark, source, "posts"), theme)
 
 
-@job("posts")
+@job("posts", shown_by=["country", "position"])
 def top_hashtags_by_country(spark: SparkSession, source: Source, limit: int = 10) -> DataFrame:
     """The most used hashtags of each country.
 
@@ -50,7 +50,7 @@ def top_hashtags_by_country(spark: SparkSession, source: Source, limit: int = 10
     return hashtags.top_by_country(read_geo_tagged(spark, source, "posts"), limit)
 
 
-@job("posts")
+@job("posts", shown_by=["-day", "position"])
 def trending_hashtags(spark: SparkSession, source: Source, limit: int = 10) -> DataFrame:
     """The hashtags of each day that rose most against the week before.
 
@@ -60,7 +60,7 @@ def trending_hashtags(spark: SparkSession, source: Source, limit: int = 10) -> D
     return hashtags.trending(read_table(spark, source, "posts"), limit)
 
 
-@job("posts")
+@job("posts", shown_by=["-together", "tag", "position"])
 def related_hashtags(spark: SparkSession, source: Source, limit: int = 5) -> DataFrame:
     """For every hashtag, the hashtags that go with it most closely.
 
@@ -70,7 +70,7 @@ def related_hashtags(spark: SparkSession, source: Source, limit: int = 5) -> Dat
     return cooccurrence.related(read_table(spark, source, "posts"), limit)
 
 
-@job("posts")
+@job("posts", shown_by=["-support", "-confidence"])
 def hashtag_rules(spark: SparkSession, source: Source, min_support: int = 5, min_confidence: float = 0.5) -> DataFrame:
     """The pairs of hashtags that usually bring a third one with them.
 
@@ -80,7 +80,7 @@ def hashtag_rules(spark: SparkSession, source: Source, min_support: int = 5, min
     return cooccurrence.rules(read_table(spark, source, "posts"), min_support, min_confidence)
 
 
-@job("posts")
+@job("posts", shown_by=["-family_size", "-links", "tag"])
 def hashtag_components(spark: SparkSession, source: Source) -> DataFrame:
     """The families of hashtags that are connected by being used together.
 
@@ -90,7 +90,7 @@ def hashtag_components(spark: SparkSession, source: Source) -> DataFrame:
     return cooccurrence.families(read_table(spark, source, "posts"))
 
 
-@job("posts")
+@job("posts", shown_by=["-strength", "tag"])
 def hashtag_communities(spark: SparkSession, source: Source) -> DataFrame:
     """The network of hashtags split into closely knit communities.
 
@@ -100,7 +100,7 @@ def hashtag_communities(spark: SparkSession, source: Source) -> DataFrame:
     return cooccurrence.communities(read_table(spark, source, "posts"))
 
 
-@job("posts", "hashtag_posts")
+@job("posts", "hashtag_posts", shown_by=["hops", "tag"])
 def hashtag_hops(spark: SparkSession, source: Source, start: str = f"#{THEME}") -> DataFrame:
     """How many steps of joint use separate each hashtag from #America.
 
@@ -110,7 +110,7 @@ def hashtag_hops(spark: SparkSession, source: Source, start: str = f"#{THEME}")
     return cooccurrence.hops(_pooled_texts(spark, source), start)
 
 
-@job("posts", "hashtag_posts")
+@job("posts", "hashtag_posts", shown_by=["-score", "tag"])
 def hashtag_affinity(spark: SparkSession, source: Source, start: str = f"#{THEME}") -> DataFrame:
     """Each hashtag's direct and indirect association with #America, by personalised PageRank.
 

@@ -17,7 +17,7 @@ from feedloom.workspace import new_folder
 _LINE = ["folder", "capture_ms", "line_no"]
 
 
-@job("feed_lines")
+@job("feed_lines", shown_by=["folder", "capture_ms", "seq"])
 def land_feed_chunks(
     spark: SparkSession, source: Source, output: str | None = None, lines_per_file: int = landing.LINES_PER_FILE
 ) -> DataFrame:
@@ -87,7 +87,7 @@ def sample_posts(spark: SparkSession, source: Source, percent: int = 1) -> DataF
     return sample.select("folder", "file_name", "line_no", _post_id(), "data.lang", "data.text")
 
 
-@job("posts", "feed_rules")
+@job("posts", "feed_rules", shown_by=["rule_id", "post_id"])
 def match_feed_rules(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Apply the rules of filtered feeds to a full feed, and store each rule's posts as JSON lines.
 
@@ -100,7 +100,7 @@ def match_feed_rules(spark: SparkSession, source: Source, output: str | None = N
     return terms.deliveries_per_rule(table.read())
 
 
-@job("posts", "feed_rules", shown_rows=100)
+@job("posts", "feed_rules", shown_by=["exclusive_posts", "rule_id"], shown_rows=100)
 def rule_yield(spark: SparkSession, source: Source) -> DataFrame:
     """How many posts each rule catches and how many only it does, to find rules that can be dropped.
 
@@ -121,7 +121,7 @@ def union_feeds(spark: SparkSession, source: Source, output: str | None = None)
     return feeds.deliveries_by_feed(table.read())
 
 
-@job("posts")
+@job("posts", shown_by=["capture_day"])
 def compact_posts_by_day(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Compact the many small chunks into a Parquet table by capture day, and sum up each day.
 
@@ -147,7 +147,7 @@ def post_archive_upsert(spark: SparkSession, source: Source, output: str | None
     )
 
 
-@job("posts")
+@job("posts", shown_by=["-day", "-count", "country"])
 def daily_counts_refresh(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Keep stored daily country counts up to date as new files land, however late their posts are.
 
@@ -161,7 +161,7 @@ def daily_counts_refresh(spark: SparkSession, source: Source, output: str | None
     return table.read().select("day", "country", "count", added.alias("added"))
 
 
-@job("account_lookups", "lookup_responses")
+@job("account_lookups", "lookup_responses", shown_by=["-followers", "account_id"])
 def account_latest_upsert(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Merge raw lookup responses into a table of each account's latest metrics, begun from the snapshots.
 
@@ -175,7 +175,7 @@ def account_latest_upsert(spark: SparkSession, source: Source, output: str | Non
     return table.read()
 
 
-@job("posts", "keyword_posts")
+@job("posts", "keyword_posts", shown_by=["-uses", "place_id"])
 def place_catalog(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Store a table of all places seen in the feeds, with their current name and country.
 
@@ -189,7 +189,7 @@ def place_catalog(spark: SparkSession, source: Source, output: str | None = None
     return table.read()
 
 
-@job("posts")
+@job("posts", shown_by=["-period", "-period_start"])
 def distinct_reach_approx(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Store small daily sketches, and estimate from them the distinct posts, handles and hashtags.
 
@@ -201,7 +201,7 @@ def distinct_reach_approx(spark: SparkSession, source: Source, output: str | Non
     return feeds.reach(table.read())
 
 
-@job("feed_lines")
+@job("feed_lines", shown_by=["folder", "capture_ms"])
 def capture_health(spark: SparkSession, source: Source) -> DataFrame:
     """Each capture's blank, broken and repeated lines, and how complete its posts are.
 
@@ -211,7 +211,7 @@ def capture_health(spark: SparkSession, source: Source) -> DataFrame:
     return captures.health(read_table(spark, source, "feed_lines"))
 
 
-@job("lookup_responses")
+@job("lookup_responses", shown_by=["-day"])
 def lookup_health(spark: SparkSession, source: Source) -> DataFrame:
     """Each day's valid, refused, empty and broken lookup responses, to explain gaps in the account series.
 
@@ -220,7 +220,7 @@ def lookup_health(spark: SparkSession, source: Source) -> DataFrame:
     return captures.lookup_health(read_table(spark, source, "lookup_responses"))
 
 
-@job("feed_lines")
+@job("feed_lines", shown_by=["share", "folder", "path"])
 def feed_schema_report(spark: SparkSession, source: Source) -> DataFrame:
     """The JSON fields that each capture folder really holds, to show drift from the declared schema.
 
@@ -230,7 +230,7 @@ def feed_schema_report(spark: SparkSession, source: Source) -> DataFrame:
     return captures.field_report(read_table(spark, source, "feed_lines"))
 
 
-@job(*schemas.FEEDS)
+@job(*schemas.FEEDS, shown_by=["-missing", "capture_ms", "first_missing"])
 def missing_chunks(spark: SparkSession, source: Source) -> DataFrame:
     """The chunk files that never landed, from the gaps in each capture's numbers.
 
@@ -240,7 +240,7 @@ def missing_chunks(spark: SparkSession, source: Source) -> DataFrame:
     return captures.missing_chunks(feeds.combine(chunks))
 
 
-@job(*schemas.FEEDS)
+@job(*schemas.FEEDS, shown_by=["feed"])
 def landing_delay_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """How long posts take to land in each feed, to choose how long streams should wait for them.
 

@@ -1,20 +1,22 @@
 """What the command line needs to know about a job."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 Plan = Callable[..., DataFrame]
 
 
 @dataclass(frozen=True)
 class Job:
-    """A plan, the tables that it reads, the rows that its report shows and whether it starts with their schema."""
+    """A plan, the tables that it reads, and how its result is shown as a report."""
 
     plan: Plan
     reads: tuple[str, ...]
+    shown_by: Sequence[str]
     shown_rows: int
     shows_schema: bool
 
@@ -30,12 +32,23 @@ class Job:
     def takes(self, parameter: str) -> bool:
         return parameter in self.parameters
 
+    def in_report_order(self, result: DataFrame) -> DataFrame:
+        """The result with its most telling rows first. Showing only those takes no full sort."""
+        order = [F.desc(name[1:]) if name.startswith("-") else F.asc(name) for name in self.shown_by]
+        return result.orderBy(*order) if order else result
 
-def job(*reads: str, shown_rows: int = 20, shows_schema: bool = False) -> Callable[[Plan], Plan]:
-    """Mark a plan as a job that can be run by its name."""
+
+def job(
+    *reads: str, shown_by: Sequence[str] = (), shown_rows: int = 20, shows_schema: bool = False
+) -> Callable[[Plan], Plan]:
+    """Mark a plan as a job that can be run by its name.
+
+    Its report has the first ``shown_rows`` by the columns ``shown_by``, where ``-`` means descending, and
+    with ``shows_schema`` starts with the schema of the input.
+    """
 
     def mark(plan: Plan) -> Plan:
-        plan.job = Job(plan, reads, shown_rows, shows_schema)
+        plan.job = Job(plan, reads, shown_by, shown_rows, shows_schema)
         return plan
 
     return mark

@@ -9,7 +9,7 @@ from feedloom.sources.tables import Source, read_table
 from feedloom.workspace import new_folder
 
 
-@job("account_lookups")
+@job("account_lookups", shown_by=["size_band"])
 def follower_gain_model(spark: SparkSession, source: Source) -> DataFrame:
     """How many followers a post brings, apart from the passing of time, for accounts of each size.
 
@@ -20,7 +20,7 @@ def follower_gain_model(spark: SparkSession, source: Source) -> DataFrame:
     return followers.gain_regression(growth.intervals(read_table(spark, source, "account_lookups")))
 
 
-@job("account_lookups")
+@job("account_lookups", shown_by=["account_id", "taken_at"])
 def follower_forecast(spark: SparkSession, source: Source) -> DataFrame:
     """Each account's followers over the last week as forecast from the time before, beside the truth.
 
@@ -30,7 +30,7 @@ def follower_forecast(spark: SparkSession, source: Source) -> DataFrame:
     return followers.backtest(read_table(spark, source, "account_lookups"))
 
 
-@job("account_lookups")
+@job("account_lookups", shown_by=["-size", "account_id"])
 def account_segments(spark: SparkSession, source: Source, segments: int = 5) -> DataFrame:
     """The accounts clustered into types by size, posting and growth.
 
@@ -69,7 +69,7 @@ def suggest_hashtags(spark: SparkSession, source: Source) -> DataFrame:
     return suggestions.suggest_for_recent_posts(read_table(spark, source, "hashtag_posts", numbered=True))
 
 
-@job("hashtag_posts")
+@job("hashtag_posts", shown_by=["-day", "-posts", "topic"])
 def hashtag_feed_topics(spark: SparkSession, source: Source) -> DataFrame:
     """The topics of the #America feed, with their typical words and hashtags and their share of each day.
 

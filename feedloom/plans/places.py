@@ -33,7 +33,7 @@ def top_place_per_day(spark: SparkSession, source: Source) -> DataFrame:
     return places.top_place_per_weekday(read_geo_tagged(spark, source, "posts"))
 
 
-@job("posts")
+@job("posts", shown_by=["-day", "position"])
 def place_surges(spark: SparkSession, source: Source, limit: int = 5) -> DataFrame:
     """The places that stand out on each day, because they are tagged far more often than usual.
 
@@ -71,7 +71,7 @@ def country_language(spark: SparkSession, source: Source) -> DataFrame:
     return places.determined_language_counts(read_geo_tagged(spark, source, "posts"))
 
 
-@job("posts")
+@job("posts", shown_by=["-posts", "country"])
 def country_language_mix(spark: SparkSession, source: Source) -> DataFrame:
     """Each country's main language and how mixed its languages are, to judge language as a sign of origin.
 
@@ -80,7 +80,7 @@ def country_language_mix(spark: SparkSession, source: Source) -> DataFrame:
     return places.language_mix(read_geo_tagged(spark, source, "posts"))
 
 
-@job("posts")
+@job("posts", shown_by=["-count", "suffix"])
 def place_suffix_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Geo-tagged posts by the region or country that ends their place name.
 
@@ -90,7 +90,7 @@ def place_suffix_counts(spark: SparkSession, source: Source) -> DataFrame:
     return places.suffix_counts(read_geo_tagged(spark, source, "posts"))
 
 
-@job("posts", "place_suffixes")
+@job("posts", "place_suffixes", shown_by=["-count", "Country"])
 def country_backfill(spark: SparkSession, source: Source) -> DataFrame:
     """Posts per country, with the country taken from the place name where a capture did not ask for it.
 
@@ -101,7 +101,7 @@ def country_backfill(spark: SparkSession, source: Source) -> DataFrame:
     return places.backfilled_country_counts(posts, suffixes)
 
 
-@job("posts")
+@job("posts", shown_by=["-count", "country", "place"])
 def geo_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Geo-tagged posts per place, per country and overall, in one table to drill down in.
 
@@ -111,7 +111,7 @@ def geo_rollup(spark: SparkSession, source: Source) -> DataFrame:
     return places.rollup(read_geo_tagged(spark, source, "posts"))
 
 
-@job("posts", "keyword_posts")
+@job("posts", "keyword_posts", shown_by=["-posts", "cell_x", "cell_y"])
 def geo_hotspots(spark: SparkSession, source: Source, min_posts: int = 3) -> DataFrame:
     """Contiguous areas in which every tenth of a degree holds several precisely located posts.
 
@@ -125,7 +125,7 @@ def geo_hotspots(spark: SparkSession, source: Source, min_posts: int = 3) -> Dat
     return places.hotspots(materialize(places.dense_cells(feeds.union_all(*located), min_posts), "cells"))
 
 
-@job("posts")
+@job("posts", shown_by=["-posts", "country_code"])
 def withheld_by_country(spark: SparkSession, source: Source) -> DataFrame:
     """The posts that are withheld in each country, and how many of them for copyright.
 
@@ -134,7 +134,7 @@ def withheld_by_country(spark: SparkSession, source: Source) -> DataFrame:
     return countries.withheld(read_table(spark, source, "posts"))
 
 
-@job("posts", "country_names")
+@job("posts", "country_names", shown_by=["rank", "country"])
 def country_mentions(spark: SparkSession, source: Source) -> DataFrame:
     """The countries that posts name most often in their text.
 
@@ -145,7 +145,7 @@ def country_mentions(spark: SparkSession, source: Source) -> DataFrame:
     return countries.mention_ranking(posts, names)
 
 
-@job("posts", "country_names")
+@job("posts", "country_names", shown_by=["rank", "-count", "origin"])
 def country_mentions_by_origin(spark: SparkSession, source: Source) -> DataFrame:
     """The countries that the posts from each country name, to see whether the favourite changes.
 
@@ -156,7 +156,7 @@ def country_mentions_by_origin(spark: SparkSession, source: Source) -> DataFrame
     return countries.mentions_by_origin(posts, names)
 
 
-@job("posts", "country_names")
+@job("posts", "country_names", shown_by=["-surprise", "origin"])
 def country_attention_bias(spark: SparkSession, source: Source) -> DataFrame:
     """Which differences between origins in the countries that they name are too large to be chance.
 
@@ -167,7 +167,7 @@ def country_attention_bias(spark: SparkSession, source: Source) -> DataFrame:
     return countries.attention_bias(posts, names)
 
 
-@job("posts", "country_names")
+@job("posts", "country_names", shown_by=["-resident_share", "mentioned"])
 def residents_vs_foreigners(spark: SparkSession, source: Source) -> DataFrame:
     """The talk about each country, split into posts from inside it and posts from abroad.
 

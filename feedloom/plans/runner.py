@@ -49,12 +49,17 @@ def find_job(name: str) -> Job:
 
 
 def run_named_jobs(
-    spark: SparkSession, source: tables.Source, output: str | None = None, names: Sequence[str] = DEFAULT_JOBS
+    spark: SparkSession,
+    source: tables.Source,
+    output: str | None = None,
+    names: Sequence[str] = DEFAULT_JOBS,
+    refresh: bool = False,
 ) -> DataFrame:
     """Store the result of each named job in ``<output>/<name>``, and count the rows of each.
 
     Names and inputs are checked before any work starts. A result counts only once it is committed, so a
-    second run on the same output keeps the finished results and redoes the half-written ones.
+    second run on the same output keeps the finished results and redoes the half-written ones. With
+    ``refresh`` it replaces the finished ones too; streams and merges then take up only what is new.
     """
     jobs = {name: find_job(name) for name in names}
     for table in sorted({table for job in jobs.values() for table in job.reads}):
@@ -64,7 +69,7 @@ def run_named_jobs(
     @inheritable_thread_target(spark)
     def finish(name: str) -> DataFrame:
         result = StoredTable(spark, f"{output}/{name}")
-        if result.exists():
+        if result.exists() and not refresh:
             _log.info("keeping the finished result of %s", name)
         else:
             _log.info("running %s", name)

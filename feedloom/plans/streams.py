@@ -24,7 +24,7 @@ def _open(
     return stream_table(spark, source, table, pace.files_per_batch, numbered), sink
 
 
-@job("feed_lines")
+@job("feed_lines", shown_by=["folder", "quarantined"])
 def ingest_lines_stream(
     spark: SparkSession, source: Source, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -147,7 +147,7 @@ def country_mentions_stream(
     return windows.hourly_top_country(posts, read_table(spark, source, "country_names"), sink)
 
 
-@job("hashtag_posts")
+@job("hashtag_posts", shown_by=["-window_start", "-count", "tag"])
 def hashtag_window_stream(
     spark: SparkSession, source: Source, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -159,7 +159,7 @@ def hashtag_window_stream(
     return windows.sliding_tag_counts(*_open(spark, source, "hashtag_posts", output, pace))
 
 
-@job("posts")
+@job("posts", shown_by=["-count", "tag"])
 def hashtag_bursts_stream(
     spark: SparkSession, source: Source, output: str | None = None, pace: Pace = CATCH_UP, pause_hours: float = 2
 ) -> DataFrame:
@@ -171,7 +171,7 @@ def hashtag_bursts_stream(
     return bursts.tag_bursts(*_open(spark, source, "posts", output, pace), timedelta(hours=pause_hours))
 
 
-@job("hashtag_posts", "posts")
+@job("hashtag_posts", "posts", shown_by=["-day"])
 def feed_overlap_stream(
     spark: SparkSession, source: Source, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -184,7 +184,7 @@ def feed_overlap_stream(
     return overlap.daily_overlap(feed, stream_table(spark, source, "posts", pace.files_per_batch), sink)
 
 
-@job("account_lookups")
+@job("account_lookups", shown_by=["-gain", "account_id"])
 def account_growth_stream(
     spark: SparkSession, source: Source, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:

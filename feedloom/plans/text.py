@@ -28,7 +28,7 @@ def keyword_count_single(spark: SparkSession, source: Source, keyword: str = "so
     return keyword_counts(spark, source, [keyword]).withColumnRenamed("Word", "value")
 
 
-@job("keyword_posts")
+@job("keyword_posts", shown_by=["rank", "Word", "Country"])
 def term_by_country(spark: SparkSession, source: Source, keywords: Sequence[str] = terms.KEYWORDS) -> DataFrame:
     """For each keyword, the countries ranked by how many of their posts use it.
 
@@ -38,7 +38,7 @@ def term_by_country(spark: SparkSession, source: Source, keywords: Sequence[str]
     return terms.keywords_by_country(read_geo_tagged(spark, source, "keyword_posts"), keywords)
 
 
-@job("keyword_posts", shown_rows=40)
+@job("keyword_posts", shown_by=["keyword", "position"], shown_rows=40)
 def keyword_companion_words(
     spark: SparkSession, source: Source, keywords: Sequence[str] = terms.KEYWORDS, limit: int = 20
 ) -> DataFrame:
@@ -50,7 +50,7 @@ def keyword_companion_words(
     return terms.companion_words(read_table(spark, source, "keyword_posts"), keywords, limit)
 
 
-@job("posts")
+@job("posts", shown_by=["-rate", "country"])
 def term_rate_by_country(spark: SparkSession, source: Source) -> DataFrame:
     """The share of each country's posts that say soccer or fútbol in any spelling, and which they prefer.
 
@@ -60,7 +60,7 @@ def term_rate_by_country(spark: SparkSession, source: Source) -> DataFrame:
     return terms.word_rates_by_country(read_geo_tagged(spark, source, "posts"))
 
 
-@job("posts")
+@job("posts", shown_by=["-count", "lang", "token"])
 def token_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Every token of the sampled feed per language, to find terms that are worth tracking.
 
@@ -79,7 +79,7 @@ def handle_counts(spark: SparkSession, source: Source) -> DataFrame:
     return ranking.count_values(handles.last_handles(read_table(spark, source, "posts")))
 
 
-@job("posts")
+@job("posts", shown_by=["-mentions", "handle"])
 def mention_counts(spark: SparkSession, source: Source) -> DataFrame:
     """All mentions of every handle, split into reposts, replies and mentions within the text.
 
@@ -99,7 +99,7 @@ def most_reposted(spark: SparkSession, source: Source, limit: int = 100) -> Data
     return handles.most_reposted(read_table(spark, source, "posts"), limit)
 
 
-@job("posts")
+@job("posts", shown_by=["-score", "handle"])
 def handle_influence(spark: SparkSession, source: Source) -> DataFrame:
     """Each handle's PageRank in the network of who mentions whom in reposted messages.
 
@@ -109,7 +109,7 @@ def handle_influence(spark: SparkSession, source: Source) -> DataFrame:
     return handles.influence(read_table(spark, source, "posts"))
 
 
-@job("posts", "account_lookups")
+@job("posts", "account_lookups", shown_by=["-mentions", "account_id", "day"])
 def mentions_vs_follower_gain(spark: SparkSession, source: Source) -> DataFrame:
     """Each account's daily follower gain beside its own posting and the posts that mention it.
 
@@ -120,7 +120,7 @@ def mentions_vs_follower_gain(spark: SparkSession, source: Source) -> DataFrame:
     return handles.mentions_beside_gain(posts, lookups)
 
 
-@job("posts", "account_lookups")
+@job("posts", "account_lookups", shown_by=["-followers", "post_id"])
 def mention_audience(spark: SparkSession, source: Source) -> DataFrame:
     """Each mention of a looked-up account with the follower count known when the post was written.
 

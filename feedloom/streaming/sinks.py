@@ -5,6 +5,7 @@ the same folder again carries on after the last batch; a batch that is replayed
 """
 
 import contextlib
+import threading
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -26,6 +27,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Jobs that run side by side share a session, so their streams take turns in borrowing those settings.
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -125,7 +129,7 @@ class Sink:
         trigger = {"processingTime": self.pace.interval} if self.pace.interval else {"availableNow": True}
         queries = []
         try:
-            with _defaults(self.spark, STATE_SETTINGS):
+            with _starting, _defaults(self.spark, STATE_SETTINGS):
                 for name, writer in writers.items():
                     queries.append(writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/{name}"))
             for query in queries:

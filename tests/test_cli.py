@@ -11,7 +11,7 @@ from feedloom import cli
 from feedloom.plans import runner
 from feedloom.sources.store import StoredTable
 from tests import made_up
-from tests.compare import SQL, assert_matches_sql
+from tests.compare import SQL, assert_matches_sql, query
 
 LONG_NAME = "A place with a name of far more than twenty characters"
 
@@ -82,6 +82,19 @@ def test_a_restart_keeps_finished_results_and_redoes_half_written_ones(spark, od
     assert set((tmp_path / "country_counts").rglob("*")) == finished
 
 
+def test_only_a_refresh_takes_up_new_files(run, spark, capture_folder, tmp_path):
+    names = ["handle_counts", "handle_counts_stream"]
+
+    def counts(*flags: str) -> list[int]:
+        run("run", *names, "--table", f"posts={capture_folder}", "--output", tmp_path / "out", *flags)
+        return [StoredTable(spark, str(tmp_path / "out" / name)).read().first()["count"] for name in names]
+
+    assert counts() == [3, 3]
+    (capture_folder / f"friday-{made_up.START_MS}-2").write_text(made_up.post_line("@ann again"))
+    assert counts() == [3, 3]
+    assert counts("--refresh") == [4, 4]
+
+
 def test_show_prints_the_schema_and_the_uncut_ranking_of_one_folder(run, capture_folder):
     status, printed = run("show", "top_places", "--table", f"feed_lines={capture_folder}", "--schema")
     assert status == 0
@@ -95,6 +108,13 @@ def test_show_takes_parameters_and_can_cut_rows_and_values(run, capture_folder):
     assert "Alba" not in printed
 
 
+def test_a_report_shows_the_top_of_an_unordered_result(run, odd_tables):
+    _, printed = run("show", "mention_counts", "--input", odd_tables, "--rows", 3)
+    shown = [(line.split("|")[1].strip(),) for line in printed.splitlines() if "|" in line]
+    top = query(odd_tables, f"SELECT handle FROM ({SQL['mention_counts']}) ORDER BY mentions DESC, handle LIMIT 3")
+    assert shown[1:] == top
+
+
 def test_the_hashtag_report_starts_with_the_schema_of_its_input(run, odd_tables):
     _, printed = run("show", "hashtags_with", "--input", odd_tables)
     assert printed.index("text: string") < printed.index("|Hashtags")

@@ -1,6 +1,9 @@
-"""Every job whose result SQL can state, on ordinary, odd and empty tables."""
+"""Every job whose result SQL can state, on ordinary, odd and empty tables side by side."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark import inheritable_thread_target
 
 from feedloom.plans import runner
 from tests.compare import SQL, assert_matches_sql, query
@@ -9,8 +12,16 @@ PLANS = {name: job.plan for name, job in runner.JOBS.items()} | {"run_named_jobs
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_job_matches_its_sql(spark, tables, name):
-    assert_matches_sql(PLANS[name](spark, tables), tables, SQL[name])
+def test_job_matches_its_sql(spark, sample_tables, odd_tables, empty_tables, name):
+    @inheritable_thread_target(spark)
+    def compare(tables: str) -> None:
+        result = PLANS[name](spark, tables)
+        assert_matches_sql(result, tables, SQL[name])
+        if name in runner.JOBS:
+            assert runner.JOBS[name].in_report_order(result).columns == result.columns
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(compare, (sample_tables, odd_tables, empty_tables)))
 
 
 def test_the_odd_tables_give_every_job_something_to_return(odd_tables):
