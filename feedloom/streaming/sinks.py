@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from feedloom.operators import ranking
 from feedloom.sources.store import Load, StoredTable
@@ -63,10 +63,10 @@ class Sink:
     def append(self, rows: DataFrame) -> DataFrame:
         """Append each batch's rows to the Parquet table ``result``, and return all that it holds."""
         path = f"{self.folder}/result"
-        writers = {"checkpoint": rows.writeStream.format("parquet").option("path", path)}
-        if self.pace.console:
-            writers["console-checkpoint"] = rows.writeStream.format("console").option("truncate", False)
-        self._run(writers)
+        with self._running(rows.writeStream.format("parquet").option("path", path), "checkpoint") as stream:
+            if self.pace.console:
+                self._echo(stream, self.spark.readStream.schema(rows.schema).parquet(path))
+            stream.awaitTermination()
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def running_counts(self, rows: DataFrame) -> DataFrame:
@@ -117,7 +117,8 @@ class Sink:
             if self.pace.console:
                 result().show(truncate=False)
 
-        self._run({"checkpoint": rows.writeStream.outputMode(mode).foreachBatch(on_batch)})
+        with self._running(rows.writeStream.outputMode(mode).foreachBatch(on_batch), "checkpoint") as stream:
+            stream.awaitTermination()
         try:
             return result()
         except FileNotFoundError:
@@ -125,18 +126,23 @@ class Sink:
             apply(self.spark.createDataFrame([], rows.schema), Load("start"))
             return result()
 
-    def _run(self, writers: dict[str, DataStreamWriter]) -> None:
+    def _echo(self, stream: StreamingQuery, written: DataFrame) -> None:
+        """Print what ``stream`` appends by following its output, so that its work is not done twice."""
+        if not self.pace.interval:
+            stream.awaitTermination()
+        printer = written.writeStream.foreachBatch(lambda batch, number: batch.show(truncate=False))
+        with self._running(printer, "console-checkpoint") as echo:
+            (stream if self.pace.interval else echo).awaitTermination()
+
+    @contextlib.contextmanager
+    def _running(self, writer: DataStreamWriter, checkpoint: str) -> Iterator[StreamingQuery]:
         trigger = {"processingTime": self.pace.interval} if self.pace.interval else {"availableNow": True}
-        queries = []
+        with _starting, _defaults(self.spark, STATE_SETTINGS):
+            stream = writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/{checkpoint}")
         try:
-            with _starting, _defaults(self.spark, STATE_SETTINGS):
-                for name, writer in writers.items():
-                    queries.append(writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/{name}"))
-            for query in queries:
-                query.awaitTermination()
+            yield stream
         finally:
-            for query in queries:
-                query.stop()
+            stream.stop()
 
 
 @contextlib.contextmanager

@@ -137,3 +137,12 @@ def test_follow_prints_every_batch(run, capture_folder, tmp_path):
     assert status == 0
     assert "|@ann |3    |" in printed
     assert run("follow", "handle_counts", *options)[0] == 2
+
+
+def test_following_an_appending_stream_prints_only_the_new_rows(run, capture_folder, tmp_path):
+    options = ["--table", f"posts={capture_folder}", "--output", tmp_path / "out", "--once"]
+    assert run("follow", "place_text_feed_stream", *options)[1].count(LONG_NAME) == 2
+    (capture_folder / f"friday-{made_up.START_MS}-2").write_text(made_up.post_line("fútbol", places=[]))
+    _, printed = run("follow", "place_text_feed_stream", *options)
+    assert "fútbol" in printed
+    assert LONG_NAME not in printed
