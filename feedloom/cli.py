@@ -4,6 +4,7 @@ import argparse
 import inspect
 import json
 import logging
+import signal
 import sys
 from collections.abc import Sequence
 from typing import Any
@@ -53,7 +54,8 @@ def _run(options: argparse.Namespace) -> None:
 
 def _show(options: argparse.Namespace) -> None:
     job = runner.find_job(options.job)
-    result = job.in_report_order(_start(job, options, _parameters(job, options)))
+    parameters = _parameters(job, options)
+    result = job.in_report_order(_start(build_session(options.master), job, options, parameters))
     result.show(options.rows or job.shown_rows, truncate=options.truncate or False)
 
 
@@ -62,11 +64,17 @@ def _follow(options: argparse.Namespace) -> None:
     if not job.takes("pace"):
         raise ValueError(f"{options.job} is no stream; use show or run")
     pace = Pace(None if options.once else options.interval, options.files_per_batch, console=True)
-    _start(job, options, {**_parameters(job, options), "output": options.output, "pace": pace})
+    parameters = {**_parameters(job, options), "output": options.output, "pace": pace}
+    spark = build_session(options.master)
+    # A stream can be stopped at any moment, so Ctrl-C may simply end the process.
+    spark_handler = signal.signal(signal.SIGINT, signal.SIG_DFL)
+    try:
+        _start(spark, job, options, parameters)
+    finally:
+        signal.signal(signal.SIGINT, spark_handler)
 
 
-def _start(job: Job, options: argparse.Namespace, parameters: dict[str, Any]) -> DataFrame:
-    spark = build_session(options.master)
+def _start(spark: SparkSession, job: Job, options: argparse.Namespace, parameters: dict[str, Any]) -> DataFrame:
     source = _source(spark, options, [job])
     if options.schema or job.shows_schema:
         for table in job.reads:

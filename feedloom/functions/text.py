@@ -6,8 +6,10 @@ the guarded functions give null in place of an empty result, which ``explode`` t
 """
 
 import functools
+import operator
 import unicodedata
 from collections import defaultdict
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,6 +37,13 @@ def space_tokens(text: Column) -> Column:
     return F.split(text, " ")
 
 
+def contains_any(text: Column, fragments: Sequence[str]) -> Column:
+    """Whether the text contains one of the fragments anywhere; a byte search that a scan can apply itself."""
+    if isinstance(fragments, str) or not fragments:
+        raise ValueError(f"expected a list of one or more words, not {fragments!r}")
+    return functools.reduce(operator.or_, map(text.contains, fragments))
+
+
 def has_token(text: Column, term: str) -> Column:
     """Whether a token equals ``term`` in any case, which is how a filtered feed applies a rule."""
     text, token = F.lower(text), F.lower(F.lit(term))

@@ -1,10 +1,8 @@
 """Words in posts: counts of tokens and keywords, their use by country, and the rules of filtered feeds."""
 
-import functools
-import operator
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedloom.functions import text
@@ -29,7 +27,8 @@ def token_counts(posts: DataFrame) -> DataFrame:
 
 def keyword_counts(posts: DataFrame, terms: Sequence[str] = KEYWORDS) -> DataFrame:
     """How often each term stands, exactly as given, between single spaces. One scan serves all terms."""
-    tokens = posts.where(_contains_any(terms)).select(F.explode(text.space_tokens(post_text())).alias("Word"))
+    likely = posts.where(text.contains_any(post_text(), terms))
+    tokens = likely.select(F.explode(text.space_tokens(post_text())).alias("Word"))
     return ranking.count_values(tokens.where(F.col("Word").isin(*terms)))
 
 
@@ -37,7 +36,7 @@ def keywords_by_country(posts: DataFrame, terms: Sequence[str] = KEYWORDS) -> Da
     """Per country and term: the posts from there that hold it, and the country's rank for that term."""
     held = F.array_intersect(F.array(*map(F.lit, terms)), text.space_tokens(post_text()))
     counts = (
-        posts.where(is_geo_tagged() & has_origin() & _contains_any(terms))
+        posts.where(is_geo_tagged() & has_origin() & text.contains_any(post_text(), terms))
         .select(place_field("country").alias("Country"), F.explode(held).alias("Word"))
         .groupBy("Country", "Word")
         .count()
@@ -104,10 +103,3 @@ def rule_yield(posts: DataFrame, rules: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("posts"), F.count_if("alone").alias("exclusive_posts"))
     )
     return rules.join(counts, "rule_id", "left").fillna(0, ["posts", "exclusive_posts"])
-
-
-def _contains_any(terms: Sequence[str]) -> Column:
-    """A byte search that spares most texts from being split."""
-    if isinstance(terms, str) or not terms:
-        raise ValueError(f"terms must be a list of one or more words, not {terms!r}")
-    return functools.reduce(operator.or_, (post_text().contains(term) for term in terms))

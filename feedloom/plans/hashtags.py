@@ -8,7 +8,7 @@ from feedloom.functions.posts import post_text
 from feedloom.operators import cooccurrence, feeds, hashtags
 from feedloom.operators.hashtags import THEME
 from feedloom.plans.job import job
-from feedloom.sources.tables import Source, read_geo_tagged, read_table
+from feedloom.sources.tables import Source, read_containing, read_geo_tagged, read_table
 
 
 @job("hashtag_posts", shows_schema=True)
@@ -18,7 +18,7 @@ def hashtags_with(spark: SparkSession, source: Source, theme: str = THEME) -> Da
     Every token that starts with ``#`` counts each time, unless it contains the ``theme`` in any case. The most
     common one comes first.
     """
-    return hashtags.companion_counts(read_table(spark, source, "hashtag_posts"), theme)
+    return hashtags.companion_counts(_tagged(spark, source, "hashtag_posts"), theme)
 
 
 @job("posts")
@@ -27,7 +27,7 @@ def hashtags_with_rule(spark: SparkSession, source: Source, theme: str = THEME)
 
     The posts that carry ``#<theme>`` in any case are picked out, and then counted as in ``hashtags_with``.
     """
-    carriers = read_table(spark, source, "posts").where(text.has_token(post_text(), f"#{theme}"))
+    carriers = _tagged(spark, source, "posts").where(text.has_token(post_text(), f"#{theme}"))
     return hashtags.companion_counts(carriers, theme)
 
 
@@ -57,7 +57,7 @@ def trending_hashtags(spark: SparkSession, source: Source, limit: int = 10) -> D
     ``score`` is the rows of the day over one plus the daily mean of the seven days before, whose sum is
     ``prior_count``. A tag needs three rows on the day to be listed.
     """
-    return hashtags.trending(read_table(spark, source, "posts"), limit)
+    return hashtags.trending(_tagged(spark, source, "posts"), limit)
 
 
 @job("posts", shown_by=["-together", "tag", "position"])
@@ -67,7 +67,7 @@ def related_hashtags(spark: SparkSession, source: Source, limit: int = 5) -> Dat
     Partners occur ``together`` in at least two rows. They are ordered by ``jaccard``: those rows over the rows
     with either tag.
     """
-    return cooccurrence.related(read_table(spark, source, "posts"), limit)
+    return cooccurrence.related(_tagged(spark, source, "posts"), limit)
 
 
 @job("posts", shown_by=["-support", "-confidence"])
@@ -77,7 +77,7 @@ def hashtag_rules(spark: SparkSession, source: Source, min_support: int = 5, min
     ``support`` is the rows with all three tags, ``confidence`` their share of the rows with the pair, and
     ``lift`` how many times the pair raises the chance of the ``implied`` tag among tagged rows.
     """
-    return cooccurrence.rules(read_table(spark, source, "posts"), min_support, min_confidence)
+    return cooccurrence.rules(_tagged(spark, source, "posts"), min_support, min_confidence)
 
 
 @job("posts", shown_by=["-family_size", "-links", "tag"])
@@ -87,7 +87,7 @@ def hashtag_components(spark: SparkSession, source: Source) -> DataFrame:
     Two tags are linked if at least two rows carry both. Each linked tag has its ``family``, named after the
     lowest tag in it, the family's size and its own number of ``links``.
     """
-    return cooccurrence.families(read_table(spark, source, "posts"))
+    return cooccurrence.families(_tagged(spark, source, "posts"))
 
 
 @job("posts", shown_by=["-strength", "tag"])
@@ -97,7 +97,7 @@ def hashtag_communities(spark: SparkSession, source: Source) -> DataFrame:
     Links are those of ``hashtag_components``, weighted by their rows, and ``strength`` is a tag's total weight. A
     ``community`` is connected, chosen for high modularity and named after its lowest tag.
     """
-    return cooccurrence.communities(read_table(spark, source, "posts"))
+    return cooccurrence.communities(_tagged(spark, source, "posts"))
 
 
 @job("posts", "hashtag_posts", shown_by=["hops", "tag"])
@@ -120,6 +120,10 @@ def hashtag_affinity(spark: SparkSession, source: Source, start: str = f"#{THEME
     return cooccurrence.affinity(_pooled_texts(spark, source), start)
 
 
+def _tagged(spark: SparkSession, source: Source, feed: str) -> DataFrame:
+    return read_containing(spark, source, feed, ["#"])
+
+
 def _pooled_texts(spark: SparkSession, source: Source) -> DataFrame:
-    tables = (read_table(spark, source, name) for name in ("posts", "hashtag_posts"))
+    tables = (_tagged(spark, source, name) for name in ("posts", "hashtag_posts"))
     return feeds.union_all(*(posts.select(F.struct(post_text()).alias("data")) for posts in tables))

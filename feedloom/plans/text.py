@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.operators import handles, ranking, terms
 from feedloom.plans.job import job
-from feedloom.sources.tables import Source, read_geo_tagged, read_table
+from feedloom.sources.tables import Source, read_containing, read_geo_tagged, read_table
 
 
 @job("keyword_posts")
@@ -16,7 +16,7 @@ def keyword_counts(spark: SparkSession, source: Source, keywords: Sequence[str]
     Texts are cut at single spaces only, so a capital, a full stop or a line break next to a keyword hides it.
     Every occurrence counts, and a keyword that never occurs has no row.
     """
-    return terms.keyword_counts(read_table(spark, source, "keyword_posts"), keywords)
+    return terms.keyword_counts(read_containing(spark, source, "keyword_posts", keywords), keywords)
 
 
 @job("keyword_posts")
@@ -76,7 +76,7 @@ def handle_counts(spark: SparkSession, source: Source) -> DataFrame:
 
     This is ``handle_counts_stream`` as a batch, and picks a post's handle by the same rule.
     """
-    return ranking.count_values(handles.last_handles(read_table(spark, source, "posts")))
+    return ranking.count_values(handles.last_handles(_mentioning(spark, source)))
 
 
 @job("posts", shown_by=["-mentions", "handle"])
@@ -86,7 +86,7 @@ def mention_counts(spark: SparkSession, source: Source) -> DataFrame:
     Any ``@name`` counts, in lower case. It is a repost after a leading ``RT``, and a reply at the very start.
     ``posts`` is the rows that mention the handle at all.
     """
-    return handles.mention_counts(read_table(spark, source, "posts"))
+    return handles.mention_counts(_mentioning(spark, source))
 
 
 @job("posts", shown_rows=100)
@@ -96,7 +96,7 @@ def most_reposted(spark: SparkSession, source: Source, limit: int = 100) -> Data
     A repost starts with ``RT @author:`` and a space, and the rest is its ``message``. ``reposts`` counts distinct
     post ids; ``first_at`` and ``last_at`` are their times of writing.
     """
-    return handles.most_reposted(read_table(spark, source, "posts"), limit)
+    return handles.most_reposted(_mentioning(spark, source), limit)
 
 
 @job("posts", shown_by=["-score", "handle"])
@@ -106,7 +106,7 @@ def handle_influence(spark: SparkSession, source: Source) -> DataFrame:
     The author of a reposted message points once to every other handle in it. ``mentioned_by`` counts such
     authors, and ``score`` is the rank after 20 steps with damping 0.85. The scores add up to 1.
     """
-    return handles.influence(read_table(spark, source, "posts"))
+    return handles.influence(_mentioning(spark, source))
 
 
 @job("posts", "account_lookups", shown_by=["-mentions", "account_id", "day"])
@@ -116,7 +116,7 @@ def mentions_vs_follower_gain(spark: SparkSession, source: Source) -> DataFrame:
     A day has a row if the account was read on it and on the day before. ``mentions`` counts the distinct posts
     written that day that name the account's last username of the day.
     """
-    posts, lookups = read_table(spark, source, "posts"), read_table(spark, source, "account_lookups")
+    posts, lookups = _mentioning(spark, source), read_table(spark, source, "account_lookups")
     return handles.mentions_beside_gain(posts, lookups)
 
 
@@ -127,4 +127,8 @@ def mention_audience(spark: SparkSession, source: Source) -> DataFrame:
     There is one row per post and handle. It has the handle's latest reading up to that moment, or nulls if the
     handle was only looked up later.
     """
-    return handles.audience(read_table(spark, source, "posts"), read_table(spark, source, "account_lookups"))
+    return handles.audience(_mentioning(spark, source), read_table(spark, source, "account_lookups"))
+
+
+def _mentioning(spark: SparkSession, source: Source) -> DataFrame:
+    return read_containing(spark, source, "posts", ["@"])

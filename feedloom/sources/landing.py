@@ -6,6 +6,7 @@ The readers take ``spark.read`` or ``spark.readStream`` and search the whole tre
 """
 
 import secrets
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from feedloom import schemas
 from feedloom.functions import clock
-from feedloom.functions.posts import capture_millis, chunk_number, is_geo_tagged
+from feedloom.functions.posts import capture_millis, chunk_number
 from feedloom.sources import files, records
 
 Reader = DataFrameReader | DataStreamReader
@@ -119,16 +120,15 @@ def read_feed_lines(
     return read_lines(reader, path, numbered).select(*columns, "line_text")
 
 
-def read_posts(reader: Reader, path: str, numbered: bool = False, geo_tagged: bool = False) -> DataFrame:
+def read_posts(reader: Reader, path: str, numbered: bool = False, clues: Sequence[str] = ()) -> DataFrame:
     """One post row for each line that is not blank; notices and broken lines have null ``data``.
 
-    With ``geo_tagged``, only the rows with a list of places are returned, and few others are even parsed.
+    With ``clues``, lines that plainly hold none of these texts are left out before they are parsed.
     """
     line = F.col("line_text")
-    wanted = records.may_hold_places(line) if geo_tagged else ~records.is_blank(line)
+    wanted = records.may_hold(line, clues) if clues else ~records.is_blank(line)
     posts = records.parse_objects(read_lines(reader, path, numbered).where(wanted), "line_text", schemas.POST)
-    posts = posts.drop("line_text", "complete").withColumn("created_at", clock.instant(None))
-    return posts.where(is_geo_tagged()) if geo_tagged else posts
+    return posts.drop("line_text", "complete").withColumn("created_at", clock.instant(None))
 
 
 def read_responses(reader: Reader, path: str) -> DataFrame:

@@ -1,5 +1,8 @@
 """Strict parsing of raw feed lines and lookup responses with the declared schemas."""
 
+import functools
+import operator
+import re
 import secrets
 from collections.abc import Iterable
 
@@ -77,17 +80,19 @@ def check_lines(lines: DataFrame) -> DataFrame:
     return parse_lines(lines).where(kind != "blank").withColumns(verdict).drop("kind")
 
 
-def may_hold_places(line: Column) -> Column:
-    """A byte search that spares most lines from being parsed, since few posts have a place.
+def may_hold(line: Column, fragments: Iterable[str]) -> Column:
+    """A byte search that rules out most lines in which no key or value contains any of the ``fragments``.
 
-    A line can hold the key ``places`` only literally or with an escaped letter.
+    It looks for a fragment's longest run of plain ASCII, and for the escapes that could hide a part of it.
     """
-    return line.contains('"places"') | line.contains("\\u006") | line.contains("\\u007")
+    runs = [max(re.split("[^0-9A-Za-z#@]", fragment), key=len) for fragment in fragments]
+    escapes = sorted({f"\\u00{ord(character) // 16}" for run in runs for character in run})
+    return functools.reduce(operator.or_, map(line.contains, runs + escapes))
 
 
 def geo_tagged_posts(lines: DataFrame, fields: Iterable[str]) -> DataFrame:
     """The geo-tagged posts among raw lines, with the given fields, one of which must be a place's."""
-    likely = lines.where(may_hold_places(F.col("line_text")))
+    likely = lines.where(may_hold(F.col("line_text"), ["places"]))
     return parse_lines(likely, fields).where((F.col("kind") == "post") & is_geo_tagged())
 
 

@@ -7,12 +7,13 @@ of them. Any other path is a table that a job has stored, or else a landing fold
 
 import os
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feedloom import schemas
-from feedloom.functions.posts import is_geo_tagged
+from feedloom.functions.posts import is_geo_tagged, post_text
+from feedloom.functions.text import contains_any
 from feedloom.sources import files, landing, records
 from feedloom.sources.store import StoredTable
 
@@ -49,10 +50,12 @@ def read_table(spark: SparkSession, source: Source, name: str, numbered: bool =
 
 def read_geo_tagged(spark: SparkSession, source: Source, feed: str) -> DataFrame:
     """The rows of a feed that have a list of places. In a landing folder, most other lines stay unparsed."""
-    path = locate(spark, source, feed)
-    if _is_landing_folder(spark, path):
-        return landing.read_posts(spark.read, path, geo_tagged=True)
-    return read_table(spark, source, feed).where(is_geo_tagged())
+    return _read_likely(spark, source, feed, ["places"]).where(is_geo_tagged())
+
+
+def read_containing(spark: SparkSession, source: Source, feed: str, fragments: Sequence[str]) -> DataFrame:
+    """The rows of a feed whose text contains one of the ``fragments``, likewise with little parsing."""
+    return _read_likely(spark, source, feed, fragments).where(contains_any(post_text(), fragments))
 
 
 def read_chunk_names(spark: SparkSession, source: Source, feed: str) -> DataFrame:
@@ -84,6 +87,13 @@ def stream_table(
     return _landed(reader, path, name, numbered)
 
 
+def _read_likely(spark: SparkSession, source: Source, feed: str, clues: Sequence[str]) -> DataFrame:
+    path = locate(spark, source, feed)
+    if _is_landing_folder(spark, path):
+        return landing.read_posts(spark.read, path, clues=clues)
+    return read_table(spark, source, feed)
+
+
 def _is_landing_folder(spark: SparkSession, path: str) -> bool:
     return not path.endswith(".parquet") and not StoredTable(spark, path).exists()
 

@@ -55,6 +55,20 @@ def test_escapes_are_decoded_and_absent_fields_are_null(spark):
     assert rows_of(parsed.select("data.text", "data.lang", "includes")) == [("fútbol\n\U0001f600", None, None)]
 
 
+@pytest.mark.parametrize("fragment", ["#", "@", "soccer", "fútbol", "a/B_1", "サッカー"])
+def test_the_byte_search_sees_through_any_escape(spark, fragment):
+    escaped = [f"{fragment[:at]}\\u{ord(fragment[at]):04X}{fragment[at + 1 :]}" for at in range(len(fragment))]
+    spellings = [fragment, fragment.replace("/", "\\/"), *escaped]
+    rows = lines(spark, [POST.replace('"a"', f'"{spelling}"') for spelling in spellings])
+    found = records.parse_lines(rows.where(records.may_hold(rows.line_text, [fragment])))
+    assert rows_of(found.select("data.text")) == [(fragment,)] * len(spellings)
+
+
+def test_the_byte_search_rules_out_other_lines(spark):
+    rows = lines(spark, [POST, made_up.post_line("é サッカー")])
+    assert rows.where(records.may_hold(rows.line_text, ["#", "@", "fútbol", "places"])).isEmpty()
+
+
 def test_the_schema_is_cut_down_to_the_requested_fields():
     narrow = schemas.post_schema(["includes.places.country", "data.withheld", "data.withheld.copyright"])
     assert narrow.simpleString() == (
