@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from feedloom.operators import skew
 from feedloom.workspace import materialize, materialize_measured
 
-# Steps of a score propagation that run as one query before its lineage is cut.
-STEPS_PER_CUT = 5
+# Steps of a score propagation that run as one query, and so share one shuffle of the edges.
+STEPS_PER_CUT = 10
 # How far a label spreads before the nodes that share it are merged.
 HOPS_PER_CONTRACTION = 3
 # Communities stop merging once a level adds less than this share of all the gain so far.
@@ -134,9 +134,11 @@ def shortest_paths(links: DataFrame, start: str) -> DataFrame:
 
     Links are undirected, so a neighbour of the frontier is new unless it is in one of the last two layers.
     """
-    edges = materialize(both_ways(links), "edges")
-    origin = edges.where(F.col("src") == start).select(F.col("src").alias("node")).distinct()
-    layers = [materialize(origin.withColumns({"hops": F.lit(0), "via": F.lit(None).cast("string")}), "layer")]
+    edges, found = materialize_measured(both_ways(links), "edges", at_start=F.count_if(F.col("src") == start))
+    origin = _literal_row(links.sparkSession, start, 0, F.lit(None).cast("string")).toDF("node", "hops", "via")
+    if not found["at_start"]:
+        return origin.where(F.lit(False))
+    layers = [origin]
     while True:
         seen = functools.reduce(DataFrame.union, layers[-2:]).select("node")
         reached = (
@@ -227,5 +229,5 @@ def _propagate(flows: DataFrame, scores: DataFrame, target: int, inflow: float,
     return scores
 
 
-def _literal_row(spark: SparkSession, *values: float) -> DataFrame:
+def _literal_row(spark: SparkSession, *values: float | str | Column) -> DataFrame:
     return spark.range(1, numPartitions=1).select(*map(F.lit, values))
