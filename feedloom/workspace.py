@@ -46,11 +46,30 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage, survives the loss of any executor, and lets Spark plan later joins from the
     real size of the rows instead of an estimate.
     """
-    folder = f"{_working_folder(rows.sparkSession)}/{label}-{uuid.uuid4().hex}"
+    folder = working_path(rows.sparkSession, label)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_bucketed(rows: DataFrame, label: str, key: str) -> DataFrame:
+    """Like :func:`materialize`, for wide rows that a later join on ``key`` should read in place, not shuffle.
+
+    Only the catalog can tell Spark that files are bucketed, so the table has a name there for a moment.
+    """
+    spark, name = rows.sparkSession, f"feedloom_{uuid.uuid4().hex}"
+    writer = rows.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), key)
+    writer.saveAsTable(name, format="parquet", path=working_path(spark, label), compression="zstd")
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
+def working_path(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared folder, for files that last until the program ends."""
+    return f"{_working_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
 def _working_folder(spark: SparkSession) -> str:
     root = shared_root(spark)
     if root not in _working_folders:
