@@ -6,6 +6,9 @@
    pairs of documents, not all pairs.
 3. *Chain.* The shared seeds of a pair are chained in order, with gap costs (:mod:`feedloom.llm.chaining`).
 4. *Align.* Only the stretches of text around a chain are fetched, and aligned word by word.
+5. *Make sure.* The first holder of a seed may have only a fragment of the passage. Around the shared seeds
+   that remain unexplained, the steps are repeated with every run of the least passage length as a seed. No run
+   of that length which an earlier document holds is therefore left whole.
 
 Words are the runs between ASCII white space, with A-Z in lower case.
 """
@@ -15,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -37,7 +40,8 @@ TILE_WORDS = 64
 
 _UNSEEDED_WORDS = 2**WINNOWING_STEPS - 1
 _WORD = re.compile(r"\S+", re.ASCII)
-_EXTENTS = dict.fromkeys(["start", "end", "n_words", "source_start", "source_end"], pa.int64())
+_SEEDS = "array<struct<seed:bigint,at:int>>"
+_EXTENTS = dict.fromkeys(["start", "end", "first_word", "n_words", "source_start", "source_end"], pa.int64())
 _ALIGNMENTS = pa.list_(pa.struct({**_EXTENTS, "identity": pa.float64()}))
 
 
@@ -45,8 +49,8 @@ def find(docs: DataFrame, min_words: int = 50, min_identity: float = 0.8) -> Dat
     """Add ``passages``: the stretches of ``min_words`` or more that also stand in a document with a lower id.
 
     Each is (start, end, n_words, source_id, source_start, source_end, identity), where the identity, at least
-    ``min_identity``, is the share of words that need no edit. Passages are sorted, and may overlap if their
-    sources differ. The first document to hold a passage keeps it, and repeats within one text do not count.
+    ``min_identity``, is the share of words that need no edit. Passages are sorted, and may overlap.
+    The first document to hold a passage keeps it, and repeats within one text do not count.
 
     Null ids come first. Different texts with one id are documents of their own, ordered by their hashes.
     Rows with the same id and text are one document and get the same result.
@@ -57,9 +61,14 @@ def find(docs: DataFrame, min_words: int = 50, min_identity: float = 0.8) -> Dat
     # The id travels in the key, so that fetching tiles and adding the result can share one shuffle of the texts.
     keyed = docs.drop("passages").withColumn(key, row_key()).drop("doc_id")
     texts = keyed.select(F.col(key).alias("holder"), "text")
-    chains = _chains(_anchors(texts), min_words - 2 * _UNSEEDED_WORDS)
-    chains = materialize(chains.withColumn("chain", F.monotonically_increasing_id()), "chains")
-    aligned = _align(chains, texts, min_words, min_identity)
+
+    def along(anchors: DataFrame, seed_words: int) -> DataFrame:
+        return _align(_chains(anchors, seed_words, min_words - 2 * _UNSEEDED_WORDS), texts, min_words, min_identity)
+
+    anchors = materialize(_anchors(_winnowed_seeds(texts)), "anchors")
+    aligned = materialize(along(anchors, SEED_WORDS), "passages")
+    runs = materialize(_whole_runs(texts, anchors, aligned, min_words), "runs")
+    aligned = aligned.union(along(_unexplained(_anchors(runs), aligned, min_words), min_words))
 
     source_id = F.col("source.doc_id").alias("source_id")
     passage = F.struct("start", "end", "n_words", source_id, "source_start", "source_end", "identity")
@@ -73,73 +82,111 @@ def remove(docs: DataFrame, min_words: int = 50, min_identity: float = 0.8) -> D
     return find(docs, min_words, min_identity).withColumn("text", text_without("passages"))
 
 
-def _seeds(texts: pa.Array) -> list:
-    words = Words(texts, AT_WHITE_SPACE)
-    first, hashes = words.windows(SEED_WORDS)
-    lowest, chosen = hashes, np.arange(len(first))
-    for step in range(WINNOWING_STEPS):
-        shift = 1 << step
-        later = lowest[shift:] < lowest[:-shift]
-        lowest, chosen = np.minimum(lowest[shift:], lowest[:-shift]), np.where(later, chosen[shift:], chosen[:-shift])
-    chosen = chosen[first[_UNSEEDED_WORDS:] - first[:-_UNSEEDED_WORDS] == _UNSEEDED_WORDS]
-    chosen = chosen[np.diff(chosen, prepend=-1) != 0]
-    first, hashes = _number_repeats(first[chosen], hashes[chosen], words.text[first[chosen]])
-    text = words.text[first]
-    return [lists_by(text, len(texts), seed=hashes.view(np.int64), at=first - words.firsts[text])]
+def _winnowed_seeds(texts: DataFrame) -> DataFrame:
+    """The ``holder``, ``seed`` and place ``at`` of each k-mer whose hash is the lowest of some consecutive ones."""
+
+    def winnow(batch: pa.Array) -> list:
+        words = Words(batch, AT_WHITE_SPACE)
+        first, hashes = words.windows(SEED_WORDS)
+        lowest, chosen = hashes, np.arange(len(first))
+        for shift in (1 << step for step in range(WINNOWING_STEPS)):
+            chosen = np.where(lowest[shift:] < lowest[:-shift], chosen[shift:], chosen[:-shift])
+            lowest = np.minimum(lowest[shift:], lowest[:-shift])
+        chosen = chosen[first[_UNSEEDED_WORDS:] - first[:-_UNSEEDED_WORDS] == _UNSEEDED_WORDS]
+        chosen = chosen[np.diff(chosen, prepend=-1) != 0]
+        return [_seed_lists(words, first[chosen], hashes[chosen], SEED_WORDS)]
+
+    return annotate(texts, winnow, f"seeds {_SEEDS}").select("holder", F.inline("seeds"))
+
+
+def _whole_runs(texts: DataFrame, anchors: DataFrame, aligned: DataFrame, length: int) -> DataFrame:
+    """As seeds, all runs of ``length`` words around any occurrence of a seed that may start an overlooked passage."""
+
+    @F.arrow_udf(_SEEDS)
+    def runs_around(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for batch, places in batches:
+            for run in slices(batch):
+                words, ats = Words(batch[run], AT_WHITE_SPACE), places[run]
+                doubtful = np.sort(words.firsts[ats.value_parent_indices()] + ats.flatten().to_numpy())
+                first, hashes = words.windows(length)
+                near = np.searchsorted(doubtful, first) < np.searchsorted(doubtful, first + length - SEED_WORDS + 1)
+                yield _seed_lists(words, first[near], hashes[near], length)
 
+    # A repeated run has seeds from near its start to near its end, so its first is followed by one this far on.
+    least = length - 2 * _UNSEEDED_WORDS - SEED_WORDS
+    ahead = Window.partitionBy("holder").orderBy("at").rangeBetween(least, least + _UNSEEDED_WORDS)
+    starts = _unexplained(anchors, aligned, SEED_WORDS).withColumn("more", F.count("*").over(ahead)).where("more > 0")
+    occurrences = skew.lookup_join(anchors, starts.select("seed").distinct(), ["seed"], "left_semi")
+    places = materialize(occurrences.groupBy("holder").agg(F.collect_set("at").alias("ats")), "doubts")
+    return texts.join(places, "holder").select("holder", F.inline(runs_around(whole_text(), "ats")))
 
-def _number_repeats(first: np.ndarray, hashes: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Give the n-th repeat of a seed within a text a second, numbered seed, which meets the n-th in another text.
+
+def _unexplained(anchors: DataFrame, aligned: DataFrame, seed_words: int) -> DataFrame:
+    """The anchors to other documents that lie within none of the passages found so far."""
+    extents = aligned.groupBy("holder").agg(F.collect_set(F.struct("first_word", "n_words")).alias("extents"))
+
+    def holds_seed(extent: Column) -> Column:
+        return (F.col("at") - extent["first_word"]).between(0, extent["n_words"] - seed_words)
+
+    foreign = anchors.where(F.col("holder") != F.col("source")).join(extents, "holder", "left")
+    return foreign.where(~F.exists("extents", holds_seed).eqNullSafe(True)).drop("extents")
+
+
+def _seed_lists(words: Words, first: np.ndarray, hashes: np.ndarray, seed_words: int) -> pa.ListArray:
+    """The seeds of each text. The n-th repeat of one also gets a numbered seed, which meets the n-th in another text.
 
     Otherwise all repeats would point to the seed's first place, and a text that goes round in circles would
     form no chain. Where repeats overlap, only as many are kept as it takes to cover their words.
     """
-    order = np.lexsort((hashes, text))
-    first, hashes, text, place = first[order], hashes[order], text[order], np.arange(len(order))
-    again = (hashes == np.roll(hashes, 1)) & (np.diff(text, prepend=-1) == 0)
+    order = np.lexsort((hashes, words.text[first]))
+    first, hashes, place = first[order], hashes[order], np.arange(len(order))
+    again = (hashes == np.roll(hashes, 1)) & (np.diff(words.text[first], prepend=-1) == 0)
     repeat = place - np.maximum.accumulate(np.where(again, 0, place))
-    stride = np.maximum(SEED_WORDS // np.where(again, np.diff(first, prepend=0), SEED_WORDS), 1)
+    stride = np.maximum(seed_words // np.where(again, np.diff(first, prepend=0), seed_words), 1)
     kept = repeat % stride == 0
     numbered = kept & again
     first = np.concatenate([first[kept], first[numbered]])
     hashes = np.concatenate([hashes[kept], mix(hashes[numbered] + repeat[numbered].astype(np.uint64))])
     order = np.argsort(first, kind="stable")
-    return first[order], hashes[order]
+    text = words.text[first[order]]
+    at = (first[order] - words.firsts[text]).astype(np.int32)
+    return lists_by(text, len(words.counts), seed=hashes[order].view(np.int64), at=at)
 
 
-def _anchors(texts: DataFrame) -> DataFrame:
-    """Each seed's ``holder`` and place ``at``, with the ``source`` and ``source_at`` where it first occurs."""
-    seeds = annotate(texts, _seeds, "seeds array<struct<seed:bigint,at:int>>").select("holder", F.inline("seeds"))
+def _anchors(seeds: DataFrame) -> DataFrame:
+    """Each occurrence of a repeated seed, with the ``source`` and the place ``source_at`` of its first one."""
     # Flat rows take a third less room in the two largest shuffles.
     seeds = seeds.select("seed", "holder.*", "at")
     first = F.min(F.struct("doc_id", "variant", "at")).alias("first")
     repeated = seeds.groupBy("seed").agg(first, F.count("*").alias("places")).where("places > 1")
-    anchors = skew.lookup_join(seeds, repeated, ["seed"]).select(
-        F.struct("doc_id", "variant").alias("holder"),
-        F.struct("first.doc_id", "first.variant").alias("source"),
-        "at",
-        F.col("first.at").alias("source_at"),
-    )
-    return anchors.where(F.col("holder") != F.col("source"))
+    holder, source = F.struct("doc_id", "variant"), F.struct("first.doc_id", "first.variant")
+    anchors = skew.lookup_join(seeds, repeated, ["seed"]).select("seed", holder, "at", source, "first.at")
+    return anchors.toDF("seed", "holder", "at", "source", "source_at").distinct()
 
 
-def _chains(anchors: DataFrame, min_span: int) -> DataFrame:
-    """The (holder, source, ats, source_ats) of the chains whose seeds span ``min_span`` words or more."""
+def _chains(anchors: DataFrame, seed_words: int, min_span: int) -> DataFrame:
+    """The numbered chains between two documents whose seeds span ``min_span`` words, with the places in both."""
     chain_type = pa.list_(pa.struct({"ats": pa.list_(pa.int32()), "source_ats": pa.list_(pa.int32())}))
 
-    @F.arrow_udf("array<struct<ats:array<int>,source_ats:array<int>>>")
+    @F.arrow_udf(from_arrow_type(chain_type))
     def chain(ats: pa.Array, source_ats: pa.Array) -> pa.Array:
         def long_chains(own: pa.ListScalar, other: pa.ListScalar) -> list[tuple]:
             found = chaining.chains(list(zip(_numbers(own), _numbers(other))), MAX_GAP_WORDS)
-            return [tuple(zip(*links)) for links in found if links[-1][0] - links[0][0] + SEED_WORDS >= min_span]
+            return [tuple(zip(*links)) for links in found if links[-1][0] - links[0][0] + seed_words >= min_span]
 
         return pa.array(list(map(long_chains, ats, source_ats)), chain_type)
 
     # A seed has one source, so a pair has no more anchors than its holder has seeds.
-    shared = F.sort_array(F.collect_set(F.struct("at", "source_at"))).alias("shared")
-    pairs = anchors.groupBy("holder", "source").agg(shared, (F.max("at") - F.min("at") + SEED_WORDS).alias("span"))
-    promising = pairs.where(F.col("span") >= min_span)
-    return promising.select("holder", "source", F.inline(chain("shared.at", "shared.source_at")))
+    shared = F.sort_array(F.collect_list(F.struct("at", "source_at"))).alias("shared")
+    chains = (
+        anchors.where(F.col("holder") != F.col("source"))
+        .groupBy("holder", "source")
+        .agg(shared, (F.max("at") - F.min("at") + seed_words).alias("span"))
+        .where(F.col("span") >= min_span)
+        .select("holder", "source", F.inline(chain("shared.at", "shared.source_at")))
+        .withColumns({"seed_words": F.lit(seed_words), "chain": F.monotonically_increasing_id()})
+    )
+    return materialize(chains, "chains")
 
 
 def _numbers(cell: pa.ListScalar) -> list[int]:
@@ -151,7 +198,7 @@ def _align(chains: DataFrame, texts: DataFrame, min_words: int, min_identity: fl
 
     def needs(holder: str, ats: str) -> Column:
         first = F.floor(F.greatest(F.array_min(ats) - MARGIN_WORDS, F.lit(0)) / TILE_WORDS)
-        last = F.floor((F.array_max(ats) + SEED_WORDS + MARGIN_WORDS) / TILE_WORDS)
+        last = F.floor((F.array_max(ats) + F.col("seed_words") + MARGIN_WORDS) / TILE_WORDS)
         return F.struct(F.lit(holder == "holder").alias("own"), F.col(holder).alias("holder"), F.sequence(first, last))
 
     def excerpt(own: bool) -> Column:
@@ -207,6 +254,7 @@ def _passages(
         yield (
             own["offset"] + places[found.start].start(),
             own["offset"] + places[found.end - 1].end(),
+            own["first_word"] + found.start,
             found.end - found.start,
             other["offset"] + other_places[found.other_start].start(),
             other["offset"] + other_places[found.other_end - 1].end(),
