@@ -9,20 +9,22 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedloom.llm import ordinal
 from feedloom.llm.batches import annotate, bytes_of, lists_by, row_key
 from feedloom.llm.words import RangeHashes, Words
-from feedloom.workspace import materialize_measured
+from feedloom.workspace import materialize
 
 PREFIX_BYTES = (5, 6, 7, 8)
 # Texts whose lowest hash of this many consecutive words is the same are taken for copies of each other.
 FAMILY_WORDS = 5
-# A feature is a candidate if the mean grade of its texts lies this many standard errors above that of all.
+# A feature is a candidate if its texts reach some grade more often than all do, by this many standard errors.
 LEAST_ASSOCIATION = 3.0
+MAX_GRADES = 32
 # The most cells of the training matrix, 12 bytes each, that are collected for the fit.
 MAX_CELLS = 2_000_000
 
@@ -43,11 +45,11 @@ def train(docs: DataFrame, grades: DataFrame, max_examples: int = 40_000, max_fe
     Copies and most near copies of a text count once, so that the harmless words of one widely copied insult do
     not become signs of toxicity. Without labelled documents, the model gives every text the severity 0.
     """
-    moments = {"mean": F.avg("grade"), "spread": F.stddev_pop("grade")}
-    examples, measured = materialize_measured(_examples(docs, grades, max_examples), "examples", **moments)
-    features = np.zeros(0, np.int64)
-    if measured["spread"]:
-        features = _select_features(examples, round(measured["mean"], 9), round(measured["spread"], 9), max_features)
+    examples = materialize(_examples(docs, grades, max_examples), "examples")
+    sizes = dict(examples.groupBy("grade").count().orderBy("grade").take(MAX_GRADES + 1))
+    if len(sizes) > MAX_GRADES:
+        raise ValueError(f"the labels have more than {MAX_GRADES} different grades")
+    features = _select_features(examples, sizes, max_features) if len(sizes) > 1 else np.zeros(0, np.int64)
 
     def cells(texts: pa.Array) -> list:
         rows = _design(texts, features)
@@ -64,15 +66,16 @@ def train(docs: DataFrame, grades: DataFrame, max_examples: int = 40_000, max_fe
 def score(docs: DataFrame, model: ToxicityModel, limit: float = 0.5) -> DataFrame:
     """Add the expected grade as ``severity``, the likeliest ``grade``, and ``toxic`` for a severity from ``limit`` on.
 
-    The whole text counts. One without words gets the severity of a text in which nothing is amiss. Of equally
-    likely grades, the lower is given.
+    The whole text counts. One without a letter has the severity and grade 0. Of equally likely grades, the lower
+    is given.
     """
     grades = model.regression.grades
 
     def analyse(texts: pa.Array) -> tuple:
         probabilities = model.regression.probabilities(_design(texts, model.features))
-        severity = (probabilities * grades).sum(axis=1)
-        return severity, grades[probabilities.argmax(axis=1)], severity >= limit
+        has_words = np.asarray(pc.match_substring_regex(texts, r"\pL"))
+        severity = (probabilities * grades).sum(axis=1) * has_words
+        return severity, grades[probabilities.argmax(axis=1)] * has_words, severity >= limit
 
     return annotate(docs, analyse, "severity double, grade int, toxic boolean")
 
@@ -97,14 +100,21 @@ def _examples(docs: DataFrame, grades: DataFrame, limit: int) -> DataFrame:
     return labelled.withColumn("copy", copy).where("copy = 1").select("family", "grade", "text")
 
 
-def _select_features(examples: DataFrame, mean: float, spread: float, limit: int) -> np.ndarray:
+def _select_features(examples: DataFrame, sizes: dict[int, int], limit: int) -> np.ndarray:
+    """The features whose texts most surely reach some grade more often than the examples do at large."""
+
     def present(texts: pa.Array) -> list:
         text, feature, _ = _count_features(Words.of_letters(texts))
         return [lists_by(text, len(texts), feature=feature)]
 
+    def excess(least: int) -> Column:
+        share = sum(size for grade, size in sizes.items() if grade >= least) / sum(sizes.values())
+        # Two more texts in the divisor weigh against the features of a single text.
+        error = F.sqrt((F.count("*") + 2) * share * (1 - share))
+        return (F.count_if(F.col("grade") >= least) - F.count("*") * share) / error
+
     uses = annotate(examples, present, "uses array<struct<feature:int>>").select("grade", F.inline("uses"))
-    # Two more texts in the divisor keep a feature of a single text out.
-    association = (F.sum("grade") - F.count("*") * mean) / (spread * F.sqrt(F.count("*") + 2))
+    association = F.array_max(F.array(*map(excess, list(sizes)[1:])))
     best = (
         uses.groupBy("feature")
         .agg(F.count("*").alias("texts"), association.alias("association"))
