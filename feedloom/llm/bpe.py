@@ -19,19 +19,24 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
 from feedloom.llm import planes, pretokens
-from feedloom.llm.batches import whole_text
-from feedloom.workspace import materialize_bucketed
+from feedloom.llm.batches import offsets_of, whole_text
+from feedloom.workspace import materialize, materialize_bucketed
 
 # Larger blocks repeat fewer words in the shuffle. A task needs about five times this much memory for one.
 BLOCK_BYTES = 32 << 20
 # Vocabularies are sent to every executor. The largest public ones have a quarter of this many tokens.
 MAX_TOKENS = 1 << 20
+# Each row costs far more than a lookup, so decoding explodes the ids in short runs and joins once per step.
+IDS_PER_ROW = 8
 
 Ranks = Mapping[bytes, int]
 
+# The ids of many words go back to their block in one row, as the planes of three arrays.
+_ANSWER = "n_words int, slots array<binary>, lengths array<binary>, ids array<binary>"
+_WORDS_AT_ONCE = 1 << 20
+
 
 def read_ranks(path: str | os.PathLike) -> dict[bytes, int]:
     """The tokens of a ``.tiktoken`` file, which has a line of base64 bytes and rank for each. Ranks are the ids."""
@@ -56,33 +61,30 @@ def encode(
             lists = [pa.ListArray.from_arrays([0, len(column)], column) for column in columns]
             yield pa.record_batch(lists, ["doc_ids", "lengths", "positions", "words"])
 
-    def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = [merge_bytes(word, ranks) for word in batch["word"].to_pylist()]
-            yield pa.record_batch({"word": batch["word"], "ids": pa.array(ids, pa.list_(pa.int32()))})
-
     def reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in zip(*batch.columns):
-                doc_ids, lengths, positions, encoded = (cell.values for cell in row)
-                word_ids = encoded.field("ids").take(pc.sort_indices(encoded.field("slot")))
+                doc_ids, lengths, positions, answers = (cell.values for cell in row)
                 slots = planes.unpack(positions.to_pylist(), lengths.to_numpy().sum())
-                for run, ids in pretokens.assemble(lengths.to_numpy(), slots, word_ids):
+                for run, ids in pretokens.assemble(lengths.to_numpy(), slots, _ids_by_slot(answers)):
                     yield pa.record_batch({"doc_id": doc_ids[run], "ids": ids})
 
     layout = f"doc_ids array<{id_type}>, lengths array<bigint>, positions array<binary>, words array<binary>"
     unnumbered = docs.select("doc_id", whole_text().alias("text")).mapInArrow(to_blocks, layout)
     blocks = materialize_bucketed(unnumbered.withColumn("block", F.monotonically_increasing_id()), "blocks", "block")
 
-    slots = blocks.select("block", F.posexplode("words").alias("slot", "word"))
-    # With the same columns and filters on both sides of the join, one shuffle serves both.
-    slots = slots.where(F.col("block").isNotNull() & F.col("word").isNotNull()).repartition("word")
-    distinct_words = slots.groupBy("word").agg(F.min("block"), F.min("slot"))
-    vocabulary = distinct_words.mapInArrow(encode_words, "word binary, ids array<int>")
-    found = F.collect_list(F.struct("slot", "ids")).alias("found")
-    answers = slots.join(vocabulary, "word").groupBy("block").agg(found)
+    # Words are small but slow to merge, so adaptive execution must not gather them in a few tasks.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    answers = (
+        blocks.select("block", F.posexplode("words").alias("slot", "word"))
+        .repartition(tasks, "word")
+        .sortWithinPartitions("word")
+        .mapInArrow(lambda batches: _encode_words(batches, ranks), f"block bigint, {_ANSWER}")
+        .groupBy("block")
+        .agg(F.collect_list(F.struct("n_words", "slots", "lengths", "ids")).alias("answers"))
+    )
     answered = blocks.join(answers.hint("merge"), "block", "left")
-    complete = answered.select("doc_ids", "lengths", "positions", F.coalesce("found", F.array()).alias("found"))
+    complete = answered.select("doc_ids", "lengths", "positions", F.coalesce("answers", F.array()).alias("answers"))
     return complete.mapInArrow(reassemble, f"doc_id {id_type}, ids array<int>")
 
 
@@ -93,16 +95,18 @@ def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
     joined to the broadcast table of tokens, which leaves them in order, so they are put together without a shuffle.
     """
     _check(ranks)
-    kept = encoded.drop("ids", "decoded").schema
-    # Every list gets a last element, which closes its row and carries the row's other columns.
-    closed = F.concat(F.coalesce("ids", F.array()), F.array(F.lit(None)))
-    rows = encoded.drop("decoded").select(F.struct("*").withField("ids", F.lit(0)).alias("row"), closed.alias("ids"))
-    tokens = rows.select("row", F.size("ids").alias("size"), F.posexplode("ids").alias("position", "id"))
-    spelt = tokens.join(F.broadcast(token_table(encoded.sparkSession, ranks)), "id", "left")
-    closes = F.col("position") == F.col("size") - 1
-    pieces = spelt.select(F.when(closes, F.col("row")).alias("row"), F.when(closes, b"").otherwise(F.col("bytes")))
-    joined = pieces.mapInArrow(_concatenate, pieces.select("row").schema.add("decoded", BinaryType()))
-    return joined.select("row.*", "decoded").drop("ids").toDF(*kept.names, "decoded")
+    tokens = F.broadcast(materialize(token_table(encoded.sparkSession, ranks).coalesce(1), "tokens"))
+    others = F.struct("*").withField("ids", F.lit(0)).alias("row")
+    rows = encoded.drop("decoded").select(others, F.coalesce("ids", F.array()).alias("ids"))
+    runs = rows.withColumn("start", F.explode(F.sequence(F.lit(0), F.size("ids"), F.lit(IDS_PER_ROW))))
+    remaining, spelt = F.size("ids") - F.col("start"), []
+    for step in range(IDS_PER_ROW):
+        is_its_token = F.get("ids", F.col("start") + step) == F.col(f"id_{step}")
+        runs = runs.join(tokens.toDF(f"id_{step}", f"bytes_{step}"), is_its_token, "left")
+        spelt.append(F.when(remaining > step, F.col(f"bytes_{step}")).otherwise(b""))
+    # The last run of each list closes its row, and carries the row's other columns.
+    pieces = runs.select(F.when(remaining < IDS_PER_ROW, F.col("row")).alias("row"), F.concat(*spelt).alias("decoded"))
+    return pieces.mapInArrow(_concatenate, pieces.schema).select("row.*", "decoded").drop("ids")
 
 
 def token_table(spark: SparkSession, ranks: Ranks) -> DataFrame:
@@ -136,6 +140,45 @@ def _check(ranks: Ranks) -> None:
         raise ValueError(f"a vocabulary needs a token for every byte, and may have at most {MAX_TOKENS} tokens")
 
 
+def _encode_words(batches: Iterator[pa.RecordBatch], ranks: Ranks) -> Iterator[pa.RecordBatch]:
+    """Merge each distinct word of sorted (block, slot, word) rows once, and join its ids to all of its slots."""
+    known: dict[bytes, list[int]] = {}
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        words = batch["word"].dictionary_encode()
+        known = {word: known.get(word) or merge_bytes(word, ranks) for word in words.dictionary.to_pylist()}
+        ids = pa.array(known.values(), pa.list_(pa.int32())).take(words.indices)
+        held.append(batch.drop_columns("word").append_column("ids", ids))
+        if sum(map(len, held)) >= _WORDS_AT_ONCE:
+            yield _answers(pa.concat_batches(held))
+            held.clear()
+    if held:
+        yield _answers(pa.concat_batches(held))
+
+
+def _answers(encoded: pa.RecordBatch) -> pa.RecordBatch:
+    """Rows of (block, slot, ids) as one answer for each block."""
+    encoded = encoded.sort_by([("block", "ascending"), ("slot", "ascending")])
+    blocks, starts, sizes = np.unique(encoded["block"], return_index=True, return_counts=True)
+    parts = list(map(encoded.slice, starts, sizes))
+    slots = [np.diff(part["slot"], prepend=0) for part in parts]
+    lengths = [part["ids"].value_lengths().to_numpy() for part in parts]
+    ids = [part["ids"].flatten().to_numpy() for part in parts]
+    packed = (pa.array(map(planes.pack, arrays), pa.list_(pa.binary())) for arrays in (slots, lengths, ids))
+    return pa.record_batch([blocks, sizes.astype(np.int32), *packed], ["block", "n_words", "slots", "lengths", "ids"])
+
+
+def _ids_by_slot(answers: pa.StructArray) -> pa.ListArray:
+    """The ids of each of a block's words, from all the answers to it."""
+    slots, lengths, ids = ([np.zeros(0, np.uint32)] for _ in range(3))
+    for answer in answers.to_pylist():
+        slots.append(np.cumsum(planes.unpack(answer["slots"], answer["n_words"])))
+        lengths.append(planes.unpack(answer["lengths"], answer["n_words"]))
+        ids.append(planes.unpack(answer["ids"], lengths[-1].sum()))
+    lists = pa.ListArray.from_arrays(offsets_of(np.concatenate(lengths)), np.concatenate(ids).view(np.int32))
+    return lists.take(np.argsort(np.concatenate(slots)))
+
+
 def _concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join consecutive (row, bytes) up to each that has a row. What follows the last waits for the next batch."""
     waiting: list[pa.Array] = []
