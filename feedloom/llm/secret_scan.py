@@ -73,7 +73,8 @@ def samples_from(docs: DataFrame, max_documents: int = 1000, max_identifiers: in
     """Labelled samples for a corpus that has none, from at most ``max_documents`` ids that are drawn by hash.
 
     Each three words give an identifier in one of the usual styles, so the corpus's own languages count as
-    ordinary. Its SHA-256 digest, in one of the usual alphabets of keys, gives a random string.
+    ordinary, as do a few fillers like ``XXXXXXXX``. Their SHA-256 digest, in one of the usual alphabets of keys,
+    gives a random string.
     """
     drawn = docs.select(F.xxhash64("doc_id").alias("lot")).distinct().orderBy("lot").limit(max_documents)
     texts = docs.select(F.xxhash64("doc_id").alias("lot"), "text").join(F.broadcast(drawn), "lot", "left_semi")
@@ -86,14 +87,17 @@ def samples_from(docs: DataFrame, max_documents: int = 1000, max_identifiers: in
     def one_of(*forms: Column) -> Column:
         return F.array(*forms)[F.pmod(F.hash("phrase"), F.lit(len(forms)))]
 
-    spaced = F.regexp_replace("phrase", "[^A-Za-z0-9]+", " ")
-    styles = [F.translate(F.lower(spaced), " ", joint) for joint in ("_", "-", "/", "")]
-    identifier = one_of(*styles, F.translate(F.upper(spaced), " ", "_"), F.translate(F.initcap(spaced), " ", ""))
     digest = F.substring(F.sha2("phrase", 256), 1, 48)
     base64 = F.base64(F.unhex(digest))
     base62 = F.translate(base64, "+/", "")
     url_safe = F.translate(base64, "+/", "-_")
     key = one_of(digest, F.upper(digest), base64, url_safe, base62, F.upper(base62), F.lower(base62))
+
+    spaced = F.regexp_replace("phrase", "[^A-Za-z0-9]+", " ")
+    styles = [F.translate(F.lower(spaced), " ", joint) for joint in ("_", "-", "/", "")]
+    styles += [F.translate(F.upper(spaced), " ", "_"), F.translate(F.initcap(spaced), " ", "")]
+    is_filler = F.pmod(F.xxhash64("phrase"), F.lit(50)) == 0
+    identifier = F.when(is_filler, F.repeat(F.left(url_safe, F.lit(1)), 8)).otherwise(one_of(*styles))
     return chosen.select(F.stack(F.lit(2), identifier, F.lit(False), key, F.lit(True)).alias("sample", "is_random"))
 
 
