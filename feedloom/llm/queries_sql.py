@@ -20,7 +20,7 @@ BASE_QUALITY_SQL = r"""
 WITH docs AS MATERIALIZED (
     SELECT row_number() OVER () AS row, doc_id, coalesce(text, '') AS whole,
         regexp_extract_all(whole, '[^\x20\x09-\x0D]+') AS words,
-        list_filter(string_split(whole, chr(10)), line -> regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
+        [line FOR line IN string_split(whole, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM documents
 ),
 words AS (SELECT row, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs),
@@ -48,10 +48,13 @@ item_windows AS (
         unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]) AS phrase
     FROM items WHERE size > 0
 ),
+runs AS (
+    SELECT row, place, list(word) OVER (PARTITION BY row ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS run
+    FROM (SELECT row, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs)
+),
 doc_windows AS (
-    SELECT row, size, unnest(range(1, len(words) - size + 2)) AS place,
-        unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]) AS phrase
-    FROM docs, (SELECT DISTINCT size FROM item_windows)
+    SELECT row, size, place, array_to_string(run[:size], ' ') AS phrase
+    FROM runs, (SELECT DISTINCT size FROM item_windows)
 ),
 hits AS (
     SELECT row, item, unnest(range(place, place + size)) AS word FROM doc_windows JOIN item_windows USING (size, phrase)
