@@ -13,14 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.operators import skew
-from feedloom.workspace import materialize, materialize_measured
+from feedloom.workspace import discard, materialize, materialize_measured
 
 # Steps of a score propagation that run as one query, and so share one shuffle of the edges.
 STEPS_PER_CUT = 10
 # How far a label spreads before the nodes that share it are merged.
 HOPS_PER_CONTRACTION = 3
-# Communities stop merging once a level adds less than this share of all the gain so far.
-MIN_LEVEL_GAIN = 0.03
 
 # The numbers of two helper nodes in a score propagation; see :func:`_propagate` and :func:`pagerank`.
 _SPRING = -1
@@ -53,30 +51,27 @@ def connected_components(links: DataFrame) -> DataFrame:
         remaining = merged.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
         links, measured = materialize_measured(remaining.distinct(), "links")
         if not measured["rows"]:
-            return _follow(levels[0].toDF("node", "component"), levels[1:], "component")
+            return _compose(levels).toDF("node", "component")
 
 
 def communities(links: DataFrame) -> DataFrame:
     """Every ``node`` of weighted links with its ``strength`` and a ``community`` of high modularity.
 
     Level by level, each community picks the neighbour with which a merge gains most, and joins it if that
-    one is heavier and stays where it is. Communities only grow along links, so each is connected.
+    one is heavier and stays where it is, until none does. Communities only grow along links, so each is connected.
     """
     edges, measured = materialize_measured(both_ways(links), "edges", weight=F.sum("weight"))
-    nodes = _strengths(edges).withColumn("community", F.col("node"))
-    levels, gained = [], 0.0
-    while measured["rows"]:
-        merges = _best_merges(edges, measured["weight"], seed=len(levels))
-        merges, level = materialize_measured(merges, "merges", gain=F.sum("gain"))
-        if not level["rows"]:
-            break
+    levels = []
+    while True:
+        merges = _best_merges(edges, measured["weight"] or 1, seed=len(levels))
+        merges, level = materialize_measured(merges, "merges", merged=F.count_if(F.col("parent") != F.col("node")))
         levels.append(merges)
-        gained += level["gain"]
-        if level["gain"] < MIN_LEVEL_GAIN * gained:
-            break
-        merged = _relabel(edges, merges, "src", "dst")
-        edges = materialize(merged.groupBy("src", "dst").agg(F.sum("weight").alias("weight")), "edges")
-    return _follow(nodes, levels, "community")
+        if not level["merged"]:
+            discard(edges)
+            return _compose(levels[:-1] or levels).select("node", "strength", F.col("parent").alias("community"))
+        merged = _relabel(edges, merges, "src", "dst").groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+        finished, edges = edges, materialize(merged, "edges")
+        discard(finished)
 
 
 def _strengths(edges: DataFrame) -> DataFrame:
@@ -84,8 +79,8 @@ def _strengths(edges: DataFrame) -> DataFrame:
 
 
 def _best_merges(edges: DataFrame, total_strength: int, seed: int) -> DataFrame:
-    """The (node, parent, gain) of the merges of one level."""
-    candidates = edges.where(F.col("src") != F.col("dst"))
+    """Every ``node`` of one level with its ``strength`` and the ``parent`` that it merges into, or else itself."""
+    candidates = edges
     for end in ("src", "dst"):
         candidates = skew.lookup_join(candidates, _strengths(edges).toDF(end, f"{end}_strength"), [end])
     light, heavy = F.least("src_strength", "dst_strength"), F.greatest("src_strength", "dst_strength")
@@ -99,27 +94,26 @@ def _best_merges(edges: DataFrame, total_strength: int, seed: int) -> DataFrame:
         return F.struct(size_class.alias("size"), F.xxhash64(end, F.lit(seed)).alias("hash"), F.col(end).alias("node"))
 
     choice = F.struct(gain.alias("gain"), precedence("dst").alias("target"), precedence("src").alias("own"))
-    proposals = (
-        candidates.where(gain > 0)
-        .groupBy(F.col("src").alias("node"))
-        .agg(F.max(choice).alias("best"))
-        .where(F.col("best.target") > F.col("best.own"))
-        .select("node", F.col("best.target.node").alias("parent"), "best.gain")
+    best = F.max(F.when((F.col("src") != F.col("dst")) & (gain > 0), choice))
+    proposals = candidates.groupBy(F.col("src").alias("node"), F.col("src_strength").alias("strength")).agg(
+        F.when(best["target"] > best["own"], best["target"]["node"]).alias("parent")
     )
-    return skew.lookup_join(proposals, proposals.select(F.col("node").alias("parent")), ["parent"], "left_anti")
+    staying = proposals.where(F.col("parent").isNull()).select("node", F.lit(True)).toDF("parent", "stays")
+    parent = F.when(F.col("stays"), F.col("parent")).otherwise(F.col("node"))
+    return skew.lookup_join(proposals, staying, ["parent"], "left").select("node", "strength", parent.alias("parent"))
 
 
 def _relabel(rows: DataFrame, merges: DataFrame, *columns: str) -> DataFrame:
     """Replace each node in the given columns by the parent that it was merged into, if any."""
     for column in columns:
-        parents = merges.select(F.col("node").alias(column), "parent")
-        rows = skew.lookup_join(rows, parents, [column], "left")
-        rows = rows.withColumn(column, F.coalesce("parent", column)).drop("parent")
+        rows = skew.lookup_join(rows, merges.select("node", "parent").toDF(column, "_merged"), [column], "left")
+        rows = rows.withColumn(column, F.coalesce("_merged", column)).drop("_merged")
     return rows
 
 
-def _follow(nodes: DataFrame, levels: Sequence[DataFrame], column: str) -> DataFrame:
-    return functools.reduce(lambda rows, merges: _relabel(rows, merges, column), levels, nodes)
+def _compose(levels: Sequence[DataFrame]) -> DataFrame:
+    """The first level with each node's last ``parent``. Starting from the smallest, each level is joined once."""
+    return functools.reduce(lambda later, merges: _relabel(merges, later, "parent"), reversed(levels))
 
 
 def name_by_lowest_node(nodes: DataFrame, group: str) -> DataFrame:

@@ -5,6 +5,7 @@ import contextlib
 import functools
 import tempfile
 import uuid
+import weakref
 from collections.abc import Callable, Iterator
 from typing import Any
 
@@ -17,6 +18,7 @@ from feedloom.sources import files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _working_folders: dict[str, str] = {}
+_removers: weakref.WeakKeyDictionary[DataFrame, Callable[[], None]] = weakref.WeakKeyDictionary()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -46,9 +48,17 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage, survives the loss of any executor, and lets Spark plan later joins from the
     real size of the rows instead of an estimate.
     """
-    folder = working_path(rows.sparkSession, label)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    spark, parent = rows.sparkSession, _working_folder(rows.sparkSession)
+    name, remove = files.create_folder(spark, parent, label)
+    rows.write.parquet(f"{parent}/{name}", mode="append")
+    table = spark.read.schema(rows.schema).parquet(f"{parent}/{name}")
+    _removers[table] = remove
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Remove a working table that :func:`materialize` returned, once nothing will read it again."""
+    _removers.pop(table)()
 
 
 def materialize_bucketed(rows: DataFrame, label: str, key: str) -> DataFrame:
