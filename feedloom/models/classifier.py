@@ -5,38 +5,36 @@ from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString
+from pyspark.ml.feature import HashingTF, IndexToString
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.operators import ranking
 from feedloom.sources import files
 
-# The model holds one weight per label and term, so this bounds what is sent to the executors.
-VOCABULARY_SIZE = 1 << 15
-MIN_TERM_ROWS = 2
-SMOOTHING = 0.5
+# Terms are hashed into buckets, and the model holds a weight of 8 bytes per label and bucket. This many weights
+# bound what is sent to the executors, however many terms there are.
+MAX_WEIGHTS = 1 << 21
+# The imagined uses of terms that each label has before any example, spread evenly over the buckets.
+PRIOR_USES = 4000
 
 _COMPLETE = ".complete"
 
 
-def fit(examples: DataFrame, labels: Sequence[str], with_scores: bool = False) -> PipelineModel:
-    """Fit on rows of ``terms`` and ``label``; ``labels`` lists exactly the labels that occur.
+def fit(
+    examples: DataFrame, labels: Sequence[str], with_scores: bool = False, max_weights: int = MAX_WEIGHTS
+) -> PipelineModel:
+    """Fit on rows of ``terms`` and ``label``; ``labels`` lists exactly the labels that occur. Every term counts.
 
     The model adds ``predicted``, and if asked all labels' ``scores``, to any rows with ``terms``, without a shuffle.
     """
-    counts = ranking.count_values(examples.select(F.explode(F.array_distinct("terms")).alias("term")))
-    common = counts.where(F.col("count") >= MIN_TERM_ROWS).limit(VOCABULARY_SIZE)
-    # A blank term matches nothing, and stands in where no term is common: the labels' shares then decide.
-    blank = examples.sparkSession.range(1, numPartitions=1).select(F.lit(""))
-    vocabulary = common.select("term").union(blank).select(F.array("term").alias("terms"))
-    counter = CountVectorizer(inputCol="terms", outputCol="features", binary=True).fit(vocabulary)
+    buckets = max(max_weights // len(labels), 1)
+    hasher = HashingTF(inputCol="terms", outputCol="features", binary=True, numFeatures=buckets)
     indexed = examples.withColumn("index", F.array_position(F.lit(list(labels)), F.col("label")) - 1)
     scores = "scores" if with_scores else ""
-    bayes = NaiveBayes(labelCol="index", rawPredictionCol=scores, probabilityCol="", smoothing=SMOOTHING)
+    bayes = NaiveBayes(labelCol="index", rawPredictionCol=scores, probabilityCol="", smoothing=PRIOR_USES / buckets)
     names = IndexToString(inputCol="prediction", outputCol="predicted", labels=list(labels))
-    return PipelineModel([counter, bayes.fit(counter.transform(indexed)), names])
+    return PipelineModel([hasher, bayes.fit(hasher.transform(indexed)), names])
 
 
 def best_labels(labels: Sequence[str], count: int) -> Column:

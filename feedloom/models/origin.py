@@ -18,15 +18,20 @@ MAX_COUNTRIES = 2000
 _LINE = ["folder", "file_name", "line_no"]
 
 
-def train(posts: DataFrame) -> PipelineModel | None:
-    """Fit a model on the words and language of the posts that have an origin; None if there are none."""
+def train(
+    posts: DataFrame, max_countries: int = MAX_COUNTRIES, max_weights: int = classifier.MAX_WEIGHTS
+) -> PipelineModel | None:
+    """Fit a model on the words and language of the posts that have an origin; None if there are none.
+
+    More than ``max_countries`` different origins are an error.
+    """
     located = posts.where(is_geo_tagged() & has_origin() & post_text().isNotNull())
     lines = located.select(*_LINE, F.struct("data.text", "data.lang").alias("data"), origin().alias("label"))
     examples = materialize(lines.distinct().select(_terms().alias("terms"), "label"), "origin-examples")
-    countries = sorted(row.label for row in examples.select("label").distinct().take(MAX_COUNTRIES + 1))
-    if len(countries) > MAX_COUNTRIES:
-        raise ValueError(f"the places name more than {MAX_COUNTRIES} countries")
-    return classifier.fit(examples, countries) if countries else None
+    countries = sorted(row.label for row in examples.select("label").distinct().take(max_countries + 1))
+    if len(countries) > max_countries:
+        raise ValueError(f"the places name more than {max_countries} countries; raise max_countries to go on")
+    return classifier.fit(examples, countries, max_weights=max_weights) if countries else None
 
 
 def predict(posts: DataFrame, model: PipelineModel | None) -> DataFrame:

@@ -20,6 +20,7 @@ def suggest_for_recent_posts(
     candidates: int = 50,
     suggestions: int = 5,
     holdout: timedelta = clock.WEEK,
+    max_weights: int = classifier.MAX_WEIGHTS,
 ) -> DataFrame:
     """Learn from the lines that landed before the last ``holdout``, and suggest tags for the later ones.
 
@@ -43,6 +44,6 @@ def suggest_for_recent_posts(
     recent = lines.where(~F.col("for_training")).withColumn("actual", actual).where(F.size("actual") > 0)
     if not labels:
         return recent.select(*_LINE, "actual", F.col("actual").alias("suggested"))
-    model = classifier.fit(examples.where(F.col("label").isin(labels)), labels, with_scores=True)
+    model = classifier.fit(examples.where(F.col("label").isin(labels)), labels, True, max_weights)
     suggested = classifier.best_labels(labels, suggestions)
     return model.transform(recent).select(*_LINE, "actual", suggested.alias("suggested"))

@@ -5,82 +5,76 @@ Hashtags cross languages: their communities are taken as the topics, and a word
 mainly beside that topic's hashtags. The words then also place the posts that carry no such hashtag.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions import clock, text
 from feedloom.functions.posts import post_text
 from feedloom.operators import graph, hashtags, ranking, skew
 from feedloom.operators.cooccurrence import TagSets
-from feedloom.workspace import materialize
+from feedloom.workspace import materialize, materialize_measured
 
-# The topic of the posts that have no hashtag or word of any other.
-NO_TOPIC = 0
 # A word is typical of a topic if this many distinct texts of it hold the word, ...
 MIN_WORD_TEXTS = 3
 # ... and its share of them is this many times its share of the texts of all other topics.
 MIN_WORD_LIFT = 5
 
 
-def topics_by_day(posts: DataFrame, theme: str = hashtags.THEME, topics: int = 30, terms: int = 10) -> DataFrame:
+def topics_by_day(posts: DataFrame, theme: str = hashtags.THEME, terms: int = 10) -> DataFrame:
     """Per day and topic: its distinct ``posts``, their ``share`` of the day, its ``words`` and ``hashtags``.
 
-    Topics are numbered from 1 by weight. A post without a time of writing counts on the day it landed.
+    Every community is a topic, named after its lowest tag; the topic is null for posts with no term of any.
+    A post without a time of writing counts on the day it landed.
     """
-    tags = materialize(_topic_tags(posts, theme, topics), "topic-tags")
-    lexicon = materialize(tags.unionByName(_topic_words(posts, tags)), "topic-terms")
-
-    messages = (
-        posts.where(F.col("data.id").isNotNull() & post_text().isNotNull())
-        .groupBy("data.id")
-        .agg(clock.day_of(F.min(F.coalesce("created_at", "landed_at"))).alias("day"), F.max(post_text()).alias("text"))
-    )
-    held = F.array_union(F.coalesce(text.tags(F.col("text")), F.array()), text.prose_words(F.col("text")))
-    counts = (
-        _vote(messages.select("id", "day", F.explode_outer(held).alias("term")), lexicon, "left")
-        .groupBy("day", F.coalesce("topic", F.lit(NO_TOPIC)).alias("topic"))
-        .agg(F.count("*").alias("posts"))
-        .withColumn("share", F.col("posts") / F.sum("posts").over(Window.partitionBy("day")))
-    )
+    texts = materialize(_tokenised(posts), "topic-texts")
+    tags = materialize(_topic_tags(texts, theme), "topic-tags")
+    lexicon = materialize(tags.unionByName(_topic_words(texts, tags)), "topic-terms")
+
+    day = clock.day_of(F.min(F.coalesce("created_at", "landed_at")))
+    deliveries = posts.where(F.col("data.id").isNotNull() & post_text().isNotNull())
+    messages = deliveries.groupBy("data.id").agg(day.alias("day"), F.max(_text_id()).alias("text_id"))
+    placed = skew.lookup_join(messages, _vote(texts, F.concat("tags", "words"), lexicon), ["text_id"], "left")
+    counts = placed.groupBy("day", "topic").agg(F.count("*").alias("posts"))
+    shares = skew.lookup_join(counts, counts.groupBy("day").agg(F.sum("posts").alias("total")), ["day"])
     lists = [F.coalesce(name, F.array()).alias(name) for name in ("words", "hashtags")]
-    described = counts.join(_describe(lexicon, terms), "topic", "left")
-    return described.select("topic", "day", "posts", "share", *lists)
+    described = skew.lookup_join(shares, _describe(lexicon, terms), ["topic"], "left")
+    return described.select("topic", "day", "posts", (F.col("posts") / F.col("total")).alias("share"), *lists)
 
 
-def _topic_tags(posts: DataFrame, theme: str, topics: int) -> DataFrame:
-    """The (term, topic, weight) of the tags in the heaviest communities."""
-    links = TagSets(posts).links()
-    tags = graph.communities(links.where(hashtags.off_theme(F.concat_ws(" ", "src", "dst"), theme)))
-    weights = tags.groupBy("community").agg(F.sum("strength").alias("count"))
-    heaviest = ranking.top_overall(weights, ranking.most_common_first("community"), topics)
-    numbered = tags.join(F.broadcast(heaviest), "community")
-    return numbered.select("node", "position", "strength").toDF("term", "topic", "weight")
+def _text_id() -> Column:
+    return F.unhex(F.md5(post_text()))
 
 
-def _topic_words(posts: DataFrame, tags: DataFrame) -> DataFrame:
+def _tokenised(posts: DataFrame) -> DataFrame:
+    """The ``text_id``, ``rows`` and distinct ``tags`` and ``words`` of each distinct text."""
+    distinct = posts.where(post_text().isNotNull()).groupBy(F.struct(post_text()).alias("data")).count()
+    tags, words = F.coalesce(text.tags(post_text()), F.array()), F.array_distinct(text.prose_words(post_text()))
+    return distinct.select(_text_id(), "count", tags, words).toDF("text_id", "rows", "tags", "words")
+
+
+def _topic_tags(texts: DataFrame, theme: str) -> DataFrame:
+    """The (term, topic, weight) of every linked tag."""
+    links = TagSets(texts).links().where(hashtags.off_theme(F.concat_ws(" ", "src", "dst"), theme))
+    named = graph.name_by_lowest_node(graph.communities(links), "community")
+    return named.select("node", "community", "strength").toDF("term", "topic", "weight")
+
+
+def _topic_words(texts: DataFrame, tags: DataFrame) -> DataFrame:
     """The (term, topic, weight) of the words that are typical of a topic. Reposts of a text count once."""
-    texts = posts.select(post_text()).distinct().withColumn("term", F.explode(text.tags(F.col("text"))))
-    texts = materialize(_vote(texts, tags, "inner"), "topic-texts")
-    sizes = texts.groupBy("topic").agg(F.count("*").alias("texts"))
-    counts = (
-        texts.select("topic", F.explode(F.array_distinct(text.prose_words(F.col("text")))).alias("term"))
-        .groupBy("term", "topic")
-        .agg(F.count("*").alias("weight"))
-        .withColumn("elsewhere", F.sum("weight").over(Window.partitionBy("term")) - F.col("weight"))
-        .where((F.col("weight") >= MIN_WORD_TEXTS) & (F.col("weight") > F.col("elsewhere")))
-        .join(F.broadcast(sizes), "topic")
-    )
-    other_texts = texts.agg(F.count("*")).scalar() - F.col("texts")
-    lift = (F.col("weight") / F.col("texts")) / ((F.col("elsewhere") + 1) / (other_texts + 1))
-    return counts.where(lift >= MIN_WORD_LIFT).select("term", "topic", "weight")
-
-
-def _vote(terms: DataFrame, lexicon: DataFrame, how: str) -> DataFrame:
-    """For each value of the columns beside ``term``, the topic that most of its terms belong to."""
-    voter = terms.drop("term").columns
-    votes = skew.lookup_join(terms, lexicon.select("term", "topic"), ["term"], how).groupBy(*voter, "topic").count()
-    # The fraction gives a tie to the heavier topic, which has the lower number.
-    return votes.groupBy(*voter).agg(F.max_by("topic", F.col("count") + 1 / (F.col("topic") + 1)).alias("topic"))
+    voted, measured = materialize_measured(_vote(texts, F.col("tags"), tags), "topic-votes")
+    counts = texts.join(voted, "text_id").select("topic", F.explode("words").alias("term")).groupBy("term", "topic")
+    weight, elsewhere = F.col("count"), F.col("total") - F.col("count")
+    leaders = ranking.leader(counts.count(), "term", "topic").where((weight >= MIN_WORD_TEXTS) & (weight > elsewhere))
+    sized = skew.lookup_join(leaders, voted.groupBy("topic").agg(F.count("*").alias("texts")), ["topic"])
+    lift = (weight / F.col("texts")) / ((elsewhere + 1) / (measured["rows"] - F.col("texts") + 1))
+    return sized.where(lift >= MIN_WORD_LIFT).select("term", "topic", weight.alias("weight"))
+
+
+def _vote(texts: DataFrame, terms: Column, lexicon: DataFrame) -> DataFrame:
+    """For each text with a term of the lexicon, the topic that most of them belong to; ties go to heavier terms."""
+    held = skew.lookup_join(texts.select("text_id", F.explode(terms).alias("term")), lexicon, ["term"])
+    votes = held.groupBy("text_id", "topic").agg(F.struct(F.count("*"), F.sum("weight")).alias("support"))
+    return votes.groupBy("text_id").agg(F.max(F.struct("support", "topic"))["topic"].alias("topic"))
 
 
 def _describe(lexicon: DataFrame, terms: int) -> DataFrame:

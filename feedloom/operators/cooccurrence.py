@@ -25,8 +25,11 @@ class TagSets:
     """
 
     def __init__(self, posts: DataFrame, wide_set: int = WIDE_SET) -> None:
-        tagged = posts.where(post_text().contains("#"))
-        sets = tagged.groupBy(F.sort_array(text.tags(post_text())).alias("tags")).agg(F.count("*").alias("rows"))
+        """From posts, or from texts that already have their ``tags`` and number of ``rows``."""
+        if "tags" not in posts.columns:
+            tagged = posts.where(post_text().contains("#"))
+            posts = tagged.select(text.tags(post_text()).alias("tags"), F.lit(1).alias("rows"))
+        sets = posts.groupBy(F.sort_array("tags").alias("tags")).agg(F.sum("rows").alias("rows"))
         width = F.size("tags")
         self.sets, measured = materialize_measured(
             sets, "tag-sets", tagged=F.sum(F.when(width > 0, F.col("rows"))), wide=F.count_if(width > wide_set)
@@ -44,7 +47,8 @@ class TagSets:
 
     def triples(self, pairs: DataFrame, min_rows: int) -> DataFrame:
         """Likewise ``a`` < ``b`` < ``c``. Only frequent :meth:`pairs` can be part of one, so only they grow."""
-        grown = _extend(self._by_first_tag(min_rows), "b").join(pairs.select("a", "b"), ["a", "b"], "left_semi")
+        begun = _extend(self._by_first_tag(min_rows), "b")
+        grown = skew.lookup_join(begun, pairs.select("a", "b"), ["a", "b"], "left_semi")
         return _frequent(_extend(grown, "c"), ["a", "b", "c"], min_rows)
 
     def links(self, min_rows: int = MIN_LINK_ROWS) -> DataFrame:
@@ -110,7 +114,7 @@ def rules(posts: DataFrame, min_support: int = 5, min_confidence: float = 0.5) -
         F.col("rows").alias("support"),
     )
     confident = (
-        candidates.join(pairs.toDF("tag_a", "tag_b", "pair_rows"), ["tag_a", "tag_b"])
+        skew.lookup_join(candidates, pairs.toDF("tag_a", "tag_b", "pair_rows"), ["tag_a", "tag_b"])
         .withColumn("confidence", F.col("support") / F.col("pair_rows"))
         .where(F.col("confidence") >= min_confidence)
     )

@@ -42,38 +42,47 @@ def account_segments(spark: SparkSession, source: Source, segments: int = 5) ->
 
 @job("posts")
 def predict_post_country(
-    spark: SparkSession, source: Source, output: str | None = None, stored_model: str | None = None
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    stored_model: str | None = None,
+    max_countries: int = origin.MAX_COUNTRIES,
+    max_weights: int = classifier.MAX_WEIGHTS,
 ) -> DataFrame:
     """A country for every post without a geo-tag, and for the last week's posts with one, as a check.
 
     A classifier learns the words and languages of the older geo-tagged posts and is stored in ``output``. Give
-    that folder as ``stored_model`` to apply it to all posts of a later capture without training.
+    that folder as ``stored_model`` to apply it to all posts of a later capture without training. All words are
+    hashed into a model of ``max_weights`` numbers, so more of those keep a large vocabulary apart better. The job
+    fails if the places name more than ``max_countries`` countries.
     """
     posts = read_table(spark, source, "posts", numbered=True)
     if stored_model:
         return origin.predict(posts, classifier.load(spark, stored_model))
     training, others = origin.split(posts)
-    model = origin.train(training)
+    model = origin.train(training, max_countries, max_weights)
     if model:
         classifier.save(spark, model, output or new_folder(spark, "origin-model"))
     return origin.predict(others, model)
 
 
 @job("hashtag_posts")
-def suggest_hashtags(spark: SparkSession, source: Source) -> DataFrame:
+def suggest_hashtags(spark: SparkSession, source: Source, max_weights: int = classifier.MAX_WEIGHTS) -> DataFrame:
     """Five hashtags for each post of the last week, learnt from the words of the weeks before.
 
     The 50 most common tags are the candidates, and the model never sees a post's own hashtags. Posts that carry a
-    candidate are returned, with those as ``actual`` beside the ``suggested`` ones.
+    candidate are returned, with those as ``actual`` beside the ``suggested`` ones. All words are hashed into a
+    model of ``max_weights`` numbers.
     """
-    return suggestions.suggest_for_recent_posts(read_table(spark, source, "hashtag_posts", numbered=True))
+    posts = read_table(spark, source, "hashtag_posts", numbered=True)
+    return suggestions.suggest_for_recent_posts(posts, max_weights=max_weights)
 
 
 @job("hashtag_posts", shown_by=["-day", "-posts", "topic"])
 def hashtag_feed_topics(spark: SparkSession, source: Source) -> DataFrame:
     """The topics of the #America feed, with their typical words and hashtags and their share of each day.
 
-    Topics are communities of hashtags, numbered from 1 by weight. Each distinct post goes to the topic that most
-    of its words and hashtags belong to, or to topic 0 if it has none of any.
+    Every community of hashtags is a topic, named after its lowest tag. Each distinct post goes to the topic that
+    most of its words and hashtags belong to, or to the null topic if it has none of any.
     """
     return topics.topics_by_day(read_table(spark, source, "hashtag_posts"))

@@ -197,6 +197,26 @@ def test_topics_cover_every_post_of_every_day(spark, tables):
     assert_same_rows(rows_of(days), expected)
 
 
+def test_every_planted_theme_becomes_a_topic(spark):
+    texts = [f"#America #t{theme}a #t{theme}b #t{theme}c" for theme in range(40) for _ in range(3)]
+    posts = [made_up.post(text, post_id=str(number)) for number, text in enumerate(texts)]
+    found = topics.topics_by_day(made_up.frame(spark, "hashtag_posts", posts)).select("topic", "posts")
+    assert_same_rows(rows_of(found), [(f"#t{theme}a", 3) for theme in range(40)])
+
+
+def test_a_word_rarer_than_forty_thousand_others_still_decides(spark):
+    common = [[f"w{number}" for number in range(start, start + 1000)] for start in range(0, 40_000, 1000)]
+    rows = [(terms, label) for terms in common * 2 for label in "ab"] + [(["rare"], "b")] * 2 + [(["w1"], "a")] * 3
+    model = classifier.fit(spark.createDataFrame(rows, ["terms", "label"]), ["a", "b"])
+    scored = model.transform(spark.createDataFrame([(["w7"],), (["w7", "rare"],)], ["terms"]))
+    assert [row.predicted for row in scored.collect()] == ["a", "b"]
+
+
+def test_the_bound_on_countries_is_a_parameter(spark, odd_tables):
+    with pytest.raises(ValueError, match="more than 2 countries"):
+        models.predict_post_country(spark, odd_tables, max_countries=2)
+
+
 def test_planted_topics_are_found_across_languages(spark):
     pick, posts, planted = random.Random(6), [], Counter()
     for number in range(900):
