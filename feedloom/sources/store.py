@@ -4,7 +4,7 @@ Spark's own overwrite deletes the old files before the new ones are in place, an
 that the same query reads. Here every load is an ordinary Spark write into a new ``version=...`` folder,
 followed by a small commit file that lists the folders which now make up the table. There is one writer at
 a time. A long-running one removes the versions that it wrote itself once they have been out of use for a
-while; those of earlier runs are left alone.
+while; those of earlier runs are only listed, by :meth:`StoredTable.unused_folders`.
 """
 
 import json
@@ -43,7 +43,8 @@ class StoredTable:
     """The table at ``root``, optionally partitioned by one date, integer or boolean column.
 
     Rebalancing before a partitioned write gives each partition few, large files and still splits one that
-    is huge. It costs a shuffle, which a table with only a few partitions can do without.
+    is huge. It costs a shuffle, which a table with only a few partitions can do without. With ``sort_by``, the
+    files of a partition are sorted by that column, so that a filter on it skips most of their pages.
     """
 
     def __init__(
@@ -53,12 +54,14 @@ class StoredTable:
         partition_by: str | None = None,
         file_format: str = "parquet",
         rebalance: bool = True,
+        sort_by: str | None = None,
     ) -> None:
         self.spark = spark
         self.root = root
         self.partition_by = partition_by
         self.file_format = file_format
         self.rebalance = rebalance
+        self.sort_by = sort_by
         self._removers: dict[str, Callable[[], None]] = {}
         self._unused_since: dict[str, float] = {}
         self._version = self._latest_version()
@@ -111,7 +114,14 @@ class StoredTable:
         pieces = Counter(map(_partition_of, self._commit["folders"]))
         scattered = [partition for partition, count in pieces.items() if count >= MAX_APPENDS]
         if scattered:
-            self.replace_partitions(condense(self.read(scattered)))
+            self.replace_partitions(condense(self.read(scattered)), emptied=scattered)
+
+    def unused_folders(self) -> list[str]:
+        """The paths that the table's older commits list and its current one does not, for its owner to remove."""
+        commits = (files.read_text(self.spark, self._commit_path(version)) for version in range(1, self._version))
+        once_used = {folder for commit in commits for folder in json.loads(commit)["folders"]}
+        paths = (f"{self.root}/{folder}" for folder in sorted(once_used.difference(self._commit["folders"])))
+        return [path for path in paths if files.exists(self.spark, path)]
 
     def _read(self, wanted: Callable[[str], bool]) -> DataFrame:
         if not self.exists():
@@ -132,6 +142,8 @@ class StoredTable:
         target = f"{self.root}/{version}"
         if self.partition_by:
             balanced = rows.hint("rebalance", self.partition_by) if self.rebalance else rows
+            if self.sort_by:
+                balanced = balanced.sortWithinPartitions(self.partition_by, self.sort_by)
             balanced.write.save(target, self.file_format, "append", self.partition_by, **_OPTIONS)
             new = [f"{version}/{name}" for name in files.child_names(self.spark, target) if "=" in name]
         else:

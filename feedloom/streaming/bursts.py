@@ -2,7 +2,7 @@
 
 Spark's session windows would gather all rows of a popular tag in one task, and hold back the bursts that
 are still open. Here a batch is first reduced to one span per tag and slot of the pause's length, within
-which no pause can fall. Only those few spans are ordered per tag and merged with the stored bursts.
+which no pause can fall. Only those few spans are ordered per tag and merged into bursts.
 """
 
 from datetime import timedelta
@@ -15,7 +15,6 @@ from feedloom.functions.posts import landed_within
 from feedloom.operators import hashtags
 from feedloom.sources.store import Load
 from feedloom.streaming.sinks import Sink
-from feedloom.workspace import cached
 
 
 def tag_bursts(
@@ -27,31 +26,24 @@ def tag_bursts(
 ) -> DataFrame:
     """Keep every tag's bursts, and return those of at least ``min_rows`` rows, open ones included.
 
-    Bursts are stored by the day on which they end; a batch reopens only the days that it can reach back to.
+    A batch appends the bursts of its own rows, under the day on which they end, and reads nothing. Those that
+    continue each other are joined when the table is read, and for good when a day is compacted.
     """
     uses = posts.where(landed_within(allowance)).select("created_at", hashtags.each_tag())
     bursts = sink.table("result", partition_by="day")
 
-    def store(spans: DataFrame, load: Load, reopened: list[str]) -> None:
-        merged = merge_spans(spans, pause).withColumn("day", clock.day_of("last_at"))
-        bursts.replace_partitions(merged, load, emptied=reopened)
+    def merged(spans: DataFrame) -> DataFrame:
+        return merge_spans(spans, pause).withColumn("day", clock.day_of("last_at"))
 
     def apply(batch: DataFrame, load: Load) -> None:
         written = F.col("created_at")
-        spans = (
-            batch.groupBy("tag", clock.period_number(written, pause).alias("slot"))
-            .agg(F.min(written).alias("first_at"), F.max(written).alias("last_at"), F.count("*").alias("count"))
-            .drop("slot")
+        spans = batch.groupBy("tag", clock.period_number(written, pause)).agg(
+            F.min(written).alias("first_at"), F.max(written).alias("last_at"), F.count("*").alias("count")
         )
-        if not bursts.exists():
-            store(spans, load, [])
-            return
-        with cached(spans):
-            reach = spans.agg(clock.day_of(F.min("first_at") - F.lit(pause))).first()[0]
-            reopened = [day for day in bursts.partitions() if reach and day >= reach.isoformat()]
-            store(spans.unionByName(bursts.read(reopened).drop("day")), load, reopened)
+        bursts.append(merged(spans), load)
+        bursts.compact(merged)
 
-    return sink.each_batch(uses, apply, lambda: bursts.read().where(F.col("count") >= min_rows).drop("day"))
+    return sink.each_batch(uses, apply, lambda: merge_spans(bursts.read(), pause).where(F.col("count") >= min_rows))
 
 
 def merge_spans(spans: DataFrame, pause: timedelta) -> DataFrame:

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions import clock
-from feedloom.operators import loads
 from feedloom.sources.store import Load
 from feedloom.streaming.sinks import Sink
 
@@ -18,47 +17,70 @@ from feedloom.streaming.sinks import Sink
 def daily_overlap(feed: DataFrame, sample: DataFrame, sink: Sink) -> DataFrame:
     """Per day of landing: the distinct posts of ``feed``, and those that ``sample`` delivered within a day.
 
-    Both tables only grow by appending. A batch judges the posts that it holds against their sightings of
-    the neighbouring days, and a post is matched once any batch has found it so.
+    Both tables only grow by appending. A batch judges the posts that it holds against their sightings of the
+    neighbouring days. Ids rise with time, so the range of the batch's ids rules out most stored files and pages.
+    A verdict is stored only if it is new, which is at most twice for a post and day: unmatched, then matched.
     """
-    sightings = sink.table("sightings", partition_by="day")
-    verdicts = sink.table("matches", partition_by="week")
+    sightings = sink.table("sightings", partition_by="day", sort_by="post_id")
+    verdicts = sink.table("matches", partition_by="week", sort_by="post_id")
 
     def landings(posts: DataFrame, in_feed: bool) -> DataFrame:
         identified = posts.where(F.col("data.id").isNotNull())
-        return identified.select(F.col("data.id").alias("post_id"), "landed_at", F.lit(in_feed).alias("in_feed"))
+        columns = F.col("data.id"), clock.day_of("landed_at"), F.lit(in_feed), "landed_at", "landed_at"
+        return identified.select(*columns).toDF("post_id", "day", "in_feed", "first_at", "last_at")
+
+    def changed_verdicts(new: DataFrame) -> DataFrame:
+        days, lowest, highest = new.agg(F.collect_set("day"), F.min("post_id"), F.max("post_id")).first()
+        nearby = {day + shift * clock.DAY for day in days for shift in (-1, 0, 1)}
+
+        def of_the_batch(rows: DataFrame) -> DataFrame:
+            return rows.where(F.col("post_id").between(lowest, highest)).join(new, "post_id", "left_semi")
+
+        judged = _judge(_condense(of_the_batch(sightings.read(nearby))))
+        stored = of_the_batch(verdicts.read({day - day.weekday() * clock.DAY for day in nearby}))
+        known = stored.groupBy("day", "post_id").agg(F.max("matched").alias("known"))
+        is_news = F.col("known").isNull() | (F.col("matched") > F.col("known"))
+        return judged.join(known, ["day", "post_id"], "left").where(is_news).drop("known")
 
     def apply(batch: DataFrame, load: Load) -> None:
         if verdicts.has_load(load):
             return
-        new = batch.groupBy("post_id", clock.day_of("landed_at").alias("day"), "in_feed").agg(
-            F.min("landed_at").alias("first_at"), F.max("landed_at").alias("last_at")
-        )
-        sightings.append(new, load)
-        relevant = sightings.read_last_load()
-        if verdicts.exists():
-            days = loads.touched_partitions(relevant, sightings)
-            nearby = sightings.read({day + shift * clock.DAY for day in days for shift in (-1, 0, 1)})
-            relevant = nearby.join(relevant, "post_id", "left_semi")
-        verdicts.append(_judge(relevant).withColumn("week", clock.monday_of(F.col("day"))), load)
-        for table in (sightings, verdicts):
-            table.compact()
+        sightings.append(_condense(batch), load)
+        new = sightings.read_last_load()
+        changed = changed_verdicts(new) if verdicts.exists() else _judge(new)
+        verdicts.append(changed.withColumn("week", clock.monday_of(F.col("day"))), load)
+        sightings.compact(_condense)
+        verdicts.compact()
 
     both = landings(feed, True).union(landings(sample, False))
     return sink.each_batch(both, apply, lambda: _shares(verdicts.read()))
 
 
+def _condense(sightings: DataFrame) -> DataFrame:
+    """One sighting for each post, day and feed."""
+    span = F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")
+    return sightings.groupBy("post_id", "day", "in_feed").agg(*span)
+
+
 def _judge(sightings: DataFrame) -> DataFrame:
-    """Whether each post and day of the filtered feed has a sighting in the sample close enough."""
-    feed = sightings.where("in_feed").alias("feed")
-    sample = sightings.where(~F.col("in_feed")).alias("sample")
-    close = (
-        (F.col("feed.post_id") == F.col("sample.post_id"))
-        & (F.col("sample.first_at") - F.col("feed.last_at") <= F.lit(clock.DAY))
-        & (F.col("feed.first_at") - F.col("sample.last_at") <= F.lit(clock.DAY))
+    """Whether each post and day of the filtered feed has a sighting in the sample close enough.
+
+    The sample's sightings are also counted to the day before and the day after, so a group has four rows at most.
+    """
+    shifts = F.when(F.col("in_feed"), F.lit([0])).otherwise(F.lit([-1, 0, 1]))
+    of_the_feed = sightings.join(sightings.where("in_feed").select("post_id"), "post_id", "left_semi")
+    span = F.struct("first_at", "last_at")
+    days = (
+        of_the_feed.withColumn("shift", F.explode(shifts))
+        .groupBy(F.date_add("day", "shift").alias("day"), "post_id")
+        .agg(
+            F.max(F.when(F.col("in_feed"), span)).alias("own"),
+            F.collect_list(F.when(~F.col("in_feed"), span)).alias("near"),
+        )
     )
-    matched = F.col("sample.post_id").isNotNull()
-    return feed.join(sample, close, "left").select("feed.day", "feed.post_id", matched.alias("matched"))
+    first_at, last_at = F.col("own.first_at") - F.lit(clock.DAY), F.col("own.last_at") + F.lit(clock.DAY)
+    matched = F.exists("near", lambda other: (other["first_at"] <= last_at) & (other["last_at"] >= first_at))
+    return days.where(F.col("own").isNotNull()).select("day", "post_id", matched.alias("matched"))
 
 
 def _shares(verdicts: DataFrame) -> DataFrame:

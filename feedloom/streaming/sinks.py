@@ -56,9 +56,9 @@ class Sink:
     folder: str
     pace: Pace = CATCH_UP
 
-    def table(self, name: str, partition_by: str | None = None) -> StoredTable:
+    def table(self, name: str, partition_by: str | None = None, sort_by: str | None = None) -> StoredTable:
         """A stored table inside the output folder."""
-        return StoredTable(self.spark, f"{self.folder}/{name}", partition_by)
+        return StoredTable(self.spark, f"{self.folder}/{name}", partition_by, sort_by=sort_by)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Append each batch's rows to the Parquet table ``result``, and return all that it holds."""

@@ -63,6 +63,7 @@ def sliding_tag_counts(
     """Keep the rows per tag in windows of ``length`` that start every ``slide``, without the theme's tags.
 
     Rows are counted once per slide, and only those counts are copied into the windows that overlap there.
+    Tags grow with the feed, so a batch appends its own counts, which are summed on reading and on compaction.
     """
     if length % slide:
         raise ValueError(f"a window of {length} is no whole number of slides of {slide}")
@@ -71,17 +72,15 @@ def sliding_tag_counts(
     )
     result = sink.table("result", partition_by="day")
 
+    def summed(counts: DataFrame) -> DataFrame:
+        totals = counts.groupBy("window_start", "tag").agg(F.sum("count").alias("count"))
+        return totals.withColumn("day", clock.day_of("window_start"))
+
     def apply(batch: DataFrame, load: Load) -> None:
         first_slides = F.sequence(F.col("slide") - (length // slide - 1), F.col("slide"))
-        added = (
-            batch.groupBy("slide", "tag")
-            .count()
-            .withColumn("first_slide", F.explode(first_slides))
-            .groupBy(clock.period_start(F.col("first_slide"), slide).alias("window_start"), "tag")
-            .agg(F.sum("count").alias("count"))
-            .withColumn("day", clock.day_of("window_start"))
-        )
-        loads.add_counts(result, added, load)
+        counts = batch.groupBy("slide", "tag").count().withColumn("first_slide", F.explode(first_slides))
+        result.append(summed(counts.withColumn("window_start", clock.period_start(F.col("first_slide"), slide))), load)
+        result.compact(summed)
 
     wanted = tags.where(hashtags.off_theme(F.col("tag"), theme))
-    return sink.each_batch(wanted, apply, lambda: result.read().select("window_start", "tag", "count"))
+    return sink.each_batch(wanted, apply, lambda: summed(result.read()).drop("day"))

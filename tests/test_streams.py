@@ -23,6 +23,7 @@ from tests.compare import SQL, assert_matches_sql, query, rows_of
 
 STREAMS = sorted(name for name, job in runner.JOBS.items() if job.takes("pace"))
 APPENDING = {"ingest_lines_stream", "place_feed_stream", "place_text_feed_stream", "text_feed_stream"}
+COMPACTING = ["account_growth_stream", "feed_overlap_stream", "hashtag_bursts_stream", "hashtag_window_stream"]
 FILE_BY_FILE = Pace(files_per_batch=1)
 PARTS = 4
 
@@ -64,7 +65,7 @@ def test_order_batching_and_restarts_do_not_change_the_result(spark, odd_tables,
     assert_matches_sql(run_with_restarts(spark, name, tmp_path, shuffled=True), odd_tables, SQL[name])
 
 
-@pytest.mark.parametrize("name", ["account_growth_stream", "feed_overlap_stream", "hashtag_bursts_stream"])
+@pytest.mark.parametrize("name", COMPACTING)
 def test_compacting_and_expiring_after_every_batch_loses_nothing(spark, odd_tables, tmp_path, monkeypatch, name):
     monkeypatch.setattr(store, "MAX_APPENDS", 2)
     monkeypatch.setattr(store, "READER_GRACE", 0)
@@ -95,6 +96,30 @@ def test_a_stop_right_after_any_commit_repeats_nothing(spark, odd_tables, tmp_pa
     assert_matches_sql(result, odd_tables, SQL[name])
 
 
+def land_posts(root: Path, number: int, rows: list[dict]) -> None:
+    for feed in ("posts", "hashtag_posts"):
+        (root / f"{feed}.parquet").mkdir(exist_ok=True)
+        pq.write_table(made_up.arrow_table(feed, rows), root / f"{feed}.parquet" / f"{number}.parquet")
+
+
+def test_a_post_that_keeps_coming_stores_at_most_two_verdicts_a_day(spark, tmp_path):
+    for number in range(20):
+        land_posts(tmp_path, number, [made_up.post(landed_at=made_up.at(2 * number))])
+    result = streams.feed_overlap_stream(spark, str(tmp_path), str(tmp_path / "out"), FILE_BY_FILE)
+    assert [row[1:] for row in rows_of(result)] == [(1, 1, 1.0)] * 2
+    assert StoredTable(spark, str(tmp_path / "out" / "matches")).read().count() <= 4
+
+
+@pytest.mark.parametrize(("name", "written"), [("hashtag_bursts_stream", 1), ("hashtag_window_stream", 4)])
+def test_a_small_old_file_writes_only_rows_of_its_own_tag(spark, tmp_path, name, written):
+    plan, source, output = runner.JOBS[name].plan, str(tmp_path), str(tmp_path / "out")
+    land_posts(tmp_path, 0, made_up.odd_rows()["posts"])
+    plan(spark, source, output)
+    land_posts(tmp_path, 1, [made_up.post("#sun")] * 50)
+    assert_matches_sql(plan(spark, source, output), source, SQL[name])
+    assert [row.tag for row in StoredTable(spark, f"{output}/result").read_last_load().collect()] == ["#sun"] * written
+
+
 def test_a_stream_follows_a_growing_folder_of_json_lines(spark, tmp_path):
     folder, output = tmp_path / "feed", str(tmp_path / "out")
     folder.mkdir()
