@@ -16,6 +16,7 @@ from feedloom.plans import runner
 from feedloom.plans.job import Job
 from feedloom.session import build_session
 from feedloom.sources import tables
+from feedloom.sources.store import StoredTable
 from feedloom.streaming.sinks import Pace
 
 
@@ -48,7 +49,8 @@ def _run(options: argparse.Namespace) -> None:
     names = options.jobs or runner.DEFAULT_JOBS
     jobs = [runner.find_job(name) for name in names]
     spark = build_session(options.master)
-    summary = runner.run_named_jobs(spark, _source(spark, options, jobs), options.output, names, options.refresh)
+    source = _source(spark, options, [table for job in jobs for table in job.reads])
+    summary = runner.run_named_jobs(spark, source, options.output, names, options.refresh)
     summary.show(len(names), truncate=False)
 
 
@@ -56,7 +58,7 @@ def _show(options: argparse.Namespace) -> None:
     job = runner.find_job(options.job)
     parameters = _parameters(job, options)
     result = job.in_report_order(_start(build_session(options.master), job, options, parameters))
-    result.show(options.rows or job.shown_rows, truncate=options.truncate or False)
+    result.show(options.rows or job.shown_rows or result.count(), truncate=options.truncate or False)
 
 
 def _follow(options: argparse.Namespace) -> None:
@@ -74,22 +76,29 @@ def _follow(options: argparse.Namespace) -> None:
         signal.signal(signal.SIGINT, spark_handler)
 
 
+def _unused(options: argparse.Namespace) -> None:
+    table = StoredTable(build_session(options.master), options.table.rstrip("/"))
+    if not table.exists():
+        raise FileNotFoundError(f"{options.table} is no stored table")
+    for path in table.unused_folders():
+        print(path)
+
+
 def _start(spark: SparkSession, job: Job, options: argparse.Namespace, parameters: dict[str, Any]) -> DataFrame:
-    source = _source(spark, options, [job])
+    source = _source(spark, options, parameters.get("tables", job.reads))
     if options.schema or job.shows_schema:
-        for table in job.reads:
+        for table in source:
             print(f"{table}:")
             tables.read_table(spark, source, table).printSchema()
     return job.plan(spark, source, **parameters)
 
 
-def _source(spark: SparkSession, options: argparse.Namespace, jobs: Sequence[Job]) -> dict[str, str]:
-    """The path of each table that the jobs read: as given with --table, or else inside --input."""
+def _source(spark: SparkSession, options: argparse.Namespace, names: Sequence[str]) -> dict[str, str]:
+    """The path of each named table: as given with --table, or else inside --input."""
     given = dict(options.table)
     return {
         table: tables.locate(spark, given if table in given or not options.input else options.input, table)
-        for job in jobs
-        for table in job.reads
+        for table in names
     }
 
 
@@ -147,4 +156,9 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch)
     follow.add_argument("--once", action="store_true", help="stop after the files that have landed")
     follow.set_defaults(command=_follow)
+
+    unused = commands.add_parser("unused", help="list the folders of a stored table that later loads have replaced")
+    unused.add_argument("table", help="folder of the table")
+    unused.add_argument("--master", help="Spark master; by default that of spark-submit")
+    unused.set_defaults(command=_unused)
     return parser

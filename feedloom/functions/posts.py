@@ -13,6 +13,8 @@ UNDETERMINED = "und"
 PLACE_SUFFIX = r"(?s)\A.*,\s(\w.*)"
 # The end of a chunk's file name: the start of its capture in epoch milliseconds, and its number.
 CHUNK_NAME = r"-([0-9]{13})-([0-9]{1,9})\z"
+# The lowest bits of a post id, which tell apart the posts of one millisecond.
+ID_SEQUENCE_BITS = 22
 
 
 def post_text() -> Column:
@@ -68,6 +70,20 @@ def capture_day(file_name: Column) -> Column:
     return clock.day_of(clock.from_millis(capture_millis(file_name)))
 
 
+def time_of_id(post_id: Column, offset: int) -> Column:
+    """The time in an id of ASCII digits below 2**63, counted from the epoch milliseconds ``offset``; else null."""
+    number = F.when(post_id.rlike(r"\A[0-9]+\z"), post_id.try_cast("bigint"))
+    return clock.from_millis(F.shiftright(number, ID_SEQUENCE_BITS) + offset)
+
+
+def point() -> Column:
+    """The ``lon`` and ``lat`` of a post with exactly two coordinates that lie on the globe and are not both 0."""
+    pair = F.col("data.geo.coordinates.coordinates")
+    lon, lat = F.get(pair, 0), F.get(pair, 1)
+    valid = (F.size(pair) == 2) & lon.between(-180, 180) & lat.between(-90, 90) & ((lon != 0) | (lat != 0))
+    return F.when(valid, F.struct(lon.alias("lon"), lat.alias("lat")))
+
+
 def landed_within(allowance: timedelta) -> Column:
     """Whether the post landed at most ``allowance`` after it was written; not true without a time."""
     return F.col("landed_at") - F.col("created_at") <= F.lit(allowance)

@@ -83,8 +83,11 @@ def repost_author(text: Column) -> Column:
 
 
 def words(text: Column) -> Column:
-    """The lower-cased runs of Unicode letters, marks and digits."""
-    return F.regexp_extract_all(F.lower(text), F.lit(f"[{WORD_CHARACTERS}]+"), 0)
+    """The lower-cased runs of Unicode letters, marks and digits.
+
+    They are set apart first, or the punctuation after a Greek word would decide whether its sigma is final.
+    """
+    return F.array_remove(F.split(F.lower(F.regexp_replace(text, f"[^{WORD_CHARACTERS}]+", " ")), " "), "")
 
 
 def prose_words(text: Column) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from feedloom.functions import text
 from feedloom.functions.posts import has_origin, is_geo_tagged, place_field, post_text
-from feedloom.operators import ranking
+from feedloom.operators import ranking, significance
 
 
 def with_mentioned_country(posts: DataFrame, country_names: DataFrame) -> DataFrame:
@@ -52,10 +52,10 @@ def mentions_by_origin(posts: DataFrame, country_names: DataFrame) -> DataFrame:
     return ranking.rank_by_count(counts.withColumn("share", share), "origin")
 
 
-def attention_bias(posts: DataFrame, country_names: DataFrame) -> DataFrame:
+def attention_bias(posts: DataFrame, country_names: DataFrame, level: float = 0.05) -> DataFrame:
     """How far each origin names each country more or less often than posts from everywhere do."""
     counts = _origin_and_mentioned(posts, country_names).groupBy("origin", "mentioned").count()
-    return ranking.with_surprise(counts, "origin", "mentioned")
+    return significance.with_exact_tests(counts, "origin", "mentioned", level)
 
 
 def residents_and_foreigners(posts: DataFrame, country_names: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Whole feeds: combining and sampling them, and how many distinct things they hold."""
+"""Whole feeds: combining, sampling and dating them, and how many distinct things they hold."""
 
 import functools
 from collections.abc import Mapping
@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions import clock, text
-from feedloom.functions.posts import in_sample, place_field, post_text
+from feedloom.functions.posts import capture_millis, in_sample, place_field, post_text, time_of_id
 from feedloom.operators import skew
 
 # A sketch has 2**14 registers: at most 16 KB, with a standard error of 0.8%.
@@ -48,32 +48,62 @@ def sample(posts: DataFrame, percent: int) -> DataFrame:
     return posts.where(in_sample(F.col("data.id"), percent))
 
 
+def with_recovered_times(posts: DataFrame, offset: int) -> DataFrame:
+    """The rows with an id, where a missing ``created_at`` is ``recovered`` from it; see :func:`time_of_id`."""
+    from_id = time_of_id(F.col("data.id"), offset)
+    times = {
+        "created_at": F.coalesce("created_at", from_id),
+        "landed_at": F.coalesce("landed_at", from_id, clock.from_millis(capture_millis(F.col("file_name")))),
+        "recovered": F.col("created_at").isNull() & from_id.isNotNull(),
+    }
+    return posts.where(F.col("data.id").isNotNull()).withColumns(times)
+
+
+def recovery_summary(dated: DataFrame, offset: int) -> DataFrame:
+    """Per ``feed`` and day of :func:`with_recovered_times`: its records, and how their times relate to their ids."""
+    apart = F.abs(clock.seconds_between(time_of_id(F.col("data.id"), offset), F.col("created_at")))
+    return dated.groupBy(F.col("feed").alias("source"), clock.day_of("created_at").alias("day")).agg(
+        F.count("*").alias("records"),
+        F.count_if("recovered").alias("recovered"),
+        F.count_if(apart >= 1).alias("conflicts"),
+        F.min("created_at").alias("first_at"),
+        F.max("created_at").alias("last_at"),
+    )
+
+
 def daily_sketches(posts: DataFrame) -> DataFrame:
-    """Per day: the number of rows, and a HyperLogLog sketch each of the post ids, handles and tags.
+    """Per day: the sum of the rows' ``copies``, and a HyperLogLog sketch each of the post ids, handles and tags.
 
     The id, the handles and the tags of a row are laid end to end in one array, so one scan feeds all three.
     """
     rows = posts.where(F.col("created_at").isNotNull()).select(
         clock.day_of("created_at").alias("day"),
+        "copies",
         F.array("data.id").alias("ids"),
         F.coalesce(text.mentions(post_text()), F.array()).alias("handles"),
         F.coalesce(text.tags(post_text()), F.array()).alias("tags"),
     )
     each_item = F.posexplode(F.concat("ids", "handles", "tags")).alias("index", "item")
-    items = skew.bound_fan_in(rows.select("day", each_item))
+    items = skew.bound_fan_in(rows.select("day", "copies", each_item))
     is_id, is_tag = F.col("index") == 0, F.col("item").startswith("#")
 
     def sketch(chosen: Column) -> Column:
         return F.hll_sketch_agg(F.when(chosen, F.col("item")), SKETCH_BITS)
 
     return items.groupBy("day").agg(
-        F.count_if(is_id).alias("total_rows"),
+        F.sum(F.when(is_id, F.col("copies"))).alias("total_rows"),
         sketch(is_id).alias("post_ids"),
         sketch(~is_id & ~is_tag).alias("handles"),
         sketch(~is_id & is_tag).alias("tags"),
     )
 
 
+def merge_sketches(new: DataFrame, stored: DataFrame) -> DataFrame:
+    """Two sets of :func:`daily_sketches` as one."""
+    unions = (F.hll_union_agg(name).alias(name) for name in _SKETCHED)
+    return new.unionByName(stored).groupBy("day").agg(F.sum("total_rows").alias("total_rows"), *unions)
+
+
 def reach(sketches: DataFrame) -> DataFrame:
     """Estimate the distinct posts, handles and tags of each day and week from :func:`daily_sketches`."""
     periods = F.create_map(F.lit("day"), F.col("day"), F.lit("week"), clock.monday_of(F.col("day")))

@@ -30,8 +30,17 @@ def off_theme(hashtag: Column, theme: str) -> Column:
 
 def companion_counts(posts: DataFrame, theme: str = THEME) -> DataFrame:
     """The occurrences of every hashtag beside the theme, exactly as written, most common first."""
-    hashtags = posts.select(F.explode(text.hashtag_tokens(post_text())).alias("Hashtags"))
-    return ranking.count_values(hashtags.where(off_theme(F.col("Hashtags"), theme)))
+    return ranking.count_values(_each_as_written(posts).where(off_theme(F.col("Hashtags"), theme)))
+
+
+def counts_beside(posts: DataFrame, tag: str) -> DataFrame:
+    """Likewise in the posts that carry ``tag`` in any case. Only that tag itself is left out."""
+    hashtags = _each_as_written(posts.where(text.has_token(post_text(), tag)))
+    return ranking.count_values(hashtags.where(F.lower("Hashtags") != F.lower(F.lit(tag))))
+
+
+def _each_as_written(posts: DataFrame) -> DataFrame:
+    return posts.select(F.explode(text.hashtag_tokens(post_text())).alias("Hashtags"))
 
 
 def lift(feed: DataFrame, sample: DataFrame, theme: str = THEME, min_rows: int = 3) -> DataFrame:

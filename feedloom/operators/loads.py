@@ -3,7 +3,7 @@
 Each load is atomic, and running it again doubles nothing; see :class:`StoredTable`.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +21,6 @@ from feedloom.workspace import cached
 IDS_PER_RANGE = 10**15
 # The ranges of ids take turns in this many partitions of the archive.
 ARCHIVE_PARTITIONS = 64
-# The name of the loads that are cut by landing time. Their number is their end in epoch microseconds.
-BY_LANDING = "landed before"
 # The name of a snapshot, from the epoch milliseconds of its lookup.
 SNAPSHOT_NAME = "follower-%d-0"
 
@@ -33,20 +31,6 @@ def cut_before_latest(rows: DataFrame, time: str, span: timedelta) -> datetime |
     return None if latest is None else clock.EPOCH + latest - span
 
 
-def pending_loads(posts: DataFrame, table: StoredTable) -> Iterator[tuple[DataFrame, Load]]:
-    """The rows that have landed since the table's last load: first a backlog, if any, then the last week."""
-    latest = cut_before_latest(posts, "landed_at", timedelta(0)) or clock.EPOCH
-    for end in (latest - clock.WEEK, latest + clock.MICROSECOND):
-        load = Load(BY_LANDING, (end - clock.EPOCH) // clock.MICROSECOND)
-        if table.has_load(load):
-            continue
-        rows = posts.where(F.col("landed_at") < clock.instant(end))
-        if table.exists():
-            loaded_until = clock.EPOCH + table.last_number(BY_LANDING) * clock.MICROSECOND
-            rows = rows.where(F.col("landed_at") >= clock.instant(loaded_until))
-        yield rows, load
-
-
 def touched_partitions(rows: DataFrame, table: StoredTable) -> list[Partition]:
     """The partitions of ``table`` that the rows fall in. There is one value per folder, not per row."""
     return [row[0] for row in rows.select(table.partition_by).distinct().collect()]
@@ -105,48 +89,54 @@ def compaction_summary(compacted: DataFrame) -> DataFrame:
 
 
 def open_archive(spark: SparkSession, root: str) -> StoredTable:
-    """The archive of posts at ``root``, partitioned by ranges of ids."""
-    return StoredTable(spark, root, partition_by="id_range", rebalance=False)
+    """The archive of posts at ``root``, partitioned by ranges of ids. Read it with :func:`archived_posts`."""
+    return StoredTable(spark, root, partition_by="id_range")
 
 
 def merge_posts(posts: DataFrame, archive: StoredTable, load: Load) -> None:
     """Merge a load of deliveries into the archive, where each post has its latest one.
 
-    Loads may come in any order but must not share lines. A load of recent posts reads and rewrites only
-    the few partitions that hold recent ids.
+    Loads may come in any order but must not share lines. A load appends one row for each of its posts and reads
+    nothing. Once a partition has had many appends, the rows of each of its posts are merged into one.
     """
-    if archive.has_load(load):
-        return
-    id_range = F.floor(F.col("data.id").try_cast("bigint") / IDS_PER_RANGE)
-    posts = posts.where(F.col("data.id").isNotNull()).withColumn("id_range", F.pmod(id_range, ARCHIVE_PARTITIONS))
-    deliveries = posts.select(
-        "id_range",
-        F.col("data.id").alias("post_id"),
-        F.col("landed_at").alias("last_landed_at"),
-        "folder",
-        "file_name",
-        "line_no",
-        "data.lang",
-        "data.text",
-        place_field("country").alias("country"),
-        F.col("data.withheld").isNotNull().alias("withheld"),
-    )
-    latest = F.max(F.struct(*deliveries.drop("id_range", "post_id").columns))
-    rows = deliveries.distinct().withColumns({"first_landed_at": F.col("last_landed_at"), "deliveries": F.lit(1)})
-    if archive.exists():
-        rows = rows.unionByName(archive.read(touched_partitions(posts, archive)))
-    merged = rows.groupBy("id_range", "post_id").agg(
-        F.min("first_landed_at").alias("first_landed_at"),
-        F.sum("deliveries").alias("deliveries"),
-        latest.alias("latest"),
-    )
-    archive.replace_partitions(merged.select("*", "latest.*").drop("latest"), load)
+    id_range = F.pmod(F.floor(F.col("data.id").try_cast("bigint") / IDS_PER_RANGE), ARCHIVE_PARTITIONS)
+    post, line = [id_range.alias("id_range"), F.col("data.id").alias("post_id")], ["folder", "file_name", "line_no"]
+    country, withheld = place_field("country").alias("country"), F.col("data.withheld").isNotNull().alias("withheld")
+    delivery = F.struct(F.col("landed_at").alias("last_landed_at"), *line, "data.lang", "data.text", country, withheld)
+    posts = posts.where(F.col("data.id").isNotNull())
+    # The lines are counted apart from the deliveries, so that finding the distinct ones shuffles no text.
+    lines = posts.select(*post, *line).distinct().drop(*line).withColumn("deliveries", F.lit(1))
+    offered = posts.select(*post, F.col("landed_at").alias("first_landed_at"), delivery.alias("latest"))
+    archive.append(_one_row_per_post(offered.unionByName(lines, allowMissingColumns=True)), load)
+    archive.compact(_one_row_per_post)
+
+
+def archived_posts(archive: StoredTable) -> DataFrame:
+    """Each post of the archive with its first landing, its number of deliveries, and all values of the latest."""
+    return _one_row_per_post(archive.read()).select("post_id", "first_landed_at", "deliveries", "latest.*")
+
+
+def _one_row_per_post(rows: DataFrame) -> DataFrame:
+    merged = {"first_landed_at": F.min, "deliveries": F.sum, "latest": F.max}
+    return rows.groupBy("id_range", "post_id").agg(*(merge(name).alias(name) for name, merge in merged.items()))
 
 
 def daily_country_counts(posts: DataFrame) -> DataFrame:
-    """Rows per day of writing and country of origin."""
+    """Rows per day of writing and country of origin, where each stands for its ``copies``."""
     dated = posts.where(is_geo_tagged() & has_origin() & F.col("created_at").isNotNull())
-    return dated.groupBy(clock.day_of("created_at").alias("day"), place_field("country").alias("country")).count()
+    groups = dated.groupBy(clock.day_of("created_at").alias("day"), place_field("country").alias("country"))
+    return groups.agg(F.sum("copies").alias("count"))
+
+
+def merge_into_partitions(
+    table: StoredTable, new: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame], load: Load
+) -> None:
+    """Rewrite the partitions that the ``new`` rows touch as ``merge(new, stored)``, and leave the others alone."""
+    if not table.exists():
+        table.replace_partitions(merge(new, new.where(F.lit(False))), load)
+    elif not table.has_load(load):
+        with cached(new):
+            table.replace_partitions(merge(new, table.read(touched_partitions(new, table))), load)
 
 
 def add_counts(table: StoredTable, counts: DataFrame, load: Load) -> None:
@@ -155,18 +145,13 @@ def add_counts(table: StoredTable, counts: DataFrame, load: Load) -> None:
     Each stored row also has the number of the last ``load`` that touched it, and what that load ``added``.
     """
 
-    def store(rows: DataFrame) -> None:
+    def add(new: DataFrame, stored: DataFrame) -> DataFrame:
+        rows = new.unionByName(stored.drop("load").withColumn("added", F.lit(0)))
         sums = (F.sum(name).alias(name) for name in ("count", "added"))
         totals = rows.groupBy(*counts.drop("count").columns).agg(*sums)
-        table.replace_partitions(totals.withColumn("load", F.lit(load.number).cast("bigint")), load)
+        return totals.withColumn("load", F.lit(load.number).cast("bigint"))
 
-    new = counts.withColumn("added", F.col("count"))
-    if not table.exists():
-        store(new)
-    elif not table.has_load(load):
-        with cached(new):
-            stored = table.read(touched_partitions(new, table))
-            store(new.unionByName(stored.drop("load").withColumn("added", F.lit(0))))
+    merge_into_partitions(table, counts.withColumn("added", F.col("count")), add, load)
 
 
 def merge_accounts(lookups: DataFrame, table: StoredTable) -> None:

@@ -15,12 +15,14 @@ from feedloom.functions.posts import (
     origin,
     place_field,
     place_suffix,
+    point,
     post_text,
 )
-from feedloom.operators import graph, ranking
-from feedloom.workspace import materialize_measured
+from feedloom.operators import graph, ranking, skew
+from feedloom.workspace import materialize, materialize_measured
 
 CELLS_PER_DEGREE = 10
+EARTH_RADIUS_KM = 6371
 
 
 def place_names(posts: DataFrame, position: int = 1) -> DataFrame:
@@ -159,14 +161,36 @@ def catalog(posts: DataFrame) -> DataFrame:
     )
 
 
+def positions(posts: DataFrame) -> DataFrame:
+    """Per place id: its distinct posts and points, their median position, and their median distance from that."""
+    tags = posts.select("data.geo.place_id", "data.id", point().alias("point")).dropna(subset=["place_id", "id"])
+    tags = materialize(tags.select("place_id", "id", "point.*").distinct(), "place-tags")
+    points = tags.dropna()
+    axes = points.unpivot("place_id", ["lon", "lat"], "axis", "value")
+    middles = skew.lower_medians(axes.withColumn("key", F.concat("axis", "place_id")), "key", "value")
+    centres = middles.groupBy(F.substr("key", F.lit(4)).alias("place_id")).agg(
+        *(F.max(F.when(F.col("key").startswith(axis), F.col("value"))).alias(axis) for axis in ("lon", "lat"))
+    )
+    centres = materialize(centres, "place-centres")
+    around = skew.lookup_join(points, centres.toDF("place_id", "centre_lon", "centre_lat"), ["place_id"])
+    radii = skew.lower_medians(around.withColumn("radius_km", _km_from_centre()), "place_id", "radius_km")
+    sizes = tags.groupBy("place_id").agg(F.count_distinct("id").alias("posts"), F.count("lon").alias("points"))
+    return sizes.join(centres, "place_id", "left").join(radii, "place_id", "left")
+
+
+def _km_from_centre() -> Column:
+    """The great-circle distance by the haversine formula."""
+    across, along = (F.sin(F.radians(F.col(axis) - F.col(f"centre_{axis}")) / 2) ** 2 for axis in ("lon", "lat"))
+    haversine = along + F.cos(F.radians("lat")) * F.cos(F.radians("centre_lat")) * across
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(haversine, F.lit(1.0))))
+
+
 def dense_cells(posts: DataFrame, min_posts: int) -> DataFrame:
     """The grid cells (x, y) in which at least ``min_posts`` distinct posts give valid coordinates."""
-    point = F.col("data.geo.coordinates.coordinates")
-    lon, lat = F.get(point, 0), F.get(point, 1)
-    valid = (F.size(point) == 2) & lon.between(-180, 180) & lat.between(-90, 90) & ((lon != 0) | (lat != 0))
-    x, y = (F.floor(degrees * CELLS_PER_DEGREE).cast("int") for degrees in (lon, lat))
+    x, y = (F.floor(point()[axis] * CELLS_PER_DEGREE).cast("int") for axis in ("lon", "lat"))
     return (
-        posts.where(point.isNotNull() & F.col("data.id").isNotNull() & valid)
+        posts.where(F.col("data.geo.coordinates.coordinates").isNotNull() & F.col("data.id").isNotNull())
+        .where(point().isNotNull())
         .groupBy(x.alias("x"), y.alias("y"))
         .agg(F.count_distinct("data.id").alias("weight"))
         .where(F.col("weight") >= min_posts)

@@ -89,20 +89,20 @@ def rank_all(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     spot; such a value ends a range, and takes its rank from the first range that it ends.
     """
     ranged = (
-        rows.withColumns({"_key": F.struct(*order), "_salt": F.spark_partition_id()})
+        rows.withColumns({"_key": F.struct(*order), "_salt": F.monotonically_increasing_id()})
         .repartitionByRange("_key", "_salt")
         .withColumn("_range", F.spark_partition_id())
         .withColumn("_within", F.rank().over(Window.partitionBy("_range").orderBy("_key")))
     )
-    ranged = materialize(ranged.drop("_key", "_salt"), "ranges").withColumn("_key", F.struct(*order))
-    summary = ranged.groupBy("_range").agg(
-        F.count("*").alias("size"), F.max_by("_key", "_within").alias("_key"), F.max("_within").alias("last")
-    )
-    summary = summary.withColumn("_before", F.sum("size").over(Window.orderBy("_range")) - F.col("size"))
-    summary = materialize(summary, "range-summary")
-    range_ends = summary.groupBy("_key").agg(F.min(F.col("_before") + F.col("last")).alias("_shared"))
-    return (
-        ranged.join(summary.select("_range", "_before"), "_range")
-        .join(range_ends, "_key", "left")
-        .select(F.coalesce("_shared", F.col("_before") + F.col("_within")).alias("rank"), *rows.columns)
-    )
+    ranged = materialize(ranged.drop("_key", "_salt"), "ranges")
+    ends = F.min_by(F.struct(*order), "_within").alias("opener"), F.max_by(F.struct(*order), "_within").alias("closer")
+    summary = ranged.groupBy("_range").agg(F.count("*").alias("size"), F.max("_within").alias("last"), *ends)
+    in_turn = Window.orderBy("_range")
+    before = F.sum("size").over(in_turn) - F.col("size")
+    summary = summary.withColumns({"_before": before, "continues": F.lag("closer").over(in_turn) == F.col("opener")})
+    closer_rank = F.min(F.col("_before") + F.col("last")).over(Window.partitionBy("closer"))
+    inherited = F.when(F.col("continues"), F.lag("closer_rank").over(in_turn))
+    summary = summary.withColumn("closer_rank", closer_rank).select("_range", "_before", inherited.alias("_inherited"))
+    rank = F.coalesce(F.when(F.col("_within") == 1, F.col("_inherited")), F.col("_before") + F.col("_within"))
+    # The summary has one row for each shuffle partition.
+    return ranged.join(F.broadcast(summary), "_range").select(rank.alias("rank"), *rows.columns)

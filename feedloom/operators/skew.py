@@ -116,5 +116,14 @@ def running(
     )
 
 
+def lower_medians(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """The exact median ``value`` of each ``key``, both never null; of two in the middle, the lower."""
+    values = rows.select(key, value)
+    counted = Timelines.of(values, key, [value], condense=lambda some: some.groupBy(key, value).count())
+    reached = counted.running("reached", F.sum, F.col("count"), inclusive=True).rows()
+    halfway = lookup_join(reached, values.groupBy(key).agg(F.count("*").alias("total")), [key])
+    return halfway.where(2 * F.col("reached") >= F.col("total")).groupBy(key).agg(F.min(value).alias(value))
+
+
 def _so_far(keys: Sequence[str], order: Sequence[str | Column], inclusive: bool) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)

@@ -32,9 +32,12 @@ def as_arrays(snapshots: DataFrame) -> DataFrame:
 
 
 def as_ranked_arrays(snapshots: DataFrame) -> DataFrame:
-    """The same arrays, ordered and ranked by post counts and then followers, element by element."""
+    """The same arrays, ranked by post counts and then followers, element by element.
+
+    They are not sorted by the rank, which would gather all failed lookups in one task.
+    """
     arrays = as_arrays(snapshots).withColumnRenamed("followers_count", "Followers")
-    return ranking.rank_all(arrays, ["Tweet_count", "Followers"]).orderBy("rank")
+    return ranking.rank_all(arrays, ["Tweet_count", "Followers"])
 
 
 def side_by_side(snapshots: DataFrame, count: int) -> DataFrame:
@@ -125,24 +128,26 @@ def name_history(snapshots: DataFrame) -> DataFrame:
 
 
 def handovers(snapshots: DataFrame) -> DataFrame:
-    """Each time that a username, in any case, turned up on a new account, with the account that had it before."""
+    """Each time that a username, in any case, was seen on another account than the time before.
+
+    Where lookups of one moment show it on several accounts, the one with the greatest id counts as its holder.
+    """
 
     def holders(entries: DataFrame) -> DataFrame:
-        seen = F.min("taken_at").alias("first_at"), F.max("taken_at").alias("last_at")
-        return entries.groupBy("username", "account_id").agg(*seen)
+        return entries.groupBy("username", "taken_at").agg(F.max("account_id").alias("account_id"))
 
     entries = accounts(snapshots.select("taken_at", "data"), "account_id", "username").dropna()
     entries = entries.withColumn("username", F.lower("username"))
     return (
-        skew.Timelines.of(entries, "username", ["first_at", "account_id"], condense=holders)
-        .running("previous", F.max, F.struct("first_at", "account_id", "last_at"))
+        skew.Timelines.of(entries, "username", ["taken_at"], condense=holders)
+        .running("previous", F.max, F.struct("taken_at", "account_id"))
         .rows()
-        .where(F.col("previous").isNotNull())
+        .where(F.col("previous.account_id") != F.col("account_id"))
         .select(
             "username",
             F.col("previous.account_id").alias("from_account_id"),
-            F.col("previous.last_at").alias("last_seen_at"),
+            F.col("previous.taken_at").alias("last_seen_at"),
             F.col("account_id").alias("to_account_id"),
-            F.col("first_at").alias("first_seen_at"),
+            F.col("taken_at").alias("first_seen_at"),
         )
     )

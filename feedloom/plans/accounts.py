@@ -22,7 +22,7 @@ def snapshot_arrays(spark: SparkSession, source: Source) -> DataFrame:
     return snapshots.as_arrays(_lookups(spark, source))
 
 
-@job("account_lookups")
+@job("account_lookups", shown_by=["rank"])
 def snapshot_arrays_sorted(spark: SparkSession, source: Source) -> DataFrame:
     """Every snapshot's arrays, ordered and ranked by post counts and then followers.
 
@@ -86,8 +86,8 @@ def account_name_history(spark: SparkSession, source: Source) -> DataFrame:
 def username_handovers(spark: SparkSession, source: Source) -> DataFrame:
     """The usernames that passed to another account, so that a list now tracks someone else.
 
-    The holders of a name are ordered by when they were first seen with it. ``last_seen_at`` belongs to the
-    earlier holder and ``first_seen_at`` to the new one.
+    Every change of holder has a row, also the return to an earlier one. ``last_seen_at`` belongs to the old holder
+    and ``first_seen_at`` to the new one. Of several holders at one moment, the greatest id counts.
     """
     return snapshots.handovers(_lookups(spark, source))
 

@@ -82,14 +82,14 @@ FROM periods WINDOW in_time AS (PARTITION BY account_id ORDER BY valid_from)
 USERNAME_HANDOVERS_SQL = f"""
 WITH {ENTRIES},
 holders AS (
-    SELECT lower(username) AS username, account_id, min(taken_at) AS first_at, max(taken_at) AS last_at
+    SELECT lower(username) AS username, taken_at, max(account_id) AS account_id
     FROM entries WHERE username IS NOT NULL AND account_id IS NOT NULL GROUP BY ALL
 )
-SELECT username, lag(account_id) OVER in_turn AS from_account_id, lag(last_at) OVER in_turn AS last_seen_at,
-       account_id AS to_account_id, first_at AS first_seen_at
+SELECT username, lag(account_id) OVER in_turn AS from_account_id, lag(taken_at) OVER in_turn AS last_seen_at,
+       account_id AS to_account_id, taken_at AS first_seen_at
 FROM holders
-WINDOW in_turn AS (PARTITION BY username ORDER BY first_at, account_id)
-QUALIFY from_account_id IS NOT NULL
+WINDOW in_turn AS (PARTITION BY username ORDER BY taken_at)
+QUALIFY from_account_id <> to_account_id
 """
 
 FOLLOWER_GROWTH_SQL = f"WITH {CHANGES} SELECT * FROM changes"

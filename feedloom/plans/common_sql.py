@@ -33,11 +33,11 @@ parsed AS (
 NAMED_COUNTRIES = rf"""
 worded AS MATERIALIZED (
     SELECT row_number() OVER () AS row_id, {ORIGIN} AS origin, created_at, landed_at,
-           array_to_string(regexp_extract_all(lower(data.text), '[\pL\pM\p{{Nd}}]+'), ' ') AS words
+           lower(array_to_string(regexp_extract_all(data.text, '[\pL\pM\p{{Nd}}]+'), ' ')) AS words
     FROM posts
 ),
 phrases AS (
-    SELECT country, array_to_string(regexp_extract_all(lower(name), '[\pL\pM\p{{Nd}}]+'), ' ') AS phrase
+    SELECT country, lower(array_to_string(regexp_extract_all(name, '[\pL\pM\p{{Nd}}]+'), ' ')) AS phrase
     FROM country_names
 ),
 named AS (

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.functions import text
 from feedloom.functions.posts import post_text
 from feedloom.operators import cooccurrence, feeds, hashtags
 from feedloom.operators.hashtags import THEME
 from feedloom.plans.job import job
-from feedloom.sources.tables import Source, read_containing, read_geo_tagged, read_table
+from feedloom.sources.tables import Source, read_containing, read_geo_tagged, read_table, require_times
 
 
 @job("hashtag_posts", shows_schema=True)
@@ -25,10 +24,10 @@ def hashtags_with(spark: SparkSession, source: Source, theme: str = THEME) -> Da
 def hashtags_with_rule(spark: SparkSession, source: Source, theme: str = THEME) -> DataFrame:
     """The hashtags that go with any chosen hashtag, from the sampled feed and so without a filtered one.
 
-    The posts that carry ``#<theme>`` in any case are picked out, and then counted as in ``hashtags_with``.
+    The posts that carry ``#<theme>`` in any case are picked out, and all their other hashtags are counted exactly
+    as written, also those that contain the theme.
     """
-    carriers = _tagged(spark, source, "posts").where(text.has_token(post_text(), f"#{theme}"))
-    return hashtags.companion_counts(carriers, theme)
+    return hashtags.counts_beside(_tagged(spark, source, "posts"), f"#{theme}")
 
 
 @job("hashtag_posts", "posts", shown_by=["-lift", "tag"])
@@ -57,6 +56,7 @@ def trending_hashtags(spark: SparkSession, source: Source, limit: int = 10) -> D
     ``score`` is the rows of the day over one plus the daily mean of the seven days before, whose sum is
     ``prior_count``. A tag needs three rows on the day to be listed.
     """
+    require_times(spark, source, "posts")
     return hashtags.trending(_tagged(spark, source, "posts"), limit)
 
 

@@ -26,7 +26,7 @@ WHERE starts_with(Hashtags, '#') AND NOT contains(lower(Hashtags), 'america') GR
 HASHTAGS_WITH_RULE_SQL = f"""
 SELECT Hashtags, count(*) AS count
 FROM (SELECT unnest({TOKENS}) AS Hashtags FROM posts WHERE list_contains({LOWER_TOKENS}, '#america'))
-WHERE starts_with(Hashtags, '#') AND NOT contains(lower(Hashtags), 'america') GROUP BY ALL
+WHERE starts_with(Hashtags, '#') AND lower(Hashtags) <> '#america' GROUP BY ALL
 """
 
 HASHTAG_LIFT_SQL = f"""

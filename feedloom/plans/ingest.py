@@ -1,17 +1,27 @@
 """Jobs that land, check, combine and store the feeds and the lookups."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom import schemas
+from feedloom.functions import clock
 from feedloom.functions.posts import place_field
-from feedloom.operators import captures, feeds, loads, places, terms
+from feedloom.operators import captures, feeds, ledger, loads, places, terms
 from feedloom.plans.job import job
 from feedloom.sources import landing, records
-from feedloom.sources.store import StoredTable
-from feedloom.sources.tables import Source, read_chunk_names, read_feeds, read_geo_tagged, read_table
+from feedloom.sources.store import Load, StoredTable
+from feedloom.sources.tables import (
+    Source,
+    list_landed,
+    read_chunk_names,
+    read_feeds,
+    read_geo_tagged,
+    read_table,
+    require_times,
+)
 from feedloom.workspace import new_folder
 
 _LINE = ["folder", "capture_ms", "line_no"]
@@ -32,13 +42,16 @@ def land_feed_chunks(
 
 
 @job("feed_lines")
-def ingest_post_files(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def ingest_post_files(
+    spark: SparkSession, source: Source, output: str | None = None, lines_per_file: int = landing.LINES_PER_FILE
+) -> DataFrame:
     """Store the posts among the raw lines, quarantine the bad lines, and list the stored posts.
 
     A post is a whole JSON object with an id and a text. The table keeps its full nested record; the result shows
     its position, main fields and first place. Blank lines are dropped, and any other line is kept with a reason.
+    ``lines_per_file`` is the size at which a capturing client rotated its chunks, by which their lines are numbered.
     """
-    lines = read_table(spark, source, "feed_lines", numbered=True)
+    lines = read_table(spark, source, "feed_lines", numbered=True, lines_per_file=lines_per_file)
     posts, _ = loads.ingest_lines(lines, output or new_folder(spark, "ingested"))
     first_place = [place_field(name).alias(name) for name in ("country", "full_name")]
     return posts.select(*_LINE, _post_id(), "data.lang", "data.text", "data.geo.place_id", *first_place)
@@ -58,11 +71,15 @@ def land_account_lookups(spark: SparkSession, source: Source, output: str | None
 
 @job("feed_lines")
 def select_post_fields(
-    spark: SparkSession, source: Source, fields: Sequence[str] = ("data.id", "data.geo")
+    spark: SparkSession,
+    source: Source,
+    fields: Sequence[str] = ("data.id", "data.geo"),
+    lines_per_file: int = landing.LINES_PER_FILE,
 ) -> DataFrame:
     """Only the requested fields of the raw feed; by default the id and the geo-tag with its coordinates.
 
-    ``data.geo`` becomes place_id, lon and lat. Any other field is named by its path, with underscores.
+    ``data.geo`` becomes place_id, lon and lat. Any other field is named by its path, with underscores. Lines are
+    numbered as in ``ingest_post_files``.
     """
     point = F.col("data.geo.coordinates.coordinates")
     flattened = {
@@ -72,7 +89,7 @@ def select_post_fields(
     columns = [_post_id()]
     for path in fields:
         columns += flattened.get(path, [F.col(path).alias(path.replace(".", "_"))])
-    lines = read_table(spark, source, "feed_lines", numbered=True)
+    lines = read_table(spark, source, "feed_lines", numbered=True, lines_per_file=lines_per_file)
     return records.select_fields(lines, fields).select(*_LINE, *columns)
 
 
@@ -132,17 +149,39 @@ def compact_posts_by_day(spark: SparkSession, source: Source, output: str | None
     return loads.compaction_summary(loads.compact_by_day(posts, output or new_folder(spark, "compacted")).read())
 
 
+@job("feed_lines", "posts", shown_by=["source", "day"])
+def backfill_post_times(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    offset: int = 0,
+    tables: Sequence[str] = ("feed_lines", "posts"),
+) -> DataFrame:
+    """Recover from its id when each post was written, so that jobs by time also cover raw captures.
+
+    The upper bits of a numeric id count milliseconds since ``offset``, which is 1288834974657 in the live feed.
+    All records with an id in the chosen ``tables`` are stored as one feed, and keep their own time if they have one.
+    Per table and day, ``recovered`` counts those dated by their id, and ``conflicts`` those whose own time differs
+    from it by a second or more. A raw line does not say when it landed, so it is taken to have done so at once.
+    """
+    inputs = {name: read_table(spark, source, name, numbered=True) for name in tables}
+    posts = {name: records.lines_as_posts(rows) if name == "feed_lines" else rows for name, rows in inputs.items()}
+    table = StoredTable(spark, output or new_folder(spark, "dated"))
+    table.replace(feeds.with_recovered_times(feeds.combine(posts), offset))
+    return feeds.recovery_summary(table.read(), offset)
+
+
 @job("posts")
 def post_archive_upsert(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Merge newly landed posts into an archive that holds the latest delivery of each post.
 
     A later delivery replaces all values, also by nulls; the first landing and the number of deliveries are kept.
-    A later run on the same ``output`` merges only the rows that have landed since.
+    A later run on the same ``output`` merges only the lines that it has not had, whatever their times.
     """
     archive = loads.open_archive(spark, output or new_folder(spark, "archive"))
-    for posts, load in loads.pending_loads(read_table(spark, source, "posts", numbered=True), archive):
-        loads.merge_posts(posts, archive, load)
-    return archive.read().select(
+    for posts, load in _pending_posts(spark, source, archive, recent=clock.WEEK):
+        loads.merge_posts(posts.where(~F.col("repeat")), archive, load)
+    return loads.archived_posts(archive).select(
         "post_id", "first_landed_at", "last_landed_at", "deliveries", "lang", "text", "country", "withheld"
     )
 
@@ -152,12 +191,13 @@ def daily_counts_refresh(spark: SparkSession, source: Source, output: str | None
     """Keep stored daily country counts up to date as new files land, however late their posts are.
 
     ``added`` is the part of a count that the latest load brought: the last week's files on a first run, and
-    on a later run on the same ``output`` the files that have landed since.
+    on a later run on the same ``output`` the lines that no earlier one had, whatever their times.
     """
+    require_times(spark, source, "posts")
     table = StoredTable(spark, output or new_folder(spark, "daily-counts"), partition_by="day")
-    for posts, load in loads.pending_loads(read_table(spark, source, "posts"), table):
+    for posts, load in _pending_posts(spark, source, table, recent=clock.WEEK):
         loads.add_counts(table, loads.daily_country_counts(posts), load)
-    added = F.when(F.col("load") == table.last_number(loads.BY_LANDING), F.col("added")).otherwise(0)
+    added = F.when(F.col("load") == table.last_number(ledger.LANDED), F.col("added")).otherwise(0)
     return table.read().select("day", "country", "count", added.alias("added"))
 
 
@@ -194,10 +234,13 @@ def distinct_reach_approx(spark: SparkSession, source: Source, output: str | Non
     """Store small daily sketches, and estimate from them the distinct posts, handles and hashtags.
 
     There is a row for each day of writing and for each week from Monday; a week merges the sketches of its days.
-    ``total_rows`` is exact, and the estimates have a standard error below 1%.
+    ``total_rows`` is exact, and the estimates have a standard error below 1%. A later run on the same ``output``
+    merges only new lines into the sketches of their days, so its input need not hold the earlier days.
     """
-    table = StoredTable(spark, output or new_folder(spark, "sketches"))
-    table.replace(feeds.daily_sketches(read_table(spark, source, "posts")))
+    require_times(spark, source, "posts")
+    table = StoredTable(spark, output or new_folder(spark, "sketches"), partition_by="day", rebalance=False)
+    for posts, load in _pending_posts(spark, source, table):
+        loads.merge_into_partitions(table, feeds.daily_sketches(posts), feeds.merge_sketches, load)
     return feeds.reach(table.read())
 
 
@@ -247,8 +290,16 @@ def landing_delay_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     ``p50``, ``p90`` and ``p99`` are approximate quantiles of the seconds from writing to landing. ``late_rows``
     is the exact number that took over a day, which the windowed streams leave out.
     """
+    require_times(spark, source, *schemas.FEEDS)
     return captures.landing_delays(feeds.combine(read_feeds(spark, source)))
 
 
+def _pending_posts(
+    spark: SparkSession, source: Source, table: StoredTable, recent: timedelta | None = None
+) -> Iterator[tuple[DataFrame, Load]]:
+    posts = read_table(spark, source, "posts", numbered=True)
+    return ledger.pending_loads(posts, table, list_landed(spark, source, "posts"), recent)
+
+
 def _post_id() -> Column:
     return F.col("data.id").alias("post_id")

@@ -89,6 +89,23 @@ SELECT epoch_ms({CAPTURE_MS})::DATE AS capture_day, count(*) AS kept_rows,
 FROM (SELECT DISTINCT ON (folder, file_name, line_no) * FROM posts WHERE data IS NOT NULL) GROUP BY ALL
 """
 
+BACKFILL_POST_TIMES_SQL = f"""
+WITH {PARSED_LINES},
+taken AS (
+    SELECT 'posts' AS source, data.id AS id, created_at AS own FROM posts
+    UNION ALL SELECT 'feed_lines', post_id, NULL FROM parsed
+),
+dated AS (
+    SELECT *, CASE WHEN regexp_full_match(id, '[0-9]+') THEN epoch_ms(try_cast(id AS BIGINT) // 4194304) END AS of_id,
+           coalesce(own, of_id) AS created_at
+    FROM taken WHERE id IS NOT NULL
+)
+SELECT source, created_at::DATE AS day, count(*) AS records, count(of_id) FILTER (own IS NULL) AS recovered,
+       count(*) FILTER (abs(epoch_us(own) - epoch_us(of_id)) >= 1e6) AS conflicts,
+       min(created_at) AS first_at, max(created_at) AS last_at
+FROM dated GROUP BY ALL
+"""
+
 POST_ARCHIVE_UPSERT_SQL = f"""
 SELECT data.id AS post_id, min(landed_at) OVER post AS first_landed_at, landed_at AS last_landed_at,
        count(*) OVER post AS deliveries, data.lang, data.text, {COUNTRY} AS country,

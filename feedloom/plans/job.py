@@ -17,7 +17,7 @@ class Job:
     plan: Plan
     reads: tuple[str, ...]
     shown_by: Sequence[str]
-    shown_rows: int
+    shown_rows: int | None
     shows_schema: bool
 
     @property
@@ -39,12 +39,12 @@ class Job:
 
 
 def job(
-    *reads: str, shown_by: Sequence[str] = (), shown_rows: int = 20, shows_schema: bool = False
+    *reads: str, shown_by: Sequence[str] = (), shown_rows: int | None = 20, shows_schema: bool = False
 ) -> Callable[[Plan], Plan]:
     """Mark a plan as a job that can be run by its name.
 
-    Its report has the first ``shown_rows`` by the columns ``shown_by``, where ``-`` means descending, and
-    with ``shows_schema`` starts with the schema of the input.
+    Its report has the first ``shown_rows``, or all if that is None, by the columns ``shown_by``, where ``-``
+    means descending. With ``shows_schema`` it starts with the schema of the input.
     """
 
     def mark(plan: Plan) -> Plan:

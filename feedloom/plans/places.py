@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from feedloom.operators import countries, feeds, places
 from feedloom.plans.job import job
 from feedloom.sources import records
-from feedloom.sources.tables import Source, read_geo_tagged, read_table
+from feedloom.sources.tables import Source, read_geo_tagged, read_table, require_times
 from feedloom.workspace import materialize
 
 
-@job("feed_lines", shown_rows=140)
+@job("feed_lines", shown_rows=None)
 def top_places(spark: SparkSession, source: Source, folder: str | None = None, limit: int = 20) -> DataFrame:
     """The most tagged places of each day's capture folder, or of one named folder.
 
@@ -40,6 +40,7 @@ def place_surges(spark: SparkSession, source: Source, limit: int = 5) -> DataFra
     ``expected`` spreads a place's rows over the days like those of all places, and ``surprise`` is the excess in
     standard deviations. A place needs three rows on the day to be listed.
     """
+    require_times(spark, source, "posts")
     return places.surges(read_geo_tagged(spark, source, "posts"), limit)
 
 
@@ -125,6 +126,18 @@ def geo_hotspots(spark: SparkSession, source: Source, min_posts: int = 3) -> Dat
     return places.hotspots(materialize(places.dense_cells(feeds.union_all(*located), min_posts), "cells"))
 
 
+@job("posts", "keyword_posts", shown_by=["-posts", "place_id"])
+def place_map(spark: SparkSession, source: Source) -> DataFrame:
+    """A position for each tagged place from the coordinates of its posts, so that its counts can go on a map.
+
+    ``lon`` and ``lat`` are the medians of its distinct points, which stray ones do not move, and ``radius_km`` is
+    their median distance from there. A place whose posts give no valid point has nulls.
+    """
+    tables = (read_table(spark, source, feed) for feed in ("posts", "keyword_posts"))
+    tagged = (posts.select(F.struct("data.id", "data.geo").alias("data")) for posts in tables)
+    return places.positions(feeds.union_all(*tagged))
+
+
 @job("posts", shown_by=["-posts", "country_code"])
 def withheld_by_country(spark: SparkSession, source: Source) -> DataFrame:
     """The posts that are withheld in each country, and how many of them for copyright.
@@ -156,15 +169,16 @@ def country_mentions_by_origin(spark: SparkSession, source: Source) -> DataFrame
     return countries.mentions_by_origin(posts, names)
 
 
-@job("posts", "country_names", shown_by=["-surprise", "origin"])
-def country_attention_bias(spark: SparkSession, source: Source) -> DataFrame:
+@job("posts", "country_names", shown_by=["p_value", "-surprise", "origin"])
+def country_attention_bias(spark: SparkSession, source: Source, level: float = 0.05) -> DataFrame:
     """Which differences between origins in the countries that they name are too large to be chance.
 
     ``expected`` is the count of a pair if all origins named countries alike, and ``surprise`` the difference in
-    standard deviations. Only pairs that occur are listed.
+    standard deviations. Every origin is paired with every named country, so avoidance shows too. ``p_value`` is
+    from Fisher's exact test, and the chance that any pair is wrongly called ``significant`` is below ``level``.
     """
     posts, names = read_geo_tagged(spark, source, "posts"), read_table(spark, source, "country_names")
-    return countries.attention_bias(posts, names)
+    return countries.attention_bias(posts, names, level)
 
 
 @job("posts", "country_names", shown_by=["-resident_share", "mentioned"])

@@ -109,6 +109,27 @@ SELECT lowest[1] AS cell_x, lowest[2] AS cell_y, count(*) AS cells, sum(weight):
 FROM labelled GROUP BY lowest
 """
 
+PLACE_MAP_SQL = """
+WITH pooled AS (
+    SELECT data.geo.place_id, data.id, data.geo.coordinates.coordinates AS pair FROM posts
+    UNION ALL SELECT data.geo.place_id, data.id, data.geo.coordinates.coordinates FROM keyword_posts
+),
+tags AS (SELECT * FROM pooled WHERE place_id IS NOT NULL AND id IS NOT NULL),
+points AS (
+    SELECT DISTINCT place_id, id, pair[1] AS x, pair[2] AS y FROM tags
+    WHERE len(pair) = 2 AND x BETWEEN -180 AND 180 AND y BETWEEN -90 AND 90 AND (x <> 0 OR y <> 0)
+),
+centres AS (SELECT place_id, quantile_disc(x, 0.5) AS lon, quantile_disc(y, 0.5) AS lat FROM points GROUP BY ALL),
+located AS (
+    SELECT place_id, count(*) AS points, lon, lat, quantile_disc(2 * 6371 * asin(sqrt(least(
+        sin(radians(y - lat) / 2) ** 2 + cos(radians(y)) * cos(radians(lat)) * sin(radians(x - lon) / 2) ** 2, 1
+    ))), 0.5) AS radius_km
+    FROM points JOIN centres USING (place_id) GROUP BY place_id, lon, lat
+)
+SELECT place_id, posts, coalesce(points, 0) AS points, lon, lat, radius_km
+FROM (SELECT place_id, count(DISTINCT id) AS posts FROM tags GROUP BY ALL) LEFT JOIN located USING (place_id)
+"""
+
 WITHHELD_BY_COUNTRY_SQL = """
 SELECT country_code, count(DISTINCT id) AS posts, count(DISTINCT id) FILTER (copyright) AS copyright_posts
 FROM (SELECT unnest(data.withheld.country_codes) AS country_code, data.id, data.withheld.copyright FROM posts)
@@ -131,9 +152,26 @@ FROM named WHERE origin IS NOT NULL GROUP BY origin, mentioned
 COUNTRY_ATTENTION_BIAS_SQL = f"""
 WITH {NAMED_COUNTRIES},
 counts AS (
-    SELECT origin AS part, mentioned AS label, count(*) AS count FROM named WHERE origin IS NOT NULL GROUP BY ALL
-),{SURPRISES}
-SELECT part AS origin, label AS mentioned, count, expected, surprise FROM surprises
+    SELECT origin, mentioned, count(*) AS count FROM named WHERE origin IS NOT NULL GROUP BY ALL
+),
+grid AS (
+    SELECT origin, mentioned, coalesce(count, 0) AS count, g, l, n, l * (g / n) AS expected
+    FROM (SELECT origin, sum(count)::BIGINT AS g FROM counts GROUP BY ALL)
+    CROSS JOIN (SELECT mentioned, sum(count)::BIGINT AS l FROM counts GROUP BY ALL)
+    CROSS JOIN (SELECT sum(count)::BIGINT AS n FROM counts)
+    LEFT JOIN counts USING (origin, mentioned)
+),
+tested AS (
+    SELECT origin, mentioned, count, expected, (count - expected) / sqrt(expected) AS surprise,
+           least(1, 2 * sum(exp(
+               lgamma(g + 1) + lgamma(n - g + 1) + lgamma(l + 1) + lgamma(n - l + 1) - lgamma(n + 1)
+               - lgamma(k + 1) - lgamma(g - k + 1) - lgamma(l - k + 1) - lgamma(n - g - l + k + 1)
+           ))) AS p_value
+    FROM grid, unnest(generate_series(greatest(g + l - n, 0), least(g, l))) AS possible(k)
+    WHERE CASE WHEN count * n < g * l THEN k <= count ELSE k >= count END
+    GROUP BY origin, mentioned, count, expected
+)
+SELECT *, p_value * count(*) OVER () < 0.05 AND greatest(count, expected) > 1 AS significant FROM tested
 """
 
 RESIDENTS_VS_FOREIGNERS_SQL = f"""

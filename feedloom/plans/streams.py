@@ -10,29 +10,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.operators import growth, handles, places, terms
 from feedloom.plans.job import job
-from feedloom.sources import records
-from feedloom.sources.tables import Source, read_table, stream_table
+from feedloom.sources import landing, records
+from feedloom.sources.tables import Source, read_table, require_times, stream_table
 from feedloom.streaming import bursts, heavy_hitters, overlap, unique, windows
 from feedloom.streaming.sinks import CATCH_UP, Pace, Sink
 from feedloom.workspace import new_folder
 
 
 def _open(
-    spark: SparkSession, source: Source, table: str, output: str | None, pace: Pace, numbered: bool = False
+    spark: SparkSession, source: Source, table: str, output: str | None, pace: Pace, **numbering: int
 ) -> tuple[DataFrame, Sink]:
     sink = Sink(spark, output or new_folder(spark, "stream"), pace)
-    return stream_table(spark, source, table, pace.files_per_batch, numbered), sink
+    return stream_table(spark, source, table, pace.files_per_batch, **numbering), sink
 
 
 @job("feed_lines", shown_by=["folder", "quarantined"])
 def ingest_lines_stream(
-    spark: SparkSession, source: Source, output: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    pace: Pace = CATCH_UP,
+    lines_per_file: int = landing.LINES_PER_FILE,
 ) -> DataFrame:
     """Parse each landed chunk once into a table of posts and quarantined lines, and count both per folder.
 
-    Lines are judged as in ``ingest_post_files``, which rebuilds its table where this one appends to it.
+    Lines are judged and numbered as in ``ingest_post_files``, which rebuilds its table where this one appends to it.
     """
-    lines, sink = _open(spark, source, "feed_lines", output, pace, numbered=True)
+    lines, sink = _open(spark, source, "feed_lines", output, pace, numbered=True, lines_per_file=lines_per_file)
     return sink.append(records.check_lines(lines)).groupBy("folder", "quarantined").count()
 
 
@@ -131,6 +135,7 @@ def daily_top_place_stream(
     The day is that of writing, and the current one is shown as it fills. ``total`` is all its rows with a named
     place.
     """
+    require_times(spark, source, "posts")
     return windows.daily_top_place(*_open(spark, source, "posts", output, pace))
 
 
@@ -143,6 +148,7 @@ def country_mentions_stream(
     Names are found as in ``country_mentions``, and ``total`` sums all countries of the hour. Posts that land more
     than a day after they were written are left out.
     """
+    require_times(spark, source, "posts")
     posts, sink = _open(spark, source, "posts", output, pace)
     return windows.hourly_top_country(posts, read_table(spark, source, "country_names"), sink)
 
@@ -156,6 +162,7 @@ def hashtag_window_stream(
     ``count`` is the window's rows that carry the lower-cased tag. Posts that land more than a day after they were
     written are left out.
     """
+    require_times(spark, source, "hashtag_posts")
     return windows.sliding_tag_counts(*_open(spark, source, "hashtag_posts", output, pace))
 
 
@@ -168,6 +175,7 @@ def hashtag_bursts_stream(
     A gap of more than ``pause_hours`` between two uses ends a burst. Bursts of three rows or more are returned,
     also those still going on. Posts that land more than a day late are left out.
     """
+    require_times(spark, source, "posts")
     return bursts.tag_bursts(*_open(spark, source, "posts", output, pace), timedelta(hours=pause_hours))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.operators import handles, ranking, terms
 from feedloom.plans.job import job
-from feedloom.sources.tables import Source, read_containing, read_geo_tagged, read_table
+from feedloom.sources.tables import Source, read_containing, read_geo_tagged, read_table, require_times
 
 
 @job("keyword_posts")
@@ -116,6 +116,7 @@ def mentions_vs_follower_gain(spark: SparkSession, source: Source) -> DataFrame:
     A day has a row if the account was read on it and on the day before. ``mentions`` counts the distinct posts
     written that day that name the account's last username of the day.
     """
+    require_times(spark, source, "posts")
     posts, lookups = _mentioning(spark, source), read_table(spark, source, "account_lookups")
     return handles.mentions_beside_gain(posts, lookups)
 
@@ -127,6 +128,7 @@ def mention_audience(spark: SparkSession, source: Source) -> DataFrame:
     There is one row per post and handle. It has the handle's latest reading up to that moment, or nulls if the
     handle was only looked up later.
     """
+    require_times(spark, source, "posts")
     return handles.audience(_mentioning(spark, source), read_table(spark, source, "account_lookups"))
 
 

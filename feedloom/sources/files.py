@@ -1,5 +1,6 @@
 """The few file operations that DataFrames don't offer, on any file system that Hadoop can reach."""
 
+import contextlib
 import uuid
 from collections.abc import Callable
 
@@ -30,6 +31,23 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    """The start of one file at or below a path that is neither hidden from Spark nor empty, if there is any."""
+    system, location = _locate(spark, path)
+    listings = [system.listStatusIterator(location)]
+    while listings:
+        if not listings[-1].hasNext():
+            listings.pop()
+        elif (status := listings[-1].next()).getPath().getName().startswith(("_", ".")):
+            continue
+        elif status.isDirectory():
+            listings.append(system.listStatusIterator(status.getPath()))
+        elif status.getLen():
+            with contextlib.closing(system.open(status.getPath())) as stream:
+                return bytes(stream.readNBytes(count))
+    return b""
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     system, location = _locate(spark, path)

@@ -1,7 +1,7 @@
 """Landing folders: rotated chunks of JSON lines, and snapshot files that hold one JSON document each.
 
 A chunk lies either where a capturing client leaves it, as ``<folder>/<chunk name>``, or where
-:func:`land_chunks` puts it, as ``folder=<folder>/chunk_name=<chunk name>/offset=0/<part file>``.
+:func:`land_chunks` puts it, as ``folder=<folder>/chunk_name=<chunk name>/offset=0/first_line=<n>/<part file>``.
 The readers take ``spark.read`` or ``spark.readStream`` and search the whole tree below a path.
 """
 
@@ -22,7 +22,10 @@ Reader = DataFrameReader | DataStreamReader
 # Lines per chunk of the sampled feed; the hashtag feed rotates at 50 and the keyword feed at 10.
 LINES_PER_FILE = 1000
 
-_WRITTEN_CHUNK = r"/folder=(?:__HIVE_DEFAULT_PARTITION__|([^/]*))/chunk_name=([^/]*)/offset=([0-9]+)/[^/]*\z"
+_WRITTEN_CHUNK = (
+    r"/folder=(?:__HIVE_DEFAULT_PARTITION__|([^/]*))/chunk_name=([^/]*)/offset=([0-9]+)"
+    r"(?:/first_line=(-?[0-9]+))?/[^/]*\z"
+)
 
 
 def land_chunks(lines: DataFrame, root: str, lines_per_file: int = LINES_PER_FILE) -> None:
@@ -40,13 +43,15 @@ def land_chunks(lines: DataFrame, root: str, lines_per_file: int = LINES_PER_FIL
         chunks = _not_yet_landed(chunks, root)
     else:
         chunks = chunks.repartition("folder", "chunk_name").withColumn("offset", F.lit(0))
+    place = ["folder", "chunk_name", "offset", "first_line"]
     (
-        chunks.sortWithinPartitions("folder", "chunk_name", "offset", "line_no")
-        .select("folder", "chunk_name", "offset", "line_text")
+        chunks.withColumn("first_line", F.min("line_no").over(Window.partitionBy("folder", "chunk_name")))
+        .sortWithinPartitions(*place, "line_no")
+        .select(*place, "line_text")
         .write.mode("append")
         # Under the default attempt id, the commit would also publish what a stopped run had staged.
         .option("mapreduce.job.application.attempt.id", 1 + secrets.randbits(30))
-        .partitionBy("folder", "chunk_name", "offset")
+        .partitionBy(*place)
         .text(root, lineSep="\n")
     )
 
@@ -72,9 +77,9 @@ def _not_yet_landed(chunks: DataFrame, root: str) -> DataFrame:
 
 
 def list_chunks(spark: SparkSession, path: str) -> DataFrame:
-    """The folder, file_name and ``length`` in bytes of every chunk file below ``path``. No file is opened."""
+    """The folder, file_name, landed_at and ``length`` in bytes of every chunk file below ``path``. None is opened."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return listing.withColumns(_chunk_columns(F.col("_metadata.file_path"))).select("folder", "file_name", "length")
+    return _located(listing).select("folder", "file_name", "landed_at", "length")
 
 
 def chunk_inventory(spark: SparkSession, root: str) -> DataFrame:
@@ -86,8 +91,7 @@ def chunk_inventory(spark: SparkSession, root: str) -> DataFrame:
         .groupBy("folder", F.col("file_name").alias("chunk_name"))
         .agg(F.sum("lines").alias("lines"), F.sum(F.length("content") - F.col("lines")).alias("chars"))
     )
-    numbers = F.substr("chunk_name", F.length("folder") + 2)
-    capture_ms, seq = (F.regexp_extract(numbers, r"(-?\d+)-(-?\d+)", group).cast("bigint") for group in (1, 2))
+    capture_ms, seq = _numbers_after_folder("chunk_name")
     return chunks.select(
         "folder", capture_ms.alias("capture_ms"), seq.alias("seq"), "chunk_name", "lines", "chars"
     )
@@ -96,27 +100,32 @@ def chunk_inventory(spark: SparkSession, root: str) -> DataFrame:
 def read_lines(reader: Reader, path: str, numbered: bool = False) -> DataFrame:
     """Every line of the chunks below ``path``: folder, file_name, landed_at and line_text.
 
-    With ``numbered``, ``line_no`` counts the lines of each chunk from 1. That reads a chunk in one piece,
-    which suits rotated chunks; without it, Spark splits files of any size.
+    With ``numbered``, ``line_no`` counts the lines of each chunk from 1, and ``capture_line_no`` those of the
+    connection where the path records them. That reads a chunk in one piece, which suits rotated chunks; without
+    it, Spark splits files of any size.
     """
     chunks = _scan(reader, path, whole_files=numbered)
     place = ["folder", "file_name", "landed_at"]
     if not numbered:
         return chunks.select(*place, F.col("content").alias("line_text"))
     each_line = F.regexp_extract_all("content", F.lit(r"(?!\z)([^\r\n]*)(?:\r\n|\r|\n|\z)"), 1)
-    lines = chunks.select(*place, "offset", F.posexplode(each_line).alias("index", "line_text"))
-    return lines.select(*place, (F.col("offset") + F.col("index") + 1).alias("line_no"), "line_text")
+    lines = chunks.select(*place, "offset", "first_line", F.posexplode(each_line).alias("index", "line_text"))
+    in_chunk, in_capture = F.col("offset") + F.col("index") + 1, F.col("first_line") + F.col("index")
+    return lines.select(*place, in_chunk.alias("line_no"), in_capture.alias("capture_line_no"), "line_text")
 
 
 def read_feed_lines(
     reader: Reader, path: str, numbered: bool = False, lines_per_file: int = LINES_PER_FILE
 ) -> DataFrame:
-    """The landed lines by connection, as :func:`land_chunks` takes them."""
+    """The landed lines by connection, as :func:`land_chunks` takes them.
+
+    Its chunks record their first line. Those of a capturing client are numbered by ``lines_per_file``.
+    """
     name = F.col("file_name")
-    columns = ["folder", capture_millis(name).alias("capture_ms")]
+    columns = ["folder", F.coalesce(_numbers_after_folder("file_name")[0], capture_millis(name)).alias("capture_ms")]
     if numbered:
         earlier_lines = F.greatest((chunk_number(name) - 1) * lines_per_file - 1, F.lit(0))
-        columns.append((earlier_lines + F.col("line_no")).alias("line_no"))
+        columns.append(F.coalesce("capture_line_no", earlier_lines + F.col("line_no")).alias("line_no"))
     return read_lines(reader, path, numbered).select(*columns, "line_text")
 
 
@@ -128,7 +137,7 @@ def read_posts(reader: Reader, path: str, numbered: bool = False, clues: Sequenc
     line = F.col("line_text")
     wanted = records.may_hold(line, clues) if clues else ~records.is_blank(line)
     posts = records.parse_objects(read_lines(reader, path, numbered).where(wanted), "line_text", schemas.POST)
-    return posts.drop("line_text", "complete").withColumn("created_at", clock.instant(None))
+    return posts.drop("line_text", "complete", "capture_line_no").withColumn("created_at", clock.instant(None))
 
 
 def read_responses(reader: Reader, path: str) -> DataFrame:
@@ -143,23 +152,33 @@ def read_responses(reader: Reader, path: str) -> DataFrame:
     )
 
 
+def _numbers_after_folder(chunk_name: str) -> list[Column]:
+    """The capture and the number, of any length, in a name that :func:`land_chunks` gave; null in most others."""
+    numbers = F.when(F.startswith(chunk_name, "folder"), F.substr(chunk_name, F.length("folder") + 1))
+    return [F.regexp_extract(numbers, r"\A-(-?\d+)-(-?\d+)\z", group).try_cast("bigint") for group in (1, 2)]
+
+
 def _scan(reader: Reader, path: str, whole_files: bool) -> DataFrame:
     text = reader.option("recursiveFileLookup", True).text(path, wholetext=whole_files)
+    return _located(text).withColumnRenamed("value", "content")
+
+
+def _located(scanned: DataFrame) -> DataFrame:
     landed_ms = F.unix_millis(F.col("_metadata.file_modification_time"))
     landed = {"landed_ms": landed_ms, "landed_at": clock.from_millis(landed_ms)}
-    located = text.withColumns({**_chunk_columns(F.col("_metadata.file_path")), **landed})
-    return located.withColumnRenamed("value", "content")
+    return scanned.withColumns({**_chunk_columns(F.col("_metadata.file_path")), **landed})
 
 
 def _chunk_columns(uri: Column) -> dict[str, Column]:
-    """The folder, name and line offset of the chunk that a file belongs to, in either layout."""
+    """The folder and name of the chunk that a file belongs to, and where in it the file starts, in either layout."""
     written = uri.contains("/chunk_name=")
-    folder, name, offset = (F.regexp_extract(uri, _WRITTEN_CHUNK, group) for group in (1, 2, 3))
+    folder, name, offset, first_line = (F.regexp_extract(uri, _WRITTEN_CHUNK, group) for group in (1, 2, 3, 4))
     parent, last = F.substring_index(F.substring_index(uri, "/", -2), "/", 1), F.substring_index(uri, "/", -1)
     return {
         "folder": _unescape(F.when(written, _unescape(folder)).otherwise(parent)),
         "file_name": _unescape(F.when(written, _unescape(name)).otherwise(last)),
         "offset": F.coalesce(offset.try_cast("bigint"), F.lit(0)),
+        "first_line": first_line.try_cast("bigint"),
     }
 
 

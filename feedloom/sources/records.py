@@ -102,6 +102,18 @@ def select_fields(lines: DataFrame, fields: Iterable[str]) -> DataFrame:
     return parsed.where(F.col("data.id").isNotNull()).drop("line_text", "complete")
 
 
+def connection_as_chunk() -> Column:
+    """A file name for lines that are numbered by connection, under which the whole connection is one chunk."""
+    return F.concat_ws("-", "folder", "capture_ms", F.lit(1))
+
+
+def lines_as_posts(lines: DataFrame) -> DataFrame:
+    """Raw lines as rows of a feed, without times. A line that is no whole object has null ``data``."""
+    times = {name: clock.instant(None) for name in ("landed_at", "created_at")}
+    parsed = parse_objects(lines, "line_text", schemas.POST).withColumns({"file_name": connection_as_chunk(), **times})
+    return parsed.select(*schemas.TABLES["posts"].names)
+
+
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Turn raw lookup responses into snapshots; one that is not a whole object has null ``data``."""
     parsed = parse_objects(responses, "body", schemas.SNAPSHOT)

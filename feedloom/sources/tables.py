@@ -1,15 +1,17 @@
 """The input tables by name, as batches or streams, from Parquet, stored tables or landing folders.
 
 A source is a directory, or a mapping from table names to paths. A directory holds each table either as
-``<name>.parquet`` or as a folder ``<name>``. A path that ends in ``.parquet`` is a Parquet file or a folder
-of them. Any other path is a table that a job has stored, or else a landing folder of JSON.
+``<name>.parquet`` or as a folder ``<name>``. What a path holds is told from its content: a table that a job has
+stored, Parquet files, or else a landing folder of JSON.
 """
 
+import enum
 import os
 import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedloom import schemas
 from feedloom.functions.posts import is_geo_tagged, post_text
@@ -19,11 +21,24 @@ from feedloom.sources.store import StoredTable
 
 Source = str | os.PathLike | Mapping[str, str]
 
+_PARQUET_MAGIC = b"PAR1"
+
 
 class MissingInput(FileNotFoundError):
     """A table that a job reads is not in its source."""
 
 
+class UnsuitableInput(ValueError):
+    """A table is there, but does not hold what the job needs."""
+
+
+class _Kind(enum.Enum):
+    DECLARED = "Parquet with the declared columns, as its name promises"
+    PARQUET = "other Parquet files, such as a stream's output"
+    STORED = "a stored table"
+    LANDING = "a landing folder"
+
+
 def locate(spark: SparkSession, source: Source, name: str) -> str:
     """The path of a table, or :class:`MissingInput`."""
     if isinstance(source, Mapping):
@@ -37,15 +52,22 @@ def locate(spark: SparkSession, source: Source, name: str) -> str:
     raise MissingInput(f"input table {name} not found at {' or '.join(candidates) or 'any given path'}")
 
 
-def read_table(spark: SparkSession, source: Source, name: str, numbered: bool = False) -> DataFrame:
-    """A table with its declared schema. Landing folders yield ``line_no`` only if ``numbered``."""
+def read_table(
+    spark: SparkSession, source: Source, name: str, numbered: bool = False, lines_per_file: int = landing.LINES_PER_FILE
+) -> DataFrame:
+    """A table with its declared schema. Landing folders yield ``line_no`` only if ``numbered``.
+
+    ``lines_per_file`` is the size of the chunks of raw lines that a capturing client has landed.
+    """
     path = locate(spark, source, name)
-    if path.endswith(".parquet"):
-        return spark.read.schema(schemas.TABLES[name]).parquet(path)
-    if _is_landing_folder(spark, path):
-        return _landed(spark.read, path, name, numbered)
-    stored = StoredTable(spark, path).read()
-    return records.parse_responses(stored) if name == "account_lookups" else stored
+    match _kind(spark, path):
+        case _Kind.DECLARED:
+            return spark.read.schema(schemas.TABLES[name]).parquet(path)
+        case _Kind.PARQUET:
+            return _as_table(spark.read.parquet(path), name, path)
+        case _Kind.STORED:
+            return _as_table(StoredTable(spark, path).read(), name, path)
+    return _landed(spark.read, path, name, numbered, lines_per_file)
 
 
 def read_geo_tagged(spark: SparkSession, source: Source, feed: str) -> DataFrame:
@@ -58,11 +80,15 @@ def read_containing(spark: SparkSession, source: Source, feed: str, fragments: S
     return _read_likely(spark, source, feed, fragments).where(contains_any(post_text(), fragments))
 
 
+def list_landed(spark: SparkSession, source: Source, feed: str) -> DataFrame | None:
+    """The folder, file_name and landed_at of each file of a feed that is a landing folder; None for any other."""
+    path = locate(spark, source, feed)
+    return landing.list_chunks(spark, path) if _kind(spark, path) is _Kind.LANDING else None
+
+
 def read_chunk_names(spark: SparkSession, source: Source, feed: str) -> DataFrame:
     """The folder and file_name of each chunk of a feed, once or more. A landing folder is only listed."""
-    path = locate(spark, source, feed)
-    chunks = landing.list_chunks(spark, path) if _is_landing_folder(spark, path) else read_table(spark, source, feed)
-    return chunks.select("folder", "file_name")
+    return (list_landed(spark, source, feed) or read_table(spark, source, feed)).select("folder", "file_name")
 
 
 def read_feeds(spark: SparkSession, source: Source, numbered: bool = False) -> dict[str, DataFrame]:
@@ -70,39 +96,81 @@ def read_feeds(spark: SparkSession, source: Source, numbered: bool = False) -> d
     return {name: read_table(spark, source, name, numbered) for name in schemas.FEEDS}
 
 
+def require_times(spark: SparkSession, source: Source, *feeds: str) -> None:
+    """Refuse a feed that is made of raw records, which do not say when a post was written."""
+    for feed in feeds:
+        path = locate(spark, source, feed)
+        kind = _kind(spark, path)
+        if kind is _Kind.DECLARED:
+            continue
+        if kind is not _Kind.LANDING:
+            posts = read_table(spark, source, feed)
+            if not posts.dropna(subset="created_at").isEmpty() or posts.isEmpty():
+                continue
+        raise UnsuitableInput(f"{path} does not say when its posts were written; run backfill_post_times on it first")
+
+
 def stream_table(
-    spark: SparkSession, source: Source, name: str, files_per_batch: int, numbered: bool = False
+    spark: SparkSession,
+    source: Source,
+    name: str,
+    files_per_batch: int,
+    numbered: bool = False,
+    lines_per_file: int = landing.LINES_PER_FILE,
 ) -> DataFrame:
     """A table as a stream that takes up its files, present and future, in order of arrival."""
     path = locate(spark, source, name)
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     # By default a stream silently skips files whose time stamp is a week behind the newest one.
     reader = reader.option("maxFileAge", "36500d")
-    if path.endswith(".parquet"):
-        # A stream refuses the path of a single file, but accepts a pattern that matches it.
-        pattern = re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path).removesuffix("parquet") + "{parquet}"
-        return reader.schema(schemas.TABLES[name]).parquet(pattern)
-    if not _is_landing_folder(spark, path):
-        raise ValueError(f"{path} is a stored table, whose loads may replace rows, and cannot be read as a stream")
-    return _landed(reader, path, name, numbered)
+    match _kind(spark, path):
+        case _Kind.DECLARED:
+            # A stream refuses the path of a single file, but accepts a pattern that matches it.
+            pattern = re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path).removesuffix("parquet") + "{parquet}"
+            return reader.schema(schemas.TABLES[name]).parquet(pattern)
+        case _Kind.PARQUET:
+            return _as_table(reader.schema(spark.read.parquet(path).schema).parquet(path), name, path)
+        case _Kind.STORED:
+            raise UnsuitableInput(f"{path} is a stored table, whose loads may replace rows, so it cannot be followed")
+    return _landed(reader, path, name, numbered, lines_per_file)
 
 
 def _read_likely(spark: SparkSession, source: Source, feed: str, clues: Sequence[str]) -> DataFrame:
     path = locate(spark, source, feed)
-    if _is_landing_folder(spark, path):
+    if _kind(spark, path) is _Kind.LANDING:
         return landing.read_posts(spark.read, path, clues=clues)
     return read_table(spark, source, feed)
 
 
-def _is_landing_folder(spark: SparkSession, path: str) -> bool:
-    return not path.endswith(".parquet") and not StoredTable(spark, path).exists()
-
-
-def _landed(reader: landing.Reader, path: str, name: str, numbered: bool) -> DataFrame:
+def _kind(spark: SparkSession, path: str) -> _Kind:
+    if StoredTable(spark, path).exists():
+        return _Kind.STORED
+    if path.endswith(".parquet"):
+        return _Kind.DECLARED
+    if files.exists(spark, f"{path}/checkpoint/metadata"):
+        raise UnsuitableInput(f"{path} is the output of a stream; its table is {path}/result")
+    return _Kind.PARQUET if files.first_bytes(spark, path, len(_PARQUET_MAGIC)) == _PARQUET_MAGIC else _Kind.LANDING
+
+
+def _as_table(rows: DataFrame, name: str, path: str) -> DataFrame:
+    """What a job or a warehouse has stored as the table of that name, without any quarantined lines."""
+    declared = schemas.TABLES[name]
+    if name == "account_lookups" and "body" in rows.columns:
+        return records.parse_responses(rows)
+    if {"quarantined", "data"} <= set(rows.columns):
+        rows = rows.where("NOT quarantined").drop("line_text").withColumn("file_name", records.connection_as_chunk())
+    lacking = [field for field in declared if field.name not in rows.columns]
+    optional = ("landed_at", "created_at", "includes")
+    if needed := [field.name for field in lacking if field.name not in optional]:
+        raise UnsuitableInput(f"{path} cannot be the table {name}, for it lacks the columns {', '.join(needed)}")
+    return rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in lacking}).select(*declared.names)
+
+
+def _landed(reader: landing.Reader, path: str, name: str, numbered: bool, lines_per_file: int) -> DataFrame:
     if name in schemas.FEEDS:
         return landing.read_posts(reader, path, numbered)
     if name == "feed_lines":
-        return landing.read_feed_lines(reader, path, numbered)
+        return landing.read_feed_lines(reader, path, numbered, lines_per_file)
     if name == "lookup_responses":
         return landing.read_responses(reader, path)
     if name == "account_lookups":

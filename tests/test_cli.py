@@ -101,6 +101,33 @@ def test_show_prints_the_schema_and_the_uncut_ranking_of_one_folder(run, capture
     assert printed.index("line_text: string") < printed.index(LONG_NAME) < printed.index("Alba")
 
 
+def test_the_ranking_of_every_folder_is_shown(run, tmp_path):
+    texts = [made_up.post_line(places=[made_up.place(f"Town {number}")]) for number in range(20)]
+    lines = [line for day in range(9) for line in made_up.numbered_lines(texts, folder=f"day-{day}")]
+    _, printed = run("show", "top_places", "--input", made_up.write_tables(tmp_path, feed_lines=lines))
+    assert printed.count("Town") == 180
+
+
+def test_a_source_without_times_ends_with_a_message(run, capture_folder):
+    status, printed = run("show", "trending_hashtags", "--table", f"posts={capture_folder}")
+    assert status == 2
+    assert "does not say when its posts were written" in printed
+
+
+def test_times_can_be_recovered_for_one_table_alone(run, capture_folder):
+    options = ["--table", f"posts={capture_folder}", "--set", 'tables=["posts"]']
+    status, printed = run("show", "backfill_post_times", *options)
+    assert (status, printed.count("|posts")) == (0, 1)
+
+
+def test_unused_lists_what_a_rerun_has_replaced(run, capture_folder, tmp_path):
+    for _ in range(2):
+        run("run", "compact_posts_by_day", "--table", f"posts={capture_folder}", "--output", tmp_path, "--refresh")
+    [replaced] = tmp_path.glob("compact_posts_by_day.data/version=1-*/capture_day=*")
+    assert run("unused", tmp_path / "compact_posts_by_day.data") == (0, f"{replaced}\n")
+    assert run("unused", capture_folder)[0] == 2
+
+
 def test_show_takes_parameters_and_can_cut_rows_and_values(run, capture_folder):
     options = ["--table", f"posts={capture_folder}", "--set", "position=1", "--rows", 1, "--truncate", 20]
     _, printed = run("show", "second_place_counts", *options)

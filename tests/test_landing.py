@@ -7,7 +7,7 @@ import pytest
 
 from feedloom.plans import ingest, places, runner
 from feedloom.sources import landing, records
-from feedloom.sources.tables import MissingInput, read_table, stream_table
+from feedloom.sources.tables import MissingInput, UnsuitableInput, read_table, stream_table
 from tests import made_up
 from tests.compare import SQL, assert_matches_sql, assert_same_rows, rows_of
 
@@ -139,6 +139,75 @@ def test_what_one_job_stores_is_input_for_the_next(spark, odd_tables, tmp_path):
         stream_table(spark, source, "posts", files_per_batch=1)
 
 
+@pytest.mark.parametrize("lines_per_file", [10, 50, 1000])
+def test_line_numbers_survive_landing_at_any_chunk_size(spark, odd_tables, tmp_path, lines_per_file):
+    ingest.land_feed_chunks(spark, odd_tables, str(tmp_path / "feed_lines"), lines_per_file)
+    for name in ("ingest_post_files", "select_post_fields"):
+        assert_matches_sql(runner.JOBS[name].plan(spark, tmp_path), odd_tables, SQL[name])
+
+
+def test_the_chunks_of_a_client_are_numbered_by_their_stated_size(spark, tmp_path):
+    for seq, lines in ((1, range(1, 10)), (3, range(20, 23))):
+        records_text = "".join(made_up.post_line(post_id=str(line_no)) + "\n" for line_no in lines)
+        (tmp_path / f"feed-{made_up.START_MS}-{seq}").write_text(records_text)
+    rows = ingest.ingest_post_files(spark, {"feed_lines": tmp_path}, lines_per_file=10).collect()
+    assert sorted((row.line_no, int(row.post_id)) for row in rows) == [(at, at) for at in (*range(1, 10), 20, 21, 22)]
+
+
+@pytest.mark.parametrize(("name", "table"), [("ingest_post_files", ""), ("ingest_lines_stream", "/result")])
+def test_ingested_lines_are_input_for_the_next_job_without_the_quarantine(spark, tmp_path, name, table):
+    lines = made_up.numbered_lines([made_up.post_line(places=[made_up.place()]), *made_up.BAD_LINES])
+    runner.JOBS[name].plan(spark, made_up.write_tables(tmp_path / "in", feed_lines=lines), str(tmp_path / "out"))
+    source = dict.fromkeys(["posts", "keyword_posts", "feed_lines"], f"{tmp_path}/out{table}")
+    assert rows_of(places.country_counts(spark, source)) == [("Norland", 1)]
+    assert rows_of(places.top_place_per_day(spark, source)) == [(1, "Alba, Norland", 1, 1)]
+    with pytest.raises(UnsuitableInput, match="line_text"):
+        places.top_places(spark, source)
+    with pytest.raises(UnsuitableInput, match="when its posts were written"):
+        places.place_surges(spark, source)
+    if table:
+        assert rows_of(runner.JOBS["place_text_feed_stream"].plan(spark, source)) == [("Alba, Norland", "hello")]
+
+
+def test_parquet_is_recognised_under_any_name_and_refused_if_it_is_another_table(spark, odd_tables, tmp_path):
+    read_table(spark, odd_tables, "keyword_posts").write.partitionBy("folder").parquet(str(tmp_path / "keyword_posts"))
+    assert_matches_sql(places.country_counts(spark, tmp_path), odd_tables, SQL["country_counts"])
+    with pytest.raises(UnsuitableInput, match="lacks the columns"):
+        read_table(spark, {"feed_rules": tmp_path / "keyword_posts"}, "feed_rules")
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "daily_top_place_stream",
+        "country_mentions_stream",
+        "hashtag_window_stream",
+        "hashtag_bursts_stream",
+        "trending_hashtags",
+        "place_surges",
+        "daily_counts_refresh",
+        "distinct_reach_approx",
+        "landing_delay_quantiles",
+        "mention_audience",
+        "mentions_vs_follower_gain",
+    ],
+)
+def test_jobs_by_time_of_writing_refuse_raw_records(spark, landing_folders, name):
+    with pytest.raises(UnsuitableInput, match="backfill_post_times"):
+        runner.JOBS[name].plan(spark, landing_folders)
+
+
+def test_recovered_times_let_jobs_by_time_cover_a_landing_folder(spark, tmp_path):
+    (tmp_path / "posts").mkdir()
+    post_id = str((made_up.START_MS - 1000) * 2**22 + 17)
+    (tmp_path / "posts" / "chunk").write_text(made_up.post_line(post_id=post_id, places=[made_up.place()]))
+    for _ in range(2):
+        summary = ingest.backfill_post_times(spark, tmp_path, str(tmp_path / "dated"), offset=1000, tables=["posts"])
+    assert rows_of(summary) == [("posts", made_up.START.date(), 1, 1, 0, made_up.START, made_up.START)]
+    counts = ingest.daily_counts_refresh(spark, {"posts": tmp_path / "dated"})
+    assert rows_of(counts) == [(made_up.START.date(), "Norland", 1, 1)]
+
+
 def test_top_places_can_run_on_one_folder(spark, odd_tables):
     assert rows_of(places.top_places(spark, odd_tables, folder="007")) == [("007", 1, "Esc", 1)]
 

@@ -1,13 +1,24 @@
 """The operators for hot keys give the plain results, and really spread a hot key over tasks."""
 
+import re
+from collections import Counter
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from feedloom.operators import ranking, skew
 from feedloom.plans import runner
+from tests import made_up
 from tests.compare import SQL, assert_matches_sql, assert_same_rows, rows_of
 
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "64",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+}
+
 
 def skewed(spark, rows: int):
     """Rows of which a third have the key 0 and some have none."""
@@ -38,7 +49,9 @@ def test_a_hot_timeline_is_cut_into_even_ranges_even_if_it_falls_into_one_moment
     assert_same_rows(rows_of(result), rows_of(expected))
 
 
-@pytest.mark.parametrize("name", ["follower_growth", "account_name_history", "username_handovers", "mention_audience"])
+@pytest.mark.parametrize(
+    "name", ["follower_growth", "account_name_history", "username_handovers", "mention_audience", "place_map"]
+)
 def test_jobs_give_the_same_rows_when_some_keys_count_as_hot(spark, odd_tables, configure, monkeypatch, name):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 10)
@@ -46,16 +59,30 @@ def test_jobs_give_the_same_rows_when_some_keys_count_as_hot(spark, odd_tables,
     assert_matches_sql(runner.JOBS[name].plan(spark, odd_tables), odd_tables, SQL[name])
 
 
+def test_the_rules_split_a_pair_that_a_third_of_the_posts_carry(spark, configure, tmp_path):
+    configure(AS_IF_LARGE | {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    pairs = ("#a #b" if number % 3 == 0 else f"#c{number % 97} #d{number % 97}" for number in range(30_000))
+    posts = [made_up.post(f"{pair} #x{number}") for number, pair in enumerate(pairs)] + [made_up.post("#p #q #r")] * 5
+    rules = runner.JOBS["hashtag_rules"].plan(spark, made_up.write_tables(tmp_path, posts=posts))
+    assert sorted(row.implied for row in rules.collect()) == ["#p", "#q", "#r"]
+    assert re.search(r"skew=true.*LeftSemi", rules._jdf.queryExecution().executedPlan().toString())
+
+
+def test_no_task_holds_all_failed_lookups_and_the_report_is_still_in_order(spark, configure, tmp_path):
+    configure(AS_IF_LARGE | {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    lookups = [made_up.lookup(hours, made_up.account(tweets=hours)) for hours in range(9000)]
+    lookups[::3] = [lookup | {"data": None} for lookup in lookups[::3]]
+    job = runner.JOBS["snapshot_arrays_sorted"]
+    ranked = job.plan(spark, made_up.write_tables(tmp_path, account_lookups=lookups))
+    tasks = Counter(task for rank, task in rows_of(ranked.select("rank", F.spark_partition_id())) if rank == 1)
+    assert tasks.total() == 3000
+    assert max(tasks.values()) <= 1500
+    assert [row.rank for row in job.in_report_order(ranked).collect()] == [1] * 3000 + list(range(3001, 9001))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_a_hot_key_is_split_even_against_a_freshly_grouped_lookup(spark, configure, how):
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.shuffle.partitions": "64",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
-        }
-    )
+    configure(AS_IF_LARGE)
     rows = skewed(spark, 60_000)
     joined = skew.lookup_join(rows, rows.groupBy("key").count(), ["key"], how)
     assert len(joined.collect()) == 60_000

@@ -80,6 +80,14 @@ def test_compaction_rewrites_only_scattered_partitions(spark, tmp_path, monkeypa
     assert table.has_load(Load("stream", 2))
 
 
+def test_replaced_folders_are_listed_and_left_in_place(spark, tmp_path):
+    StoredTable(spark, str(tmp_path), partition_by="part").replace(numbers(spark, 1, 30))
+    table = StoredTable(spark, str(tmp_path), partition_by="part")
+    table.replace_partitions(numbers(spark, 12, 13))
+    [replaced] = tmp_path.glob("version=1-*/part=1")
+    assert table.unused_folders() == [str(replaced)]
+
+
 def test_a_second_writer_is_refused(spark, tmp_path):
     one, other = StoredTable(spark, str(tmp_path)), StoredTable(spark, str(tmp_path))
     one.replace(numbers(spark, 0, 1))
@@ -165,7 +173,7 @@ def test_the_archive_does_not_depend_on_the_split_or_order_of_its_loads(spark, o
     for part in (2, 0, 1, 0):
         loads.merge_posts(posts.where(F.hour("landed_at") % 3 == part), archive, Load(f"part {part}"))
     columns = ["post_id", "first_landed_at", "last_landed_at", "deliveries", "lang", "text", "country", "withheld"]
-    assert_matches_sql(archive.read().select(*columns), odd_tables, SQL["post_archive_upsert"])
+    assert_matches_sql(loads.archived_posts(archive).select(*columns), odd_tables, SQL["post_archive_upsert"])
 
 
 def test_a_later_run_merges_the_posts_that_have_landed_since(spark, odd_tables, tmp_path):
@@ -179,7 +187,8 @@ def test_each_refresh_rewrites_only_the_days_that_it_touches(spark, tmp_path):
     def refresh(*days_written_and_landed: tuple[int, int]) -> list[tuple]:
         posts = [
             made_up.post(places=[made_up.place()], created_at=made_up.at(24 * day), landed_at=made_up.at(24 * landed))
-            for day, landed in days_written_and_landed
+            | {"line_no": line_no}
+            for line_no, (day, landed) in enumerate(days_written_and_landed, 1)
         ]
         source = made_up.write_tables(tmp_path / f"in-{len(posts)}", posts=posts)
         result = ingest.daily_counts_refresh(spark, source, str(tmp_path / "out"))
@@ -208,6 +217,20 @@ def test_working_tables_lie_in_the_shared_folder(spark):
     assert all(path.startswith(shared) for path in table.inputFiles())
 
 
+def test_a_discarded_working_table_is_removed_at_once(spark):
+    gone, kept = (workspace.materialize(spark.range(5), "numbers") for _ in range(2))
+    workspace.discard(gone)
+    assert [Path(table.inputFiles()[0].removeprefix("file://")).exists() for table in (gone, kept)] == [False, True]
+
+
+def test_a_bucketed_working_table_joins_in_place_and_leaves_no_name(spark, capsys):
+    table = workspace.materialize_bucketed(spark.range(100), "numbers", "id")
+    joined = table.join(spark.range(90, 200).hint("merge"), "id")
+    joined.explain()
+    assert (ids(joined), capsys.readouterr().out.count("Exchange")) == (list(range(90, 100)), 1)
+    assert spark.catalog.listTables() == []
+
+
 def test_working_tables_and_nothing_else_are_removed_at_exit(spark, tmp_path, monkeypatch):
     at_exit = []
     monkeypatch.setattr(workspace, "shared_root", lambda session: str(tmp_path))
