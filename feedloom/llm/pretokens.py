@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 from feedloom.llm.batches import bytes_of, offsets_of, slices, strings_of
@@ -80,8 +81,15 @@ def splitter(pattern: str) -> Splitter:
 
 
 def unicode_class(character: str) -> int:
-    """Whether a character is a letter, a number, white space or something else."""
-    return regex.match(r"(\p{L})|(\p{N})|(\p{White_Space})|()", character).lastindex - 1
+    """Whether a character is a letter, a number, white space or something else.
+
+    Arrow is asked because its version of Unicode is that of tiktoken, while the regex module runs ahead of both.
+    """
+    if pc.utf8_is_alpha(character).as_py():
+        return LETTER
+    if pc.utf8_is_numeric(character).as_py():
+        return NUMBER
+    return BLANK if regex.match(r"\p{White_Space}", character) else OTHER
 
 
 def standard_splitter(class_of: Callable[[str], int]) -> Splitter:

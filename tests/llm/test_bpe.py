@@ -37,6 +37,12 @@ def test_a_word_is_merged_as_the_library_merges_it(ranks, library, word):
     assert bpe.merge_bytes(word.encode(), ranks) == library.encode_ordinary(word)
 
 
+def test_characters_from_all_of_unicode_are_split_as_the_library_splits_them(spark, ranks, library):
+    texts = corpora.all_kinds_of_characters()
+    encoded = bpe.encode(corpora.numbered(spark, texts), ranks)
+    assert corpora.column(encoded, "ids") == list(map(library.encode_ordinary, texts))
+
+
 def test_the_digests_are_those_of_the_library_and_of_the_texts(spark, corpus, library):
     expected = []
     for doc_id, text, *_ in corpora.read(corpus, "documents"):

@@ -11,7 +11,7 @@ import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from feedloom.llm import planes, queries, token_files
+from feedloom.llm import planes, queries, token_files, tokenizing
 from feedloom.llm.tables import tokenizer_file
 from tests.compare import assert_same_rows
 from tests.llm import corpora, plain
@@ -37,6 +37,12 @@ def test_a_plane_holds_one_byte_or_bit_of_every_value():
     assert list(map(zstandard.decompress, planes.pack(np.array([1, 2, 3]), planes.BIT))) == [b"\xa0", b"\x60"]
 
 
+def test_characters_from_all_of_unicode_are_encoded_as_by_the_library_itself():
+    texts, definition = corpora.all_kinds_of_characters(), tokenizer_file(queries.TOKENIZER).read_text("utf-8")
+    runs = tokenizing.token_ids([pyarrow.record_batch({"doc_id": range(len(texts)), "text": texts})], definition)
+    assert [ids for _, lists in runs for ids in lists.to_pylist()] == plain.library_ids(texts, queries.TOKENIZER)
+
+
 def test_the_checksums_read_back_are_those_of_the_library(spark, corpus):
     docs = corpora.read(corpus, "documents")
     encoded = [np.array([*ids, 0], "<u4") for ids in plain.library_ids([doc[1] for doc in docs], queries.TOKENIZER)]
