@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from feedloom.llm import reply_trees
 
 ESCAPE = "\\"
+TRAINED = ("assistant",)
+
+_PATH = ("tree_id", "branch")
 # Spans are cut from pieces of this many characters, because a substring scans its text from the start.
 _PIECE_CHARS = 1024
 
@@ -64,32 +67,44 @@ HEADINGS = ChatTemplate()
 CHATML = ChatTemplate("<|im_start|>", "\n", "<|im_end|>\n", ("<|im_start|>", "<|im_end|>"))
 
 
-def format_trees(
-    messages: DataFrame,
-    template: ChatTemplate = HEADINGS,
-    branches: int = 1,
-    trained_roles: Sequence[str] = ("assistant",),
+def format_turns(
+    messages: DataFrame, template: ChatTemplate = HEADINGS, branches: int = 1, trained_roles: Sequence[str] = TRAINED
 ) -> DataFrame:
-    """One conversation for each of the best ``branches`` of every reply tree; see :func:`reply_trees.best_paths`.
+    """Each turn on the best ``branches`` of every reply tree; see :func:`reply_trees.best_paths`.
 
-    Returns tree_id, branch, path_score, the ``formatted`` text, and ``loss_spans``: the (start, end) in it of
-    the text of every turn by one of the ``trained_roles``, also an empty one. No turn is cut or left out, so a
-    path must fit into one string. No messages give no rows.
+    Returns tree_id, branch, path_score, turn, the ``written`` turn and, for one by the ``trained_roles``, the
+    ``loss_span``: the (start, end) of its text within that, also of an empty one. No path is gathered in one task.
     """
-    path = ["tree_id", "branch"]
     header, body = template.header(F.col("role")), template.escape(F.col("text"))
     turns = reply_trees.best_paths(messages, branches).withColumns({"header": header, "body": body})
-    written = F.concat("header", "body", F.lit(template.closing))
-    end = F.sum(F.length(written)).over(Window.partitionBy(*path).orderBy("turn")) - len(template.closing)
-    span = F.struct((F.col("end") - F.length("body")).alias("start"), "end")
-    in_order = F.sort_array(F.collect_list(F.struct("turn", written.alias("written"))))
+    span = F.struct(F.length("header").alias("start"), (F.length("header") + F.length("body")).alias("end"))
+    return turns.select(
+        *_PATH,
+        "path_score",
+        "turn",
+        F.concat("header", "body", F.lit(template.closing)).alias("written"),
+        F.when(F.col("role").isin(*trained_roles), span).alias("loss_span"),
+    )
+
+
+def format_trees(
+    messages: DataFrame, template: ChatTemplate = HEADINGS, branches: int = 1, trained_roles: Sequence[str] = TRAINED
+) -> DataFrame:
+    """The :func:`format_turns` of each path as one conversation.
+
+    Returns tree_id, branch, path_score, the ``formatted`` text, and the ``loss_spans`` within it. No turn is cut
+    or left out, so a path must fit into one string. No messages give no rows.
+    """
+    before = F.sum(F.length("written")).over(Window.partitionBy(*_PATH).orderBy("turn")) - F.length("written")
+    shifted = F.struct(*((F.col("before") + F.col("loss_span")[edge]).alias(edge) for edge in ("start", "end")))
     return (
-        turns.withColumn("end", end)
-        .groupBy(*path)
+        format_turns(messages, template, branches, trained_roles)
+        .withColumn("before", before)
+        .groupBy(*_PATH)
         .agg(
             F.max("path_score").alias("path_score"),
-            F.array_join(in_order["written"], "").alias("formatted"),
-            F.sort_array(F.collect_list(F.when(F.col("role").isin(*trained_roles), span))).alias("loss_spans"),
+            F.array_join(F.sort_array(F.collect_list(F.struct("turn", "written")))["written"], "").alias("formatted"),
+            F.sort_array(F.collect_list(F.when(F.col("loss_span").isNotNull(), shifted))).alias("loss_spans"),
         )
     )
 

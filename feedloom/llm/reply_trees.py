@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedloom.llm.batches import whole_text
+from feedloom.operators import ranking
 from feedloom.workspace import materialize, materialize_measured
 
 
@@ -16,12 +17,14 @@ def from_turns(turns: DataFrame) -> DataFrame:
     """Messages from rows of (conv_id, turn, role, text), each a reply to the one before it in its conversation.
 
     Every row is a message, also a repeated one. Null turns come last, and ties are ordered by role and text.
-    The rows with a null ``conv_id`` form one conversation.
+    The rows with a null ``conv_id`` form one conversation. Messages are numbered through all conversations, in
+    ranges of equal size, so a long one is spread over many tasks.
     """
     said = turns.select(F.col("conv_id").alias("tree_id"), "turn", _role(), whole_text().alias("text"))
-    number = F.row_number().over(Window.partitionBy("tree_id").orderBy(F.asc_nulls_last("turn"), "role", "text"))
-    numbered = said.withColumn("message_id", number).drop("turn")
-    return numbered.withColumns({"parent_id": F.nullif(F.col("message_id") - 1, F.lit(0)), "score": F.lit(0.0)})
+    unique = said.withColumns({"unplaced": F.isnull("turn"), "copy": F.monotonically_increasing_id()})
+    numbered = ranking.rank_all(unique, ["tree_id", "unplaced", "turn", "role", "text", "copy"])
+    links = F.col("rank").alias("message_id"), (F.col("rank") - 1).alias("parent_id")
+    return numbered.select("tree_id", *links, "role", "text", F.lit(0.0).alias("score"))
 
 
 def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
