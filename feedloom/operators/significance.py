@@ -2,7 +2,6 @@
 
 import math
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,30 +29,33 @@ def with_exact_tests(counts: DataFrame, group: str, label: str, level: float) ->
         count,
         expected.alias("expected"),
         ((count - expected) / F.sqrt(expected)).alias("surprise"),
-        _p_values(count, F.col("of_group"), F.col("of_label"), total).alias("p_value"),
+        _p_value(count, F.col("of_group"), F.col("of_label"), total, expected).alias("p_value"),
     )
     is_sure = (F.col("p_value") * cells < level) & (F.greatest(count, "expected") > 1)
     return tested.withColumn("significant", is_sure)
 
 
-def _p_values(*margins: Column) -> Column:
-    def log_choose(among: int, chosen: int) -> float:
-        return math.lgamma(among + 1) - math.lgamma(chosen + 1) - math.lgamma(among - chosen + 1)
+def _p_value(count: Column, of_group: Column, of_label: Column, total: Column, expected: Column) -> Column:
+    """The hypergeometric tail is summed until its terms are far too small to change a double."""
+    reach = F.ceil(10 * F.sqrt(expected)) + 40
+    upwards = F.sequence(count, F.least(of_group, of_label, count + reach))
+    downwards = F.sequence(F.greatest(of_group + of_label - total, F.lit(0), count - reach), count)
+    is_low = count.cast("decimal(19)") * total < of_group.cast("decimal(19)") * of_label
 
-    def p_value(count: int, of_group: int, of_label: int, total: int) -> float:
-        if count * total < of_group * of_label:
-            count, of_label = of_group - count, total - of_label
-        others = total - of_label
-        ways = log_choose(of_label, count) + log_choose(others, of_group - count)
-        term, tail = math.exp(ways - log_choose(total, of_group)), 0.0
-        while tail + term > tail:
-            tail += term
-            term *= (of_label - count) * (of_group - count) / ((count + 1) * (others - of_group + count + 1))
-            count += 1
-        return min(2 * tail, 1.0)
+    def probability(cell: Column) -> Column:
+        margins = of_group, total - of_group, of_label, total - of_label
+        cells = total, cell, of_group - cell, of_label - cell, total - of_group - of_label + cell
+        return F.exp(_log_factorials(*margins) - _log_factorials(*cells))
 
-    @F.arrow_udf("double")
-    def each_cell(*columns: pa.Array) -> pa.Array:
-        return pa.array(map(p_value, *(column.to_pylist() for column in columns)), pa.float64())
+    tail = F.when(is_low, downwards).otherwise(upwards)
+    return F.least(2 * F.aggregate(tail, F.lit(0.0), lambda so_far, cell: so_far + probability(cell)), F.lit(1.0))
 
-    return each_cell(*margins)
+
+def _log_factorials(*numbers: Column) -> Column:
+    """The sum of the logarithms of the factorials, beyond 20 by Stirling's series."""
+
+    def add(so_far: Column, n: Column) -> Column:
+        series = (n + 0.5) * F.log(n) - n + math.log(2 * math.pi) / 2 + n**-1 / 12 - n**-3 / 360 + n**-5 / 1260
+        return so_far + F.when(n <= 20, F.log(F.factorial(n.cast("int")))).otherwise(series)
+
+    return F.aggregate(F.array(*numbers), F.lit(0.0), add)
