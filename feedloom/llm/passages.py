@@ -10,10 +10,12 @@
    that remain unexplained, the steps are repeated with every run of the least passage length as a seed. No run
    of that length which an earlier document holds is therefore left whole.
 
-Words are the runs between ASCII white space, with A-Z in lower case.
+Exact copies are set aside first, and the distinct texts are stored in buckets, from which the later steps fetch
+without a shuffle. Words are the runs between ASCII white space, with A-Z in lower case.
 """
 
 import re
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,11 +25,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from feedloom.llm import chaining
-from feedloom.llm.batches import annotate, lists_by, row_key, slices, spare_name, whole_text
+from feedloom.llm.batches import annotate, lists_by, slices, spare_name, whole_text
 from feedloom.llm.spans import text_without
 from feedloom.llm.words import AT_WHITE_SPACE, Words, mix
 from feedloom.operators import skew
-from feedloom.workspace import materialize
+from feedloom.workspace import materialize, materialize_bucketed
 
 SEED_WORDS = 8
 # One of each 2**4 consecutive k-mers is a seed.
@@ -40,6 +42,7 @@ TILE_WORDS = 64
 
 _UNSEEDED_WORDS = 2**WINNOWING_STEPS - 1
 _WORD = re.compile(r"\S+", re.ASCII)
+_PASSAGE = ("start", "end", "n_words", "source_id", "source_start", "source_end", "identity")
 _SEEDS = "array<struct<seed:bigint,at:int>>"
 _EXTENTS = dict.fromkeys(["start", "end", "first_word", "n_words", "source_start", "source_end"], pa.int64())
 _ALIGNMENTS = pa.list_(pa.struct({**_EXTENTS, "identity": pa.float64()}))
@@ -57,10 +60,7 @@ def find(docs: DataFrame, min_words: int = 50, min_identity: float = 0.8) -> Dat
     """
     if min_words < SEED_WORDS + _UNSEEDED_WORDS or not 0 < min_identity <= 1:
         raise ValueError(f"passages need {SEED_WORDS + _UNSEEDED_WORDS} words or more, and an identity up to 1")
-    key = spare_name(docs, "holder")
-    # The id travels in the key, so that fetching tiles and adding the result can share one shuffle of the texts.
-    keyed = docs.drop("passages").withColumn(key, row_key()).drop("doc_id")
-    texts = keyed.select(F.col(key).alias("holder"), "text")
+    texts = materialize_bucketed(_distinct_texts(docs), "texts", "holder")
 
     def along(anchors: DataFrame, seed_words: int) -> DataFrame:
         return _align(_chains(anchors, seed_words, min_words - 2 * _UNSEEDED_WORDS), texts, min_words, min_identity)
@@ -70,11 +70,11 @@ def find(docs: DataFrame, min_words: int = 50, min_identity: float = 0.8) -> Dat
     runs = materialize(_whole_runs(texts, anchors, aligned, min_words), "runs")
     aligned = aligned.union(along(_unexplained(_anchors(runs), aligned, min_words), min_words))
 
-    source_id = F.col("source.doc_id").alias("source_id")
-    passage = F.struct("start", "end", "n_words", source_id, "source_start", "source_end", "identity")
-    found = aligned.groupBy(F.col("holder").alias(key)).agg(F.sort_array(F.collect_set(passage)).alias("passages"))
-    joined = keyed.join(found.hint("rebalance"), key, "left").withColumn("passages", F.coalesce("passages", F.array()))
-    return joined.select(F.col(key)["doc_id"].alias("doc_id"), "*").drop(key)
+    found = aligned.groupBy("holder").agg(F.sort_array(F.collect_set(F.struct(*_PASSAGE))).alias("passages"))
+    key, name = spare_name(docs, "holder"), spare_name(docs, "original")
+    originals = texts.join(found, "holder", "left").select("holder", F.struct("doc_id", "digest", "passages"))
+    joined = docs.join(originals.toDF(key, name), F.xxhash64(whole_text()).eqNullSafe(F.col(key)), "left")
+    return joined.withColumn("passages", _own_passages(F.col(name), min_words)).drop(key, name)
 
 
 def remove(docs: DataFrame, min_words: int = 50, min_identity: float = 0.8) -> DataFrame:
@@ -82,6 +82,25 @@ def remove(docs: DataFrame, min_words: int = 50, min_identity: float = 0.8) -> D
     return find(docs, min_words, min_identity).withColumn("text", text_without("passages"))
 
 
+def _distinct_texts(docs: DataFrame) -> DataFrame:
+    """Each text once, with its hash as ``holder``, a second ``digest`` and its lowest id. Tasks drop copies early."""
+    texts = docs.select("doc_id", whole_text().alias("text")).withColumn("holder", F.xxhash64("text"))
+    copy = F.row_number().over(Window.partitionBy("holder").orderBy("doc_id"))
+    return texts.withColumn("copy", copy).where("copy = 1").withColumn("digest", F.crc32("text")).drop("copy")
+
+
+def _own_passages(original: Column, min_words: int) -> Column:
+    """The passages of a row: those found for its text, or all of it if a lower id has the very same text."""
+    text = whole_text()
+    start = (F.regexp_instr(text, F.lit(_WORD.pattern)) - 1).cast("bigint")
+    end = start + F.length(F.btrim(text, F.lit(string.whitespace)))
+    values = start, end, F.regexp_count(text, F.lit(_WORD.pattern)), original["doc_id"], start, end, F.lit(1.0)
+    whole = F.array(F.struct(*(value.alias(name) for name, value in zip(_PASSAGE, values, strict=True))))
+    of_a_copy = F.filter(whole, lambda passage: passage["n_words"] >= min_words)
+    own = F.when(F.col("doc_id").eqNullSafe(original["doc_id"]), original["passages"]).otherwise(of_a_copy)
+    return F.coalesce(F.when(F.crc32(text) == original["digest"], own), F.array())
+
+
 def _winnowed_seeds(texts: DataFrame) -> DataFrame:
     """The ``holder``, ``seed`` and place ``at`` of each k-mer whose hash is the lowest of some consecutive ones."""
 
@@ -96,7 +115,7 @@ def _winnowed_seeds(texts: DataFrame) -> DataFrame:
         chosen = chosen[np.diff(chosen, prepend=-1) != 0]
         return [_seed_lists(words, first[chosen], hashes[chosen], SEED_WORDS)]
 
-    return annotate(texts, winnow, f"seeds {_SEEDS}").select("holder", F.inline("seeds"))
+    return annotate(texts, winnow, f"seeds {_SEEDS}").select("doc_id", "holder", F.inline("seeds"))
 
 
 def _whole_runs(texts: DataFrame, anchors: DataFrame, aligned: DataFrame, length: int) -> DataFrame:
@@ -118,7 +137,7 @@ def _whole_runs(texts: DataFrame, anchors: DataFrame, aligned: DataFrame, length
     starts = _unexplained(anchors, aligned, SEED_WORDS).withColumn("more", F.count("*").over(ahead)).where("more > 0")
     occurrences = skew.lookup_join(anchors, starts.select("seed").distinct(), ["seed"], "left_semi")
     places = materialize(occurrences.groupBy("holder").agg(F.collect_set("at").alias("ats")), "doubts")
-    return texts.join(places, "holder").select("holder", F.inline(runs_around(whole_text(), "ats")))
+    return texts.join(places, "holder").select("doc_id", "holder", F.inline(runs_around("text", "ats")))
 
 
 def _unexplained(anchors: DataFrame, aligned: DataFrame, seed_words: int) -> DataFrame:
@@ -155,13 +174,10 @@ def _seed_lists(words: Words, first: np.ndarray, hashes: np.ndarray, seed_words:
 
 def _anchors(seeds: DataFrame) -> DataFrame:
     """Each occurrence of a repeated seed, with the ``source`` and the place ``source_at`` of its first one."""
-    # Flat rows take a third less room in the two largest shuffles.
-    seeds = seeds.select("seed", "holder.*", "at")
-    first = F.min(F.struct("doc_id", "variant", "at")).alias("first")
+    first = F.min(F.struct("doc_id", "holder", "at")).alias("first")
     repeated = seeds.groupBy("seed").agg(first, F.count("*").alias("places")).where("places > 1")
-    holder, source = F.struct("doc_id", "variant"), F.struct("first.doc_id", "first.variant")
-    anchors = skew.lookup_join(seeds, repeated, ["seed"]).select("seed", holder, "at", source, "first.at")
-    return anchors.toDF("seed", "holder", "at", "source", "source_at").distinct()
+    anchors = skew.lookup_join(seeds, repeated, ["seed"]).select("seed", "holder", "at", "first.*")
+    return anchors.toDF("seed", "holder", "at", "source_id", "source", "source_at")
 
 
 def _chains(anchors: DataFrame, seed_words: int, min_span: int) -> DataFrame:
@@ -180,10 +196,10 @@ def _chains(anchors: DataFrame, seed_words: int, min_span: int) -> DataFrame:
     shared = F.sort_array(F.collect_list(F.struct("at", "source_at"))).alias("shared")
     chains = (
         anchors.where(F.col("holder") != F.col("source"))
-        .groupBy("holder", "source")
+        .groupBy("holder", "source", "source_id")
         .agg(shared, (F.max("at") - F.min("at") + seed_words).alias("span"))
         .where(F.col("span") >= min_span)
-        .select("holder", "source", F.inline(chain("shared.at", "shared.source_at")))
+        .select("holder", "source", "source_id", F.inline(chain("shared.at", "shared.source_at")))
         .withColumns({"seed_words": F.lit(seed_words), "chain": F.monotonically_increasing_id()})
     )
     return materialize(chains, "chains")
@@ -217,7 +233,7 @@ def _align(chains: DataFrame, texts: DataFrame, min_words: int, min_identity: fl
     fetched = skew.lookup_join(requests, _tiles(texts, requests), ["holder", "tile"])
     excerpts = fetched.groupBy("chain").agg(excerpt(True).alias("own"), excerpt(False).alias("other"))
     alignments = F.inline(align("ats", "source_ats", "own", "other"))
-    return chains.join(excerpts, "chain").select("holder", "source", alignments)
+    return chains.join(excerpts, "chain").select("holder", "source_id", alignments)
 
 
 def _tiles(texts: DataFrame, requests: DataFrame) -> DataFrame:
@@ -239,8 +255,7 @@ def _tiles(texts: DataFrame, requests: DataFrame) -> DataFrame:
                 yield lists_by(text, len(plain), tile=tile, offset=start, piece=pieces).cast(tile_type)
 
     wanted = requests.groupBy("holder").agg(F.collect_set("tile").alias("tiles"))
-    holders = texts.join(wanted.hint("rebalance"), "holder")
-    return holders.select("holder", F.inline(cut(whole_text(), "tiles"))).distinct()
+    return texts.join(wanted, "holder").select("holder", F.inline(cut("text", "tiles")))
 
 
 def _passages(
