@@ -113,10 +113,12 @@ def test_a_post_that_keeps_coming_stores_at_most_two_verdicts_a_day(spark, tmp_p
 @pytest.mark.parametrize(("name", "written"), [("hashtag_bursts_stream", 1), ("hashtag_window_stream", 4)])
 def test_a_small_old_file_writes_only_rows_of_its_own_tag(spark, tmp_path, name, written):
     plan, source, output = runner.JOBS[name].plan, str(tmp_path), str(tmp_path / "out")
-    land_posts(tmp_path, 0, made_up.odd_rows()["posts"])
+    earlier, late = made_up.odd_rows()["posts"], [made_up.post("#sun")] * 50
+    land_posts(tmp_path, 0, earlier)
     plan(spark, source, output)
-    land_posts(tmp_path, 1, [made_up.post("#sun")] * 50)
-    assert_matches_sql(plan(spark, source, output), source, SQL[name])
+    land_posts(tmp_path, 1, late)
+    at_once = made_up.write_tables(tmp_path / "all", posts=earlier + late, hashtag_posts=earlier + late)
+    assert_matches_sql(plan(spark, source, output), at_once, SQL[name])
     assert [row.tag for row in StoredTable(spark, f"{output}/result").read_last_load().collect()] == ["#sun"] * written
 
 
