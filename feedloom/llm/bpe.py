@@ -57,7 +57,8 @@ def encode(
 
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in pretokens.blocks(batches, split, block_bytes):
-            columns = block.doc_ids, block.lengths, pa.array(planes.pack(block.slots), pa.binary()), block.words
+            slots, words = _commonest_first(block.slots, block.words)
+            columns = block.doc_ids, block.lengths, pa.array(planes.pack(slots), pa.binary()), words
             lists = [pa.ListArray.from_arrays([0, len(column)], column) for column in columns]
             yield pa.record_batch(lists, ["doc_ids", "lengths", "positions", "words"])
 
@@ -140,6 +141,13 @@ def _check(ranks: Ranks) -> None:
         raise ValueError(f"a vocabulary needs a token for every byte, and may have at most {MAX_TOKENS} tokens")
 
 
+def _commonest_first(slots: np.ndarray, words: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """Renumber a block's words by frequency and then spelling, which makes both them and the slots compress well."""
+    keys = pa.table({"uses": np.bincount(slots), "word": words})
+    order = pc.sort_indices(keys, [("uses", "descending"), ("word", "ascending")]).to_numpy()
+    return np.argsort(order).astype(np.int32)[slots], words.take(order)
+
+
 def _encode_words(batches: Iterator[pa.RecordBatch], ranks: Ranks) -> Iterator[pa.RecordBatch]:
     """Merge each distinct word of sorted (block, slot, word) rows once, and join its ids to all of its slots."""
     known: dict[bytes, list[int]] = {}

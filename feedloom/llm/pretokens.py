@@ -54,6 +54,8 @@ def _block(held: list[tuple[pa.Array, pa.Array, np.ndarray]]) -> Block:
     doc_ids, pretokens, lengths = zip(*held)
     held.clear()
     coded = pa.chunked_array(pretokens).dictionary_encode().combine_chunks()
+    del pretokens
+    pa.default_memory_pool().release_unused()
     return Block(pa.concat_arrays(doc_ids), np.concatenate(lengths), coded.indices.to_numpy(), coded.dictionary)
 
 
