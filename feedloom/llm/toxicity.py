@@ -22,7 +22,7 @@ from feedloom.workspace import materialize
 PREFIX_BYTES = (5, 6, 7, 8)
 # Texts whose lowest hash of this many consecutive words is the same are taken for copies of each other.
 FAMILY_WORDS = 5
-# A feature is a candidate if its texts reach some grade more often than all do, by this many standard errors.
+# A feature is a candidate if its texts reach some grade at over twice the usual odds, by this many standard errors.
 LEAST_ASSOCIATION = 3.0
 MAX_GRADES = 32
 # The most cells of the training matrix, 12 bytes each, that are collected for the fit.
@@ -111,7 +111,8 @@ def _select_features(examples: DataFrame, sizes: dict[int, int], limit: int) ->
         share = sum(size for grade, size in sizes.items() if grade >= least) / sum(sizes.values())
         # Two more texts in the divisor weigh against the features of a single text.
         error = F.sqrt((F.count("*") + 2) * share * (1 - share))
-        return (F.count_if(F.col("grade") >= least) - F.count("*") * share) / error
+        at_twice_the_odds = 2 * share / (1 + share)
+        return (F.count_if(F.col("grade") >= least) - F.count("*") * at_twice_the_odds) / error
 
     uses = annotate(examples, present, "uses array<struct<feature:int>>").select("grade", F.inline("uses"))
     association = F.array_max(F.array(*map(excess, list(sizes)[1:])))
