@@ -11,6 +11,7 @@ The positions, which are most of the data, are written once and never shuffled.
 import base64
 import heapq
 import os
+from array import array
 from collections.abc import Iterator, Mapping
 from pathlib import Path
 
@@ -121,18 +122,19 @@ def merge_bytes(word: bytes, ranks: Ranks) -> list[int]:
         return [ranks[word]]
     size = len(word)
     # The parts are a list linked by where they start; a part that was merged into the one before has the end 0.
-    ends, previous = list(range(1, size + 1)), list(range(-1, size))
-    pairs = ((ranks.get(word[at : at + 2]), at, at + 1, at + 2) for at in range(size - 1))
-    queue = sorted(pair for pair in pairs if pair[0] is not None)
+    ends, previous = array("i", range(1, size + 1)), array("i", range(-1, size))
+    # A queued pair is one number, of its rank and its start, so that even a word of megabytes takes little memory.
+    queue = sorted([rank * size + at for at in range(size - 1) if (rank := ranks.get(word[at : at + 2])) is not None])
     while queue:
-        _, start, middle, end = heapq.heappop(queue)
-        if ends[start] != middle or ends[middle] != end:
+        rank, start = divmod(heapq.heappop(queue), size)
+        middle = ends[start]
+        if not 0 < middle < size or ranks.get(word[start : (end := ends[middle])]) != rank:
             continue
         ends[start], ends[middle], previous[end] = end, 0, start
         if start and (rank := ranks.get(word[previous[start] : end])) is not None:
-            heapq.heappush(queue, (rank, previous[start], start, end))
+            heapq.heappush(queue, rank * size + previous[start])
         if end < size and (rank := ranks.get(word[start : ends[end]])) is not None:
-            heapq.heappush(queue, (rank, start, end, ends[end]))
+            heapq.heappush(queue, rank * size + start)
     return [ranks[word[start:end]] for start, end in enumerate(ends) if end]
 
 

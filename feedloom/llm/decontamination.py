@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from feedloom.llm.batches import analysed, annotate, lists_by, spare_name, with_fields
 from feedloom.llm.spans import text_without
-from feedloom.llm.words import AT_PUNCTUATION, RangeHashes, Words
+from feedloom.llm.words import AT_PUNCTUATION, Words
 from feedloom.workspace import materialize, materialize_measured
 
 # The most memory that one broadcast set may take, and what a window takes there besides its own bytes.
@@ -64,7 +64,7 @@ def _window_sets(benchmark: DataFrame, window_words: int, set_bytes: int) -> Ite
         length = np.minimum(words.counts, window_words)[words.text]
         first = np.flatnonzero(np.arange(len(length)) + length <= words.firsts[words.text + 1])
         length = length[first]
-        hashes = RangeHashes(words.stream).of(words.bounds[first], words.bounds[first + length]).view(np.int64)
+        hashes = words.hashes(first, length).view(np.int64)
         phrases = pa.array(map(words.phrase, first, length), pa.binary())
         return [lists_by(words.text[first], len(texts), phrase=phrases, length=length, hash=hashes)]
 
@@ -94,11 +94,10 @@ def _scan(
     texts: pa.Array, lengths: list[int], sieve: np.ndarray, known: np.ndarray, items_of: dict[bytes, list[str]]
 ) -> tuple:
     words = Words(texts, AT_PUNCTUATION)
-    ranges = RangeHashes(words.stream)
     hit = np.zeros(len(words.text), bool)
     phrases = [set() for _ in range(len(texts))]
     for length in lengths:
-        firsts, hashes = words.windows(length, ranges)
+        firsts, hashes = words.windows(length)
         likely = sieve[_leading_bits(hashes)]
         firsts, hashes = firsts[likely], hashes[likely]
         for first in firsts[known[np.searchsorted(known, hashes) % len(known)] == hashes].tolist():

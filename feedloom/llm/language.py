@@ -30,6 +30,7 @@ LEAST_WORD_ODDS = 1e-4
 EM_STEPS = 12
 
 _BUCKETS = 1 << BUCKET_BITS
+_CHARACTERS_AT_ONCE = 1 << 16
 _HASH_FACTOR = np.uint32(0x9E3779B1)
 
 
@@ -43,8 +44,10 @@ class LanguageModel:
 
     def word_likelihoods(self, words: pa.Array) -> np.ndarray:
         """Per language and word, its likelihood relative to the language that suits the word best."""
-        buckets, word = _grams(words)
-        scores = np.stack([np.bincount(word, row[buckets].sum(axis=0)) for row in self.log_probabilities])
+        scores = np.zeros((len(self.languages), len(words)))
+        for buckets, word in _grams(words):
+            sums = [np.bincount(word - word[0], row[buckets].sum(axis=0)) for row in self.log_probabilities]
+            scores[:, word[0] : word[-1] + 1] += sums
         # Each letter is counted once for every length of n-gram.
         return np.maximum(np.exp((scores - scores.max(axis=0)) / LONGEST_GRAM), LEAST_WORD_ODDS).astype(np.float32)
 
@@ -108,27 +111,32 @@ def identify(
     return annotate(docs, analyse, "lang_pred string, score double, languages array<struct<lang:string,share:double>>")
 
 
-def _grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Per length and character of the space-padded words, the bucket of the n-gram that starts there; and its word."""
-    text = " " + bytes_of(words)[0].tobytes().decode()
-    characters = np.frombuffer((text + " " * LONGEST_GRAM).encode("utf-32-le"), np.uint32)
-    size = len(text) - 1
-    hashes, within_word = np.zeros(size, np.uint32), np.ones(size, bool)
-    buckets = np.empty((LONGEST_GRAM, size), np.intp)
-    for length in range(LONGEST_GRAM):
-        last = characters[length : length + size]
-        hashes = ((hashes ^ (hashes >> 15)) + last) * _HASH_FACTOR
-        buckets[length] = np.where(within_word, hashes >> (32 - BUCKET_BITS), _BUCKETS)
-        if length:
-            within_word &= last != SPACE
-    return buckets, np.cumsum(characters[:size] == SPACE) - 1
+def _grams(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """In pieces: per length and character of the padded words, the bucket of the n-gram from there on; and its word."""
+    text, words_before = " " + bytes_of(words)[0].tobytes().decode(), 0
+    for start in range(0, len(text) - 1, _CHARACTERS_AT_ONCE):
+        size = min(_CHARACTERS_AT_ONCE, len(text) - 1 - start)
+        piece = text[start : start + size + LONGEST_GRAM].ljust(size + LONGEST_GRAM)
+        characters = np.frombuffer(piece.encode("utf-32-le"), np.uint32)
+        hashes, within_word = np.zeros(size, np.uint32), np.ones(size, bool)
+        buckets = np.empty((LONGEST_GRAM, size), np.intp)
+        for length in range(LONGEST_GRAM):
+            last = characters[length : length + size]
+            hashes = ((hashes ^ (hashes >> 15)) + last) * _HASH_FACTOR
+            buckets[length] = np.where(within_word, hashes >> (32 - BUCKET_BITS), _BUCKETS)
+            if length:
+                within_word &= last != SPACE
+        word = words_before + np.cumsum(characters[:size] == SPACE) - 1
+        words_before = word[-1] + 1
+        yield buckets, word
 
 
 def _gram_counts(texts: pa.Array) -> np.ndarray:
     words, _, word, count = Words.of_letters(texts).bags()
-    buckets, owner = _grams(words)
-    weights = np.bincount(word, count)[owner]
-    return sum(np.bincount(row, weights, _BUCKETS + 1) for row in buckets)[:_BUCKETS].astype(np.int64)
+    uses, totals = np.bincount(word, count), np.zeros(_BUCKETS + 1)
+    for buckets, owner in _grams(words):
+        totals += np.bincount(buckets.ravel(), np.tile(uses[owner], LONGEST_GRAM), len(totals))
+    return totals[:_BUCKETS].astype(np.int64)
 
 
 def _rank_languages(

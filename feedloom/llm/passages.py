@@ -142,13 +142,17 @@ def _whole_runs(texts: DataFrame, anchors: DataFrame, aligned: DataFrame, length
 
 def _unexplained(anchors: DataFrame, aligned: DataFrame, seed_words: int) -> DataFrame:
     """The anchors to other documents that lie within none of the passages found so far."""
-    extents = aligned.groupBy("holder").agg(F.collect_set(F.struct("first_word", "n_words")).alias("extents"))
+    first, last = F.col("first_word"), F.col("first_word") + F.col("n_words") - seed_words
+    # Joining by tile keeps the many anchors of a very long text from meeting all of its passages.
+    tiles = F.explode(F.sequence(_tile_of(first), _tile_of(last))).alias("tile")
+    extents = aligned.select(F.col("holder").alias("owner"), "first_word", "n_words", tiles)
+    same_tile = (F.col("holder") == F.col("owner")) & (_tile_of(F.col("at")) == F.col("tile"))
+    foreign = anchors.where(F.col("holder") != F.col("source"))
+    return foreign.join(extents, same_tile & F.col("at").between(first, last), "left_anti")
 
-    def holds_seed(extent: Column) -> Column:
-        return (F.col("at") - extent["first_word"]).between(0, extent["n_words"] - seed_words)
 
-    foreign = anchors.where(F.col("holder") != F.col("source")).join(extents, "holder", "left")
-    return foreign.where(~F.exists("extents", holds_seed).eqNullSafe(True)).drop("extents")
+def _tile_of(word: Column) -> Column:
+    return F.floor(word / TILE_WORDS)
 
 
 def _seed_lists(words: Words, first: np.ndarray, hashes: np.ndarray, seed_words: int) -> pa.ListArray:
@@ -213,8 +217,8 @@ def _align(chains: DataFrame, texts: DataFrame, min_words: int, min_identity: fl
     """The holder, the source and the extent in both of every passage along the chains."""
 
     def needs(holder: str, ats: str) -> Column:
-        first = F.floor(F.greatest(F.array_min(ats) - MARGIN_WORDS, F.lit(0)) / TILE_WORDS)
-        last = F.floor((F.array_max(ats) + F.col("seed_words") + MARGIN_WORDS) / TILE_WORDS)
+        first = _tile_of(F.greatest(F.array_min(ats) - MARGIN_WORDS, F.lit(0)))
+        last = _tile_of(F.array_max(ats) + F.col("seed_words") + MARGIN_WORDS)
         return F.struct(F.lit(holder == "holder").alias("own"), F.col(holder).alias("holder"), F.sequence(first, last))
 
     def excerpt(own: bool) -> Column:

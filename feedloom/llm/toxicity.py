@@ -131,11 +131,13 @@ def _count_features(words: Words, among: np.ndarray | None = None) -> tuple[np.n
     """Every (text, 31-bit hash of a feature, count), of all features or of the given ones, in order of text."""
     distinct, text, word, count = words.bags()
     data, offsets = bytes_of(distinct)
-    hashes, starts, lengths = RangeHashes(data), offsets[:-1], np.diff(offsets)
+    # Each word's start, the ends of its prefixes, and its own end. A prefix that reaches that end is the word.
+    cuts = np.minimum(offsets[:-1, None] + [0, *PREFIX_BYTES, max(len(data), *PREFIX_BYTES)], offsets[1:, None])
+    hashes, starts = RangeHashes(data, cuts.ravel()), np.arange(0, cuts.size, cuts.shape[1])
     keys, counts = [], []
-    for length in (lengths, *PREFIX_BYTES):
-        features = (hashes.of(starts, starts + np.minimum(length, lengths)) >> np.uint64(33)).astype(np.int64)
-        wanted = np.ones(len(lengths), bool) if length is lengths else length < lengths
+    for cut in range(1, cuts.shape[1]):
+        features = (hashes.between(starts, starts + cut) >> np.uint64(33)).astype(np.int64)
+        wanted = cuts[:, cut] > cuts[:, cut - 1]
         uses = (wanted if among is None else wanted & np.isin(features, among))[word]
         keys.append(text[uses] << 32 | features[word[uses]])
         counts.append(count[uses])

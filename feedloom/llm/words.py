@@ -14,6 +14,7 @@ SPACE = ord(" ")
 # An odd base for polynomial hashes modulo 2**64, and the shifts and factors of the SplitMix64 finaliser.
 _BASE = 0x9E3779B97F4A7C15
 _MIXING_STEPS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
+_BYTES_AT_ONCE = 1 << 16
 
 
 def splitting_at(separators: Iterable[int]) -> bytes:
@@ -28,6 +29,32 @@ AT_PUNCTUATION = splitting_at(byte for byte in range(128) if not chr(byte).isaln
 AT_NON_LETTERS = splitting_at(byte for byte in range(128) if not chr(byte).isalpha()).lower()
 
 
+class RangeHashes:
+    """64-bit hashes of the bytes between any two of some ascending ``points``, each in constant time.
+
+    They depend only on the content of a range. Memory grows with the points and not with the bytes.
+    """
+
+    def __init__(self, data: np.ndarray, points: np.ndarray):
+        self._points = points
+        self._sums, self._inverses = np.empty((2, len(points)), np.uint64)
+        step = min(len(data) + 1, _BYTES_AT_ONCE)
+        powers, inverses = (np.cumprod(np.full(step, pow(_BASE, sign, 2**64), np.uint64)) for sign in (1, -1))
+        running, carried = np.zeros(step + 1, np.uint64), 0
+        for start in range(0, len(data) + 1, step):
+            piece, own = data[start : start + step], slice(*np.searchsorted(points, [start, start + step]))
+            np.cumsum(piece * powers[: len(piece)], out=running[1 : len(piece) + 1])
+            scale, inside = pow(_BASE, start, 2**64), points[own] - start
+            self._sums[own] = running[inside] * np.uint64(scale) + np.uint64(carried)
+            self._inverses[own] = inverses[inside] * np.uint64(pow(scale, -1, 2**64))
+            carried = (carried + scale * int(running[-1])) % 2**64
+
+    def between(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """The hash of each ``data[points[first]:points[last]]``."""
+        lengths = (self._points[last] - self._points[first]).astype(np.uint64)
+        return mix((self._sums[last] - self._sums[first]) * self._inverses[first] + lengths)
+
+
 class Words:
     """The words of some texts, numbered through: what stands between spaces once ``folding`` has translated them.
 
@@ -46,6 +73,7 @@ class Words:
         self.bounds = offsets_of(self._ends - self._starts + 1)
         self.firsts = np.searchsorted(self._starts, self._offsets)
         self.text = owners(self.firsts)
+        self._ranges: RangeHashes | None = None
 
     @classmethod
     def of_letters(cls, texts: pa.Array) -> "Words":
@@ -62,11 +90,16 @@ class Words:
         """Consecutive words, joined by spaces."""
         return self.stream[self.bounds[first] : self.bounds[first + length]].tobytes()[:-1]
 
-    def windows(self, length: int, hashes: "RangeHashes | None" = None) -> tuple[np.ndarray, np.ndarray]:
+    def hashes(self, first: np.ndarray, length: int | np.ndarray) -> np.ndarray:
+        """The hash of the ``length`` words from each ``first`` on."""
+        self._ranges = self._ranges or RangeHashes(self.stream, self.bounds)
+        return self._ranges.between(first, first + length)
+
+    def windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """The first word and the hash of every run of ``length`` words that lies within one text."""
         lasts = self.text[length - 1 :]
         first = np.flatnonzero(self.text[: len(lasts)] == lasts)
-        return first, (hashes or RangeHashes(self.stream)).of(self.bounds[first], self.bounds[first + length])
+        return first, self.hashes(first, length)
 
     def bags(self) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
         """The distinct words, each with its space, and every (text, distinct word, count) in order of text."""
@@ -83,21 +116,6 @@ class Words:
         return start - origin, end - origin
 
 
-class RangeHashes:
-    """64-bit hashes of any ranges of some bytes, each in constant time, that depend only on the range's content."""
-
-    def __init__(self, data: np.ndarray):
-        self._powers = np.cumprod(np.full(len(data) + 1, _BASE, np.uint64))
-        self._sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(data * self._powers[:-1], out=self._sums[1:])
-
-    def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """The hash of each ``data[start:end]``."""
-        inverse = np.uint64(pow(int(self._powers[-1]), -1, 1 << 64))
-        polynomial = (self._sums[end] - self._sums[start]) * self._powers[::-1][start] * inverse
-        return mix(polynomial + (end - start).astype(np.uint64))
-
-
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values one to one, so that every bit depends on all."""
     for shift, factor in _MIXING_STEPS:

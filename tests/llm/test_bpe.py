@@ -57,8 +57,8 @@ def test_small_blocks_and_batches_do_not_change_the_ids(spark, configure, ranks,
     texts = [*corpora.ODD_TEXTS[:-3], *(corpora.prose(number, 40) for number in range(40))]
     docs = corpora.numbered(spark, texts).selectExpr("*", "'x' AS word", "'x' AS block", "'x' AS ids")
     encoded = bpe.encode(docs, ranks, pattern, block_bytes=600)
-    reference = plain.rank_encoding(queries.MULTILINGUAL_RANKS, pattern)
-    assert corpora.column(encoded, "ids") == [reference.encode_ordinary(text or "") for text in texts]
+    encoding = plain.rank_encoding(queries.MULTILINGUAL_RANKS, pattern)
+    assert corpora.column(encoded, "ids") == [encoding.encode_ordinary(text or "") for text in texts]
     assert corpora.column(bpe.decode(encoded, ranks), "decoded") == [(text or "").encode() for text in texts]
 
 

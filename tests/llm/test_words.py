@@ -35,6 +35,12 @@ def test_windows_have_the_same_hash_exactly_if_they_have_the_same_words(texts, l
     assert len(set(zip(together, spelt, strict=True))) == len(set(together)) == len(set(spelt))
 
 
+def test_a_hash_is_the_same_wherever_in_a_long_text_its_words_stand():
+    _, hashes = Words(pa.array(["one two three é " * 30_000]), AT_WHITE_SPACE).windows(5)
+    assert hashes.tolist() == (hashes[:4].tolist() * 30_000)[: len(hashes)]
+    assert len(set(hashes.tolist())) == 4
+
+
 def test_slices_hold_every_text_once_and_whole():
     texts = pa.array(["", "x" * 50, *["abc"] * 20, ""])
     runs = [texts[run].to_pylist() for run in slices(texts, 16)]
