@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedloom.llm.batches import whole_text
-from feedloom.operators import ranking
 from feedloom.workspace import materialize, materialize_measured
 
 
@@ -21,9 +20,15 @@ def from_turns(turns: DataFrame) -> DataFrame:
     ranges of equal size, so a long one is spread over many tasks.
     """
     said = turns.select(F.col("conv_id").alias("tree_id"), "turn", _role(), whole_text().alias("text"))
-    unique = said.withColumns({"unplaced": F.isnull("turn"), "copy": F.monotonically_increasing_id()})
-    numbered = ranking.rank_all(unique, ["tree_id", "unplaced", "turn", "role", "text", "copy"])
-    links = F.col("rank").alias("message_id"), (F.col("rank") - 1).alias("parent_id")
+    order = "tree_id", F.asc_nulls_last("turn"), "role", "text"
+    ranges = said.withColumn("range", F.spark_partition_id()).repartitionByRange(*order, "range")
+    places = {"range": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    placed = materialize(ranges.sortWithinPartitions(*order).withColumns(places), "turns")
+    # One row for each range says how to make its places follow on those of the ranges before it.
+    shift = F.sum(F.count("*")).over(Window.orderBy("range")) - F.max("place")
+    numbered = placed.join(placed.groupBy("range").agg(shift.alias("shift")), "range")
+    number = F.col("place") + F.col("shift")
+    links = number.alias("message_id"), (number - 1).alias("parent_id")
     return numbered.select("tree_id", *links, "role", "text", F.lit(0.0).alias("score"))
 
 
