@@ -62,7 +62,8 @@ def deduplicate(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4)
     A null id ranks last. Among rows with the same id, hashes of the text and of the other columns decide.
     """
     _, groups = _grouped(docs, shingle_words, max_distance, BUCKET_SIZE)
-    rows = docs.select(row_key().alias("keeper"), F.struct("*").alias("row"))
+    # With keys of the very same type, the join can use the shuffle of the window.
+    rows = docs.select(row_key().cast(groups.schema["keeper"].dataType).alias("keeper"), F.struct("*").alias("row"))
     tie_break = F.xxhash64(F.col("row").withField("text", F.isnull("row.text")).cast("string"))
     once = rows.withColumn("copy", F.row_number().over(Window.partitionBy("keeper").orderBy(tie_break)))
     return once.where("copy = 1").join(groups, "keeper", "left_semi").select("row.*")

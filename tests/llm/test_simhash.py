@@ -55,6 +55,12 @@ def test_no_link_is_lost_when_crowded_buckets_are_split(spark, distance, bucket_
     assert [min(map(first_at.get, groups[value])) for value in signed] == plain.hamming_components(values, distance)
 
 
+def test_keeping_one_of_each_shuffles_the_texts_once(spark, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    simhash.deduplicate(corpora.numbered(spark, ["a", "a"])).explain()
+    assert capsys.readouterr().out.split("Window [")[0].count("Exchange") == 0
+
+
 def test_a_large_group_of_near_copies_gives_links_in_proportion_to_its_size(spark):
     assert simhash.links(spark.range(1024).toDF("fingerprint")).count() <= 5 * 1024
 
