@@ -1,26 +1,12 @@
 """Exactly one row per post, however late or often the source delivers it again."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def first_deliveries(posts: DataFrame) -> DataFrame:
-    """One delivery of each post id in a stream. The state holds the ids only, and keeps them for good.
-
-    Streaming deduplication has no step before its shuffle, so all copies of one post would meet in one
-    task. Repeats within each Arrow batch are therefore dropped first, where they are read.
-    """
-
-    def without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("post_id")
-            yield batch.take(pc.index_in(ids.unique(), value_set=ids))
-
+    """One delivery of each post id in a stream. The state holds the ids only, and keeps them for good."""
     rows = posts.where(F.col("data.id").isNotNull()).select(
         F.col("data.id").alias("post_id"), "created_at", "data.lang", "data.text"
     )
-    return rows.mapInArrow(without_repeats, rows.schema).dropDuplicates(["post_id"])
+    return rows.dropDuplicates(["post_id"])
