@@ -41,6 +41,12 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     return map(slice, cuts, cuts[1:])
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would hold its peak while idle."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def analysed(analyse: Analysis, schema: StructType) -> Column:
     """A struct for each text. ``analyse`` takes a slice of texts and returns an array or list per field."""
     fields = list(to_arrow_type(schema))
@@ -51,6 +57,7 @@ def analysed(analyse: Analysis, schema: StructType) -> Column:
             for run in slices(texts):
                 columns = [pa.array(values, field.type) for values, field in zip(analyse(texts[run]), fields)]
                 yield pa.StructArray.from_arrays(columns, fields=fields)
+        release_memory()
 
     return analysis(whole_text())
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.llm import planes, pretokens
-from feedloom.llm.batches import offsets_of, whole_text
+from feedloom.llm.batches import offsets_of, release_memory, whole_text
 from feedloom.workspace import materialize, materialize_bucketed
 
 # Larger blocks repeat fewer words in the shuffle. A task needs about five times this much memory for one.
@@ -70,6 +70,7 @@ def encode(
                 slots = planes.unpack(positions.to_pylist(), lengths.to_numpy().sum())
                 for run, ids in pretokens.assemble(lengths.to_numpy(), slots, _ids_by_slot(answers)):
                     yield pa.record_batch({"doc_id": doc_ids[run], "ids": ids})
+                release_memory()
 
     layout = f"doc_ids array<{id_type}>, lengths array<bigint>, positions array<binary>, words array<binary>"
     unnumbered = docs.select("doc_id", whole_text().alias("text")).mapInArrow(to_blocks, layout)
@@ -164,6 +165,7 @@ def _encode_words(batches: Iterator[pa.RecordBatch], ranks: Ranks) -> Iterator[p
             held.clear()
     if held:
         yield _answers(pa.concat_batches(held))
+    release_memory()
 
 
 def _answers(encoded: pa.RecordBatch) -> pa.RecordBatch:

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-from feedloom.llm.batches import bytes_of, offsets_of, slices, strings_of
+from feedloom.llm.batches import bytes_of, offsets_of, release_memory, slices, strings_of
 
 # The split pattern of the GPT-2 family of vocabularies, and the endings that it keeps with an apostrophe.
 STANDARD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -55,7 +55,7 @@ def _block(held: list[tuple[pa.Array, pa.Array, np.ndarray]]) -> Block:
     held.clear()
     coded = pa.chunked_array(pretokens).dictionary_encode().combine_chunks()
     del pretokens
-    pa.default_memory_pool().release_unused()
+    release_memory()
     return Block(pa.concat_arrays(doc_ids), np.concatenate(lengths), coded.indices.to_numpy(), coded.dictionary)
 
 
