@@ -1,5 +1,6 @@
 """Jobs that land, check, combine and store the feeds and the lookups."""
 
+import logging
 from collections.abc import Iterator, Sequence
 from datetime import timedelta
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from feedloom import schemas
 from feedloom.functions import clock
 from feedloom.functions.posts import place_field
-from feedloom.operators import captures, feeds, ledger, loads, places, terms
+from feedloom.operators import captures, feeds, ledger, loads, places, retention, terms
 from feedloom.plans.job import job
 from feedloom.sources import landing, records
 from feedloom.sources.store import Load, StoredTable
@@ -24,6 +25,8 @@ from feedloom.sources.tables import (
 )
 from feedloom.workspace import new_folder
 
+_log = logging.getLogger(__name__)
+
 _LINE = ["folder", "capture_ms", "line_no"]
 
 
@@ -201,6 +204,27 @@ def daily_counts_refresh(spark: SparkSession, source: Source, output: str | None
     return table.read().select("day", "country", "count", added.alias("added"))
 
 
+@job("posts", shown_by=["-day", "-kept", "-expired", "country", "place"])
+def expire_old_posts(
+    spark: SparkSession, source: Source, output: str | None = None, retention_days: float = 14
+) -> DataFrame:
+    """Store the feed, delete the rows past a retention period, and keep their daily counts per country and place.
+
+    Each line is stored once, notices too, and expires when it landed more than ``retention_days`` before the latest.
+    Only its position stays, in the ledger, so that no later run counts it again. Files that this run wrote are
+    removed with their expired rows. Those of earlier runs leave the table, and a warning asks for their removal.
+    """
+    if retention_days < 0:
+        raise ValueError(f"a retention cannot last {retention_days} days")
+    feed, period = retention.open_feed(spark, output or new_folder(spark, "retained")), timedelta(days=retention_days)
+    for posts, load in _pending_posts(spark, source, feed, recent=period):
+        retention.store_lines(posts.where(~F.col("repeat")).drop("copies", "repeat"), feed, load)
+    retention.expire(feed, period)
+    if left := feed.unused_folders():
+        _log.warning("%d folders may still hold expired rows; list them by: feedloom unused %s", len(left), feed.root)
+    return retention.kept_and_expired(feed)
+
+
 @job("account_lookups", "lookup_responses", shown_by=["-followers", "account_id"])
 def account_latest_upsert(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Merge raw lookup responses into a table of each account's latest metrics, begun from the snapshots.

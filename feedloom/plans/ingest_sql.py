@@ -121,6 +121,17 @@ SELECT created_at::DATE AS day, {ORIGIN} AS country, count(*) AS count,
 FROM posts WHERE created_at IS NOT NULL AND {ORIGIN} IS NOT NULL GROUP BY 1, 2
 """
 
+EXPIRE_OLD_POSTS_SQL = """
+WITH stored AS (
+    SELECT DISTINCT ON (folder, file_name, line_no) *,
+           landed_at < (SELECT max(landed_at) - INTERVAL 14 DAY FROM posts) AS is_expired
+    FROM posts
+)
+SELECT landed_at::DATE AS day, includes.places[1].country AS country, includes.places[1].full_name AS place,
+       count(*) FILTER (NOT is_expired) AS kept, count(*) FILTER (is_expired) AS expired
+FROM stored GROUP BY 1, 2, 3
+"""
+
 ACCOUNT_LATEST_UPSERT_SQL = f"""
 WITH {ENTRIES}, {_RESPONSE_ENTRIES},
 readings AS (

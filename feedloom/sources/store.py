@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterable
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -116,6 +116,25 @@ class StoredTable:
         if scattered:
             self.replace_partitions(condense(self.read(scattered)), emptied=scattered)
 
+    def erase(self, unwanted: Column, load: Load | None = None) -> None:
+        """Delete the rows for which ``unwanted`` is true, by rewriting only the folders that hold any.
+
+        A version of this writer that held such rows is replaced whole and removed at once, without regard to
+        readers. Folders of earlier runs only leave the table, and become :meth:`unused_folders`.
+        """
+        partition = F.col(self.partition_by) if self.partition_by else F.lit("")
+        found = self._read(lambda folder: True, "version").where(unwanted).select("version", partition).distinct()
+        holders = {(version, _as_text(value)) for version, value in found.collect()}
+        own = {f"version={version}" for version, _ in holders} & self._removers.keys()
+
+        def is_replaced(folder: str) -> bool:
+            version = _version_of(folder)
+            return version in own or (version.removeprefix("version="), _partition_of(folder)) in holders
+
+        remaining = self._read(is_replaced).where(~unwanted | unwanted.isNull())
+        self._write(remaining, load, keep=lambda folder, written: not is_replaced(folder))
+        self._expire(grace=0)
+
     def unused_folders(self) -> list[str]:
         """The paths that the table's older commits list and its current one does not, for its owner to remove."""
         commits = (files.read_text(self.spark, self._commit_path(version)) for version in range(1, self._version))
@@ -123,17 +142,18 @@ class StoredTable:
         paths = (f"{self.root}/{folder}" for folder in sorted(once_used.difference(self._commit["folders"])))
         return [path for path in paths if files.exists(self.spark, path)]
 
-    def _read(self, wanted: Callable[[str], bool]) -> DataFrame:
+    def _read(self, wanted: Callable[[str], bool], *hidden: str) -> DataFrame:
         if not self.exists():
             raise FileNotFoundError(f"no load has been committed to {self.root}")
         schema = StructType.fromJson(self._commit["schema"])
         paths = [f"{self.root}/{folder}" for folder in self._commit["folders"] if wanted(folder)]
-        if not paths:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(0).select(*nulls)
         on_disk = StructType(list(schema)).add("version", "string")
-        rows = self.spark.read.load(paths, self.file_format, on_disk, basePath=self.root, **_OPTIONS)
-        return rows.select(*schema.names)
+        if paths:
+            rows = self.spark.read.load(paths, self.file_format, on_disk, basePath=self.root, **_OPTIONS)
+        else:
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in on_disk]
+            rows = self.spark.range(0).select(*nulls)
+        return rows.select(*schema.names, *hidden)
 
     def _write(self, rows: DataFrame, load: Load | None, keep: Callable[[str, set[str]], bool]) -> None:
         if self.has_load(load):
@@ -158,13 +178,13 @@ class StoredTable:
         files.create_text(self.spark, self._commit_path(self._version + 1), json.dumps(commit))
         self._version, self._commit = self._version + 1, commit
         self._removers[version] = remove
-        self._expire()
+        self._expire(READER_GRACE)
 
-    def _expire(self) -> None:
-        in_use = {folder.partition("/")[0] for folder in self._commit["folders"]}
+    def _expire(self, grace: float) -> None:
+        in_use = set(map(_version_of, self._commit["folders"]))
         now = time.monotonic()
         for version in self._removers.keys() - in_use:
-            if now - self._unused_since.setdefault(version, now) >= READER_GRACE:
+            if now - self._unused_since.setdefault(version, now) >= grace:
                 self._removers.pop(version)()
                 del self._unused_since[version]
 
@@ -182,6 +202,10 @@ class StoredTable:
         return f"{self.root}/_commits/{version:010}.json"
 
 
+def _version_of(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
 def _partition_of(folder: str) -> str:
     """The value in ``<version>/<column>=<value>``; a table without partitions has the one value ``""``."""
     return folder.partition("/")[2].partition("=")[2]
