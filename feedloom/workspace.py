@@ -7,6 +7,7 @@ import tempfile
 import uuid
 import weakref
 from collections.abc import Callable, Iterator
+from contextvars import ContextVar
 from typing import Any
 
 from py4j.protocol import Py4JError
@@ -18,6 +19,7 @@ from feedloom.sources import files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _working_folders: dict[str, str] = {}
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 _removers: weakref.WeakKeyDictionary[DataFrame, Callable[[], None]] = weakref.WeakKeyDictionary()
 
 
@@ -61,6 +63,20 @@ def discard(table: DataFrame) -> None:
     _removers.pop(table)()
 
 
+def materialize_step(spark: SparkSession, step: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Like :func:`materialize` for what ``step`` returns, and then remove the working tables that it made."""
+    parent = _working_folder(spark)
+    name, remove = files.create_folder(spark, parent, f"{label}-step")
+    outer = _step_folder.set(f"{parent}/{name}")
+    try:
+        rows = step()
+    finally:
+        _step_folder.reset(outer)
+    table = materialize(rows, label)
+    remove()
+    return table
+
+
 def materialize_bucketed(rows: DataFrame, label: str, key: str) -> DataFrame:
     """Like :func:`materialize`, for wide rows that a later join on ``key`` should read in place, not shuffle.
 
@@ -81,6 +97,8 @@ def working_path(spark: SparkSession, label: str) -> str:
 
 
 def _working_folder(spark: SparkSession) -> str:
+    if of_step := _step_folder.get():
+        return of_step
     root = shared_root(spark)
     if root not in _working_folders:
         name, remove = files.create_folder(spark, root, "feedloom-work")

@@ -249,3 +249,11 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_root(cluster)
+
+
+def test_a_step_takes_only_its_own_working_tables_with_it(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "shared_root", lambda session: str(tmp_path))
+    given = workspace.materialize(spark.range(5), "given")
+    result = workspace.materialize_step(spark, lambda: workspace.materialize(given, "inner").union(given), "result")
+    assert sorted(table.name.partition("-")[0] for table in tmp_path.glob("*/*")) == ["given", "result"]
+    assert result.count() == 10
