@@ -2,12 +2,13 @@
 
 Words are what stands between ASCII punctuation and white space, with A-Z in lower case. A *window* is a run of
 consecutive words of a benchmark item, or the whole of a shorter item. The hashes of all windows are broadcast,
-each text's own windows are looked up in them, and every hit is compared word for word. No document is shuffled.
+each text's own windows are looked up in them, and every hit is compared word for word. One broadcast set holds
+about five million windows, and while one is enough, no document is shuffled.
 """
 
 import math
-from collections import defaultdict
-from collections.abc import Iterator
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,20 +17,64 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedloom.llm.batches import analysed, annotate, lists_by, spare_name, with_fields
+from feedloom.llm.batches import analysed, annotate, bytes_of, lists_by, spare_name, whole_text, with_fields
 from feedloom.llm.spans import text_without
 from feedloom.llm.words import AT_PUNCTUATION, Words
 from feedloom.workspace import materialize, materialize_measured
 
-# The most memory that one broadcast set may take, and what a window takes there besides its own bytes.
+# The most memory that one broadcast set may take, and what a window and a piece take there besides their words.
 MAX_SET_BYTES = 128 << 20
-BYTES_PER_WINDOW = 250
-# A table of flags for the leading bits of the hashes spares nearly all windows the binary search.
+BYTES_PER_WINDOW = 20
+BYTES_PER_PIECE = 64
+# Items are cut into overlapping pieces of this many windows, so that even a huge one can be dealt into sets.
+PIECE_WINDOWS = 256
+# A table of flags for at least this many bits of the hashes spares most windows the binary search.
 SIEVE_BITS = 22
 
 _FINDINGS = "n_words bigint, hits array<struct<first:bigint,last:bigint,start:bigint,end:bigint>>, items array<string>"
 
 
+class WindowSet(NamedTuple):
+    """The sorted ``hashes`` of windows and their ``starts`` in ``words``, where pieces of items stand end to end.
+
+    Windows overlap, so this takes a twelfth of the memory that spelling out each one would.
+    """
+
+    hashes: np.ndarray
+    starts: np.ndarray
+    sieve: np.ndarray
+    lengths: list[int]
+    words: bytes
+    piece_ends: np.ndarray
+    piece_lengths: np.ndarray
+    piece_items: list[str | None]
+
+    @classmethod
+    def of(cls, pieces: pa.Table) -> "WindowSet":
+        """From each piece's item_id, ``words`` with a space after each, window ``length``, hashes and starts."""
+        words, offsets = bytes_of(pieces["words"].combine_chunks())
+        hashes = pieces["hashes"].combine_chunks().flatten().to_numpy().view(np.uint64)
+        within = pieces["starts"].combine_chunks()
+        starts = (offsets[within.value_parent_indices()] + within.flatten().to_numpy()).astype(np.uint32)
+        sieve = np.zeros(1 << max(SIEVE_BITS, len(hashes).bit_length() + 2), bool)
+        sieve[_flags(hashes, sieve)] = True
+        order, lengths = np.argsort(hashes), pieces["length"].to_numpy()
+        of_pieces = words.tobytes(), offsets[1:], lengths, pieces["item_id"].to_pylist()
+        return cls(hashes[order], starts[order], sieve, np.unique(lengths).tolist(), *of_pieces)
+
+    def known(self, hashes: np.ndarray) -> np.ndarray:
+        """The positions of those hashes that some window has."""
+        likely = np.flatnonzero(self.sieve[_flags(hashes, self.sieve)])
+        return likely[self.hashes.take(np.searchsorted(self.hashes, hashes[likely]), mode="clip") == hashes[likely]]
+
+    def items_with(self, phrase: bytes, length: int, hashed: np.uint64) -> set[str | None]:
+        """The items with a window that has this hash and really is this phrase of ``length`` words."""
+        starts = self.starts[self.hashes.searchsorted(hashed) : self.hashes.searchsorted(hashed, "right")]
+        equal = [start for start in starts.tolist() if self.words.startswith(phrase + b" ", start)]
+        pieces = self.piece_ends.searchsorted(np.array(equal, np.int64), "right")
+        return {self.piece_items[piece] for piece in pieces if self.piece_lengths[piece] == length}
+
+
 def find(docs: DataFrame, benchmark: DataFrame, window_words: int = 10, set_bytes: int = MAX_SET_BYTES) -> DataFrame:
     """Add what each whole text shares with the ``benchmark`` (item_id, text).
 
@@ -38,15 +83,14 @@ def find(docs: DataFrame, benchmark: DataFrame, window_words: int = 10, set_byte
     ``items`` has the sorted, distinct ids, as strings, of the items whose windows occur. An item without words
     matches nothing, and one with a null id is hit but not listed.
 
-    Windows that take more than ``set_bytes`` are dealt into several sets, with one scan for each. The counts
-    and items are the same then, but ``hits`` may overlap.
+    Windows that take more than ``set_bytes`` are dealt into several sets, with one scan for each, of which only
+    the hits are stored. The counts and items are the same then, but ``hits`` may overlap.
     """
-    schema, findings = StructType.fromDDL(_FINDINGS), spare_name(docs, "findings")
-    scanned = docs.withColumn(findings, F.array())
-    for number, windows in enumerate(_window_sets(benchmark, window_words, set_bytes)):
-        scanned = materialize(scanned, "scanned") if number else scanned
-        finding = analysed(lambda texts, windows=windows: _scan(texts, *windows.value), schema)
-        scanned = scanned.withColumn(findings, F.concat(findings, F.array(finding)))
+    *earlier, last = _dealt_pieces(benchmark, window_words, set_bytes)
+    findings = spare_name(docs, "findings")
+    scanned = _with_stored_findings(docs, earlier, findings) if earlier else docs.withColumn(findings, F.array())
+    so_far = F.coalesce(findings, F.array())
+    scanned = scanned.withColumn(findings, F.concat(so_far, F.array(_finding(_broadcast(last)))))
     names = ["n_words", "n_hit", "contaminated", "items", "hits"]
     return with_fields(scanned, _merge(F.col(findings)), names).drop(findings)
 
@@ -56,52 +100,70 @@ def remove_spans(docs: DataFrame, benchmark: DataFrame, window_words: int = 10)
     return find(docs, benchmark, window_words).withColumn("text", text_without("hits"))
 
 
-def _window_sets(benchmark: DataFrame, window_words: int, set_bytes: int) -> Iterator[Broadcast]:
-    """At least one broadcast of (lengths, sieve, sorted hashes, items by window), each within the size."""
+def _dealt_pieces(benchmark: DataFrame, window_words: int, set_bytes: int) -> list[DataFrame]:
+    """The pieces of all items, dealt by hash into as many sets as their measured size takes, and at least one."""
 
     def cut(texts: pa.Array) -> list:
         words = Words(texts, AT_PUNCTUATION)
         length = np.minimum(words.counts, window_words)[words.text]
         first = np.flatnonzero(np.arange(len(length)) + length <= words.firsts[words.text + 1])
-        length = length[first]
-        hashes = words.hashes(first, length).view(np.int64)
-        phrases = pa.array(map(words.phrase, first, length), pa.binary())
-        return [lists_by(words.text[first], len(texts), phrase=phrases, length=length, hash=hashes)]
+        length, place = length[first], (first - words.firsts[words.text[first]]) % PIECE_WINDOWS
+        opening = np.flatnonzero(place == 0)
+        edges = np.append(opening, len(first))
+        phrases = map(words.phrase, first[opening], np.diff(edges) + length[opening] - 1)
+        fields = {
+            "words": pa.array((phrase + b" " for phrase in phrases), pa.binary()),
+            "length": length[opening],
+            "hashes": pa.ListArray.from_arrays(edges, words.hashes(first, length).view(np.int64)),
+            "starts": pa.ListArray.from_arrays(edges, words.bounds[first] - words.bounds[first - place]),
+        }
+        return [lists_by(words.text[first[opening]], len(texts), **fields)]
 
     items = benchmark.select(F.col("item_id").cast("string"), "text")
-    listed = annotate(items, cut, "windows array<struct<phrase:binary,length:int,hash:bigint>>")
-    size = F.sum(F.octet_length("phrase") + F.coalesce(F.octet_length("item_id"), F.lit(0)) + BYTES_PER_WINDOW)
-    distinct = listed.select("item_id", F.inline("windows")).distinct()
-    windows, measured = materialize_measured(distinct, "windows", size=size)
+    layout = "pieces array<struct<words:binary,length:int,hashes:array<bigint>,starts:array<int>>>"
+    distinct = annotate(items, cut, layout).select("item_id", F.inline("pieces")).distinct()
+    spelt = F.octet_length("words") + F.coalesce(F.octet_length("item_id"), F.lit(0))
+    size = F.sum(spelt + F.size("hashes") * BYTES_PER_WINDOW + BYTES_PER_PIECE)
+    pieces, measured = materialize_measured(distinct, "pieces", size=size)
     sets = math.ceil((measured["size"] or 1) / set_bytes)
-    for number in range(sets):
-        part = windows.where(F.pmod(F.xxhash64("phrase", "item_id"), F.lit(sets)) == number).toArrow()
-        items_of = defaultdict(list)
-        for phrase, item in zip(part["phrase"].to_pylist(), part["item_id"].to_pylist()):
-            items_of[phrase] += [] if item is None else [item]
-        hashes = np.unique(part["hash"].to_numpy().view(np.uint64))
-        sieve = np.zeros(1 << SIEVE_BITS, bool)
-        sieve[_leading_bits(hashes)] = True
-        lengths = part["length"].unique().to_pylist()
-        yield benchmark.sparkSession.sparkContext.broadcast((lengths, sieve, hashes, dict(items_of)))
+    return [pieces.where(F.pmod(F.xxhash64("words", "item_id"), F.lit(sets)) == number) for number in range(sets)]
+
+
+def _broadcast(pieces: DataFrame) -> Broadcast:
+    """The set as a plain tuple, which an executor can load without having this package installed."""
+    return pieces.sparkSession.sparkContext.broadcast(tuple(WindowSet.of(pieces.toArrow())))
+
+
+def _finding(windows: Broadcast) -> Column:
+    return analysed(lambda texts: _scan(texts, WindowSet(*windows.value)), StructType.fromDDL(_FINDINGS))
+
+
+def _with_stored_findings(docs: DataFrame, sets: list[DataFrame], findings: str) -> DataFrame:
+    """Scan with one set at a time, and add the list of ``findings`` that had hits, or null. Copies share theirs."""
+    digest, key, stored = F.unhex(F.sha2(whole_text(), 256)), spare_name(docs, "digest"), []
+    for windows in map(_broadcast, sets):
+        scanned = docs.select(digest.alias(key), F.explode(F.array(_finding(windows))).alias(findings))
+        stored.append(materialize(scanned.where(F.size(F.col(findings)["hits"]) > 0), "hits"))
+        windows.destroy()
+    by_text = reduce(DataFrame.union, stored).groupBy(key).agg(F.collect_set(findings).alias(findings))
+    return docs.join(materialize(by_text, "findings"), digest == F.col(key), "left").drop(key)
 
 
-def _leading_bits(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - SIEVE_BITS)).view(np.int64)
+def _flags(hashes: np.ndarray, sieve: np.ndarray) -> np.ndarray:
+    return hashes.view(np.int64) & (len(sieve) - 1)
 
 
-def _scan(
-    texts: pa.Array, lengths: list[int], sieve: np.ndarray, known: np.ndarray, items_of: dict[bytes, list[str]]
-) -> tuple:
+def _scan(texts: pa.Array, windows: WindowSet) -> tuple:
     words = Words(texts, AT_PUNCTUATION)
     hit = np.zeros(len(words.text), bool)
-    phrases = [set() for _ in range(len(texts))]
-    for length in lengths:
+    phrases, items_of = [set() for _ in range(len(texts))], {}
+    for length in windows.lengths:
         firsts, hashes = words.windows(length)
-        likely = sieve[_leading_bits(hashes)]
-        firsts, hashes = firsts[likely], hashes[likely]
-        for first in firsts[known[np.searchsorted(known, hashes) % len(known)] == hashes].tolist():
-            if (phrase := words.phrase(first, length)) in items_of:
+        known = windows.known(hashes)
+        for first, hashed in zip(firsts[known].tolist(), hashes[known]):
+            if (phrase := words.phrase(first, length)) not in items_of:
+                items_of[phrase] = windows.items_with(phrase, length, hashed)
+            if items_of[phrase]:
                 hit[first : first + length] = True
                 phrases[words.text[first]].add(phrase)
 
@@ -112,7 +174,7 @@ def _scan(
     start, end = words.spans(first, last)
     origin = words.firsts[words.text[first]]
     hits = lists_by(words.text[first], len(texts), first=first - origin, last=last - origin, start=start, end=end)
-    return words.counts, hits, [list({item for phrase in own for item in items_of[phrase]}) for own in phrases]
+    return words.counts, hits, [sorted(set().union(*map(items_of.get, own)) - {None}) for own in phrases]
 
 
 def _merge(findings: Column) -> Column:

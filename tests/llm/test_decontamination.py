@@ -16,7 +16,7 @@ def test_the_overlap_matches_its_sql(spark, corpus, sql):
     assert_same_rows(rows_of(queries.benchmark_overlap(spark, corpus)), sql(queries_sql.BENCHMARK_OVERLAP_SQL))
 
 
-@pytest.mark.parametrize("set_bytes", [decontamination.MAX_SET_BYTES, 3000])
+@pytest.mark.parametrize("set_bytes", [decontamination.MAX_SET_BYTES, 400])
 def test_dense_overlaps_are_counted_alike_with_one_set_or_several(spark, set_bytes):
     pick = random.Random(5)
 
@@ -36,12 +36,23 @@ def test_a_window_does_not_reach_from_one_document_into_the_next(spark):
     assert corpora.column(found, "hits") == [[], [], [(0, 1, 0, 3)], [(0, 1, 0, 3)]]
 
 
-def test_an_equal_hash_alone_is_no_hit():
+@pytest.mark.parametrize(("spelt", "items"), [(b"a b ", ["1"]), (b"c d ", []), (b"a bc ", [])])
+def test_an_equal_hash_alone_is_no_hit(spelt, items):
     texts = pa.array(["a b"])
     _, hashes = Words(texts, AT_PUNCTUATION).windows(2)
-    sieve = np.ones(1 << decontamination.SIEVE_BITS, bool)
-    assert decontamination._scan(texts, [2], sieve, hashes, {b"c d": ["1"]})[2] == [[]]
-    assert decontamination._scan(texts, [2], sieve, hashes, {b"a b": ["1"]})[2] == [["1"]]
+    piece = {"item_id": "1", "words": spelt, "length": 2, "hashes": hashes.view(np.int64), "starts": [0]}
+    assert decontamination._scan(texts, decontamination.WindowSet.of(pa.Table.from_pylist([piece])))[2] == [items]
+
+
+def test_an_item_larger_than_a_set_loses_no_window_and_leaves_other_columns_alone(spark):
+    words = [f"w{number}" for number in range(3 * decontamination.PIECE_WINDOWS + 10)]
+    texts = [" ".join(words[at : at + 10]) for at in range(len(words) - 8)] + [" ".join(words)] * 2 + [None]
+    benchmark = corpora.frame(spark, "benchmark", [(1, " ".join(words))])
+    assert len(decontamination._dealt_pieces(benchmark, 10, 8000)) == 3
+    docs = corpora.numbered(spark, texts).selectExpr("*", "1 AS digest", "2 AS findings")
+    found = decontamination.find(docs, benchmark, set_bytes=8000)
+    assert corpora.column(found, "n_hit") == [10] * (len(words) - 9) + [0, len(words), len(words), 0]
+    assert set(rows_of(found.select("digest", "findings"))) == {(1, 2)}
 
 
 def test_removal_cuts_the_hit_words_and_nothing_else(spark):
