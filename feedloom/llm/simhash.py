@@ -2,6 +2,8 @@
 
 Two fingerprints that differ in at most d bits agree in one of any d + 1 disjoint blocks of bits. Distinct
 fingerprints therefore meet in a bucket for each block's value, where their Hamming distance is verified.
+They also agree in k of any d + k blocks, so a large corpus is joined on several blocks at once.
+
 A crowded bucket is never cut off. The same argument splits it again, on the bits in which its members still
 differ, so no link is lost and the work per fingerprint stays bounded in a corpus of any size.
 """
@@ -13,7 +15,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedloom.llm.batches import annotate, row_key
@@ -24,6 +26,9 @@ HASH_SEED = 42
 # The most fingerprints that are compared with each other in one bucket.
 BUCKET_SIZE = 1024
 
+# Buckets up to this size are looked at in the JVM first, since most of them hold no link.
+_SMALL_BUCKET = 16
+_MAX_AGREEING_BLOCKS = 4
 _SHINGLES_AT_ONCE = 65_535
 
 
@@ -84,8 +89,9 @@ def links(fingerprints: DataFrame, max_distance: int = 4, bucket_size: int = BUC
             stars = [star for bucket in batch["members"] for star in _stars(bucket.values.to_numpy(), max_distance)]
             yield pa.record_batch(list(np.concatenate([np.zeros((2, 0), np.int64), *stars], axis=1)), ["src", "dst"])
 
-    bucket, every_bit = ["mask", "value"], F.lit(_deal_bits(-1, parts)).cast("array<bigint>")
-    pending = fingerprints.select("fingerprint").distinct().withColumns({"mask": F.lit(0), "blocks": every_bit})
+    distinct, measured = materialize_measured(fingerprints.select("fingerprint").distinct(), "distinct")
+    masks = F.lit(_first_masks(measured["rows"], max_distance, bucket_size)).cast("array<bigint>")
+    bucket, pending = ["mask", "value"], distinct.withColumns({"mask": F.lit(0), "blocks": masks})
     settled: list[DataFrame] = []
     while True:
         entries = pending.select("fingerprint", "mask", F.explode("blocks").alias("block"))
@@ -107,7 +113,8 @@ def links(fingerprints: DataFrame, max_distance: int = 4, bucket_size: int = BUC
     levels = [entries.withColumn("level", F.lit(level)) for level, entries in enumerate(settled)]
     buckets = reduce(DataFrame.unionByName, levels).groupBy("level", *bucket)
     members = buckets.agg(F.collect_list("fingerprint").alias("members")).where(F.size("members") > 1)
-    return members.select("members").mapInArrow(verify, "src bigint, dst bigint").distinct()
+    promising = members.where((F.size("members") > _SMALL_BUCKET) | _any_close(F.col("members"), max_distance))
+    return promising.select("members").mapInArrow(verify, "src bigint, dst bigint").distinct()
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, bucket_size: int) -> tuple[DataFrame, DataFrame]:
@@ -136,6 +143,24 @@ def _fingerprint(text: bytes, shingle_words: int) -> bytes:
     return np.packbits(balance > 0).tobytes()
 
 
+def _first_masks(count: int, max_distance: int, bucket_size: int) -> list[int]:
+    """Every choice of k among ``max_distance`` + k blocks, for the least k that gives ``count`` fingerprints room.
+
+    At a distance of 4, tens of billions take 35 masks; splitting one block after another would take 5 + 25 + 125.
+    """
+    for agreeing in range(1, _MAX_AGREEING_BLOCKS + 1):
+        if count <= bucket_size << (agreeing * (64 // (max_distance + agreeing))):
+            break
+    return list(map(sum, itertools.combinations(_deal_bits(-1, max_distance + agreeing), agreeing)))
+
+
+def _any_close(members: Column, max_distance: int) -> Column:
+    def has_partner(one: Column) -> Column:
+        return F.exists(members, lambda other: (one < other) & (F.bit_count(one.bitwiseXOR(other)) <= max_distance))
+
+    return F.exists(members, has_partner)
+
+
 def _deal_bits(bits: int, parts: int) -> list[int]:
     """The set bits of a signed 64-bit value, dealt in turn into ``parts`` masks."""
     singles = [bit for bit in (*(1 << place for place in range(63)), -1 << 63) if bits & bit]

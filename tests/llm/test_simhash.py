@@ -1,5 +1,6 @@
 """SimHash components against a comparison of all pairs."""
 
+import itertools
 import random
 
 import numpy as np
@@ -33,9 +34,12 @@ def test_exactly_one_whole_row_of_each_component_stays(spark, odd_corpus):
     assert_same_rows([row[:1] for row in kept], [docs[at][:1] for at in set(expected_components(docs)[1])])
 
 
-@pytest.mark.parametrize(("distance", "bucket_size"), [(4, 1024), (4, 48), (2, 8), (0, 1)])
-def test_no_link_is_lost_when_crowded_buckets_are_split(spark, distance, bucket_size):
-    pick = random.Random(3)
+@pytest.mark.parametrize(
+    ("distance", "bucket_size", "scale"), [(4, 1024, 1), (4, 48, 1), (2, 8, 1), (0, 1, 1), (4, 48, 10**6)]
+)
+def test_no_link_is_lost_when_crowded_buckets_are_split(spark, monkeypatch, distance, bucket_size, scale):
+    pick, first_masks = random.Random(3), simhash._first_masks
+    monkeypatch.setattr(simhash, "_first_masks", lambda count, *limits: first_masks(count * scale, *limits))
 
     def flipped(value: int, bits: int) -> int:
         return value ^ sum(1 << bit for bit in pick.sample(range(64), bits))
@@ -55,6 +59,14 @@ def test_no_link_is_lost_when_crowded_buckets_are_split(spark, distance, bucket_
     assert [min(map(first_at.get, groups[value])) for value in signed] == plain.hamming_components(values, distance)
 
 
+@pytest.mark.parametrize(("count", "expected"), [(0, 5), (10**6, 5), (10**8, 15), (5 * 10**10, 35), (10**15, 70)])
+def test_any_four_differing_bits_spare_one_of_the_first_masks(count, expected):
+    masks = np.array(simhash._first_masks(count, 4, simhash.BUCKET_SIZE)).view(np.uint64)
+    differences = np.fromiter(map(sum, itertools.combinations([1 << bit for bit in range(64)], 4)), np.uint64)
+    assert len(masks) == expected
+    assert np.any([differences & mask == 0 for mask in masks], axis=0).all()
+
+
 def test_keeping_one_of_each_shuffles_the_texts_once(spark, configure, capsys):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     simhash.deduplicate(corpora.numbered(spark, ["a", "a"])).explain()
