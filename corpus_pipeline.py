@@ -6,13 +6,14 @@ as copies of each other. No documents give no rows.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.llm import bpe, decontamination, queries, secret_scan, simhash, toxicity
 from feedloom.llm.tables import read_documents, read_table, tokenizer_file
-from feedloom.workspace import materialize
+from feedloom.workspace import discard, materialize_step
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,10 +58,12 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``."""
+    """Apply all stages to the table ``documents``. No more than two stages' results are on disk at a time."""
     docs = read_documents(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+    for number, (name, stage) in enumerate(STAGES):
+        before, docs = docs, materialize_step(spark, partial(stage, spark, docs, sf_dir), name)
+        if number:
+            discard(before)
     return docs
 
 
