@@ -6,14 +6,15 @@
    pairs of documents, not all pairs.
 3. *Chain.* The shared seeds of a pair are chained in order, with gap costs (:mod:`feedloom.llm.chaining`).
 4. *Align.* Only the stretches of text around a chain are fetched, and aligned word by word.
-5. *Make sure.* The first holder of a seed may have only a fragment of the passage. Around the shared seeds
-   that remain unexplained, the steps are repeated with every run of the least passage length as a seed. No run
-   of that length which an earlier document holds is therefore left whole.
+5. *Try the other holders.* The first holder of a seed may have only a fragment of the passage. A seed that remains
+   unexplained is joined to the first of all its earlier holders that shares a passage around it, exact or not
+   (:mod:`feedloom.llm.partners`), and these pairs are chained and aligned too.
 
 Exact copies are set aside first, and the distinct texts are stored in buckets, from which the later steps fetch
 without a shuffle. Words are the runs between ASCII white space, with A-Z in lower case.
 """
 
+import itertools
 import re
 import string
 from collections.abc import Iterator
@@ -22,10 +23,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 
-from feedloom.llm import chaining
-from feedloom.llm.batches import annotate, lists_by, slices, spare_name, whole_text
+from feedloom.llm import chaining, partners
+from feedloom.llm.batches import annotate, lists_by, offsets_of, owners, slices, spare_name, strings_of, whole_text
 from feedloom.llm.spans import text_without
 from feedloom.llm.words import AT_WHITE_SPACE, Words, mix
 from feedloom.operators import skew
@@ -62,13 +63,12 @@ def find(docs: DataFrame, min_words: int = 50, min_identity: float = 0.8) -> Dat
         raise ValueError(f"passages need {SEED_WORDS + _UNSEEDED_WORDS} words or more, and an identity up to 1")
     texts = materialize_bucketed(_distinct_texts(docs), "texts", "holder")
 
-    def along(anchors: DataFrame, seed_words: int) -> DataFrame:
-        return _align(_chains(anchors, seed_words, min_words - 2 * _UNSEEDED_WORDS), texts, min_words, min_identity)
+    def along(anchors: DataFrame) -> DataFrame:
+        return _align(_chains(anchors, SEED_WORDS, min_words - 2 * _UNSEEDED_WORDS), texts, min_words, min_identity)
 
     anchors = materialize(_anchors(_winnowed_seeds(texts)), "anchors")
-    aligned = materialize(along(anchors, SEED_WORDS), "passages")
-    runs = materialize(_whole_runs(texts, anchors, aligned, min_words), "runs")
-    aligned = aligned.union(along(_unexplained(_anchors(runs), aligned, min_words), min_words))
+    aligned = materialize(along(anchors), "passages")
+    aligned = aligned.union(along(_other_holders(texts, anchors, aligned, min_words, min_identity)))
 
     found = aligned.groupBy("holder").agg(F.sort_array(F.collect_set(F.struct(*_PASSAGE))).alias("passages"))
     key, name = spare_name(docs, "holder"), spare_name(docs, "original")
@@ -118,26 +118,62 @@ def _winnowed_seeds(texts: DataFrame) -> DataFrame:
     return annotate(texts, winnow, f"seeds {_SEEDS}").select("doc_id", "holder", F.inline("seeds"))
 
 
-def _whole_runs(texts: DataFrame, anchors: DataFrame, aligned: DataFrame, length: int) -> DataFrame:
-    """As seeds, all runs of ``length`` words around any occurrence of a seed that may start an overlooked passage."""
+def _other_holders(
+    texts: DataFrame, anchors: DataFrame, aligned: DataFrame, min_words: int, min_identity: float
+) -> DataFrame:
+    """Anchors from each unexplained seed to the first of all its earlier holders that shares a passage around it."""
+    # A passage of twice the least length has a half that is a passage too.
+    reach = 2 * min_words
+    schema = anchors.select("holder", "at", "source_id", "source", "source_at").schema
+    arrow_schema = to_arrow_schema(schema)
 
-    @F.arrow_udf(_SEEDS)
-    def runs_around(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for batch, places in batches:
+    @F.arrow_udf("array<struct<seed:bigint,at:int,open:boolean,around:binary>>")
+    def surround(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for batch, holders, places in batches:
             for run in slices(batch):
-                words, ats = Words(batch[run], AT_WHITE_SPACE), places[run]
-                doubtful = np.sort(words.firsts[ats.value_parent_indices()] + ats.flatten().to_numpy())
-                first, hashes = words.windows(length)
-                near = np.searchsorted(doubtful, first) < np.searchsorted(doubtful, first + length - SEED_WORDS + 1)
-                yield _seed_lists(words, first[near], hashes[near], length)
+                words, text = Words(batch[run], AT_WHITE_SPACE), places[run].value_parent_indices().to_numpy()
+                seed, at, is_open = places[run].flatten().flatten()
+                around = _surroundings(words, holders[run].to_numpy(), text, at.to_numpy(), reach)
+                yield lists_by(text, len(words.counts), seed=seed, at=at, open=is_open, around=around)
+
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for _, group in itertools.groupby(rows, lambda row: row[2]):
+            ids, holders, _, ats, is_open, around = zip(*group)
+            words = np.frombuffer(b"".join(around), np.uint32).reshape(len(ats), -1)
+            firsts: dict[int, int] = {}
+            earlier = np.array([firsts.setdefault(holder, row) for row, holder in enumerate(holders)]) * is_open
+            links = [
+                (holders[own], ats[own] + i - reach, ids[other], holders[other], ats[other] + j - reach)
+                for own, other, found in partners.first_partners(words, earlier, min_words, min_identity)
+                for i, j in [(found.start, found.other_start), (reach, reach), (found.end - 1, found.other_end - 1)]
+            ]
+            if links:
+                yield pa.record_batch(list(map(list, zip(*links))), arrow_schema)
+
+    # A seed in two places has met its only other holder already.
+    doubts = _unexplained(anchors.where("places > 2"), aligned, SEED_WORDS).select("seed", "holder", "at")
+    doubts = materialize(doubts, "doubts")
+    known = skew.lookup_join(anchors.select(*doubts.columns), doubts.select("seed").distinct(), ["seed"], "left_semi")
+    occurrences = known.join(doubts.withColumn("open", F.lit(True)), doubts.columns, "left").fillna({"open": False})
+    places = occurrences.groupBy("holder").agg(F.collect_set(F.struct("seed", "at", "open")).alias("places"))
+    return (
+        texts.join(materialize(places, "places"), "holder")
+        .select("doc_id", "holder", F.inline(surround("text", "holder", "places")))
+        .repartition(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), "seed")
+        .sortWithinPartitions("seed", "doc_id", "holder", "at")
+        .mapInArrow(pair, schema)
+        .distinct()
+    )
+
 
-    # A repeated run has seeds from near its start to near its end, so its first is followed by one this far on.
-    least = length - 2 * _UNSEEDED_WORDS - SEED_WORDS
-    ahead = Window.partitionBy("holder").orderBy("at").rangeBetween(least, least + _UNSEEDED_WORDS)
-    starts = _unexplained(anchors, aligned, SEED_WORDS).withColumn("more", F.count("*").over(ahead)).where("more > 0")
-    occurrences = skew.lookup_join(anchors, starts.select("seed").distinct(), ["seed"], "left_semi")
-    places = materialize(occurrences.groupBy("holder").agg(F.collect_set("at").alias("ats")), "doubts")
-    return texts.join(places, "holder").select("doc_id", "holder", F.inline(runs_around("text", "ats")))
+def _surroundings(words: Words, holders: np.ndarray, text: np.ndarray, at: np.ndarray, reach: int) -> pa.Array:
+    """Per place, the 32-bit hashes of ``reach`` words on either side. Beyond its ends, a text has its own fillers."""
+    offsets, every = offsets_of(words.counts + 2 * reach), np.arange(len(words.text))
+    padded = mix((holders[owners(offsets)] + np.arange(offsets[-1])).view(np.uint64)).astype(np.uint32)
+    padded[every + (2 * words.text + 1) * reach] = words.hashes(every, 1).astype(np.uint32)
+    around = np.lib.stride_tricks.sliding_window_view(padded, 2 * reach)[offsets[text] + at]
+    return strings_of(around.ravel(), np.arange(len(at) + 1) * 2 * reach * around.itemsize)
 
 
 def _unexplained(anchors: DataFrame, aligned: DataFrame, seed_words: int) -> DataFrame:
@@ -180,8 +216,8 @@ def _anchors(seeds: DataFrame) -> DataFrame:
     """Each occurrence of a repeated seed, with the ``source`` and the place ``source_at`` of its first one."""
     first = F.min(F.struct("doc_id", "holder", "at")).alias("first")
     repeated = seeds.groupBy("seed").agg(first, F.count("*").alias("places")).where("places > 1")
-    anchors = skew.lookup_join(seeds, repeated, ["seed"]).select("seed", "holder", "at", "first.*")
-    return anchors.toDF("seed", "holder", "at", "source_id", "source", "source_at")
+    anchors = skew.lookup_join(seeds, repeated, ["seed"]).select("seed", "holder", "at", "first.*", "places")
+    return anchors.toDF("seed", "holder", "at", "source_id", "source", "source_at", "places")
 
 
 def _chains(anchors: DataFrame, seed_words: int, min_span: int) -> DataFrame:

@@ -102,3 +102,20 @@ def test_earlier_fragments_of_a_passage_do_not_hide_it(spark):
     *found, looping = spelt(texts, find(spark, texts))
     assert found == expected
     assert {source for _, source in looping} == {6}
+
+
+@pytest.mark.parametrize("holders", [1, 40])
+def test_earlier_fragments_do_not_hide_an_edited_passage(spark, holders):
+    words = prose("fragments", 52).split()
+    parts = [*[words[:49], words[3:]] * holders, words, [*words[:26], "changed", *words[27:]]]
+    expected = [
+        [
+            (" ".join(part), source)
+            for source, other in enumerate(parts[:number])
+            if min(len(part), len(other)) >= 50 and chaining.edit_distance(part, other) <= 0.2 * len(part)
+        ]
+        for number, part in enumerate(parts)
+    ]
+    texts = [around(number, " ".join(part)) for number, part in enumerate(parts)]
+    assert expected[-1]
+    assert spelt(texts, find(spark, texts)) == expected
