@@ -7,13 +7,16 @@ import itertools
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+
 # What each word of either text between two anchors costs. An anchor earns 1, so chains bridge up to 50 words.
 GAP_COST = 0.01
 # An alignment is cut where it would take more edits than this to get from one match to the next.
 MAX_GAP_EDITS = 12
-# Beyond its outer anchors, an alignment may skip up to so many words of each text if so many then agree again.
-MAX_SKIP = 4
+# Beyond its anchors, an alignment goes on where so many words agree again. The edits before that, with the shorter
+# runs between them, take up to MAX_SKIP words.
 RESUME_WORDS = 3
+MAX_SKIP = MAX_GAP_EDITS + (MAX_GAP_EDITS - 1) * (RESUME_WORDS - 1)
 
 Anchor = tuple[int, int]
 Text = Sequence[bytes]
@@ -92,28 +95,28 @@ def align(text: Text, other: Text, chain: Sequence[Anchor], min_words: int, min_
     """The alignments along a chain that have ``min_words`` of ``text`` and ``min_identity``, from the real words.
 
     Anchors grow into exact matches, the gaps between those are charged their edit distance, and both ends
-    are extended over small differences. Where the whole falls short, it is cut at its worst gap.
+    are extended over small differences. Where the whole falls short, its longest parts that do not are given.
     """
     matches = _exact_matches(text, other, chain)
     if not matches:
         return []
     matches = [*_further_back(text, other, matches[0]), *matches, *_further_on(text, other, matches[-1])]
-    gaps = [
-        edit_distance(text[left.end : right.start], other[left.other_end : right.other_start])
-        for left, right in itertools.pairwise(matches)
-    ]
-    found, pending = [], [(0, len(matches) - 1)]
-    while pending:
-        first, last = pending.pop()
-        head, tail, inner = matches[first], matches[last], gaps[first:last]
-        whole = Alignment(head.start, tail.end, head.other_start, tail.other_end, sum(inner))
-        if whole.end - whole.start < min_words:
+    if matches[-1].end - matches[0].start < min_words:
+        return []
+    matches = list(_filled(text, other, matches))
+    gaps = [_gap_edits(text, other, left, right) for left, right in itertools.pairwise(matches)]
+    edits, cuts = np.cumsum([0, *gaps]), np.cumsum([0, *(gap > MAX_GAP_EDITS for gap in gaps)])
+    ends, other_ends = np.array([(match.end, match.other_end) for match in matches]).T
+    found, reached = [], 0
+    for first, (head, stop) in enumerate(zip(matches, np.searchsorted(cuts, cuts, "right").tolist())):
+        if reached >= stop:
             continue
-        if whole.identity >= min_identity and max(inner, default=0) <= MAX_GAP_EDITS:
-            found.append(whole)
-        else:
-            worst = max(range(first, last), key=lambda gap: (gaps[gap], -abs(2 * gap - first - last)))
-            pending += [(worst + 1, last), (first, worst)]
+        lasts = np.arange(max(first, reached), stop)
+        lengths = ends[lasts] - head.start
+        identities = 1 - (edits[lasts] - edits[first]) / np.maximum(lengths, other_ends[lasts] - head.other_start)
+        if good := lasts[(lengths >= min_words) & (identities >= min_identity)].tolist():
+            tail, spent, reached = matches[good[-1]], int(edits[good[-1]] - edits[first]), good[-1] + 1
+            found.append(Alignment(head.start, tail.end, head.other_start, tail.other_end, spent))
     return found
 
 
@@ -148,17 +151,48 @@ def _agreeing(text: Text, other: Text, i: int, j: int) -> int:
     return length
 
 
+def _gap_edits(text: Text, other: Text, left: Alignment, right: Alignment) -> int:
+    return edit_distance(text[left.end : right.start], other[left.other_end : right.other_start])
+
+
+def _filled(text: Text, other: Text, matches: Sequence[Alignment]) -> Iterator[Alignment]:
+    """The matches, and between them the runs without an anchor, unless the way through these takes more edits."""
+    yield matches[0]
+    for left, right in itertools.pairwise(matches):
+        i, j = left.end, left.other_end
+        inside = _further_on(text[i : right.start], other[j : right.other_start], Alignment(0, 0, 0, 0))
+        if runs := [Alignment(i + m.start, i + m.end, j + m.other_start, j + m.other_end) for m in inside]:
+            spent = sum(_gap_edits(text, other, *pair) for pair in itertools.pairwise([left, *runs, right]))
+            if spent <= _gap_edits(text, other, left, right):
+                yield from runs
+        yield right
+
+
 def _further_on(text: Text, other: Text, match: Alignment) -> Iterator[Alignment]:
-    """The matches that follow a given one, each after the smallest skip that lets the texts agree again."""
-    skips = sorted(itertools.product(range(MAX_SKIP + 1), repeat=2), key=max)
-    while True:
-        for skip, other_skip in skips:
-            i, j = match.end + skip, match.other_end + other_skip
-            if (length := _agreeing(text, other, i, j)) >= RESUME_WORDS:
-                yield (match := Alignment(i, i + length, j, j + length))
-                break
-        else:
-            return
+    """The matches that follow a given one, each after the fewest edits that let the texts agree again."""
+    ahead = MAX_SKIP + RESUME_WORDS
+    while skips := _resumption(text[match.end : match.end + ahead], other[match.other_end : match.other_end + ahead]):
+        i, j = match.end + skips[0], match.other_end + skips[1]
+        length = _agreeing(text, other, i, j)
+        yield (match := Alignment(i, i + length, j, j + length))
+
+
+def _resumption(text: Text, other: Text) -> Anchor | None:
+    """Where two texts agree again after the fewest edits, by the furthest point on each diagonal (Ukkonen, 1985)."""
+    runs, other_runs = (zip(*[words[shift:] for shift in range(RESUME_WORDS)]) for words in (text, other))
+    if set(runs).isdisjoint(other_runs):
+        return None
+    furthest = [0]
+    for edits in range(1, MAX_GAP_EDITS + 1):
+        before, furthest = [-2, -2, *furthest, -2, -2], []
+        for shift, added, replaced, dropped in zip(range(-edits, edits + 1), before, before[1:], before[2:]):
+            i = max(added, replaced + 1, dropped + 1)
+            if i < len(text) and i + shift < len(other) and text[i] == other[i + shift]:
+                if (length := _agreeing(text, other, i, i + shift)) >= RESUME_WORDS:
+                    return i, i + shift
+                i += length
+            furthest.append(i)
+    return None
 
 
 def _further_back(text: Text, other: Text, match: Alignment) -> list[Alignment]:

@@ -2,7 +2,8 @@
 
 A passage sticks out of any stretch that is shorter than it. Each occurrence therefore leaves out the too short
 stretch around the seed whose words are most common in the group, and is aligned only with those that agree with it
-somewhere else. The holders of a common line are thus not all compared with each other.
+somewhere else, and that have one of the rarest words without which it has no passage. Neither test loses a passage,
+and the holders of a common line are not all aligned with each other.
 """
 
 from collections.abc import Iterator
@@ -10,9 +11,39 @@ from collections.abc import Iterator
 import numpy as np
 
 from feedloom.llm import chaining
-from feedloom.llm.batches import offsets_of, owners
+from feedloom.llm.batches import offsets_of
 from feedloom.llm.words import mix
 
+_ROWS_AT_FIRST = 16
+
+
+class _Index:
+    """Per cell of a matrix, the rows that have its value up to ``drift`` places away, or a little further."""
+
+    def __init__(self, values: np.ndarray, drift: int):
+        # The zone goes into the low bits, so that a value's neighbouring zones are neighbours in the index.
+        zones = np.arange(values.shape[1], dtype=np.uint64) // np.uint64(drift) + np.uint64(1)
+        keys = ((values.astype(np.uint64) << np.uint64(int(zones[-1] + 1).bit_length())) + zones).ravel()
+        order = np.argsort(keys, kind="stable")
+        keys, rows = keys[order], (order // values.shape[1]).astype(np.int32)
+        new = np.concatenate([[True], (keys[1:] != keys[:-1]) | (rows[1:] != rows[:-1])])
+        keys, self._rows = keys[new], rows[new]
+        self._entries = np.empty(values.shape, np.int32)
+        self._entries.flat[order] = np.cumsum(new, dtype=np.int32) - 1
+        self._lows = np.searchsorted(keys, keys - np.uint64(1)).astype(np.int32)
+        self._counts = np.searchsorted(keys, keys + np.uint64(1), "right").astype(np.int32) - self._lows
+
+    def counts(self, row: int) -> np.ndarray:
+        """How common each cell of a row is. With 1, no other row has it."""
+        return self._counts[self._entries[row]]
+
+    def sharing(self, row: int, cells: np.ndarray) -> np.ndarray:
+        """Per row, whether it has any of the flagged cells of the given one."""
+        entries, found = np.unique(self._entries[row, cells]), np.zeros(len(self._entries), bool)
+        for low, count in zip(self._lows[entries].tolist(), self._counts[entries].tolist()):
+            found[self._rows[low : low + count]] = True
+        return found
+
 
 def first_partners(
     words: np.ndarray, earlier: np.ndarray, min_words: int, min_identity: float
@@ -26,30 +57,53 @@ def first_partners(
     runs = np.zeros((len(words), width), np.uint64)
     for shift in range(chaining.RESUME_WORDS):
         runs = mix(runs + words[:, shift : shift + width])
-    # The place goes into the low bits, so that equal runs at nearly the same place are neighbours in the index.
-    drift = min(int(middle * (1 - min_identity) / min_identity) + 1, width)
-    keys = (runs << np.uint64((3 * width).bit_length())) + np.arange(width, 2 * width, dtype=np.uint64)
-    order = np.argsort(keys, axis=None)
-    index, row_of = keys.ravel()[order], order // width
-    lows, counts = np.empty((2, *keys.shape), np.int64)
-    lows.flat[order] = np.searchsorted(index, index - np.uint64(drift))
-    counts.flat[order] = np.searchsorted(index, index + np.uint64(drift), "right")
-    counts -= lows
+    drift = int(middle * (1 - min_identity) / min_identity) + 1
+    by_run, by_word = _Index(runs, drift), None
     short, step = min_words - chaining.RESUME_WORDS, chaining.MAX_SKIP + chaining.RESUME_WORDS
     starts = np.arange(middle - short + 1, middle + 1)
     for row in np.flatnonzero(earlier).tolist():
-        sums = offsets_of(counts[row])
+        counts = by_run.counts(row)
+        sums = offsets_of(counts)
         start = starts[np.argmax(sums[starts + short] - sums[starts])]
-        shared = counts[row] > 1
+        shared = counts > 1
         # The first match that sticks out begins within one skip of the stretch.
         shared[: max(start - step, 0)] = shared[start : start + short] = shared[start + short + step :] = False
         if not shared.any():
             continue
-        offsets = offsets_of(counts[row, shared])
-        others = row_of[(lows[row, shared] - offsets[:-1])[owners(offsets)] + np.arange(offsets[-1])]
+        others = np.flatnonzero(by_run.sharing(row, shared)[: earlier[row]])
+        if len(others) > _ROWS_AT_FIRST:
+            by_word = by_word or _Index(words, drift)
+            counts = by_word.counts(row)
+            limits = np.unique(counts)
+            limit = limits[np.argmin(_dense(counts > limits[:, None], min_words, min_identity))]
+            others = others[by_word.sharing(row, counts <= limit)[others]]
         own = words[row].tolist()
-        for other in np.unique(others[others < earlier[row]]).tolist():
+        for other in _alike(words, row, others, min_words, min_identity):
             found = chaining.align(own, words[other].tolist(), [(middle, middle)], min_words, min_identity)
             if through := [passage for passage in found if passage.start <= middle < passage.end]:
                 yield row, other, through[-1]
                 break
+
+
+def _alike(words: np.ndarray, row: int, others: np.ndarray, min_words: int, min_identity: float) -> Iterator[int]:
+    """The other rows in order, without those that have too few words in common with the row for any passage."""
+    size = _ROWS_AT_FIRST
+    while len(others):
+        some, others, size = others[:size], others[size:], 2 * size
+        distinct, own = np.unique(words[row], return_inverse=True)
+        theirs = np.searchsorted(distinct[:-1], words[some])
+        known = distinct[theirs] == words[some]
+        present = np.zeros((len(some), len(distinct)), bool)
+        present[np.nonzero(known)[0], theirs[known]] = True
+        enough = _dense(present[:, own], min_words, min_identity)
+        yield from some[enough & _dense(known, int(min_words * min_identity), min_identity)].tolist()
+
+
+def _dense(flags: np.ndarray, length: int, share: float) -> np.ndarray:
+    """Per row, whether some stretch through the middle, of that length or more, has that share of true flags."""
+    middle = flags.shape[1] // 2
+    sums = np.zeros((len(flags), flags.shape[1] + 1))
+    np.cumsum(flags - share, axis=1, out=sums[:, 1:])
+    best_from = np.maximum.accumulate(sums[:, ::-1], axis=1)[:, ::-1]
+    ends = np.maximum(np.arange(middle + 1) + length, middle + 1)
+    return (best_from[:, ends] - sums[:, : middle + 1]).max(axis=1) > -1e-9

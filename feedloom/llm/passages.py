@@ -1,7 +1,7 @@
 """Removal of long passages that repeat, exactly or nearly, what an earlier document says.
 
-1. *Seed.* Of each few consecutive word k-mers of a text, the one with the lowest hash is a seed (winnowing).
-   Two texts that share a run of 23 words share a seed in it.
+1. *Seed.* Seeds start at every word (:mod:`feedloom.llm.seeding`). Two texts that share 50 words at an identity of
+   0.8 share a seed there, and one is enough to be aligned.
 2. *Join.* Each seed is joined to its first occurrence in the corpus. A passage in n documents thus gives n - 1
    pairs of documents, not all pairs.
 3. *Chain.* The shared seeds of a pair are chained in order, with gap costs (:mod:`feedloom.llm.chaining`).
@@ -14,6 +14,7 @@ Exact copies are set aside first, and the distinct texts are stored in buckets,
 without a shuffle. Words are the runs between ASCII white space, with A-Z in lower case.
 """
 
+import bisect
 import itertools
 import re
 import string
@@ -25,26 +26,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 
-from feedloom.llm import chaining, partners
-from feedloom.llm.batches import annotate, lists_by, offsets_of, owners, slices, spare_name, strings_of, whole_text
+from feedloom.llm import chaining, partners, seeding
+from feedloom.llm.batches import lists_by, offsets_of, owners, slices, spare_name, strings_of, whole_text
+from feedloom.llm.seeding import SEED_WORDS
 from feedloom.llm.spans import text_without
 from feedloom.llm.words import AT_WHITE_SPACE, Words, mix
 from feedloom.operators import skew
 from feedloom.workspace import materialize, materialize_bucketed
 
-SEED_WORDS = 8
-# One of each 2**4 consecutive k-mers is a seed.
-WINNOWING_STEPS = 4
+LEAST_MIN_WORDS = 23
 # A chain has no longer gap between two seeds, and is aligned this far beyond its outer ones.
 MAX_GAP_WORDS = 64
-MARGIN_WORDS = 32
+MARGIN_WORDS = 64
 # Text is fetched in tiles of this many words. However many chains need one, it is cut out once.
 TILE_WORDS = 64
 
-_UNSEEDED_WORDS = 2**WINNOWING_STEPS - 1
 _WORD = re.compile(r"\S+", re.ASCII)
 _PASSAGE = ("start", "end", "n_words", "source_id", "source_start", "source_end", "identity")
-_SEEDS = "array<struct<seed:bigint,at:int>>"
 _EXTENTS = dict.fromkeys(["start", "end", "first_word", "n_words", "source_start", "source_end"], pa.int64())
 _ALIGNMENTS = pa.list_(pa.struct({**_EXTENTS, "identity": pa.float64()}))
 
@@ -54,23 +52,26 @@ def find(docs: DataFrame, min_words: int = 50, min_identity: float = 0.8) -> Dat
 
     Each is (start, end, n_words, source_id, source_start, source_end, identity), where the identity, at least
     ``min_identity``, is the share of words that need no edit. Passages are sorted, and may overlap.
+    Each begins and ends with a seed or with three words that agree. Below the default length or identity, a passage
+    is found only if it happens to hold a seed.
     The first document to hold a passage keeps it, and repeats within one text do not count.
 
     Null ids come first. Different texts with one id are documents of their own, ordered by their hashes.
     Rows with the same id and text are one document and get the same result.
     """
-    if min_words < SEED_WORDS + _UNSEEDED_WORDS or not 0 < min_identity <= 1:
-        raise ValueError(f"passages need {SEED_WORDS + _UNSEEDED_WORDS} words or more, and an identity up to 1")
+    if min_words < LEAST_MIN_WORDS or not 0 < min_identity <= 1:
+        raise ValueError(f"passages need {LEAST_MIN_WORDS} words or more, and an identity up to 1")
     texts = materialize_bucketed(_distinct_texts(docs), "texts", "holder")
 
     def along(anchors: DataFrame) -> DataFrame:
-        return _align(_chains(anchors, SEED_WORDS, min_words - 2 * _UNSEEDED_WORDS), texts, min_words, min_identity)
+        return _align(_pairs(anchors), texts, min_words, min_identity)
 
-    anchors = materialize(_anchors(_winnowed_seeds(texts)), "anchors")
+    anchors = materialize(seeding.anchors(texts), "anchors")
     aligned = materialize(along(anchors), "passages")
     aligned = aligned.union(along(_other_holders(texts, anchors, aligned, min_words, min_identity)))
 
     found = aligned.groupBy("holder").agg(F.sort_array(F.collect_set(F.struct(*_PASSAGE))).alias("passages"))
+    found = found.withColumn("passages", _without_nested(F.col("passages")))
     key, name = spare_name(docs, "holder"), spare_name(docs, "original")
     originals = texts.join(found, "holder", "left").select("holder", F.struct("doc_id", "digest", "passages"))
     joined = docs.join(originals.toDF(key, name), F.xxhash64(whole_text()).eqNullSafe(F.col(key)), "left")
@@ -89,6 +90,18 @@ def _distinct_texts(docs: DataFrame) -> DataFrame:
     return texts.withColumn("copy", copy).where("copy = 1").withColumn("digest", F.crc32("text")).drop("copy")
 
 
+def _without_nested(passages: Column) -> Column:
+    """The passages that lie within no other one from an earlier source, nor within a longer one from their own."""
+
+    def holds(outer: Column, inner: Column) -> Column:
+        ranks = [
+            F.struct(own["source_id"], -own["n_words"], -own["identity"], own["source_start"]) for own in (outer, inner)
+        ]
+        return (outer["start"] <= inner["start"]) & (inner["end"] <= outer["end"]) & (ranks[0] < ranks[1])
+
+    return F.filter(passages, lambda inner: ~F.exists(passages, lambda outer: holds(outer, inner)))
+
+
 def _own_passages(original: Column, min_words: int) -> Column:
     """The passages of a row: those found for its text, or all of it if a lower id has the very same text."""
     text = whole_text()
@@ -101,23 +114,6 @@ def _own_passages(original: Column, min_words: int) -> Column:
     return F.coalesce(F.when(F.crc32(text) == original["digest"], own), F.array())
 
 
-def _winnowed_seeds(texts: DataFrame) -> DataFrame:
-    """The ``holder``, ``seed`` and place ``at`` of each k-mer whose hash is the lowest of some consecutive ones."""
-
-    def winnow(batch: pa.Array) -> list:
-        words = Words(batch, AT_WHITE_SPACE)
-        first, hashes = words.windows(SEED_WORDS)
-        lowest, chosen = hashes, np.arange(len(first))
-        for shift in (1 << step for step in range(WINNOWING_STEPS)):
-            chosen = np.where(lowest[shift:] < lowest[:-shift], chosen[shift:], chosen[:-shift])
-            lowest = np.minimum(lowest[shift:], lowest[:-shift])
-        chosen = chosen[first[_UNSEEDED_WORDS:] - first[:-_UNSEEDED_WORDS] == _UNSEEDED_WORDS]
-        chosen = chosen[np.diff(chosen, prepend=-1) != 0]
-        return [_seed_lists(words, first[chosen], hashes[chosen], SEED_WORDS)]
-
-    return annotate(texts, winnow, f"seeds {_SEEDS}").select("doc_id", "holder", F.inline("seeds"))
-
-
 def _other_holders(
     texts: DataFrame, anchors: DataFrame, aligned: DataFrame, min_words: int, min_identity: float
 ) -> DataFrame:
@@ -151,8 +147,8 @@ def _other_holders(
             if links:
                 yield pa.record_batch(list(map(list, zip(*links))), arrow_schema)
 
-    # A seed in two places has met its only other holder already.
-    doubts = _unexplained(anchors.where("places > 2"), aligned, SEED_WORDS).select("seed", "holder", "at")
+    # A seed in two places has met its only other holder already, and a numbered one stands beside its plain form.
+    doubts = _unexplained(anchors.where("places > 2 AND seed % 2 = 0"), aligned).select("seed", "holder", "at")
     doubts = materialize(doubts, "doubts")
     known = skew.lookup_join(anchors.select(*doubts.columns), doubts.select("seed").distinct(), ["seed"], "left_semi")
     occurrences = known.join(doubts.withColumn("open", F.lit(True)), doubts.columns, "left").fillna({"open": False})
@@ -176,9 +172,9 @@ def _surroundings(words: Words, holders: np.ndarray, text: np.ndarray, at: np.nd
     return strings_of(around.ravel(), np.arange(len(at) + 1) * 2 * reach * around.itemsize)
 
 
-def _unexplained(anchors: DataFrame, aligned: DataFrame, seed_words: int) -> DataFrame:
+def _unexplained(anchors: DataFrame, aligned: DataFrame) -> DataFrame:
     """The anchors to other documents that lie within none of the passages found so far."""
-    first, last = F.col("first_word"), F.col("first_word") + F.col("n_words") - seed_words
+    first, last = F.col("first_word"), F.col("first_word") + F.col("n_words") - SEED_WORDS
     # Joining by tile keeps the many anchors of a very long text from meeting all of its passages.
     tiles = F.explode(F.sequence(_tile_of(first), _tile_of(last))).alias("tile")
     extents = aligned.select(F.col("holder").alias("owner"), "first_word", "n_words", tiles)
@@ -191,89 +187,48 @@ def _tile_of(word: Column) -> Column:
     return F.floor(word / TILE_WORDS)
 
 
-def _seed_lists(words: Words, first: np.ndarray, hashes: np.ndarray, seed_words: int) -> pa.ListArray:
-    """The seeds of each text. The n-th repeat of one also gets a numbered seed, which meets the n-th in another text.
-
-    Otherwise all repeats would point to the seed's first place, and a text that goes round in circles would
-    form no chain. Where repeats overlap, only as many are kept as it takes to cover their words.
-    """
-    order = np.lexsort((hashes, words.text[first]))
-    first, hashes, place = first[order], hashes[order], np.arange(len(order))
-    again = (hashes == np.roll(hashes, 1)) & (np.diff(words.text[first], prepend=-1) == 0)
-    repeat = place - np.maximum.accumulate(np.where(again, 0, place))
-    stride = np.maximum(seed_words // np.where(again, np.diff(first, prepend=0), seed_words), 1)
-    kept = repeat % stride == 0
-    numbered = kept & again
-    first = np.concatenate([first[kept], first[numbered]])
-    hashes = np.concatenate([hashes[kept], mix(hashes[numbered] + repeat[numbered].astype(np.uint64))])
-    order = np.argsort(first, kind="stable")
-    text = words.text[first[order]]
-    at = (first[order] - words.firsts[text]).astype(np.int32)
-    return lists_by(text, len(words.counts), seed=hashes[order].view(np.int64), at=at)
-
-
-def _anchors(seeds: DataFrame) -> DataFrame:
-    """Each occurrence of a repeated seed, with the ``source`` and the place ``source_at`` of its first one."""
-    first = F.min(F.struct("doc_id", "holder", "at")).alias("first")
-    repeated = seeds.groupBy("seed").agg(first, F.count("*").alias("places")).where("places > 1")
-    anchors = skew.lookup_join(seeds, repeated, ["seed"]).select("seed", "holder", "at", "first.*", "places")
-    return anchors.toDF("seed", "holder", "at", "source_id", "source", "source_at", "places")
-
-
-def _chains(anchors: DataFrame, seed_words: int, min_span: int) -> DataFrame:
-    """The numbered chains between two documents whose seeds span ``min_span`` words, with the places in both."""
-    chain_type = pa.list_(pa.struct({"ats": pa.list_(pa.int32()), "source_ats": pa.list_(pa.int32())}))
-
-    @F.arrow_udf(from_arrow_type(chain_type))
-    def chain(ats: pa.Array, source_ats: pa.Array) -> pa.Array:
-        def long_chains(own: pa.ListScalar, other: pa.ListScalar) -> list[tuple]:
-            found = chaining.chains(list(zip(_numbers(own), _numbers(other))), MAX_GAP_WORDS)
-            return [tuple(zip(*links)) for links in found if links[-1][0] - links[0][0] + seed_words >= min_span]
-
-        return pa.array(list(map(long_chains, ats, source_ats)), chain_type)
-
+def _pairs(anchors: DataFrame) -> DataFrame:
+    """The numbered pairs of documents that share a seed, with the sorted places of their seeds in both."""
     # A seed has one source, so a pair has no more anchors than its holder has seeds.
-    shared = F.sort_array(F.collect_list(F.struct("at", "source_at"))).alias("shared")
-    chains = (
+    pairs = (
         anchors.where(F.col("holder") != F.col("source"))
         .groupBy("holder", "source", "source_id")
-        .agg(shared, (F.max("at") - F.min("at") + seed_words).alias("span"))
-        .where(F.col("span") >= min_span)
-        .select("holder", "source", "source_id", F.inline(chain("shared.at", "shared.source_at")))
-        .withColumns({"seed_words": F.lit(seed_words), "chain": F.monotonically_increasing_id()})
+        .agg(F.sort_array(F.collect_set(F.struct("at", "source_at"))).alias("shared"))
+        .withColumns({"ats": F.col("shared.at"), "source_ats": F.col("shared.source_at")})
+        .withColumn("pair", F.monotonically_increasing_id())
     )
-    return materialize(chains, "chains")
+    return materialize(pairs.drop("shared"), "pairs")
 
 
 def _numbers(cell: pa.ListScalar) -> list[int]:
     return cell.values.to_numpy().tolist()
 
 
-def _align(chains: DataFrame, texts: DataFrame, min_words: int, min_identity: float) -> DataFrame:
-    """The holder, the source and the extent in both of every passage along the chains."""
+def _align(pairs: DataFrame, texts: DataFrame, min_words: int, min_identity: float) -> DataFrame:
+    """The holder, the source and the extent in both of every passage along the chains of the pairs."""
 
     def needs(holder: str, ats: str) -> Column:
-        first = _tile_of(F.greatest(F.array_min(ats) - MARGIN_WORDS, F.lit(0)))
-        last = _tile_of(F.array_max(ats) + F.col("seed_words") + MARGIN_WORDS)
-        return F.struct(F.lit(holder == "holder").alias("own"), F.col(holder).alias("holder"), F.sequence(first, last))
+        def near(at: Column) -> Column:
+            first = _tile_of(F.greatest(at - MARGIN_WORDS, F.lit(0)))
+            return F.sequence(first, _tile_of(at + SEED_WORDS + MARGIN_WORDS))
+
+        tiles = F.array_distinct(F.flatten(F.transform(ats, near)))
+        return F.struct(F.lit(holder == "holder").alias("own"), F.col(holder).alias("holder"), tiles.alias("tiles"))
 
     def excerpt(own: bool) -> Column:
-        tiles = F.sort_array(F.collect_list(F.when(F.col("own") == own, F.struct("tile", "offset", "piece"))))
-        first_word, text = tiles[0]["tile"] * TILE_WORDS, F.array_join(tiles["piece"], "")
-        return F.struct(first_word.alias("first_word"), tiles[0]["offset"].alias("offset"), text.alias("text"))
+        return F.sort_array(F.collect_list(F.when(F.col("own") == own, F.struct("tile", "offset", "piece"))))
 
     @F.arrow_udf(from_arrow_type(_ALIGNMENTS))
     def align(ats: pa.Array, source_ats: pa.Array, owns: pa.Array, others: pa.Array) -> pa.Array:
-        rows = zip(map(_numbers, ats), map(_numbers, source_ats), owns, others)
-        found = (_passages(i, j, own.as_py(), other.as_py(), min_words, min_identity) for i, j, own, other in rows)
-        return pa.array(list(map(list, found)), _ALIGNMENTS)
+        rows = zip(map(_numbers, ats), map(_numbers, source_ats), map(_Excerpt, owns), map(_Excerpt, others))
+        return pa.array([list(_passages(*row, min_words, min_identity)) for row in rows], _ALIGNMENTS)
 
-    sides = F.inline(F.array(needs("holder", "ats"), needs("source", "source_ats"))).alias("own", "holder", "tiles")
-    requests = chains.select("chain", sides).select("chain", "own", "holder", F.explode("tiles").alias("tile"))
+    sides = F.inline(F.array(needs("holder", "ats"), needs("source", "source_ats")))
+    requests = pairs.select("pair", sides).select("pair", "own", "holder", F.explode("tiles").alias("tile"))
     fetched = skew.lookup_join(requests, _tiles(texts, requests), ["holder", "tile"])
-    excerpts = fetched.groupBy("chain").agg(excerpt(True).alias("own"), excerpt(False).alias("other"))
+    excerpts = fetched.groupBy("pair").agg(excerpt(True).alias("own"), excerpt(False).alias("other"))
     alignments = F.inline(align("ats", "source_ats", "own", "other"))
-    return chains.join(excerpts, "chain").select("holder", "source_id", alignments)
+    return pairs.join(excerpts, "pair").select("holder", "source_id", alignments)
 
 
 def _tiles(texts: DataFrame, requests: DataFrame) -> DataFrame:
@@ -298,20 +253,43 @@ def _tiles(texts: DataFrame, requests: DataFrame) -> DataFrame:
     return texts.join(wanted, "holder").select("holder", F.inline(cut("text", "tiles")))
 
 
+class _Excerpt:
+    """The ``words`` of some tiles of a text. Where tiles are left out, fillers that match nothing keep them apart."""
+
+    def __init__(self, tiles: pa.ListScalar):
+        self.words: list = []
+        self._tiles, self._firsts = tiles.values, {}
+        for tile, piece in zip(self._tiles.field("tile").to_pylist(), self._tiles.field("piece").to_pylist()):
+            if self.words and tile - 1 not in self._firsts:
+                self.words += [object()] * (chaining.MAX_SKIP + 1)
+            self._firsts[tile] = len(self.words)
+            self.words += piece.encode().lower().split()
+        self._starts = list(self._firsts.values())
+
+    def index(self, at: int) -> int:
+        """Where the word with that number in the text stands in ``words``."""
+        return self._firsts[at // TILE_WORDS] + at % TILE_WORDS
+
+    def locate(self, index: int) -> tuple[int, int, int]:
+        """The number, the start and the end in the text of one of ``words``."""
+        nth = bisect.bisect_right(self._starts, index) - 1
+        (tile, offset, piece), within = self._tiles[nth].as_py().values(), index - self._starts[nth]
+        word = next(itertools.islice(_WORD.finditer(piece), within, None))
+        return tile * TILE_WORDS + within, offset + word.start(), offset + word.end()
+
+
 def _passages(
-    ats: list[int], source_ats: list[int], own: dict, other: dict, min_words: int, min_identity: float
+    ats: list[int], source_ats: list[int], own: _Excerpt, other: _Excerpt, min_words: int, min_identity: float
 ) -> Iterator[tuple]:
-    chain = [(i - own["first_word"], j - other["first_word"]) for i, j in zip(ats, source_ats)]
-    words, other_words = (excerpt["text"].encode().lower().split() for excerpt in (own, other))
-    alignments = chaining.align(words, other_words, chain, min_words, min_identity)
-    places, other_places = (list(_WORD.finditer(excerpt["text"])) if alignments else [] for excerpt in (own, other))
-    for found in alignments:
-        yield (
-            own["offset"] + places[found.start].start(),
-            own["offset"] + places[found.end - 1].end(),
-            own["first_word"] + found.start,
-            found.end - found.start,
-            other["offset"] + other_places[found.other_start].start(),
-            other["offset"] + other_places[found.other_end - 1].end(),
-            found.identity,
-        )
+    """The passages along the chains of a pair, the best chain first, unless those before cover all their words."""
+    covered = bytearray(len(own.words))
+    for chain in chaining.chains(list(zip(map(own.index, ats), map(other.index, source_ats))), MAX_GAP_WORDS):
+        if 0 not in covered[max(chain[0][0] - MARGIN_WORDS, 0) : chain[-1][0] + SEED_WORDS + MARGIN_WORDS]:
+            continue
+        for found in chaining.align(own.words, other.words, chain, min_words, min_identity):
+            if 0 in covered[found.start : found.end]:
+                n_words = found.end - found.start
+                covered[found.start : found.end] = b"\1" * n_words
+                first_word, start, _ = own.locate(found.start)
+                in_source = other.locate(found.other_start)[1], other.locate(found.other_end - 1)[2]
+                yield start, own.locate(found.end - 1)[2], first_word, n_words, *in_source, found.identity

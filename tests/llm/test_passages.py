@@ -119,3 +119,26 @@ def test_earlier_fragments_do_not_hide_an_edited_passage(spark, holders):
     texts = [around(number, " ".join(part)) for number, part in enumerate(parts)]
     assert expected[-1]
     assert spelt(texts, find(spark, texts)) == expected
+
+
+def test_passages_with_evenly_spread_edits_are_found_whole(spark):
+    originals, copies = [], []
+    for every in (5, 6, 8, 12):
+        for kind in ("replaced", "missing", "added") * 3:
+            words = [f"w{len(originals)}x{at}" for at in range(every * (70 // every) + 4)]
+            edits = {"replaced": "changed", "missing": "", "added": "{} more"}
+            copy = [edits[kind].format(word) if at % every == every - 1 else word for at, word in enumerate(words)]
+            originals.append(" ".join(words))
+            copies.append(" ".join(copy))
+    texts = [around(number, passage) for number, passage in enumerate(originals + copies)]
+    expected = [[]] * len(originals) + [[(copy, number)] for number, copy in enumerate(copies)]
+    assert spelt(texts, find(spark, texts)) == expected
+
+
+def test_passages_at_the_least_length_and_identity_are_found_wherever_their_inner_edits_lie(spark):
+    originals, copies = [prose(("edge", number), 50) for number in range(100)], []
+    for number, original in enumerate(originals):
+        edited = random.Random(number).sample(range(3, 47), 10)
+        copies.append(" ".join(f"x{number}" if at in edited else word for at, word in enumerate(original.split())))
+    texts = [around(number, passage) for number, passage in enumerate(originals + copies)]
+    assert spelt(texts, find(spark, texts)) == [[]] * 100 + [[(copy, number)] for number, copy in enumerate(copies)]
