@@ -25,8 +25,6 @@ FAMILY_WORDS = 5
 # A feature is a candidate if its texts reach some grade at over twice the usual odds, by this many standard errors.
 LEAST_ASSOCIATION = 3.0
 MAX_GRADES = 32
-# The most cells of the training matrix, 12 bytes each, that are collected for the fit.
-MAX_CELLS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -37,11 +35,14 @@ class ToxicityModel:
     regression: ordinal.OrdinalModel
 
 
-def train(docs: DataFrame, grades: DataFrame, max_examples: int = 40_000, max_features: int = 4096) -> ToxicityModel:
+def train(
+    docs: DataFrame, grades: DataFrame, max_examples: int = 40_000, max_features: int | None = None
+) -> ToxicityModel:
     """Learn from the documents that ``grades`` (doc_id, grade) labels, with 0 for harmless and more for worse.
 
-    The fit uses at most ``max_examples`` of them, drawn by the hash of their id, and the ``max_features`` that
-    go most with high grades. Labels with a null are ignored, and of several for one id the highest holds.
+    The fit uses at most ``max_examples`` of them, drawn by the hash of their id, and every feature that goes
+    with high grades, or the best ``max_features`` if that is given.
+    Labels with a null are ignored, and of several for one id the highest holds.
     Copies and most near copies of a text count once, so that the harmless words of one widely copied insult do
     not become signs of toxicity. Without labelled documents, the model gives every text the severity 0.
     """
@@ -100,8 +101,8 @@ def _examples(docs: DataFrame, grades: DataFrame, limit: int) -> DataFrame:
     return labelled.withColumn("copy", copy).where("copy = 1").select("family", "grade", "text")
 
 
-def _select_features(examples: DataFrame, sizes: dict[int, int], limit: int) -> np.ndarray:
-    """The features whose texts most surely reach some grade more often than the examples do at large."""
+def _select_features(examples: DataFrame, sizes: dict[int, int], limit: int | None) -> np.ndarray:
+    """The features whose texts surely reach some grade more often than the examples do at large."""
 
     def present(texts: pa.Array) -> list:
         text, feature, _ = _count_features(Words.of_letters(texts))
@@ -116,15 +117,11 @@ def _select_features(examples: DataFrame, sizes: dict[int, int], limit: int) ->
 
     uses = annotate(examples, present, "uses array<struct<feature:int>>").select("grade", F.inline("uses"))
     association = F.array_max(F.array(*map(excess, list(sizes)[1:])))
-    best = (
-        uses.groupBy("feature")
-        .agg(F.count("*").alias("texts"), association.alias("association"))
-        .where(F.col("association") >= LEAST_ASSOCIATION)
-        .orderBy(F.desc("association"), "feature")
-        .limit(limit)
-        .toArrow()
-    )
-    return np.sort(best["feature"].to_numpy()[np.cumsum(best["texts"].to_numpy()) <= MAX_CELLS]).astype(np.int64)
+    passed = uses.groupBy("feature").agg(association.alias("association"))
+    passed = passed.where(F.col("association") >= LEAST_ASSOCIATION)
+    if limit is not None:
+        passed = passed.orderBy(F.desc("association"), "feature").limit(limit)
+    return np.sort(passed.select("feature").toArrow()["feature"].to_numpy()).astype(np.int64)
 
 
 def _count_features(words: Words, among: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -76,3 +76,18 @@ def test_every_row_is_scored_and_texts_without_words_are_never_toxic(spark, corp
     assert_same_rows([row[:1] for row in rows], [doc[:1] for doc in docs])
     assert all(0 <= row.severity <= 1 for row in rows)
     assert not {row.doc_id for row in rows if row.toxic} & {doc[0] for doc in docs if not doc[1]}
+
+
+def test_every_one_of_a_thousand_insults_gets_a_weight(spark, tmp_path):
+    pick = random.Random(5)
+    # Random letters, made up for this test, stand for insults and for harmless words. Each has five features.
+    words = ["".join(pick.choices("bcdfghjklmnpqrstvwxz", k=10)) for _ in range(31_000)]
+    insults, harmless = words[:1000], words[1000:]
+    # The last 160 insults are used three times, and the others four.
+    texts = [f"{word} {insults[at % 1000]}" if at < 3840 else word for at, word in enumerate(harmless)]
+    labels = [(at, 1, int(at < 3840)) for at in range(len(texts))]
+    source = corpora.write(tmp_path, documents=list(enumerate(texts)), labels=labels)
+    model = toxicity.train(read_documents(spark, source), queries.toxicity_grades(spark, source))
+    scored = toxicity.score(corpora.numbered(spark, [*insults, "friendly"]), model)
+    *flagged, friendly = corpora.column(scored, "toxic")
+    assert (sum(flagged), friendly) == (1000, False)
