@@ -80,16 +80,21 @@ def train(docs: DataFrame) -> LanguageModel:
 
 
 def identify(
-    docs: DataFrame, model: LanguageModel, max_mixed: int = 4, penalty: float = 8.0, word_penalty: float = 0.02
+    docs: DataFrame,
+    model: LanguageModel,
+    max_mixed: int | None = None,
+    penalty: float = 8.0,
+    word_penalty: float = 0.02,
 ) -> DataFrame:
     """Add ``languages``, a list of (lang, share) with the largest first, and its head as ``lang_pred`` and ``score``.
 
     Each language after the first must raise the log likelihood by ``penalty`` plus ``word_penalty`` per word.
+    A text may have all learnt languages, unless ``max_mixed`` is given.
     Only the text is read, and all of it. Ties go to the language that sorts first. A text that is null or has no
     letter, and any text if the model knows no language, gets no languages, ``und`` and the score 0.
     """
     names = pa.array([*model.languages, UNDETERMINED])
-    depth = min(max_mixed, len(model.languages))
+    depth = len(model.languages[:max_mixed])
 
     def analyse(texts: pa.Array) -> tuple:
         ranked = np.full((len(texts), max(depth, 1)), len(model.languages))
@@ -100,7 +105,7 @@ def identify(
             likelihoods = model.word_likelihoods(words)
             candidates = _rank_languages(likelihoods, model.log_priors, text, word, count)[:depth]
             costs = penalty + word_penalty * np.bincount(text, count)
-            found = _select_mixtures(likelihoods[candidates[:, text], word], text, count, costs)
+            found = _select_mixtures(likelihoods, candidates, text, word, count, costs)
             order = np.argsort(-found, axis=0, kind="stable")
             ranked[readable] = np.take_along_axis(candidates, order, 0).T
             shares[readable] = np.take_along_axis(found, order, 0).T
@@ -149,17 +154,25 @@ def _rank_languages(
     return np.argsort(-claimed, axis=0, kind="stable")
 
 
-def _select_mixtures(likelihoods: np.ndarray, text: np.ndarray, count: np.ndarray, costs: np.ndarray) -> np.ndarray:
+def _select_mixtures(
+    likelihoods: np.ndarray,
+    candidates: np.ndarray,
+    text: np.ndarray,
+    word: np.ndarray,
+    count: np.ndarray,
+    costs: np.ndarray,
+) -> np.ndarray:
     """The share of each candidate in each text. They join in turn, for as long as each gains more than it costs."""
-    shares = np.zeros((len(likelihoods), len(costs)))
+    shares = np.zeros(candidates.shape)
     shares[0] = 1
-    best = np.bincount(text, count * np.log(likelihoods[0]))
+    best = np.bincount(text, count * np.log(likelihoods[candidates[0, text], word]))
     growing = np.ones(len(costs), bool)
-    for size in range(2, len(likelihoods) + 1):
+    for size in range(2, len(candidates) + 1):
         texts, theirs = np.flatnonzero(growing), growing[text]
         if not len(texts):
             break
-        tried, fit = _maximise(likelihoods[:size, theirs], count[theirs], np.bincount(text)[texts])
+        of_words = likelihoods[candidates[:size, text[theirs]], word[theirs]]
+        tried, fit = _maximise(of_words, count[theirs], np.bincount(text)[texts])
         gains = growing[texts] = fit > best[texts] + costs[texts]
         shares[:size, texts[gains]], best[texts[gains]] = tried[:, gains], fit[gains]
     return shares

@@ -70,3 +70,15 @@ def test_a_tie_goes_to_the_first_language(spark):
 def test_a_label_column_of_free_text_is_refused(spark):
     with pytest.raises(ValueError, match="different values"):
         language.train(spark.range(300).selectExpr("string(id) AS lang", "'a' AS text"))
+
+
+def test_a_text_may_mix_all_learnt_languages(spark):
+    def speech(seed: int, letters: str) -> str:
+        return " ".join(map("".join, np.random.default_rng(seed).choice(list(letters), (200, 5))))
+
+    alphabets = ["abc", "def", "ghi", "jkl", "mno", "pqr", "stu"]
+    model = language.train(corpora.frame(spark, "documents", [(1, speech(1, own), own) for own in alphabets]))
+    texts = [" ".join(speech(2, own) for own in alphabets[:size]) for size in (7, 5, 1)]
+    found = corpora.column(language.identify(corpora.numbered(spark, texts), model), "languages")
+    expected = [pytest.approx(dict.fromkeys(alphabets[:size], 1 / size), abs=0.01) for size in (7, 5, 1)]
+    assert list(map(dict, found)) == expected
