@@ -56,21 +56,21 @@ def first_match(rules: Sequence[Rule]) -> Column:
     return functools.reduce(lambda cases, rule: cases.when(rule.holds(), str(rule)), rules, no_rule)
 
 
-def learn(examples: DataFrame, statistics: Sequence[str], max_rules: int = 12, max_conditions: int = 4) -> list[Rule]:
+def learn(examples: DataFrame, statistics: Sequence[str], max_conditions: int = 4) -> list[Rule]:
     """Ordered rules that cover the examples with a true ``target``, over numeric columns that are not negative.
 
     Rows with a true ``held_out`` serve only for pruning. Learning ends with the first rule that is not right on
     most of the held-out rows that it covers. Of equally good conditions, the one with the widest margin wins.
+    Every rule that is kept covers further rows, so learning always ends.
     """
     rules: list[Rule] = []
-    while len(rules) < max_rules:
+    while True:
         uncovered = examples.where(first_match(rules).isNull())
         grown = _grow(uncovered.where(~F.col("held_out")), statistics, max_conditions)
         pruned = _prune(uncovered.where("held_out"), grown) if grown.conditions else None
         if pruned is None:
-            break
+            return rules
         rules.append(pruned)
-    return rules
 
 
 def _grow(examples: DataFrame, statistics: Sequence[str], max_conditions: int) -> Rule:

@@ -70,3 +70,11 @@ def test_a_filter_on_the_verdict_runs_no_python_and_splits_each_text_once(spark,
     plan = capsys.readouterr().out
     assert plan.count("array_remove(split(") == 1
     assert not re.search("Python|Arrow|Pandas", plan)
+
+
+def test_every_kind_of_bad_example_gets_its_rule(spark):
+    names = [f"s{kind}" for kind in range(14)]
+    flags = [f"int(id % 20 = {kind}) AS {name}" for kind, name in enumerate(names)]
+    examples = spark.range(0, 180, 1, 1).selectExpr(*flags, "id % 20 < 14 AS target", "id % 3 = 0 AS held_out")
+    rules = decision_lists.learn(materialize(examples, "examples"), names)
+    assert sorted(map(str, rules)) == sorted(f"{name} > 0.5" for name in names)
