@@ -39,10 +39,14 @@ def expire(feed: StoredTable, retention: timedelta) -> None:
     cut = clock.instant(loads.cut_before_latest(feed.read(sorted(feed.partitions())[-1:]), "landed_at", retention))
     is_expired = (F.col("landed_day") <= clock.day_of(cut)) & (F.col("landed_at") < cut)
     expired = feed.read().where(is_expired)
-    if not expired.isEmpty():
+    if affected := loads.touched_partitions(expired, feed):
         number = feed.last_number(EXPIRY) + 1
         _open_summary(feed).replace_partitions(_counts(expired, "expired").withColumn(EXPIRY, F.lit(number)))
-        feed.erase(is_expired, Load(EXPIRY, number))
+        # A version leaves the disk only as a whole, so the other days that this run stored in it move too.
+        days = feed.written_with(affected)
+        remaining = feed.read(days).where(~is_expired | is_expired.isNull())
+        feed.replace_partitions(remaining, Load(EXPIRY, number), emptied=days)
+        feed.remove_replaced()
 
 
 def kept_and_expired(feed: StoredTable) -> DataFrame:

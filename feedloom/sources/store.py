@@ -63,6 +63,7 @@ class StoredTable:
         self.rebalance = rebalance
         self.sort_by = sort_by
         self._removers: dict[str, Callable[[], None]] = {}
+        self._written: dict[str, set[str]] = {}
         self._unused_since: dict[str, float] = {}
         self._version = self._latest_version()
         self._commit = {"folders": [], "loads": {}}
@@ -116,23 +117,13 @@ class StoredTable:
         if scattered:
             self.replace_partitions(condense(self.read(scattered)), emptied=scattered)
 
-    def erase(self, unwanted: Column, load: Load | None = None) -> None:
-        """Delete the rows for which ``unwanted`` is true, by rewriting only the folders that hold any.
+    def written_with(self, partitions: Iterable[Partition | str]) -> set[str]:
+        """These partitions, and those that this writer put into one version with any of them."""
+        wanted = set(map(_as_text, partitions))
+        return wanted.union(*(written for written in self._written.values() if written & wanted))
 
-        A version of this writer that held such rows is replaced whole and removed at once, without regard to
-        readers. Folders of earlier runs only leave the table, and become :meth:`unused_folders`.
-        """
-        partition = F.col(self.partition_by) if self.partition_by else F.lit("")
-        found = self._read(lambda folder: True, "version").where(unwanted).select("version", partition).distinct()
-        holders = {(version, _as_text(value)) for version, value in found.collect()}
-        own = {f"version={version}" for version, _ in holders} & self._removers.keys()
-
-        def is_replaced(folder: str) -> bool:
-            version = _version_of(folder)
-            return version in own or (version.removeprefix("version="), _partition_of(folder)) in holders
-
-        remaining = self._read(is_replaced).where(~unwanted | unwanted.isNull())
-        self._write(remaining, load, keep=lambda folder, written: not is_replaced(folder))
+    def remove_replaced(self) -> None:
+        """Remove this writer's own versions that are out of use at once, without regard to readers."""
         self._expire(grace=0)
 
     def unused_folders(self) -> list[str]:
@@ -142,7 +133,7 @@ class StoredTable:
         paths = (f"{self.root}/{folder}" for folder in sorted(once_used.difference(self._commit["folders"])))
         return [path for path in paths if files.exists(self.spark, path)]
 
-    def _read(self, wanted: Callable[[str], bool], *hidden: str) -> DataFrame:
+    def _read(self, wanted: Callable[[str], bool]) -> DataFrame:
         if not self.exists():
             raise FileNotFoundError(f"no load has been committed to {self.root}")
         schema = StructType.fromJson(self._commit["schema"])
@@ -153,7 +144,7 @@ class StoredTable:
         else:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in on_disk]
             rows = self.spark.range(0).select(*nulls)
-        return rows.select(*schema.names, *hidden)
+        return rows.select(*schema.names)
 
     def _write(self, rows: DataFrame, load: Load | None, keep: Callable[[str, set[str]], bool]) -> None:
         if self.has_load(load):
@@ -177,7 +168,7 @@ class StoredTable:
         }
         files.create_text(self.spark, self._commit_path(self._version + 1), json.dumps(commit))
         self._version, self._commit = self._version + 1, commit
-        self._removers[version] = remove
+        self._removers[version], self._written[version] = remove, written
         self._expire(READER_GRACE)
 
     def _expire(self, grace: float) -> None:
@@ -186,7 +177,7 @@ class StoredTable:
         for version in self._removers.keys() - in_use:
             if now - self._unused_since.setdefault(version, now) >= grace:
                 self._removers.pop(version)()
-                del self._unused_since[version]
+                del self._unused_since[version], self._written[version]
 
     def _latest_version(self) -> int:
         """Commits are numbered without gaps, so a few probes find the last of thousands."""

@@ -1,6 +1,6 @@
 """Expired rows leave the stored feed, and are counted exactly once."""
 
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -73,6 +73,22 @@ def test_expired_files_of_earlier_runs_are_reported_and_left_to_their_owner(spar
     assert "feedloom unused" in caplog.text
 
 
+def test_an_expiry_replaces_only_the_affected_days_of_a_stored_feed(spark, tmp_path, monkeypatch):
+    source = made_up.write_tables(tmp_path / "in", posts=landed(1, DAY + 1, DAY + 5, 3 * DAY + 3))
+    ingest.expire_old_posts(spark, source, str(tmp_path / "out"))
+    feed, replaced = retention.open_feed(spark, str(tmp_path / "out")), []
+    replace = feed.replace_partitions
+
+    def record(rows, load, emptied) -> None:
+        replaced.append(sorted(emptied))
+        replace(rows, load, emptied)
+
+    monkeypatch.setattr(feed, "replace_partitions", record)
+    retention.expire(feed, timedelta(days=2))
+    assert replaced == [["2021-03-08", "2021-03-09"]]
+    assert sorted(int(row.data.id) for row in feed.read().collect()) == [DAY + 5, 3 * DAY + 3]
+
+
 @pytest.mark.parametrize("commit", ["out/_commits/0000000002", "_expired/_commits", "out/_commits/0000000003"])
 def test_a_stop_before_any_commit_loses_and_doubles_nothing(spark, tmp_path, monkeypatch, commit):
     source = made_up.write_tables(tmp_path / "in", posts=landed(1, 2, 10 * DAY, 20 * DAY))
