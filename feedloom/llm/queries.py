@@ -74,13 +74,21 @@ def conversation_digests(turns: DataFrame, template: chat.ChatTemplate = chat.HE
 
 
 def secret_spans(spark: SparkSession, source: Source) -> DataFrame:
-    """The secrets of every document as ``kind:start:end``, with counts and a digest of those that patterns find."""
+    """The secrets of every document as ``kind:start:end``, with counts and a digest of those that patterns find.
+
+    A span is a whole match, so that of an assignment begins at its keyword.
+    """
     docs = read_documents(spark, source).select("doc_id", "text")
     scanned = secret_scan.scan(docs, secret_scan.train(secret_scan.samples_from(docs)))
 
+    def listed(secret: Column) -> Column:
+        kind, start = secret["kind"], secret["match_start"]
+        rank = F.array_position(F.lit(list(secret_scan.KINDS)), kind)
+        return F.struct(start, rank, F.concat_ws(":", kind, start, secret["end"]).alias("span"))
+
     def spans(*kinds: str) -> Column:
         chosen = F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
-        return F.transform(chosen, lambda secret: F.concat_ws(":", secret["kind"], secret["start"], secret["end"]))
+        return F.sort_array(F.transform(chosen, listed))["span"]
 
     return scanned.select(
         "doc_id",

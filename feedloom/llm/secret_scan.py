@@ -107,23 +107,27 @@ def scan(docs: DataFrame, model: RandomnessModel, min_length: int = 20, threshol
     The matches of one pattern are leftmost and do not overlap, but different kinds may. A run of key characters
     is ``random`` if ``min_length`` consecutive ones have a mean log-likelihood ratio above ``threshold``, so a
     readable prefix does not hide a key. A text without finds gets an empty list.
+
+    Each find also has its ``match_start``. For an assignment that is where the keyword begins, while ``start`` is
+    where the value does. For the other kinds the two are equal.
     """
 
     def analyse(texts: pa.Array) -> list:
-        found: list[list[tuple[str, int, int]]] = [[] for _ in range(len(texts))]
+        found: list[list[tuple[str, int, int, int]]] = [[] for _ in range(len(texts))]
         for kind, (pattern, least) in PATTERNS.items():
             # Arrow's automaton picks out the few texts that the slower, position-giving search needs to see.
             for text in np.flatnonzero(pc.match_substring_regex(texts, pattern)):
-                spans = (match.span(match.lastindex) for match in re.finditer(pattern, texts[text].as_py(), re.ASCII))
-                found[text] += [(kind, start, end) for start, end in spans if end - start >= least]
+                for match in re.finditer(pattern, texts[text].as_py(), re.ASCII):
+                    if len(match[match.lastindex]) >= least:
+                        found[text].append((kind, *match.span(match.lastindex), match.start()))
         runs = Words(texts, _AT_OTHER_CHARACTERS)
         long = np.flatnonzero(np.diff(runs.bounds) > min_length)
         random = long[[model.peak(runs.phrase(run, 1), min_length) > threshold for run in long]]
         for text, start, end in zip(runs.text[random], *runs.spans(random, random)):
-            found[text].append((RANDOM, start, end))
+            found[text].append((RANDOM, start, end, start))
         return [[sorted(spans, key=lambda span: span[1]) for spans in found]]
 
-    return annotate(docs, analyse, "secrets array<struct<kind:string,start:bigint,end:bigint>>")
+    return annotate(docs, analyse, "secrets array<struct<kind:string,start:bigint,end:bigint,match_start:bigint>>")
 
 
 def redact(docs: DataFrame, model: RandomnessModel, filler: str = REDACTED) -> DataFrame:

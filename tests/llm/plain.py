@@ -41,7 +41,7 @@ def base_statistics(text: str | None) -> tuple[int, int, int, int, int]:
 def pattern_secrets(text: str | None) -> list[tuple[str, int, int]]:
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     text = text or ""
-    found = [("assign", *m.span(2)) for m in re.finditer(assign, text.translate(_LOWER)) if len(m[2]) >= 6]
+    found = [("assign", *m.span()) for m in re.finditer(assign, text.translate(_LOWER)) if len(m[2]) >= 6]
     found += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     found += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
     return sorted(found, key=lambda span: span[1])

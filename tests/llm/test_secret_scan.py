@@ -34,7 +34,7 @@ def model(spark, sample_tables):
 
 def random_spans(spark, texts: list[str], model: secret_scan.RandomnessModel) -> list[list[str]]:
     found = corpora.column(secret_scan.scan(corpora.numbered(spark, texts), model), "secrets")
-    return [[text[start:end] for kind, start, end in spans if kind == "random"] for text, spans in zip(texts, found)]
+    return [[text[own.start : own.end] for own in spans if own.kind == "random"] for text, spans in zip(texts, found)]
 
 
 def test_the_patterns_match_plain_python_and_their_spans_stay(spark, corpus):
@@ -49,6 +49,18 @@ def test_the_patterns_match_plain_python_and_their_spans_stay(spark, corpus):
     assert_same_rows(found, expected)
 
 
+def test_an_assignment_is_reported_from_its_keyword_on_and_sorted_by_that(spark, tmp_path):
+    # These credentials are made up for the test.
+    expected = {
+        "é Token = 'abcdef' secret=abc": "assign:2:17",
+        "secret=AKIA" + "0" * 24: "assign:0:35,access:7:35,hex:11:35",
+        "f" * 23 + "apikey:abcdef": "hex:0:24,assign:23:36",
+    }
+    found = queries.secret_spans(spark, corpora.write(tmp_path, documents=list(enumerate(expected))))
+    assert corpora.column(found, "base_sha256") == list(map(plain.sha256, expected.values()))
+    assert corpora.column(found, "spans")[0] == "assign:2:17"
+
+
 @pytest.mark.parametrize(
     "alphabet",
     [
