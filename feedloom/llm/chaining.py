@@ -61,16 +61,25 @@ def chain_scores(anchors: Sequence[Anchor]) -> tuple[list[float], list[int]]:
     """For sorted anchors, the score of the best chain that ends in each, and its predecessor or -1.
 
     A chain rises strictly in both texts. The cost of a gap splits into a part for either end, so the best
-    predecessor is a prefix maximum over the positions in the other text.
+    predecessor is a prefix maximum over the positions in the other text. An anchor that lies beyond all before it
+    takes the best of all, so the tree is brought up to date only when another kind needs it.
     """
     ranks = {j: rank for rank, j in enumerate(sorted({j for _, j in anchors}))}
     tree, scores, predecessors = PrefixMaxima(len(ranks)), [0.0] * len(anchors), [-1] * len(anchors)
+    best, furthest, pending = tree.before(0), -1, []
     for at in sorted(range(len(anchors)), key=lambda at: (anchors[at][0], -at)):
         i, j = anchors[at]
-        offered, predecessor = tree.before(ranks[j])
+        if ranks[j] > furthest:
+            (offered, predecessor), furthest = best, ranks[j]
+        else:
+            while pending:
+                tree.offer(*pending.pop())
+            offered, predecessor = tree.before(ranks[j])
         carried = offered - GAP_COST * (i + j)
         scores[at], predecessors[at] = (1 + carried, predecessor) if carried > 0 else (1.0, -1)
-        tree.offer(ranks[j], (scores[at] + GAP_COST * (i + j), at))
+        entry = scores[at] + GAP_COST * (i + j), at
+        best = max(best, entry)
+        pending.append((ranks[j], entry))
     return scores, predecessors
 
 
@@ -103,6 +112,8 @@ def align(text: Text, other: Text, chain: Sequence[Anchor], min_words: int, min_
     matches = [*_further_back(text, other, matches[0]), *matches, *_further_on(text, other, matches[-1])]
     if matches[-1].end - matches[0].start < min_words:
         return []
+    if len(matches) == 1:
+        return matches
     matches = list(_filled(text, other, matches))
     gaps = [_gap_edits(text, other, left, right) for left, right in itertools.pairwise(matches)]
     edits, cuts = np.cumsum([0, *gaps]), np.cumsum([0, *(gap > MAX_GAP_EDITS for gap in gaps)])
@@ -134,6 +145,8 @@ def _exact_matches(text: Text, other: Text, chain: Sequence[Anchor]) -> list[Ali
     """The longest equal runs around the anchors, each beginning no earlier than the one before it ends."""
     matches, end, other_end = [], 0, 0
     for i, j in chain:
+        if i < end and i - end == j - other_end:
+            continue
         overlap = max(end - i, other_end - j, 0)
         i, j = i + overlap, j + overlap
         if length := _agreeing(text, other, i, j):
@@ -160,6 +173,9 @@ def _filled(text: Text, other: Text, matches: Sequence[Alignment]) -> Iterator[A
     yield matches[0]
     for left, right in itertools.pairwise(matches):
         i, j = left.end, left.other_end
+        if min(right.start - i, right.other_start - j) < RESUME_WORDS:
+            yield right
+            continue
         inside = _further_on(text[i : right.start], other[j : right.other_start], Alignment(0, 0, 0, 0))
         if runs := [Alignment(i + m.start, i + m.end, j + m.other_start, j + m.other_end) for m in inside]:
             spent = sum(_gap_edits(text, other, *pair) for pair in itertools.pairwise([left, *runs, right]))

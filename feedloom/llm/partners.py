@@ -3,9 +3,11 @@
 A passage sticks out of any stretch that is shorter than it. Each occurrence therefore leaves out the too short
 stretch around the seed whose words are most common in the group, and is aligned only with those that agree with it
 somewhere else, and that have one of the rarest words without which it has no passage. Neither test loses a passage,
-and the holders of a common line are not all aligned with each other.
+and the holders of a common line are not all aligned with each other. Nor are those of a much repeated word: a pair
+is aligned only if its exact match at the seed is long enough, or if the two agree again beyond that match.
 """
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,6 +17,8 @@ from feedloom.llm.batches import offsets_of
 from feedloom.llm.words import mix
 
 _ROWS_AT_FIRST = 16
+# So many rows are compared faster than an index can narrow them down.
+_FEW_ROWS = 256
 
 
 class _Index:
@@ -39,12 +43,38 @@ class _Index:
 
     def sharing(self, row: int, cells: np.ndarray) -> np.ndarray:
         """Per row, whether it has any of the flagged cells of the given one."""
-        entries, found = np.unique(self._entries[row, cells]), np.zeros(len(self._entries), bool)
+        entries, found, reached = np.sort(self._entries[row, cells]), np.zeros(len(self._entries), bool), 0
         for low, count in zip(self._lows[entries].tolist(), self._counts[entries].tolist()):
-            found[self._rows[low : low + count]] = True
+            if low + count > reached:
+                found[self._rows[max(low, reached) : low + count]], reached = True, low + count
         return found
 
 
+class _Matches:
+    """The exact matches through the middle of the rows, and whether an alignment can go on from their ends."""
+
+    def __init__(self, words: np.ndarray, runs: np.ndarray):
+        self._middle, step = words.shape[1] // 2, chaining.MAX_SKIP + chaining.RESUME_WORDS
+        # Per row the two sides, each read from the middle outwards.
+        self._words, runs = (np.stack([cells, cells[:, ::-1]], 1)[..., self._middle :] for cells in (words, runs))
+        self._sides = np.arange(2, dtype=np.uint16)
+        self._runs = runs.astype(np.uint16) << 1 | self._sides[:, None]
+        padded = np.concatenate([self._runs, np.zeros((len(runs), 2, step), np.uint16)], axis=2)
+        self._ahead = np.lib.stride_tricks.sliding_window_view(padded, chaining.MAX_SKIP + 1, axis=2)
+        self._places = np.tile(np.arange(runs.shape[2], dtype=np.int32), 2)
+        self._last = np.full(1 << 16, -1, np.int32)
+
+    def may_reach(self, row: int, others: np.ndarray, min_words: int) -> np.ndarray:
+        """The other rows whose match with the row has ``min_words``, or is followed by a run that both have."""
+        differing = self._words[others] != self._words[row]
+        differing[..., -1] = True
+        lengths, own = differing.argmax(axis=2), self._runs[row].ravel()
+        np.maximum.at(self._last, own, self._places)
+        resumed = self._last.take(self._ahead[others[:, None], self._sides, lengths]).max(axis=2) >= lengths
+        self._last[own] = -1
+        return others[resumed[:, 0] | resumed[:, 1] | (lengths[:, 0] + lengths[:, 1] >= min_words)]
+
+
 def first_partners(
     words: np.ndarray, earlier: np.ndarray, min_words: int, min_identity: float
 ) -> Iterator[tuple[int, int, chaining.Alignment]]:
@@ -58,52 +88,78 @@ def first_partners(
     for shift in range(chaining.RESUME_WORDS):
         runs = mix(runs + words[:, shift : shift + width])
     drift = int(middle * (1 - min_identity) / min_identity) + 1
-    by_run, by_word = _Index(runs, drift), None
+    by_run, by_word = (functools.cache(functools.partial(_Index, cells, drift)) for cells in (runs, words))
     short, step = min_words - chaining.RESUME_WORDS, chaining.MAX_SKIP + chaining.RESUME_WORDS
-    starts = np.arange(middle - short + 1, middle + 1)
-    for row in np.flatnonzero(earlier).tolist():
-        counts = by_run.counts(row)
+    starts, matches = np.arange(middle - short + 1, middle + 1), _Matches(words, runs)
+
+    def narrowed(row: int) -> np.ndarray:
+        counts = by_run().counts(row)
         sums = offsets_of(counts)
         start = starts[np.argmax(sums[starts + short] - sums[starts])]
         shared = counts > 1
         # The first match that sticks out begins within one skip of the stretch.
         shared[: max(start - step, 0)] = shared[start : start + short] = shared[start + short + step :] = False
-        if not shared.any():
-            continue
-        others = np.flatnonzero(by_run.sharing(row, shared)[: earlier[row]])
-        if len(others) > _ROWS_AT_FIRST:
-            by_word = by_word or _Index(words, drift)
-            counts = by_word.counts(row)
+        others = _FEW_ROWS + np.flatnonzero(by_run().sharing(row, shared)[_FEW_ROWS : earlier[row]])
+        if len(others) > _FEW_ROWS:
+            counts = by_word().counts(row)
             limits = np.unique(counts)
             limit = limits[np.argmin(_dense(counts > limits[:, None], min_words, min_identity))]
-            others = others[by_word.sharing(row, counts <= limit)[others]]
+            others = others[by_word().sharing(row, counts <= limit)[others]]
+        return others
+
+    def candidates(row: int) -> Iterator[int]:
+        def likely(others: np.ndarray) -> Iterator[int]:
+            return _alike(words, row, matches.may_reach(row, others, min_words), min_words, min_identity)
+
+        yield from likely(np.arange(min(earlier[row], _FEW_ROWS)))
+        if earlier[row] > _FEW_ROWS:
+            for some in _growing(narrowed(row), 2 * _FEW_ROWS):
+                yield from likely(some)
+
+    for row in np.flatnonzero(earlier).tolist():
         own = words[row].tolist()
-        for other in _alike(words, row, others, min_words, min_identity):
+        for other in candidates(row):
             found = chaining.align(own, words[other].tolist(), [(middle, middle)], min_words, min_identity)
             if through := [passage for passage in found if passage.start <= middle < passage.end]:
                 yield row, other, through[-1]
                 break
 
 
+def _growing(rows: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    """The rows in batches that double, for a search that may end early."""
+    while len(rows):
+        yield rows[:size]
+        rows, size = rows[size:], 2 * size
+
+
 def _alike(words: np.ndarray, row: int, others: np.ndarray, min_words: int, min_identity: float) -> Iterator[int]:
-    """The other rows in order, without those that have too few words in common with the row for any passage."""
-    size = _ROWS_AT_FIRST
-    while len(others):
-        some, others, size = others[:size], others[size:], 2 * size
-        distinct, own = np.unique(words[row], return_inverse=True)
-        theirs = np.searchsorted(distinct[:-1], words[some])
-        known = distinct[theirs] == words[some]
-        present = np.zeros((len(some), len(distinct)), bool)
-        present[np.nonzero(known)[0], theirs[known]] = True
-        enough = _dense(present[:, own], min_words, min_identity)
-        yield from some[enough & _dense(known, int(min_words * min_identity), min_identity)].tolist()
-
-
-def _dense(flags: np.ndarray, length: int, share: float) -> np.ndarray:
-    """Per row, whether some stretch through the middle, of that length or more, has that share of true flags."""
-    middle = flags.shape[1] // 2
-    sums = np.zeros((len(flags), flags.shape[1] + 1))
-    np.cumsum(flags - share, axis=1, out=sums[:, 1:])
-    best_from = np.maximum.accumulate(sums[:, ::-1], axis=1)[:, ::-1]
-    ends = np.maximum(np.arange(middle + 1) + length, middle + 1)
-    return (best_from[:, ends] - sums[:, : middle + 1]).max(axis=1) > -1e-9
+    """The other rows in order, without those that have too few words in common with the row for any passage.
+
+    Counted from the middle, the n-th use of a word on one side needs n uses on that side of the other row.
+    """
+    if not len(others):
+        return
+    middle, slots = words.shape[1] // 2, 1 << (2 * words.shape[1]).bit_length()
+    side, outwards = np.repeat([0, slots], middle), np.r_[middle - 1 : -1 : -1, middle : 2 * middle]
+    own = words[row] % slots + side
+    order = outwards[np.argsort(own[outwards], kind="stable")]
+    first = np.searchsorted(own[order], own[order])
+    nth, codes = np.empty_like(own), np.full(2 * slots, len(own))
+    nth[order], codes[own[order]] = np.arange(len(own)) - first, first
+    for some in _growing(others, _ROWS_AT_FIRST):
+        theirs = codes.take(words[some] % slots + side) + (len(own) + 1) * np.arange(len(some))[:, None]
+        uses = np.bincount(theirs.ravel(), minlength=len(some) * (len(own) + 1)).reshape(len(some), -1)
+        uses = uses.take(codes[own], axis=1)
+        yield from some[_dense(uses > nth, min_words, min_identity, uses > 0)].tolist()
+
+
+def _dense(flags: np.ndarray, length: int, share: float, ends: np.ndarray | bool = True) -> np.ndarray:
+    """Per row, whether some stretch through the middle, of that length or more, has that share of true flags.
+
+    The stretch must begin and end where ``ends`` is true.
+    """
+    middle, gains = flags.shape[1] // 2, flags - share
+    sums = np.cumsum(gains, axis=1)
+    best_from = np.maximum.accumulate(np.where(ends, sums, -np.inf)[:, : middle - 1 : -1], axis=1)[:, ::-1]
+    lasts = np.maximum(np.arange(middle + 1) + length - 1 - middle, 0)
+    return (best_from[:, lasts] - np.where(ends, sums - gains, np.inf)[:, : middle + 1]).max(axis=1) > -1e-9

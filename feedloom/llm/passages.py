@@ -11,7 +11,9 @@
    (:mod:`feedloom.llm.partners`), and these pairs are chained and aligned too.
 
 Exact copies are set aside first, and the distinct texts are stored in buckets, from which the later steps fetch
-without a shuffle. Words are the runs between ASCII white space, with A-Z in lower case.
+without a shuffle. Before steps 2, 3 and 5, sketches of the texts rule out what cannot lead to a passage
+(:mod:`feedloom.llm.sketches`), and the shuffle files of each step are removed as it ends.
+Words are the runs between ASCII white space, with A-Z in lower case.
 """
 
 import bisect
@@ -26,13 +28,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 
-from feedloom.llm import chaining, partners, seeding
+from feedloom.llm import chaining, partners, seeding, sketches
 from feedloom.llm.batches import lists_by, offsets_of, owners, slices, spare_name, strings_of, whole_text
 from feedloom.llm.seeding import SEED_WORDS
 from feedloom.llm.spans import text_without
 from feedloom.llm.words import AT_WHITE_SPACE, Words, mix
 from feedloom.operators import skew
-from feedloom.workspace import materialize, materialize_bucketed
+from feedloom.workspace import discard, materialize, materialize_bucketed, materialize_in_passes, short_lived_shuffles
 
 LEAST_MIN_WORDS = 23
 # A chain has no longer gap between two seeds, and is aligned this far beyond its outer ones.
@@ -40,6 +42,8 @@ MAX_GAP_WORDS = 64
 MARGIN_WORDS = 64
 # Text is fetched in tiles of this many words. However many chains need one, it is cut out once.
 TILE_WORDS = 64
+# One pass over the seeds takes up to this many bytes of disk for each byte of text.
+SEED_PASS_SHARE = 1.5
 
 _WORD = re.compile(r"\S+", re.ASCII)
 _PASSAGE = ("start", "end", "n_words", "source_id", "source_start", "source_end", "identity")
@@ -61,21 +65,17 @@ def find(docs: DataFrame, min_words: int = 50, min_identity: float = 0.8) -> Dat
     """
     if min_words < LEAST_MIN_WORDS or not 0 < min_identity <= 1:
         raise ValueError(f"passages need {LEAST_MIN_WORDS} words or more, and an identity up to 1")
-    texts = materialize_bucketed(_distinct_texts(docs), "texts", "holder")
-
-    def along(anchors: DataFrame) -> DataFrame:
-        return _align(_pairs(anchors), texts, min_words, min_identity)
-
-    anchors = materialize(seeding.anchors(texts), "anchors")
-    aligned = materialize(along(anchors), "passages")
-    aligned = aligned.union(along(_other_holders(texts, anchors, aligned, min_words, min_identity)))
+    with short_lived_shuffles(docs.sparkSession):
+        texts = materialize_bucketed(_distinct_texts(docs), "texts", "holder")
+        aligned = _alignments(texts, min_words, min_identity)
 
     found = aligned.groupBy("holder").agg(F.sort_array(F.collect_set(F.struct(*_PASSAGE))).alias("passages"))
     found = found.withColumn("passages", _without_nested(F.col("passages")))
-    key, name = spare_name(docs, "holder"), spare_name(docs, "original")
+    key, name, own = (spare_name(docs, wanted) for wanted in ("holder", "original", "text_hash"))
     originals = texts.join(found, "holder", "left").select("holder", F.struct("doc_id", "digest", "passages"))
-    joined = docs.join(originals.toDF(key, name), F.xxhash64(whole_text()).eqNullSafe(F.col(key)), "left")
-    return joined.withColumn("passages", _own_passages(F.col(name), min_words)).drop(key, name)
+    hashed = docs.withColumn(own, F.xxhash64(whole_text()))
+    joined = hashed.join(originals.toDF(key, name), F.col(own).eqNullSafe(F.col(key)), "left")
+    return joined.withColumn("passages", _own_passages(F.col(name), min_words)).drop(key, name, own)
 
 
 def remove(docs: DataFrame, min_words: int = 50, min_identity: float = 0.8) -> DataFrame:
@@ -90,6 +90,32 @@ def _distinct_texts(docs: DataFrame) -> DataFrame:
     return texts.withColumn("copy", copy).where("copy = 1").withColumn("digest", F.crc32("text")).drop("copy")
 
 
+def _alignments(texts: DataFrame, min_words: int, min_identity: float) -> DataFrame:
+    """The stored passages of all distinct texts. A large shuffle runs in passes of about the size of the texts."""
+    sketched = materialize(sketches.of(texts), "sketches")
+    size, n_words = (total or 0 for total in sketched.agg(F.sum("n_bytes"), F.sum("n_words")).first())
+    tile_bytes = TILE_WORDS * size // max(n_words, 1)
+
+    def along(anchors: DataFrame) -> DataFrame:
+        pairs = _pairs(anchors, sketched, min_words, min_identity)
+        n_tiles = pairs.agg(F.sum(F.size("tiles") + F.size("source_tiles"))).first()[0] or 0
+
+        def share(turn: int, turns: int) -> DataFrame:
+            return _align(pairs.where(F.pmod("holder", F.lit(turns)) == turn), texts, min_words, min_identity)
+
+        # A tile is shuffled to the requests for it, and then to its pair.
+        found = materialize_in_passes(share, "passages", 2 * n_tiles * tile_bytes, size)
+        discard(pairs)
+        return found
+
+    anchors = seeding.anchors(texts, sketched, int(SEED_PASS_SHARE * size))
+    aligned = along(anchors)
+    aligned = aligned.union(along(_other_holders(texts, sketched, anchors, aligned, min_words, min_identity)))
+    discard(anchors)
+    discard(sketched)
+    return aligned
+
+
 def _without_nested(passages: Column) -> Column:
     """The passages that lie within no other one from an earlier source, nor within a longer one from their own."""
 
@@ -115,7 +141,7 @@ def _own_passages(original: Column, min_words: int) -> Column:
 
 
 def _other_holders(
-    texts: DataFrame, anchors: DataFrame, aligned: DataFrame, min_words: int, min_identity: float
+    texts: DataFrame, sketched: DataFrame, anchors: DataFrame, aligned: DataFrame, min_words: int, min_identity: float
 ) -> DataFrame:
     """Anchors from each unexplained seed to the first of all its earlier holders that shares a passage around it."""
     # A passage of twice the least length has a half that is a passage too.
@@ -148,13 +174,16 @@ def _other_holders(
                 yield pa.record_batch(list(map(list, zip(*links))), arrow_schema)
 
     # A seed in two places has met its only other holder already, and a numbered one stands beside its plain form.
-    doubts = _unexplained(anchors.where("places > 2 AND seed % 2 = 0"), aligned).select("seed", "holder", "at")
-    doubts = materialize(doubts, "doubts")
-    known = skew.lookup_join(anchors.select(*doubts.columns), doubts.select("seed").distinct(), ["seed"], "left_semi")
-    occurrences = known.join(doubts.withColumn("open", F.lit(True)), doubts.columns, "left").fillna({"open": False})
-    places = occurrences.groupBy("holder").agg(F.collect_set(F.struct("seed", "at", "open")).alias("places"))
+    anchors = anchors.where("places > 2 AND seed % 2 = 0")
+    doubts = materialize(_unexplained(anchors, aligned).select("seed", "holder", "at"), "doubts")
+    doubted, flagged = doubts.select("seed").distinct(), doubts.withColumn("open", F.lit(True))
+    known = skew.lookup_join(anchors.select(*doubts.columns), doubted.hint("shuffle_hash"), ["seed"], "left_semi")
+    occurrences = known.join(flagged.hint("shuffle_hash"), doubts.columns, "left").fillna({"open": False})
+    occurrences = materialize(occurrences, "occurrences")
+    hopeful = sketches.hopeful_places(occurrences, sketched, reach, min_words, min_identity)
+    places = hopeful.groupBy("holder").agg(F.collect_set(F.struct("seed", "at", "open")).alias("places"))
     return (
-        texts.join(materialize(places, "places"), "holder")
+        texts.join(materialize(places, "places").hint("shuffle_hash"), "holder")
         .select("doc_id", "holder", F.inline(surround("text", "holder", "places")))
         .repartition(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), "seed")
         .sortWithinPartitions("seed", "doc_id", "holder", "at")
@@ -180,24 +209,50 @@ def _unexplained(anchors: DataFrame, aligned: DataFrame) -> DataFrame:
     extents = aligned.select(F.col("holder").alias("owner"), "first_word", "n_words", tiles)
     same_tile = (F.col("holder") == F.col("owner")) & (_tile_of(F.col("at")) == F.col("tile"))
     foreign = anchors.where(F.col("holder") != F.col("source"))
-    return foreign.join(extents, same_tile & F.col("at").between(first, last), "left_anti")
+    return foreign.join(extents.hint("shuffle_hash"), same_tile & F.col("at").between(first, last), "left_anti")
 
 
 def _tile_of(word: Column) -> Column:
     return F.floor(word / TILE_WORDS)
 
 
-def _pairs(anchors: DataFrame) -> DataFrame:
-    """The numbered pairs of documents that share a seed, with the sorted places of their seeds in both."""
+def _pairs(anchors: DataFrame, sketched: DataFrame, min_words: int, min_identity: float) -> DataFrame:
+    """The numbered pairs of documents that may share a passage, with the places of their seeds and the tiles there."""
+
+    @F.arrow_udf("struct<ats:array<int>,source_ats:array<int>,tiles:array<bigint>,source_tiles:array<bigint>>")
+    def sides(shared: pa.Array) -> pa.Array:
+        pair, places = shared.value_parent_indices().to_numpy(), np.divmod(shared.flatten().to_numpy(), 1 << 32)
+        fields = [*((pair, at.astype(np.int32)) for at in places), *(_tiles_near(pair, at) for at in places)]
+        every = np.arange(len(shared) + 1)
+        lists = [pa.ListArray.from_arrays(np.searchsorted(owner, every), values) for owner, values in fields]
+        return pa.StructArray.from_arrays(lists, ["ats", "source_ats", "tiles", "source_tiles"])
+
     # A seed has one source, so a pair has no more anchors than its holder has seeds.
-    pairs = (
+    both_places = F.shiftleft(F.col("at").cast("bigint"), 32) + F.col("source_at")
+    linked = (
         anchors.where(F.col("holder") != F.col("source"))
         .groupBy("holder", "source", "source_id")
-        .agg(F.sort_array(F.collect_set(F.struct("at", "source_at"))).alias("shared"))
-        .withColumns({"ats": F.col("shared.at"), "source_ats": F.col("shared.source_at")})
-        .withColumn("pair", F.monotonically_increasing_id())
+        .agg(F.sort_array(F.array_distinct(F.collect_list(both_places))).alias("shared"))
+        .select("holder", "source", "source_id", F.inline(F.array(sides("shared"))))
     )
-    return materialize(pairs.drop("shared"), "pairs")
+    pairs = linked = materialize(linked, "linked")
+    for key, side in (("source", "source_"), ("holder", "")):
+        pieces = F.transform(f"{side}tiles", lambda tile: sketches.piece(tile * TILE_WORDS, F.lit(TILE_WORDS)))
+        lookup = sketched.select(F.col("holder").alias(key), "sketch").hint("shuffle_hash")
+        pairs = skew.lookup_join(pairs, lookup, [key]).withColumn(f"{side}pieces", pieces).drop("sketch")
+    likely = pairs.where(sketches.may_share("pieces", "source_pieces", min_words, min_identity))
+    pairs = likely.drop("pieces", "source_pieces").withColumn("pair", F.monotonically_increasing_id())
+    pairs = materialize(pairs, "pairs")
+    discard(linked)
+    return pairs
+
+
+def _tiles_near(pair: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct (pair, tile) that the seeds at some places touch with their margins, in order."""
+    first, last = np.maximum(at - MARGIN_WORDS, 0) // TILE_WORDS, (at + SEED_WORDS + MARGIN_WORDS) // TILE_WORDS
+    steps = np.arange((last - first).max(initial=0) + 1)
+    keys = np.sort((pair[:, None] << 32 | np.minimum(first[:, None] + steps, last[:, None])).ravel(), kind="stable")
+    return np.divmod(keys[np.diff(keys, prepend=-1) != 0], 1 << 32)
 
 
 def _numbers(cell: pa.ListScalar) -> list[int]:
@@ -207,13 +262,9 @@ def _numbers(cell: pa.ListScalar) -> list[int]:
 def _align(pairs: DataFrame, texts: DataFrame, min_words: int, min_identity: float) -> DataFrame:
     """The holder, the source and the extent in both of every passage along the chains of the pairs."""
 
-    def needs(holder: str, ats: str) -> Column:
-        def near(at: Column) -> Column:
-            first = _tile_of(F.greatest(at - MARGIN_WORDS, F.lit(0)))
-            return F.sequence(first, _tile_of(at + SEED_WORDS + MARGIN_WORDS))
-
-        tiles = F.array_distinct(F.flatten(F.transform(ats, near)))
-        return F.struct(F.lit(holder == "holder").alias("own"), F.col(holder).alias("holder"), tiles.alias("tiles"))
+    def needs(holder: str, tiles: str) -> Column:
+        own = F.lit(holder == "holder").alias("own")
+        return F.struct(own, F.col(holder).alias("holder"), F.col(tiles).alias("tiles"))
 
     def excerpt(own: bool) -> Column:
         return F.sort_array(F.collect_list(F.when(F.col("own") == own, F.struct("tile", "offset", "piece"))))
@@ -223,7 +274,7 @@ def _align(pairs: DataFrame, texts: DataFrame, min_words: int, min_identity: flo
         rows = zip(map(_numbers, ats), map(_numbers, source_ats), map(_Excerpt, owns), map(_Excerpt, others))
         return pa.array([list(_passages(*row, min_words, min_identity)) for row in rows], _ALIGNMENTS)
 
-    sides = F.inline(F.array(needs("holder", "ats"), needs("source", "source_ats")))
+    sides = F.inline(F.array(needs("holder", "tiles"), needs("source", "source_tiles")))
     requests = pairs.select("pair", sides).select("pair", "own", "holder", F.explode("tiles").alias("tile"))
     fetched = skew.lookup_join(requests, _tiles(texts, requests), ["holder", "tile"])
     excerpts = fetched.groupBy("pair").agg(excerpt(True).alias("own"), excerpt(False).alias("other"))
@@ -250,7 +301,7 @@ def _tiles(texts: DataFrame, requests: DataFrame) -> DataFrame:
                 yield lists_by(text, len(plain), tile=tile, offset=start, piece=pieces).cast(tile_type)
 
     wanted = requests.groupBy("holder").agg(F.collect_set("tile").alias("tiles"))
-    return texts.join(wanted, "holder").select("holder", F.inline(cut("text", "tiles")))
+    return texts.join(wanted.hint("shuffle_hash"), "holder").select("holder", F.inline(cut("text", "tiles")))
 
 
 class _Excerpt:

@@ -4,10 +4,14 @@ Two seeds start at every word: six words in a row, and four words with the two t
 Both kinds are hashed alike, so a seed is shared across one replaced, added or missing word. To share none, two
 stretches need an edit in about every fourth word, and a passage has one in every fifth at most.
 
-Seeds are too many for a row each, so they are shuffled as packed arrays, in buckets by their hashes.
+Seeds are too many for a row each, so they are shuffled as packed arrays, in buckets by their hashes. Most occur
+only once, so a sieve on the sketches, at eight bytes a seed, first finds the words at which the others start.
+Only these get a full record. Both shuffles run in passes, so that only a part of them is on disk at a time.
 """
 
+import itertools
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,33 +19,46 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedloom.llm import sketches
 from feedloom.llm.batches import bytes_of, lists_by, release_memory, slices, strings_of
 from feedloom.llm.words import AT_WHITE_SPACE, Words, mix
+from feedloom.workspace import discard, materialize, materialize_in_passes
 
 HEAD_WORDS = 4
 SEED_WORDS = 6
 # Inside an exact match, where the alignment needs no guidance, anchors are this far apart.
 ANCHOR_SPACING = 8
-# There is one bucket for so many bytes of text, which makes about a million seeds.
-BUCKET_BYTES = 3 << 20
+# The seeds in one bucket of the sieve, and in one of the join.
+SIEVE_BUCKET_SEEDS = 1 << 21
+BUCKET_SEEDS = 1 << 20
 
 # The context is the word before an unbroken seed, and the word that a broken one leaves out.
 _SEED = np.dtype([("hash", "u8"), ("context", "u4"), ("at", "i4")])
+# What a bucket takes to name one of the texts that it has seeds of.
+_HOLDER_BYTES = 24
+# In the sieve, a seed has half of its hash above the number of its first word in the block.
+_SIEVED_BYTES, _HALF = 8, np.uint64(32)
 
 
-def anchors(texts: DataFrame) -> DataFrame:
+def anchors(texts: DataFrame, sketched: DataFrame, room: int) -> DataFrame:
     """The occurrences of the seeds that rows of (doc_id, holder, text) share, with their number as ``places``.
 
     Each has the ``source`` and the place ``source_at`` of the first. A seed with the same context in all its places
     only continues a match that another seed stands for, so of these one in ``ANCHOR_SPACING`` is given.
+    ``sketched`` has the stored sketches of the texts, and ``room`` is the bytes that one pass may take on disk.
     """
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets, id_type = size // BUCKET_BYTES + 1, texts.schema["doc_id"].dataType.simpleString()
+    # The sieve writes up to half as much again as it shuffles.
+    marks, id_type = _repeated_starts(sketched, room * 2 // 3), texts.schema["doc_id"].dataType.simpleString()
+    n_seeds = 2 * (marks.agg(F.sum("marked")).first()[0] or 0)
+    all_buckets = n_seeds // BUCKET_SEEDS + 1
+    n_holders = marks.agg(F.sum(F.least(2 * F.col("marked"), F.lit(all_buckets)))).first()[0] or 0
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def deal(turn: int, turns: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (batch[run] for batch in batches for run in slices(batch["text"])):
-            text, seeds = _seeds(Words(rows["text"], AT_WHITE_SPACE), rows["holder"].to_numpy())
-            bucket = ((seeds["hash"] >> np.uint64(1)) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+            words, (bits, bytes_before) = Words(rows["text"], AT_WHITE_SPACE), bytes_of(rows["marks"])
+            bit = np.arange(len(words.text)) + (8 * bytes_before - words.firsts)[words.text]
+            text, seeds = _seeds(words, rows["holder"].to_numpy(), np.unpackbits(bits).view(bool)[bit], turn, turns)
+            bucket = _bucket(seeds["hash"] << _HALF, buckets)
             order = np.argsort(bucket, kind="stable")
             text, bucket = text[order], bucket[order].astype(np.int64)
             starts = np.flatnonzero(np.diff(bucket * len(rows) + text, prepend=-1))
@@ -55,30 +72,122 @@ def anchors(texts: DataFrame) -> DataFrame:
 
     dealt = f"bucket bigint, holders array<struct<doc_id:{id_type},holder:bigint,seeds:bigint>>, seeds binary"
     joined = f"seed bigint, holder bigint, at int, source_id {id_type}, source bigint, source_at int, places bigint"
-    packed = texts.select("doc_id", "holder", "text").mapInArrow(deal, dealt)
-    return packed.repartition(buckets, "bucket").groupBy("bucket").applyInArrow(_join, joined)
+    chosen = texts.join(marks.hint("shuffle_hash"), "holder").select("doc_id", "holder", "text", "marks")
 
+    def share(turn: int, turns: int) -> DataFrame:
+        buckets = -(-all_buckets // turns)
+        packed = chosen.mapInArrow(partial(deal, turn, turns, buckets), dealt)
+        return packed.repartition(buckets, "bucket").groupBy("bucket").applyInArrow(_join, joined)
 
-def _seeds(words: Words, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the record of every seed, in order of text.
+    needed = n_seeds * _SEED.itemsize + n_holders * _HOLDER_BYTES
+    found = materialize_in_passes(share, "anchors", needed, room)
+    discard(marks)
+    return found
+
+
+def _repeated_starts(sketched: DataFrame, room: int) -> DataFrame:
+    """Per holder, ``marks``: a bit for each word, set in the ``marked`` ones where a seed starts that may repeat."""
+    n_seeds = 2 * (sketched.agg(F.sum("n_words")).first()[0] or 0)
+
+    def deal(turn: int, turns: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, runs in itertools.groupby(_within_blocks(batches), lambda rows: rows["block"][0].as_py()):
+            parts = [part for rows in runs for part in _short_seeds(rows, turn, turns, buckets)]
+            bucket, seeds = map(np.concatenate, zip(*parts))
+            order = np.argsort(bucket, kind="stable")
+            offsets = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=bucket.dtype)) * _SIEVED_BYTES
+            packed = strings_of(seeds[order], offsets)
+            yield pa.record_batch({"bucket": np.arange(buckets), "block": np.full(buckets, block), "seeds": packed})
+        release_memory()
+
+    def share(turn: int, turns: int) -> DataFrame:
+        buckets = n_seeds // (turns * SIEVE_BUCKET_SEEDS) + 1
+        packed = sketched.mapInArrow(partial(deal, turn, turns, buckets), "bucket bigint, block bigint, seeds binary")
+        grouped = packed.repartition(buckets, "bucket").groupBy("bucket")
+        return grouped.applyInArrow(_sieve, "block bigint, words binary")
+
+    repeated = materialize_in_passes(share, "sieved", n_seeds * _SIEVED_BYTES, room)
+    blocks = sketched.select("block", "holder", "first", "n_words").groupBy("block").cogroup(repeated.groupBy("block"))
+    marks = materialize(blocks.applyInArrow(_marks, "holder bigint, marked bigint, marks binary"), "marks")
+    discard(repeated)
+    return marks
+
+
+def _within_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Small runs of sketches that each belong to one block."""
+    for batch in batches:
+        for rows in itertools.starmap(batch.slice, zip(*_groups(batch["block"].to_numpy()))):
+            yield from (rows[run] for run in slices(rows["sketch"], sketches.SLICE_BYTES))
+
+
+def _short_seeds(rows: pa.RecordBatch, turn: int, turns: int, buckets: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The buckets and the records of either kind of seed in one pass. Those that overrun their text do no harm."""
+    words, offsets = sketches.words_of(rows["sketch"])
+    count, padded = len(words), np.pad(words.astype(np.uint64), (0, SEED_WORDS))
+    numbers = np.arange(count) + np.repeat(rows["first"].to_numpy() - offsets[:-1], np.diff(offsets))
+    twos = padded[:-1] << np.uint64(16) | padded[1:]
+    heads = mix(twos[:count] << _HALF | twos[2 : 2 + count])
+    for tail in (HEAD_WORDS, HEAD_WORDS + 1):
+        hashes = mix(heads + twos[tail : tail + count])
+        bucket = _bucket(hashes, turns * buckets)
+        own = np.flatnonzero(bucket // buckets == turn)
+        yield bucket[own] - turn * buckets, hashes[own] << _HALF | numbers[own].view(np.uint64)
+
+
+def _bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    return ((hashes >> _HALF) * np.uint64(buckets) >> _HALF).astype(np.min_scalar_type(buckets))
+
+
+def _sieve(bucket: pa.Table) -> pa.Table:
+    """Per block, the numbers of the words whose seeds occur more than once in the bucket."""
+    data, offsets = bytes_of(bucket["seeds"].combine_chunks())
+    seeds = data.view(np.uint64)
+    ranked = np.sort(seeds >> _HALF << _HALF | np.arange(len(seeds), dtype=np.uint64))
+    equal = np.flatnonzero((ranked[1:] ^ ranked[:-1]) >> _HALF == 0)
+    repeated = np.zeros(len(seeds), bool)
+    repeated[ranked[equal].astype(np.uint32)] = repeated[ranked[equal + 1].astype(np.uint32)] = True
+    kept = np.flatnonzero(repeated)
+    words, ends = seeds[kept].astype(np.uint32), np.searchsorted(kept, offsets // _SIEVED_BYTES)
+    return pa.table({"block": bucket["block"], "words": strings_of(words, ends * words.itemsize)})
+
+
+def _marks(texts: pa.Table, repeated: pa.Table) -> pa.Table:
+    """Hand the marked words of a block to its texts."""
+    starts = texts["first"].to_numpy()
+    ends = starts + texts["n_words"].to_numpy()
+    flags = np.zeros(ends.max(), bool)
+    flags[bytes_of(repeated["words"].combine_chunks())[0].view(np.uint32)] = True
+    marked = np.diff(np.searchsorted(np.flatnonzero(flags), [starts, ends]), axis=0)[0]
+    marks = pa.array([np.packbits(flags[start:end]).tobytes() for start, end in zip(starts, ends)], pa.binary())
+    return pa.table({"holder": texts["holder"], "marked": marked, "marks": marks}).filter(marked > 0)
+
+
+def _seeds(
+    words: Words, holders: np.ndarray, marked: np.ndarray, turn: int, turns: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the record of every seed of one pass that starts at a ``marked`` word, in order of text.
 
     The n-th repeat within a text also gets a numbered seed, which meets the n-th in another text. Otherwise all
     repeats would point to the seed's first place, and a text that goes round in circles would form no chain.
     Numbered seeds are odd, all others even. Where repeats overlap, only as many are kept as cover their words.
     """
-    single = words.hashes(np.arange(len(words.text)), 1)
-    room = words.firsts[words.text + 1] - np.arange(len(words.text))
-    first = np.flatnonzero(room >= SEED_WORDS)
-    text, breaks = words.text[first], room[first] > SEED_WORDS
+    first = np.flatnonzero(marked)
+    room = words.firsts[words.text[first] + 1] - first
+    first, breaks = first[room >= SEED_WORDS], room[room >= SEED_WORDS] > SEED_WORDS
+    used = np.zeros(len(marked) + 1, bool)
+    for shift in (-1, *range(HEAD_WORDS, SEED_WORDS + 1)):
+        used[first + shift] = True
+    used, single, text = np.flatnonzero(used[:-1]), np.zeros(len(marked), np.uint64), words.text[first]
+    single[used] = words.hashes(used, 1)
     head, at = words.hashes(first, HEAD_WORDS), first - words.firsts[text]
-    seeds, tails = np.empty((len(first), 2), _SEED), mix(single[:-1]) + single[1:]
+    seeds = np.empty((len(first), 2), _SEED)
     seeds["at"] = at[:, None]
-    for kind, skip in enumerate((0, breaks)):
-        seeds["hash"][:, kind] = (head + tails[first + HEAD_WORDS + skip]) << np.uint64(1)
+    for kind, tail in enumerate((first + HEAD_WORDS, first + HEAD_WORDS + breaks)):
+        seeds["hash"][:, kind] = (head + mix(single[tail]) + single[tail + 1]) << np.uint64(1)
     # The lowest bit of a context tells the two kinds apart.
     seeds["context"][:, 0] = np.where(at > 0, single[first - 1], holders.view(np.uint64)[text]) & ~np.uint64(1)
     seeds["context"][:, 1] = single[first + HEAD_WORDS] | np.uint64(1)
-    real = np.flatnonzero(np.stack([np.ones_like(breaks), seeds["hash"][:, 0] != seeds["hash"][:, 1]], axis=1))
+    real = np.stack([np.ones_like(breaks), seeds["hash"][:, 0] != seeds["hash"][:, 1]], axis=1)
+    real = np.flatnonzero(real & (_bucket(seeds["hash"], turns) == turn))
     seeds, text = seeds.take(real), text[real // 2]
 
     keys = seeds["hash"] + text.astype(np.uint64)

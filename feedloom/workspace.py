@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from feedloom.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# A shuffle of up to this size is not worth splitting into passes.
+LEAST_PASS_BYTES = 128 << 20
 
 _working_folders: dict[str, str] = {}
 _step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
@@ -77,6 +80,41 @@ def materialize_step(spark: SparkSession, step: Callable[[], DataFrame], label:
     return table
 
 
+def materialize_in_passes(share: Callable[[int, int], DataFrame], label: str, needed: int, room: int) -> DataFrame:
+    """Like :func:`materialize`, for work that shuffles ``needed`` bytes and should hold about ``room`` at a time.
+
+    ``share(turn, turns)`` gives the rows of one pass. Its shuffle files are removed before the next one begins.
+    """
+    turns, tables = needed // max(room, LEAST_PASS_BYTES) + 1, []
+    for turn in range(turns):
+        rows = share(turn, turns)
+        with short_lived_shuffles(rows.sparkSession):
+            tables.append(materialize(rows, label))
+    removers = [_removers.pop(table) for table in tables]
+
+    def remove_all() -> None:
+        for remove in removers:
+            remove()
+
+    whole = functools.reduce(DataFrame.union, tables)
+    _removers[whole] = remove_all
+    return whole
+
+
+@contextlib.contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark remove the shuffle files of each query as it ends, instead of at some later garbage collection."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING, None)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP_SETTING)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 def materialize_bucketed(rows: DataFrame, label: str, key: str) -> DataFrame:
     """Like :func:`materialize`, for wide rows that a later join on ``key`` should read in place, not shuffle.
 

@@ -1,10 +1,14 @@
 """Chaining against a quadratic search, and repeated passages against all runs of fifty words."""
 
 import random
+import time
+from pathlib import Path
 
+import numpy as np
 import pytest
 
-from feedloom.llm import chaining, passages, queries
+from feedloom import workspace
+from feedloom.llm import chaining, partners, passages, queries
 from tests.compare import assert_same_rows
 from tests.llm import corpora, plain
 from tests.llm.corpora import prose
@@ -142,3 +146,61 @@ def test_passages_at_the_least_length_and_identity_are_found_wherever_their_inne
         copies.append(" ".join(f"x{number}" if at in edited else word for at, word in enumerate(original.split())))
     texts = [around(number, passage) for number, passage in enumerate(originals + copies)]
     assert spelt(texts, find(spark, texts)) == [[]] * 100 + [[(copy, number)] for number, copy in enumerate(copies)]
+
+
+def shuffle_files(spark) -> set[Path]:
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+
+def test_each_step_leaves_no_shuffle_files_behind_and_the_session_as_it_was(spark, monkeypatch):
+    docs = corpora.numbered(spark, [around(number, prose(number % 20, 60)) for number in range(60)])
+    before, settings = shuffle_files(spark), spark.conf.getAll
+
+    def watched(rows, label):
+        table, deadline = workspace.materialize(rows, label), time.monotonic() + 10
+        while shuffle_files(spark) - before:
+            assert time.monotonic() < deadline, label
+            time.sleep(0.05)
+        return table
+
+    monkeypatch.setattr(passages, "materialize", watched)
+    found = passages.find(docs)
+    assert spark.conf.getAll == settings
+    assert [len(own) for own in corpora.column(found, "passages")] == [0] * 20 + [1] * 40
+
+
+def test_text_is_fetched_for_a_passage_but_not_for_a_common_line(spark, monkeypatch):
+    line, passage, fetched, align = prose("line", 13), prose("passage", 50), [], passages._align
+    texts = [around(number, line) for number in range(200)] + [around(200, passage), around(201, passage)]
+    monkeypatch.setattr(passages, "_align", lambda pairs, *more: fetched.append(pairs.count()) or align(pairs, *more))
+    assert spelt(texts, find(spark, texts)) == [[]] * 201 + [[(passage, 200)]]
+    assert sum(fetched) == 1
+
+
+def test_many_passes_find_the_same_as_one(spark, monkeypatch):
+    texts = [around(number, prose(number % 7, 200).replace(" ka ", f" {number} ")) for number in range(30)]
+    texts += ["loop " * 60, "loop " * 70]
+    expected = find(spark, texts)
+    monkeypatch.setattr(workspace, "LEAST_PASS_BYTES", 80_000)
+    assert find(spark, texts) == expected and sum(map(bool, expected)) == 24
+
+
+def test_among_stuttering_texts_the_first_partners_are_those_of_a_full_search(monkeypatch):
+    pick = random.Random(0)
+
+    def side() -> list[int]:
+        runs = [[1] * pick.randint(6, 28), *([pick.randint(2, 12)] * pick.randint(1, 15) for _ in range(100))]
+        return sum(runs, [])[:100]
+
+    def shares(own: list[int], other: list[int]) -> bool:
+        return any(found.start <= 100 < found.end for found in chaining.align(own, other, [(100, 100)], 50, 0.8))
+
+    rows = [side()[::-1] + side() for _ in range(120)]
+    firsts = [next((other for other in range(own) if shares(rows[own], rows[other])), None) for own in range(120)]
+    expected = [(own, other) for own, other in enumerate(firsts) if other is not None]
+    assert 20 < len(expected) < 110
+    for few in (4, 256):
+        monkeypatch.setattr(partners, "_FEW_ROWS", few)
+        found = partners.first_partners(np.array(rows, np.uint32), np.arange(120), 50, 0.8)
+        assert [link[:2] for link in found] == expected
